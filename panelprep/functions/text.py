@@ -8,7 +8,7 @@ from panelprep.functions.columns import ColumnOrName, column
 # Markup of a sector in the project export, as in "(Historic)Roads!$!49!$!TA".
 NO_SECTOR = "!$!0"
 CODE_SUFFIX = r"(?s)!.+"
-HISTORIC_PREFIX = r"\A\(Historic\)"
+HISTORIC_PREFIX = "(Historic)"
 
 
 def first_token(text: ColumnOrName, separator: str = ";") -> Column:
@@ -26,9 +26,9 @@ def blank_if_null(text: ColumnOrName) -> Column:
     return F.coalesce(column(text), F.lit(""))
 
 
-def sentinel_to_null(text: ColumnOrName, *sentinels: str) -> Column:
-    """Null where the whole text is one of ``sentinels``."""
-    return F.when(~column(text).isin(*sentinels), column(text))
+def sentinel_to_null(text: ColumnOrName, sentinel: str) -> Column:
+    """Null where the whole text is ``sentinel``."""
+    return F.nullif(column(text), F.lit(sentinel))
 
 
 def strip_code_suffix(text: ColumnOrName) -> Column:
@@ -36,11 +36,12 @@ def strip_code_suffix(text: ColumnOrName) -> Column:
     return F.regexp_replace(column(text), CODE_SUFFIX, "")
 
 
-def strip_historic_prefix(text: ColumnOrName) -> Column:
-    """The text without one leading ``(Historic)``. A space after it stays."""
-    return F.regexp_replace(column(text), HISTORIC_PREFIX, "")
+def strip_prefix(text: ColumnOrName, prefix: str) -> Column:
+    """The text without one leading ``prefix``. A space after it stays."""
+    text = column(text)
+    return F.when(text.startswith(prefix), F.substr(text, F.lit(len(prefix) + 1))).otherwise(text)
 
 
 def clean_sector(text: ColumnOrName) -> Column:
     """The bare name of a sector; null where the export says that there is none."""
-    return strip_historic_prefix(strip_code_suffix(sentinel_to_null(text, NO_SECTOR)))
+    return strip_code_suffix(strip_prefix(sentinel_to_null(text, NO_SECTOR), HISTORIC_PREFIX))

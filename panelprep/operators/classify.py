@@ -4,17 +4,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelprep.functions.columns import all_quoted, column
+from panelprep.workspace import scratch_folder
 
-# Categories are hashed into this many dummies, so the model's size doesn't depend on the data.
-CATEGORY_SLOTS = 2**14
-PENALTY = 1e-3
-TOLERANCE = 1e-4
+# Numbers and category dummies are hashed into this many slots, so the model's size doesn't depend on the data.
+FEATURE_SLOTS = 2**15
+PENALTY = 5e-3
+# Each is a pass over the examples. With standardised inputs the loss has settled well before the last.
+MAX_ITERATIONS = 12
 # Probabilities are ranked in this many bins, which bounds the table that the ROC area is read from.
 SCORE_BINS = 100_000
 
@@ -34,11 +36,8 @@ class Classifier:
         for at, (name, mean) in enumerate(self.means.items()):
             parts[f"_centred_{at}"] = F.coalesce(column(name) - mean, F.lit(0.0))
             parts[f"_missing_{at}"] = column(name).isNull().cast("double")
-        prepared, inputs = rows.withColumns(parts), list(parts)
-        if self.categories:
-            hasher = FeatureHasher(inputCols=self.categories, outputCol="_dummies", numFeatures=CATEGORY_SLOTS)
-            prepared, inputs = hasher.transform(prepared), [*inputs, "_dummies"]
-        return VectorAssembler(inputCols=inputs, outputCol="_features").transform(prepared).drop(*inputs)
+        hasher = FeatureHasher(inputCols=[*parts, *self.categories], outputCol="_features", numFeatures=FEATURE_SLOTS)
+        return hasher.transform(rows.withColumns(parts)).drop(*parts)
 
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability that each row's label is 1."""
@@ -64,9 +63,12 @@ def train_classifier(
         rawPredictionCol="_margins",
         predictionCol="_guess",
         regParam=PENALTY,
-        tol=TOLERANCE,
+        maxIter=MAX_ITERATIONS,
     )
-    return replace(untrained, model=regression.fit(untrained.with_features(examples)))
+    # A freshly fitted model refers to its session, which cannot be sent to tasks once it has observed metrics.
+    saved = scratch_folder(examples.sparkSession, "model")
+    regression.fit(untrained.with_features(examples)).save(saved)
+    return replace(untrained, model=LogisticRegressionModel.load(saved))
 
 
 def ranking_quality(scored: DataFrame, label: str, probabilities: Sequence[str]) -> DataFrame:

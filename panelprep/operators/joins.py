@@ -45,21 +45,25 @@ def look_up(
     lookups are broadcast and the facts stay where they are. Otherwise ``attach`` runs on the distinct keys and
     one salted join carries its result to the facts, which are shuffled once however many lookups there are.
     """
-    if all(fits_broadcast(lookup) for lookup in lookups):
-        return attach(facts, *(F.broadcast(lookup) for lookup in lookups))
-
-    key_rows = materialize(facts.groupBy(*all_quoted(keys)).agg(F.count("*").alias("_rows")), "key-rows")
-    total = key_rows.agg(F.sum("_rows")).first()[0] or 1
-    piece_rows = math.ceil(total / (PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)))
-    key_pieces = key_rows.withColumn("_pieces", F.ceil(F.col("_rows") / piece_rows)).drop("_rows")
-    # Fewer than total / piece_rows keys can exceed one piece, so this table doesn't grow with the data.
+    small = [fits_broadcast(lookup) for lookup in lookups]
+    # Spark counts an array as one element when it estimates sizes, so it isn't left to pick the strategy.
+    lookups = [lookup.hint("broadcast" if fits else "merge") for lookup, fits in zip(lookups, small)]
+    if all(small):
+        return attach(facts, *lookups)
+
+    key_pieces = _pieces_per_key(facts, keys)
+    # Only a key with more than one piece's rows is hot, so their number doesn't grow with the data.
     hot_keys = F.broadcast(key_pieces.where(F.col("_pieces") > 1))
+    # The piece follows from the row's content, so a retried task sends every row to the same place again.
+    own_piece = F.coalesce(F.pmod(F.xxhash64(*all_quoted(facts.columns)), "_pieces"), F.lit(0))
+    salted = join_on(facts, hot_keys, keys, "left").withColumn("_piece", own_piece)
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    found = attach(key_pieces, *lookups).withColumn("_piece", every_piece)
 
-    # The salt follows from the row's content, so a retried task sends every row to the same place again.
-    salt = F.when(F.col("_pieces").isNull(), 0).otherwise(F.pmod(F.xxhash64(*all_quoted(facts.columns)), "_pieces"))
-    salted = join_on(facts, hot_keys, keys, "left").withColumn("_salt", salt).drop("_pieces")
-    found = attach(key_pieces, *lookups).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-    return join_on(salted, found.drop("_pieces"), [*keys, "_salt"]).drop("_salt")
+    # The join sorts by this hash first, which is much cheaper than by names that share their first bytes.
+    digest = F.xxhash64(*all_quoted(keys), "_piece")
+    salted, found = (side.withColumn("_digest", digest).drop("_pieces") for side in (salted, found))
+    return join_on(salted, found.hint("merge"), ["_digest", "_piece", *keys]).drop("_digest", "_piece")
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -87,3 +91,11 @@ def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -
         return lookup_join(rows, figures, by, "left")
     whole_table = figures.select(F.struct("*")).scalar()
     return rows.withColumn("_figures", whole_table).select(*all_quoted(rows.columns), "_figures.*")
+
+
+def _pieces_per_key(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys, with the number of ``_pieces`` that each one's rows are to be cut into."""
+    key_rows = materialize(facts.groupBy(*all_quoted(keys)).agg(F.count("*").alias("_rows")), "key-rows")
+    total = key_rows.agg(F.sum("_rows")).first()[0] or 1
+    piece_rows = math.ceil(total / (PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)))
+    return key_rows.withColumn("_pieces", F.ceil(F.col("_rows") / piece_rows)).drop("_rows")

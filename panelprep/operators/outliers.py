@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelprep.functions.columns import ColumnOrName, all_quoted, column
+from panelprep.functions.numbers import finite
 from panelprep.operators.joins import lookup_join, with_group_figures
 from panelprep.operators.quantiles import quantiles
 from panelprep.operators.regression import line_of, pair_sums
@@ -32,8 +33,8 @@ def with_fences(quartiles: DataFrame, reach: float = TUKEY_REACH) -> DataFrame:
 
 
 def is_outside(value: ColumnOrName) -> Column:
-    """Whether the value lies strictly outside the fences beside it; null for a null value."""
-    return ~column(value).between(F.col("lower_fence"), F.col("upper_fence"))
+    """Whether the value lies strictly outside the fences beside it; null for a missing value."""
+    return ~finite(value).between(F.col("lower_fence"), F.col("upper_fence"))
 
 
 def tukey_fences(
@@ -63,7 +64,7 @@ def with_outlier_flags(
     fenced = with_group_figures(frame, fences.groupBy(*all_quoted(by)).agg(*pairs), by)
     return fenced.withColumns(
         {
-            flag: ~F.coalesce(column(measure).between(column(flag)[0], column(flag)[1]), F.lit(True))
+            flag: ~F.coalesce(finite(measure).between(column(flag)[0], column(flag)[1]), F.lit(True))
             for measure, flag in flags.items()
         }
     )
@@ -118,7 +119,7 @@ def trim_until_stable(
     inside one task; a larger one takes a distributed pass per trim.
     """
     groups = all_quoted(by)
-    values = frame.groupBy(*groups, column(value).cast("double").alias("_value")).agg(F.count("*").alias("_times"))
+    values = frame.groupBy(*groups, finite(value).alias("_value")).agg(F.count("*").alias("_times"))
     counts = materialize(values.where(F.col("_value").isNotNull()), "value-counts")
     sizes = counts.groupBy(*groups).agg(F.count("*").alias("_distinct"), F.sum("_times").alias("n_start"))
     large = settle(sizes.where(F.col("_distinct") > max_task_values).drop("_distinct"), "large-groups")

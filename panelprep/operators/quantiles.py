@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from panelprep.functions.columns import all_quoted, column
 from panelprep.functions.numbers import finite
@@ -21,6 +22,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BANDS_PER_DOUBLING = 16
 # The most slots into which one bracket is split, and so the most rows that one window holds.
 FAN_OUT = 250_000
+LARGEST_KLL_SKETCH = 65_535
 
 
 def quantiles(
@@ -61,13 +63,16 @@ def approx_quantiles(
     probabilities: Mapping[str, float] = QUARTILES,
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """As :func:`quantiles`, in one pass: each result is a value of the group, about n / ``accuracy`` ranks off.
-
-    The sketch holds doubles, so integers beyond 2**53 come back rounded.
-    """
-    sketch = F.percentile_approx(column(value), list(probabilities.values()), accuracy)
+    """As :func:`quantiles`, in one pass: each result is a value of the group, about n / ``accuracy`` ranks off."""
+    shares = [float(share) for share in probabilities.values()]
+    if frame.schema[value].dataType == LongType():
+        # percentile_approx would round these to doubles, and could return amounts that don't occur.
+        sketch = F.kll_sketch_agg_bigint(column(value), min(2 * accuracy, LARGEST_KLL_SKETCH))
+        found = F.kll_sketch_get_quantile_bigint(sketch, F.lit(shares))
+    else:
+        found = F.percentile_approx(column(value), shares, accuracy)
     groups = frame.where(finite(value).isNotNull()).groupBy(*all_quoted(by))
-    return groups.agg(F.count("*").alias("n"), *(sketch[at].alias(name) for at, name in enumerate(probabilities)))
+    return groups.agg(F.count("*").alias("n"), *(found[at].alias(name) for at, name in enumerate(probabilities)))
 
 
 def _band(value: Column) -> Column:

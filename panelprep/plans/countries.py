@@ -133,8 +133,11 @@ def suggest_name_overrides(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = open_inputs(spark, source)
     unresolved = _coded_names(inputs).where(F.col("countrycode") == "").select("countryname", "project_rows")
-    by_authority = [_overrides(inputs), _registry_pairs(inputs, *REGISTRY_FIELDS), inputs["gdp_wide"]]
-    known = [pairs.select(*COUNTRY_KEY) for pairs in by_authority]
+    known = [
+        _overrides(inputs),
+        _name_code_pairs(inputs["country_registry"], *REGISTRY_FIELDS),
+        _name_code_pairs(inputs["gdp_wide"], *COUNTRY_KEY),
+    ]
     return suggest_codes(unresolved, "countryname", known, NAME_WIDTH)
 
 
@@ -144,7 +147,7 @@ def country_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     Groups with several codes reveal renames and recodes; ``denylisted`` reveals other spellings of a region.
     """
     inputs = open_inputs(spark, source)
-    pairs = _registry_pairs(inputs, "short_name", "official_name")
+    pairs = _name_code_pairs(inputs["country_registry"], "short_name", "official_name")
     for table in ("name_overrides", "gdp_wide", *POPULATION_SHARDS):
         pairs = pairs.unionByName(inputs[table].select(*COUNTRY_KEY))
     links = materialize(pairs.where(~is_blank("country_name") & ~is_blank("country_code")).distinct(), "links")
@@ -173,8 +176,8 @@ def _overrides(inputs: Inputs) -> DataFrame:
     return inputs["name_overrides"].select(*COUNTRY_KEY)
 
 
-def _registry_pairs(inputs: Inputs, *spellings: str) -> DataFrame:
-    return inputs["country_registry"].select(F.explode(F.array(*spellings)).alias("country_name"), "country_code")
+def _name_code_pairs(table: DataFrame, *spellings: str) -> DataFrame:
+    return table.select(F.explode(F.array(*spellings)).alias("country_name"), "country_code")
 
 
 def _resolved(named: DataFrame, aliases: DataFrame, overrides: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelprep.functions.numbers import parse_amount
@@ -15,10 +16,11 @@ from panelprep.plans.audits import MalformedInput, malformed_values
 from panelprep.plans.countries import country_name
 from panelprep.plans.features import PROJECT_KEY, Enricher, distinct_changes
 from panelprep.plans.indicators import SHARE_INDICATORS
+from panelprep.sinks.files import write_parquet
 from panelprep.sinks.table import Layout, Table
 from panelprep.sources.inputs import Inputs, Source, open_inputs
 from panelprep.sources.schemas import CHANGE_NO, ROW_NO
-from panelprep.workspace import hadoop_path, local_frame, new_folder, scratch_folder, scratch_scope
+from panelprep.workspace import hadoop_path, new_folder, scratch_folder, scratch_scope, settle
 
 log = logging.getLogger(__name__)
 
@@ -50,11 +52,11 @@ def append_features(spark: SparkSession, source: Source, target: Table, strict:
     """
     with _logged_status(target), scratch_scope():
         inputs = _checked_inputs(spark, source, strict)
-        enricher = Enricher.of(inputs).materialized()
-        features = enricher.features(inputs["projects"], ROW_NO)
+        counts = _JoinCounts()
+        features = counts.watch_panel(Enricher.of(inputs)).features(inputs["projects"], ROW_NO)
         indexed = with_row_index(features, [ROW_NO, "gdp_row"], "index").drop(ROW_NO, "gdp_row")
-        log.info("Transformed: %s", _transform_figures(enricher, indexed))
-        target.append(indexed)
+        target.append(counts.watch_output(indexed))
+        counts.log()
 
 
 def upsert_features(
@@ -77,6 +79,18 @@ def upsert_features(
     retried alone; name a ``staging`` folder, a new one per delivery, to keep it for another process too.
     """
     layout = feature_layout(extended)
+    position = CHANGE_NO if updates else ROW_NO
+
+    def transform(folder: str) -> None:
+        inputs = _checked_inputs(spark, source, strict)
+        records = distinct_changes(inputs["project_updates"]) if updates else inputs["projects"]
+        counts = _JoinCounts()
+        enricher = counts.watch_panel(Enricher.of(inputs, SHARE_INDICATORS if extended else None))
+        rows = enricher.upsert_rows(records, position)
+        if extended:
+            rows = rows.withColumn("totalamt", parse_amount("totalamt"))
+        write_parquet(counts.watch_output(rows), folder)
+        counts.log()
 
     def run(folder: str) -> None:
         target.create_if_absent(layout)
@@ -84,12 +98,12 @@ def upsert_features(
         if file_system.exists(done_marker):
             log.info("Loading the finished transform in %s", folder)
         else:
-            _transform(_checked_inputs(spark, source, strict), updates, extended, folder)
-        target.upsert(spark.read.parquet(folder), layout)
+            transform(folder)
+        target.upsert(spark.read.parquet(folder), layout, order_by=[position])
 
     with _logged_status(target), scratch_scope():
-        folder = f"{staging}/features" if staging else scratch_folder(spark, "features")
-        _retrying(lambda: run(folder), retries, retry_delay)
+        staged = f"{staging}/features" if staging else scratch_folder(spark, "features")
+        _retrying(lambda: run(staged), retries, retry_delay)
 
 
 def run_metrics(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -99,17 +113,53 @@ def run_metrics(spark: SparkSession, source: Source, output: str | None = None)
     with scratch_scope():
         enricher = Enricher.of(inputs).materialized()
         features = enricher.features(inputs["projects"], ROW_NO).drop("gdp_row")
-        features.write.parquet(output, mode="overwrite")
-        written = spark.read.schema(features.schema).parquet(output).drop(ROW_NO)
-
-        names = enricher.countries.classify(inputs["projects"].groupBy(country_name()).count())
-        kept = F.when(F.col("drop_reason").isNull(), F.col("count"))
-        input_rows, clean_rows = names.agg(F.sum("count"), F.sum(kept)).first()
-        figures = {"input_rows": input_rows or 0, "clean_rows": clean_rows or 0}
-        figures.update(_transform_figures(enricher, written))
-    log.info("Wrote %s: %s", output, figures)
-    schema = ", ".join(f"{name} {'int' if name == 'output_columns' else 'bigint'}" for name in figures)
-    return local_frame(spark, [tuple(figures.values())], schema)
+        written = write_parquet(features, output).drop(ROW_NO)
+        figures = settle(_exact_figures(inputs["projects"], enricher, written), "run-metrics")
+    log.info("Wrote %s: %s", output, figures.first().asDict())
+    return figures
+
+
+def _exact_figures(projects: DataFrame, enricher: Enricher, written: DataFrame) -> DataFrame:
+    """Counted from stored data, so that retried tasks cannot inflate them."""
+    names = enricher.countries.classify(projects.groupBy(country_name()).count())
+    stages = (
+        names.select(F.when(F.col("drop_reason").isNull(), "clean").otherwise("dropped"), "countrycode", "count")
+        .union(enricher.panel.frame.select(F.lit("panel"), "countrycode", F.lit(len(enricher.panel.years))))
+        .union(written.select(F.lit("output"), F.lit(None), F.lit(1)))
+        .toDF("stage", "code", "rows")
+    )
+    stage, no_code = F.col("stage"), F.col("code").isNull()
+    counted = {
+        "input_rows": stage.isin("clean", "dropped"),
+        "clean_rows": stage == "clean",
+        "panel_rows": stage == "panel",
+        "project_null_codes": (stage == "clean") & no_code,
+        "panel_null_codes": (stage == "panel") & no_code,
+        "output_rows": stage == "output",
+    }
+    counts = (F.zeroifnull(F.sum(F.when(which, F.col("rows")))).alias(name) for name, which in counted.items())
+    return stages.agg(*counts, F.lit(len(written.columns)).alias("output_columns"))
+
+
+class _JoinCounts:
+    """Rows and missing codes on both sides of the join, for the log. They are taken in passing, with no scan."""
+
+    def __init__(self) -> None:
+        self._panel, self._output = Observation(), Observation()
+        self._counts = F.count("*").alias("rows"), F.count_if(F.col("countrycode").isNull()).alias("missing_codes")
+
+    def watch_panel(self, enricher: Enricher) -> Enricher:
+        return replace(enricher, panel=enricher.panel.transform(DataFrame.observe, self._panel, *self._counts))
+
+    def watch_output(self, rows: DataFrame) -> DataFrame:
+        return rows.observe(self._output, *self._counts, F.lit(len(rows.columns)).alias("columns"))
+
+    def log(self) -> None:
+        log.info("Feature rows: %s", self._output.get)
+        try:
+            log.info("Panel countries: %s", self._panel.get)
+        except Py4JJavaError:
+            log.warning("The panel wasn't counted: Spark skipped the join, because one of its sides is empty")
 
 
 def _checked_inputs(spark: SparkSession, source: Source, strict: bool) -> Inputs:
@@ -119,32 +169,6 @@ def _checked_inputs(spark: SparkSession, source: Source, strict: bool) -> Inputs
     return inputs
 
 
-def _transform(inputs: Inputs, updates: bool, extended: bool, folder: str) -> None:
-    enricher = Enricher.of(inputs, SHARE_INDICATORS if extended else None).materialized()
-    records = distinct_changes(inputs["project_updates"]) if updates else inputs["projects"]
-    position = CHANGE_NO if updates else ROW_NO
-    rows = enricher.latest_features(records, position).drop(position)
-    if extended:
-        rows = rows.withColumn("totalamt", parse_amount("totalamt"))
-    rows.write.parquet(folder, mode="overwrite")
-    log.info("Transformed: %s", _transform_figures(enricher, rows.sparkSession.read.schema(rows.schema).parquet(folder)))
-
-
-def _transform_figures(enricher: Enricher, output: DataFrame) -> Mapping[str, int]:
-    """Missing codes on each side of the join, and the size of the output. Both should be stored already."""
-    sides = enricher.panel.frame.select(F.lit(True).alias("in_panel"), "countrycode").union(
-        output.select(F.lit(False), "countrycode")
-    )
-    in_panel, no_code, years = F.col("in_panel"), F.col("countrycode").isNull(), len(enricher.panel.years)
-    counts = sides.agg(
-        (F.count_if(in_panel) * years).alias("panel_rows"),
-        F.count_if(~in_panel & no_code).alias("project_null_codes"),
-        (F.count_if(in_panel & no_code) * years).alias("panel_null_codes"),
-        F.count_if(~in_panel).alias("output_rows"),
-    )
-    return {**counts.first().asDict(), "output_columns": len(output.columns)}
-
-
 @contextmanager
 def _logged_status(target: Table) -> Iterator[None]:
     try:

@@ -18,6 +18,7 @@ from panelprep.plans import (
     projects,
     regression_studies,
 )
+from panelprep.sinks.files import write_parquet
 from panelprep.sources.inputs import Inputs, Source, open_inputs
 from panelprep.sources.schemas import POPULATION_SHARDS
 from panelprep.workspace import local_frame, new_folder, scratch_scope
@@ -39,9 +40,7 @@ def exploration_report(spark: SparkSession, source: Source, output: str | None =
         contents = []
         with scratch_scope():
             for name, dataset in SECTIONS[section](spark, inputs, f"{output}/exports"):
-                folder = f"{output}/{section}/{name}"
-                dataset.write.parquet(folder, mode="overwrite")
-                saved = spark.read.schema(dataset.schema).parquet(folder)
+                saved = write_parquet(dataset, f"{output}/{section}/{name}")
                 contents.append((section, name, saved.count(), len(saved.columns)))
         return contents
 

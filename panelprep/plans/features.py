@@ -53,12 +53,15 @@ class Enricher:
             "gdp_row",
         )
 
-    def latest_features(self, records: DataFrame, position: str) -> DataFrame:
-        """Of :meth:`features`, the last row of each id, as ``PROJECT_KEY``: by position, then by ``gdp_row``."""
-        # Only a code's last panel row can win, and dropping the others first keeps the join from multiplying.
+    def upsert_rows(self, records: DataFrame, position: str) -> DataFrame:
+        """Of :meth:`features`, each record's row with the greatest ``gdp_row``, its id named ``PROJECT_KEY``."""
+        # Dropping a code's other panel rows first keeps the join from multiplying the records.
         one_per_code = replace(self, panel=self.panel.transform(last_per_key, ["countrycode"], ["gdp_row"]))
-        rows = one_per_code.features(records, position).drop("gdp_row").withColumnRenamed("id", PROJECT_KEY)
-        return last_per_key(rows, [PROJECT_KEY], [position])
+        return one_per_code.features(records, position).drop("gdp_row").withColumnRenamed("id", PROJECT_KEY)
+
+    def latest_features(self, records: DataFrame, position: str) -> DataFrame:
+        """The last of each project's :meth:`upsert_rows`, which is the one that an upsert keeps."""
+        return last_per_key(self.upsert_rows(records, position), [PROJECT_KEY], [position])
 
     def with_indicators(self, rows: DataFrame) -> DataFrame:
         """Resolve ``countryname`` and add the panel's ``gdp_row``, ``panel_name`` and measures for ``year``.

@@ -20,13 +20,11 @@ log = logging.getLogger(__name__)
 TEST_EVERY = 5
 # The two closure models by their output column, with the categorical inputs of each.
 CLOSURE_MODELS = {"probability": ("sector1",), "probability_without_sector": ()}
-# Recent projects have had less time to close, so the effect of the year may bend at these years.
-YEAR_KNOTS = (1970, 1990, 2005, 2012)
 
 
 def amount_regression(spark: SparkSession, source: Source) -> DataFrame:
     """Each staged record's log amount, and its fitted value from the approval year and the sector dummies."""
-    staged = resolved_projects(spark, source, ROW_NO, "amount", "year", "sector")
+    staged = resolved_projects(open_inputs(spark, source), ROW_NO, "amount", "year", "sector")
     rows = materialize(staged.select(ROW_NO, "year", "sector", F.ln("amount").alias("log_amount")), "model-rows")
     usable = rows.dropna(subset=["year", "log_amount"])
     return with_parallel_lines(usable, "year", "log_amount", ["sector"], "predicted").drop("year", "sector")
@@ -50,10 +48,8 @@ def closure_model_quality(spark: SparkSession, source: Source) -> DataFrame:
 
 def _held_out_scores(spark: SparkSession, source: Source) -> DataFrame:
     inputs = open_inputs(spark, source)
-    year = F.nullif("year", F.lit("")).cast("double")
     numbers = {
-        "approval_year": year,
-        **{f"years_after_{knot}": F.greatest(year - knot, F.lit(0.0)) for knot in YEAR_KNOTS},
+        "approval_year": F.nullif("year", F.lit("")).cast("double"),
         "log_amount": F.log1p(parse_amount("totalamt")),
         "log_gdp": F.ln("vvp"),
         "log_population": F.ln("population"),

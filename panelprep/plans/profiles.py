@@ -7,8 +7,8 @@ from panelprep.functions.numbers import exact_total, parse_amount
 from panelprep.functions.text import clean_sector, is_blank
 from panelprep.operators.ordering import head, with_row_index
 from panelprep.operators.profile import approx_cardinality, cardinality, per_column
-from panelprep.plans.countries import country_name, with_resolved_country
-from panelprep.plans.projects import clean_projects, data_columns, resolved_projects
+from panelprep.plans.countries import country_name, with_name_codes, with_resolved_country
+from panelprep.plans.projects import clean_projects, data_columns
 from panelprep.sources.inputs import Source, open_inputs
 from panelprep.sources.schemas import ROW_NO
 
@@ -40,10 +40,10 @@ def amount_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 def large_project_countries(spark: SparkSession, source: Source, above: int = LARGE_AMOUNT) -> DataFrame:
     """How many staged records have an amount strictly above a bound, and in how many countries."""
-    large = resolved_projects(spark, source, "amount").where(F.col("amount") > above)
-    names = large.groupBy("countrycode", "countryname").count()
-    return names.agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("project_rows"),
+    inputs = open_inputs(spark, source)
+    names = inputs["projects"].where(parse_amount("totalamt") > above).groupBy(country_name()).count()
+    return with_name_codes(names, inputs).where(F.col("countrycode") != "").agg(
+        F.zeroifnull(F.sum("count")).alias("project_rows"),
         F.count("*").alias("country_names"),
         F.count_distinct("countrycode").alias("country_codes"),
     )

@@ -53,6 +53,12 @@ def clean_records(records: DataFrame, position: str, lookups: CountryLookups) ->
     return cleaned.select(position, *CLEAN_COLUMNS)
 
 
+def resolved_projects(inputs: Inputs, *names: str) -> DataFrame:
+    """``countryname``, ``countrycode`` and the named columns of :func:`typed_projects`, for staged records."""
+    typed = _typed(inputs["projects"]).select(F.col("country").alias("countryname"), *names)
+    return with_resolved_country(typed, inputs)
+
+
 def clean_projects(spark: SparkSession, source: Source) -> DataFrame:
     """Each record of a project in a real country, with a standard code, its years and the closed label."""
     inputs = open_inputs(spark, source)
@@ -61,16 +67,7 @@ def clean_projects(spark: SparkSession, source: Source) -> DataFrame:
 
 def typed_projects(spark: SparkSession, source: Source) -> DataFrame:
     """Every record with its country, dates, amounts and sector parsed. Malformed values become null."""
-    return open_inputs(spark, source)["projects"].select(
-        ROW_NO,
-        first_token("countryname").alias("country"),
-        parse_timestamp("boardapprovaldate").alias("approved_at"),
-        parse_timestamp("closingdate").alias("closed_at"),
-        parse_year("boardapprovaldate").alias("year"),
-        parse_amount("totalamt").alias("amount"),
-        parse_amount("lendprojectcost").alias("cost"),
-        clean_sector("sector1").alias("sector"),
-    )
+    return _typed(open_inputs(spark, source)["projects"])
 
 
 def dedup_keep_first(spark: SparkSession, source: Source) -> DataFrame:
@@ -99,13 +96,6 @@ def stage_projects(spark: SparkSession, source: Source, output: str | None = Non
     return _staged(inputs, [])
 
 
-def resolved_projects(spark: SparkSession, source: Source, *names: str) -> DataFrame:
-    """``countryname``, ``countrycode`` and the named columns of :func:`typed_projects` for the staged records."""
-    inputs = open_inputs(spark, source)
-    typed = typed_projects(spark, inputs).select(F.col("country").alias("countryname"), *names)
-    return with_resolved_country(typed, inputs)
-
-
 def sector_feature_matrix(
     spark: SparkSession, source: Source, as_columns: bool = False, output: str | None = None
 ) -> DataFrame:
@@ -114,13 +104,26 @@ def sector_feature_matrix(
     The encoding is the array ``dummies``, or with ``as_columns`` a 0/1 column per sector. The sectors are saved
     with their positions as JSON in ``output``, so that a model's weights can be read and new rows encoded.
     """
-    rows = resolved_projects(spark, source, ROW_NO, "amount", "year", "sector")
+    rows = resolved_projects(open_inputs(spark, source), ROW_NO, "amount", "year", "sector")
     rows = materialize(rows.select(ROW_NO, F.col("amount").alias("totalamt"), "year", "sector"), "model-rows")
     categories = encode.categories_of(rows, "sector")
     write_json(categories, output or new_folder(spark, "sector-categories"))
     return (encode.with_dummy_columns if as_columns else encode.with_dummy_array)(rows, "sector", categories)
 
 
+def _typed(projects: DataFrame) -> DataFrame:
+    return projects.select(
+        ROW_NO,
+        first_token("countryname").alias("country"),
+        parse_timestamp("boardapprovaldate").alias("approved_at"),
+        parse_timestamp("closingdate").alias("closed_at"),
+        parse_year("boardapprovaldate").alias("year"),
+        parse_amount("totalamt").alias("amount"),
+        parse_amount("lendprojectcost").alias("cost"),
+        clean_sector("sector1").alias("sector"),
+    )
+
+
 def _staged(inputs: Inputs, raw_columns: list[str]) -> DataFrame:
     dates = {**date_features("boardapprovaldate", "approval"), **date_features("closingdate", "closing")}
     raw = F.struct(*all_quoted(dict.fromkeys([ROW_NO, "id", *raw_columns]))).alias("_raw")

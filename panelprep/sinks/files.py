@@ -14,3 +14,9 @@ def write_csv(frame: DataFrame, path: str) -> None:
 def write_json(frame: DataFrame, path: str) -> None:
     """UTF-8 JSON with one object per line, in which null is an explicit member."""
     frame.write.json(path, mode="overwrite", ignoreNullFields=False)
+
+
+def write_parquet(frame: DataFrame, path: str) -> DataFrame:
+    """Parquet, which loses nothing. Returns a scan of what was written."""
+    frame.write.parquet(path, mode="overwrite")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

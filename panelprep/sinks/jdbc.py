@@ -1,6 +1,6 @@
 """Target tables in a relational database.
 
-Executors write a staging table in parallel, and a single statement then moves its rows into the target. The
+Executors write a staging table in parallel, and one transaction then moves its rows into the target. The
 target therefore takes a load whole or not at all, even when tasks are retried.
 """
 
@@ -19,13 +19,11 @@ from panelprep.sources.jdbc import Database, sql_name
 from panelprep.workspace import materialize, scratch_scope
 
 KEY_TEXT = "VARCHAR(1000)"
-# Derby cannot MERGE from CLOB columns, so text passes through its longest VARCHAR there.
-DERBY_TEXT_LIMIT = 32_672
 
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A :class:`~panelprep.sinks.table.Table` in a database that has standard ``MERGE`` and identity columns."""
+    """A :class:`~panelprep.sinks.table.Table` in a database with standard identity columns."""
 
     spark: SparkSession
     database: Database
@@ -57,17 +55,16 @@ class JdbcTable:
             self._execute(*removal, self._creation(_layout_of(rows)), self._insertion(rows.columns, staging))
 
     def upsert(self, rows: DataFrame, layout: Layout, order_by: Sequence[str] = ()) -> None:
-        fields = [field for field in layout.schema if field.name != layout.serial]
+        names = [name for name in layout.schema.names if name != layout.serial]
         winners = last_per_key(refuse_null_keys(rows, layout.key), layout.key, order_by)
-        values = {sql_name(field.name): self._staged_value(field) for field in fields}
-        key = [sql_name(name) for name in layout.key]
-        updates = ", ".join(f"{name} = {value}" for name, value in values.items() if name not in key)
-        with self._staged(winners.select(*all_quoted(field.name for field in fields)), layout.key) as staging:
-            self._execute(
-                f"MERGE INTO {self.name} t USING {staging} s ON {' AND '.join(f't.{k} = s.{k}' for k in key)}"
-                + (f" WHEN MATCHED THEN UPDATE SET {updates}" if updates else "")
-                + f" WHEN NOT MATCHED THEN INSERT ({', '.join(values)}) VALUES ({', '.join(values.values())})"
-            )
+        same_key = " AND ".join(f"t.{name} = s.{name}" for name in map(sql_name, layout.key))
+        changed = [sql_name(name) for name in names if name not in layout.key]
+        with self._staged(winners.select(*all_quoted(names)), layout.key) as staging:
+            match = f"FROM {staging} s WHERE {same_key}"
+            values = ", ".join(f"{name} = (SELECT s.{name} {match})" for name in changed)
+            update = f"UPDATE {self.name} t SET {values} WHERE EXISTS (SELECT 1 {match})"
+            is_new = f"NOT EXISTS (SELECT 1 FROM {self.name} t WHERE {same_key})"
+            self._execute(*([update] if changed else []), f"{self._insertion(names, staging)} WHERE {is_new}")
 
     def drop(self) -> None:
         if self.exists():
@@ -90,10 +87,6 @@ class JdbcTable:
         finally:
             staging.drop()
 
-    @property
-    def _is_derby(self) -> bool:
-        return self.database.url.startswith("jdbc:derby:")
-
     def _execute(self, *statements: str) -> None:
         self.database.execute(self.spark, *statements)
 
@@ -105,22 +98,16 @@ class JdbcTable:
 
     def _insertion(self, names: Sequence[str], staging: str) -> str:
         listed = ", ".join(map(sql_name, names))
-        return f"INSERT INTO {self.name} ({listed}) SELECT {listed} FROM {staging}"
+        return f"INSERT INTO {self.name} ({listed}) SELECT {listed} FROM {staging} s"
 
     def _column_type(self, field: StructField, layout: Layout) -> str:
         if field.name == layout.serial:
             return "BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY"
         is_key = field.name in layout.key
-        text = KEY_TEXT if is_key else "CLOB" if self._is_derby else "TEXT"
+        text = KEY_TEXT if is_key else "CLOB" if self.database.url.startswith("jdbc:derby:") else "TEXT"
         name = {StringType(): text, DoubleType(): "DOUBLE PRECISION"}.get(field.dataType)
         return (name or field.dataType.simpleString()) + (" NOT NULL" if is_key else "")
 
-    def _staged_value(self, field: StructField) -> str:
-        value = f"s.{sql_name(field.name)}"
-        if self._is_derby and field.dataType == StringType():
-            return f"CAST({value} AS VARCHAR({DERBY_TEXT_LIMIT}))"
-        return value
-
 
 def _layout_of(rows: DataFrame, key: tuple[str, ...] = ()) -> Layout:
     return Layout(rows.schema.toNullable().toDDL(), key)

@@ -15,7 +15,7 @@ from panelprep.operators.joins import broadcast_if_small
 from panelprep.operators.ordering import with_row_index
 
 NULL_TOKENS = ("", "NA")
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 YEAR_HEADER = r"\A[0-9]{4}\z"
 # One field with the comma after it. Possessive quantifiers keep long fields from exhausting the stack.
 CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
@@ -126,7 +126,7 @@ def _csv_runs(files: DataFrame) -> DataFrame:
     runs = split.withColumn("first_record_no", F.explode(starts)).select(
         "file_id",
         "first_record_no",
-        lines[0].alias("header"),
+        F.get(lines, 0).alias("header"),
         F.slice(lines, F.col("first_record_no") + 1, RECORDS_PER_RUN).alias("lines"),
     )
     spread = runs.repartition("file_id", "first_record_no")

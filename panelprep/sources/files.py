@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from panelprep.functions.columns import column, quoted
 
-# RFC 4180: a header line, and quotes doubled inside quoted fields.
-CSV_DIALECT = {"header": True, "quote": '"', "escape": '"'}
+# RFC 4180: a header line, and quotes doubled inside quoted fields. Left unset, the last option is NUL and swallows
+# that character.
+CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def read_csv(
@@ -23,10 +24,10 @@ def read_csv(
     """CSV with a header. Without a schema every column is text, unless ``infer_types`` pays for a second pass.
 
     Empty fields and ``null_token`` are null. ``multi_line`` allows line breaks in quoted fields, at the price
-    that one file is read by one task.
+    that one file is read by one task. A header that contradicts the schema fails the read.
     """
-    options = {"inferSchema": infer_types, "multiLine": multi_line, "nullValue": null_token, "enforceSchema": False}
-    return spark.read.options(**CSV_DIALECT, **options).csv(path, schema)
+    reader = spark.read.options(**CSV_DIALECT, inferSchema=infer_types, multiLine=multi_line, nullValue=null_token)
+    return reader.csv(path, schema, enforceSchema=schema is None)
 
 
 def read_json(

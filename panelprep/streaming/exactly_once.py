@@ -6,7 +6,7 @@ may therefore run twice.
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from panelprep.sinks.catalog import CatalogTable
@@ -29,10 +29,11 @@ class ChangeLedger:
 
     def admit(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Record the batch, and return one row for each of its changes that no earlier batch had."""
-        numbers = batch.select(CHANGE_NO).distinct()
-        low, high = batch.agg(F.min(CHANGE_NO), F.max(CHANGE_NO)).first()
-        earlier = self._table.read().where((F.col(BATCH_NO) < batch_no) & F.col(CHANGE_NO).between(low, high))
-        self._table.append(numbers.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint")))
+        span = Observation()
+        numbers = batch.select(CHANGE_NO, F.lit(batch_no).cast("bigint").alias(BATCH_NO)).distinct()
+        self._table.append(numbers.observe(span, F.min(CHANGE_NO).alias("low"), F.max(CHANGE_NO).alias("high")))
+        in_span = F.col(CHANGE_NO).between(span.get["low"], span.get["high"])
+        earlier = self._table.read().where((F.col(BATCH_NO) < batch_no) & in_span)
         return batch.dropDuplicates([CHANGE_NO]).join(earlier, CHANGE_NO, "anti")
 
 

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,13 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns)))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The result has exactly the expected rows, in any order. Doubles may differ by rounding."""
     actual, expected = sorted(rows_of(result), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
