@@ -1,4 +1,4 @@
-"""A logistic classifier that accepts missing numbers and unseen categories, and figures to judge it by."""
+"""A logistic classifier that accepts missing numbers and unseen categories, and measures of its quality."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace

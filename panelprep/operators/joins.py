@@ -20,15 +20,18 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def source_bytes(frame: DataFrame) -> int:
+    """The stored size of all that ``frame`` reads, without running a job. An unknown size counts as huge."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether everything that ``frame`` reads is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether :func:`source_bytes` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
-    No job is run. A source of unknown size, such as a database, never fits. The answer only bounds ``frame``
-    itself if that doesn't multiply the rows of its sources.
+    That bounds ``frame`` itself as long as it has at most a fixed number of rows per source row.
     """
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size())) <= limit
+    return source_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.functions.columns import all_quoted, column
 from panelprep.functions.numbers import percent
-from panelprep.operators.reshape import raw_cells, year_at, year_columns
+from panelprep.operators.reshape import raw_cells, year_columns, year_label_at
 from panelprep.workspace import local_frame
 
 MAX_NULL_SHARE = 0.2
@@ -72,25 +71,20 @@ def approx_cardinality(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return per_column(frame, names, figures).drop("position")
 
 
-def missing_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per wide table and year: its rows, its null cells, and its cells that hold no usable number."""
-    parts = []
-    for name, wide in tables.items():
-        cells, to_number = raw_cells(wide)
-        parts.append(
-            wide.select(F.posexplode(cells).alias("_position", "_cell")).select(
-                F.lit(name).alias("table_name"),
-                year_at(list(year_columns(wide)), "_position").alias("year"),
-                F.lit(1).alias("row_count"),
-                F.col("_cell").isNull().cast("int").alias("null_count"),
-                to_number(F.col("_cell")).isNull().cast("int").alias("missing_count"),
-            )
-        )
-    zeros = [(name, year, 0, 0, 0) for name, wide in tables.items() for year in year_columns(wide)]
-    flags = reduce(DataFrame.unionByName, parts, local_frame(parts[0].sparkSession, zeros, parts[0].schema))
-    counts = flags.groupBy("table_name", "year").agg(
-        *(F.sum(name).alias(name) for name in ("row_count", "null_count", "missing_count"))
-    )
-    return counts.withColumns(
-        {"year": F.col("year").cast("string"), "missing_percent": percent("missing_count", "row_count")}
-    )
+def missing_cells(wide: DataFrame) -> DataFrame:
+    """Per year of a wide table: its rows, its null cells, and its cells that hold no usable number."""
+    years = list(year_columns(wide))
+    cells, to_number = raw_cells(wide)
+    # True for a usable cell, false for another one that isn't null. A row without cells keeps an empty table's years.
+    usable = F.transform(cells, lambda cell: F.when(cell.isNotNull(), to_number(cell).isNotNull()))
+    filler = local_frame(wide.sparkSession, [(0, [None] * len(years))], "_rows int, _usable array<boolean>")
+    flags = filler.union(wide.select(F.lit(1), usable)).select("_rows", F.posexplode("_usable").alias("_at", "_flag"))
+    rows = F.sum("_rows")
+    missing = rows - F.count_if("_flag")
+    return flags.groupBy("_at").agg(
+        year_label_at(years, "_at").alias("year"),
+        rows.alias("row_count"),
+        (rows - F.count("_flag")).alias("null_count"),
+        missing.alias("missing_count"),
+        percent(missing, rows).alias("missing_percent"),
+    ).drop("_at")

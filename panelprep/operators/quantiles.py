@@ -22,7 +22,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BANDS_PER_DOUBLING = 16
 # The most slots into which one bracket is split, and so the most rows that one window holds.
 FAN_OUT = 250_000
-LARGEST_KLL_SKETCH = 65_535
+# A sketch of this size is exact up to as many values, and beyond that within 0.03% of the rank 99 times in 100.
+SKETCH_SIZE = 10_000
 
 
 def quantiles(
@@ -61,18 +62,21 @@ def approx_quantiles(
     value: str,
     by: Sequence[str] = (),
     probabilities: Mapping[str, float] = QUARTILES,
-    accuracy: int = 10_000,
+    sketch_size: int = SKETCH_SIZE,
 ) -> DataFrame:
-    """As :func:`quantiles`, in one pass: each result is a value of the group, about n / ``accuracy`` ranks off."""
-    shares = [float(share) for share in probabilities.values()]
+    """As :func:`quantiles`, from one pass with a KLL sketch. Each result is a value that the group has.
+
+    Bigints keep their type, since as doubles they could turn into amounts that don't occur.
+    """
+    shares = F.lit([float(share) for share in probabilities.values()])
     if frame.schema[value].dataType == LongType():
-        # percentile_approx would round these to doubles, and could return amounts that don't occur.
-        sketch = F.kll_sketch_agg_bigint(column(value), min(2 * accuracy, LARGEST_KLL_SKETCH))
-        found = F.kll_sketch_get_quantile_bigint(sketch, F.lit(shares))
+        found = F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(column(value), sketch_size), shares)
     else:
-        found = F.percentile_approx(column(value), shares, accuracy)
+        found = F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(finite(value), sketch_size), shares)
+    n = F.count("*")
+    results = (F.when(n > 0, found[at]).alias(name) for at, name in enumerate(probabilities))
     groups = frame.where(finite(value).isNotNull()).groupBy(*all_quoted(by))
-    return groups.agg(F.count("*").alias("n"), *(found[at].alias(name) for at, name in enumerate(probabilities)))
+    return groups.agg(n.alias("n"), *results).where(F.col("n") > 0)
 
 
 def _band(value: Column) -> Column:

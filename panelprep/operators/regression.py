@@ -1,7 +1,6 @@
 """Least squares from centred sums, which Spark aggregates in parallel. Rows with a null input are skipped."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -9,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.functions.columns import ColumnOrName, all_quoted, column
-from panelprep.operators.joins import join_on, with_group_figures
+from panelprep.operators.joins import join_on, lookup_join, with_group_figures
 from panelprep.workspace import local_frame, settle
 
 # A share of variance below this is rounding noise: the fit is perfect, or the inputs are collinear.
@@ -112,23 +111,30 @@ def fit_trimmed_lines(
     Returns ``n_start``, ``n_left``, the ``trims`` that removed something, and the last line. Each trim is one
     pass over ``points``, which should therefore be cheap to read.
     """
-    fits = [settle(fit_lines(points, x, y, by), "lines")]
-    for _ in range(max_trims):
-        is_far = F.abs(column(y) - predict(column(x))) > limit * F.col("scatter")
-        scored = with_group_figures(points, fits[-1], by)
-        points = scored.where(~F.coalesce(is_far, F.lit(False))).select(*all_quoted([*by, x, y]))
-        refit = settle(fit_lines(points, x, y, by), "lines")
-        if join_on(refit, fits[-1], [*by, "n"], "anti").isEmpty():
+    points = points.select(*all_quoted([*by, x, y]))
+    fitted = ("n", "slope", "intercept", "scatter")
+    # _fits lists a group's lines so far, oldest first. A point is left if it was near every one of them.
+    fits, refit = F.col("_fits"), F.struct(*fitted)
+    latest = F.element_at(fits, -1)
+    is_left = F.lit(True)
+    for fit in (F.get(fits, trim) for trim in range(max_trims)):
+        is_near = F.abs(column(y) - fit["intercept"] - fit["slope"] * column(x)) <= limit * fit["scatter"]
+        is_left &= F.coalesce(is_near, F.lit(True))
+    extended = F.when(refit["n"] < latest["n"], F.array_append(fits, refit)).otherwise(fits).alias("_fits")
+
+    history = settle(fit_lines(points, x, y, by).select(*all_quoted(by), F.array(refit).alias("_fits")), "lines")
+    for trims in range(1, max_trims + 1):
+        refits = fit_lines(lookup_join(points, history, by).where(is_left), x, y, by)
+        history = settle(join_on(refits, history, by).select(*all_quoted(by), extended), "lines")
+        if history.where(F.size(fits) > trims).isEmpty():
             break
-        fits.append(refit)
-
-    history = reduce(DataFrame.unionByName, fits)
-    return history.groupBy(*all_quoted(by)).agg(
-        F.max("n").alias("n_start"),
-        F.min("n").alias("n_left"),
-        (F.size(F.collect_set("n")) - 1).alias("trims"),
-        F.min_by("slope", "n").alias("slope"),
-        F.min_by("intercept", "n").alias("intercept"),
+    return history.select(
+        *all_quoted(by),
+        fits[0]["n"].alias("n_start"),
+        latest["n"].alias("n_left"),
+        (F.size(fits) - 1).alias("trims"),
+        latest["slope"].alias("slope"),
+        latest["intercept"].alias("intercept"),
     )
 
 

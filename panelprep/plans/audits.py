@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelprep.functions.columns import all_quoted
+from panelprep.functions.columns import all_quoted, column
 from panelprep.functions.dates import parse_date, parse_year
 from panelprep.functions.numbers import parse_amount, parse_number
 from panelprep.operators.reshape import pack, year_columns
@@ -53,8 +53,10 @@ def malformed_values(spark: SparkSession, source: Source, strict: bool = False)
 def duplicate_project_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Ids that several records share: how many differ, and whether they disagree on the closed label."""
     projects = open_inputs(spark, source)["projects"].where(F.col("id").isNotNull())
-    # A digest stands for the record, so that long texts aren't shuffled. JSON tells null from ''.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*all_quoted(data_columns(projects)))), 256))
+    # A digest stands for the record, so that long texts aren't shuffled. The lengths keep fields apart.
+    texts = [column(name).cast("string") for name in data_columns(projects)]
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    digest = F.unhex(F.sha2(F.concat_ws(" ", *lengths, *texts), 256))
     is_closed = parse_date("closingdate").isNotNull()
     versions = projects.groupBy("id", digest, is_closed.alias("is_closed")).agg(
         F.count("*").alias("copies"), F.min(ROW_NO).alias("first_row_no"), F.max(ROW_NO).alias("last_row_no")

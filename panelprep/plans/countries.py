@@ -29,6 +29,10 @@ class CountryLookups(NamedTuple):
     def of(cls, inputs: Inputs) -> "CountryLookups":
         return cls(registry_aliases(inputs), _overrides(inputs), country_groups(inputs))
 
+    def materialized(self) -> "CountryLookups":
+        """The same, with the aliases computed once for several uses."""
+        return self._replace(aliases=materialize(self.aliases, "aliases"))
+
     def classify(self, named: DataFrame) -> DataFrame:
         """Add ``countrycode`` and ``drop_reason``, null for a real country, to rows with a ``countryname``."""
         coded = with_country_code(named, "countryname", self.aliases, self.overrides)

@@ -1,12 +1,9 @@
 """The whole exploratory analysis as one job, which saves every table and the data of every chart."""
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from panelprep.operators.profile import missing_cells
 from panelprep.plans import (
     countries,
     exports,
@@ -21,7 +18,7 @@ from panelprep.plans import (
 from panelprep.sinks.files import write_parquet
 from panelprep.sources.inputs import Inputs, Source, open_inputs
 from panelprep.sources.schemas import POPULATION_SHARDS
-from panelprep.workspace import local_frame, new_folder, scratch_scope
+from panelprep.workspace import local_frame, new_folder, run_concurrently, scratch_scope
 
 Datasets = Iterator[tuple[str, DataFrame]]
 
@@ -35,7 +32,6 @@ def exploration_report(spark: SparkSession, source: Source, output: str | None =
     inputs = open_inputs(spark, source)
     output = output or new_folder(spark, "exploration")
 
-    @inheritable_thread_target(spark)
     def save(section: str) -> list[tuple]:
         contents = []
         with scratch_scope():
@@ -44,8 +40,7 @@ def exploration_report(spark: SparkSession, source: Source, output: str | None =
                 contents.append((section, name, saved.count(), len(saved.columns)))
         return contents
 
-    with ThreadPoolExecutor(len(SECTIONS)) as pool:
-        contents = [row for rows in pool.map(save, SECTIONS) for row in rows]
+    contents = [row for rows in run_concurrently(spark, save, list(SECTIONS)) for row in rows]
     return local_frame(spark, contents, "section string, dataset string, row_count bigint, column_count int")
 
 
@@ -53,7 +48,7 @@ def _profile(spark: SparkSession, inputs: Inputs, export_folder: str) -> Dataset
     yield "project_nulls", projects.prune_sparse_columns(spark, inputs, f"{export_folder}/pruned_projects")
     yield "first_records", profiles.head_rows(spark, inputs)
     yield "amount_totals", profiles.amount_totals(spark, inputs)
-    yield "indicator_nulls", missing_cells({name: inputs[name] for name in ("gdp_wide", *POPULATION_SHARDS)})
+    yield "indicator_nulls", indicators.indicator_null_profile(spark, inputs, ["gdp_wide", *POPULATION_SHARDS])
 
 
 def _shards(spark: SparkSession, inputs: Inputs, export_folder: str) -> Datasets:

@@ -55,6 +55,15 @@ def extract_shapes(spark: SparkSession, source: Source, target: Table | None = N
     return datasets.fillna(0).select("dataset", "row_count", "column_count", "names", "known_cells")
 
 
+def lookup_entries(spark: SparkSession, source: Source) -> DataFrame:
+    """The two hand-kept lookups as the jobs read them: each override, and each name of the denylist."""
+    inputs = open_inputs(spark, source)
+    overrides, denylist = (
+        inputs[DATASETS[lookup][0]].select(F.lit(lookup).alias("lookup"), "*") for lookup in ("overrides", "denylist")
+    )
+    return overrides.unionByName(denylist, allowMissingColumns=True)
+
+
 def _tally(inputs: Inputs, dataset: str) -> DataFrame:
     """Rows of ``(dataset, name, rows, known)`` that add up to the dataset's figures."""
     table = inputs[DATASETS[dataset][0]]

@@ -1,4 +1,4 @@
-"""The result of ``extract`` in DuckDB SQL."""
+"""The results of ``extract`` in DuckDB SQL."""
 
 from panelprep.plans.indicators_sql import ALL_STITCHED_ROWS, cells
 
@@ -22,3 +22,9 @@ EXTRACT_SHAPES = "\nUNION ALL".join(
         _shape("denylist", "non_countries", 1),
     ]
 )
+
+LOOKUP_ENTRIES = """
+SELECT 'overrides' AS lookup, country_name, country_code FROM name_overrides
+UNION ALL
+SELECT 'denylist', country_name, NULL FROM non_countries
+"""

@@ -38,8 +38,8 @@ class Enricher:
         return cls(CountryLookups.of(inputs), panel_series(inputs, further))
 
     def materialized(self) -> "Enricher":
-        """The same, with the panel computed once for several uses."""
-        return replace(self, panel=self.panel.transform(materialize, "panel"))
+        """The same, with the lookups computed once for several uses."""
+        return Enricher(self.countries.materialized(), self.panel.transform(materialize, "panel"))
 
     def features(self, records: DataFrame, position: str) -> DataFrame:
         """A row per record in a real country and matching panel row, or one with null measures without any."""

@@ -3,7 +3,7 @@
 Functions named ``*_series`` return the packed form that the other jobs build on.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,10 +104,11 @@ def indicator_countries(spark: SparkSession, source: Source) -> DataFrame:
     return with_row_index(pairs.distinct(), COUNTRY_KEY, "position")
 
 
-def indicator_null_profile(spark: SparkSession, source: Source) -> DataFrame:
+def indicator_null_profile(spark: SparkSession, source: Source, tables: Sequence[str] = WIDE_TABLES) -> DataFrame:
     """The missing cells of every wide indicator, year by year."""
     inputs = open_inputs(spark, source)
-    return missing_cells({table: inputs[table] for table in WIDE_TABLES})
+    profiles = (missing_cells(inputs[table]).select(F.lit(table).alias("table_name"), "*") for table in tables)
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def country_series(spark: SparkSession, source: Source) -> DataFrame:

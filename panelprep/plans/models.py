@@ -1,6 +1,7 @@
 """The models that the feature tables are prepared for."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from panelprep.plans.features import Enricher
 from panelprep.plans.projects import resolved_projects
 from panelprep.sources.inputs import Source, open_inputs
 from panelprep.sources.schemas import ROW_NO
-from panelprep.workspace import materialize
+from panelprep.workspace import materialize, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -57,9 +58,9 @@ def _held_out_scores(spark: SparkSession, source: Source) -> DataFrame:
     projects = Enricher.of(inputs).latest_features(inputs["projects"], ROW_NO).withColumns(numbers)
     examples = materialize(projects.select(ROW_NO, "target", "sector1", *numbers), "examples")
     is_held_out = F.col(ROW_NO) % TEST_EVERY == 0
+    training, scored = examples.where(~is_held_out), examples.where(is_held_out)
 
-    scored = examples.where(is_held_out)
-    for name, categories in CLOSURE_MODELS.items():
-        model = train_classifier(examples.where(~is_held_out), "target", list(numbers), categories)
+    train = partial(train_classifier, training, "target", list(numbers))
+    for name, model in zip(CLOSURE_MODELS, run_concurrently(spark, train, list(CLOSURE_MODELS.values()))):
         scored = model.with_probability(scored, name)
-    return scored.select(ROW_NO, "target", *CLOSURE_MODELS)
+    return materialize(scored.select(ROW_NO, "target", *CLOSURE_MODELS), "scores")

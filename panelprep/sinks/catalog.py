@@ -68,6 +68,9 @@ class CatalogTable:
         rows.write.saveAsTable(self.name, format="parquet", mode="append")
 
     def overwrite(self, rows: DataFrame) -> None:
+        if not self.exists():
+            self.append(rows)
+            return
         # The delivery is stored in full before the old table goes, so a failed write loses nothing.
         incoming = CatalogTable(self.spark, _suffixed(self.name, f"_incoming_{uuid.uuid4().hex[:8]}"))
         incoming.append(rows)

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from panelprep.operators.joins import source_bytes
 from panelprep.operators.merge import merge_rows
 from panelprep.sinks.catalog import Warehouse
 from panelprep.sinks.table import Layout, refuse_null_keys
 
-# The recent rows are folded in when they outnumber this share of the base, and at least this many have come.
+# The recent rows are folded in when they take more than this share of the base's bytes, and at least this many.
 COMPACTION_SHARE = 0.25
-COMPACTION_ROWS = 1_000_000
+COMPACTION_BYTES = 64 * 1024**2
 
 
 class VersionedTable:
@@ -36,8 +37,7 @@ class VersionedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``, and compact the table when that is due."""
         self.recent.append(refuse_null_keys(rows, self._layout.key).to(self._layout.schema))
-        waiting = self.recent.read().count()
-        if waiting >= COMPACTION_ROWS and waiting > COMPACTION_SHARE * self.base.read().count():
+        if source_bytes(self.recent.read()) > max(COMPACTION_BYTES, COMPACTION_SHARE * source_bytes(self.base.read())):
             self.compact()
 
     def compact(self) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelprep.functions.columns import column
+from panelprep.operators.reshape import year_columns
 from panelprep.sources import downloads, files
 from panelprep.sources.jdbc import Database
 from panelprep.sources.schemas import INDICATOR_HEADERS, ROW_NO, SCHEMAS
@@ -102,12 +103,14 @@ class StoredInputs(Mapping[str, DataFrame]):
 
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
-    """Give the columns of ``schema`` their names and types. Others, such as further years, stay as they are.
+    """Rename published headers, such as ``Country Name`` and ``1960``, and cast to the types of ``schema``.
 
-    A source without ``row_no`` is numbered as it is read, and materialized so that the numbers hold.
+    Year cells keep their type, because the jobs parse them, and further years and columns stay. A source without
+    ``row_no`` is numbered as it is read, and materialized so that the numbers hold.
     """
-    frame = frame.withColumnsRenamed(INDICATOR_HEADERS)
-    stored = {field.name: field.dataType for field in frame.schema}
+    years = {header: f"y{year}" for year, header in year_columns(frame).items()}
+    frame = frame.withColumnsRenamed({**INDICATOR_HEADERS, **years})
+    stored = {field.name: field.dataType for field in frame.schema if field.name not in years.values()}
     retyped = (field for field in schema if stored.get(field.name, field.dataType) != field.dataType)
     frame = frame.withColumns({field.name: column(field.name).cast(field.dataType) for field in retyped})
     if ROW_NO in schema.names and ROW_NO not in stored:

@@ -14,6 +14,8 @@ from panelprep.sinks.table import Layout
 from panelprep.sources.schemas import CHANGE_NO
 
 BATCH_NO = "batch_no"
+# Every batch adds files to a ledger; after this many they are merged into few, sorted by change number.
+BATCHES_PER_COMPACTION = 500
 
 
 class ChangeLedger:
@@ -29,6 +31,8 @@ class ChangeLedger:
 
     def admit(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Record the batch, and return one row for each of its changes that no earlier batch had."""
+        if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+            self._table.rewrite(self._table.read().orderBy(CHANGE_NO))
         span = Observation()
         numbers = batch.select(CHANGE_NO, F.lit(batch_no).cast("bigint").alias(BATCH_NO)).distinct()
         self._table.append(numbers.observe(span, F.min(CHANGE_NO).alias("low"), F.max(CHANGE_NO).alias("high")))

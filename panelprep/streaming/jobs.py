@@ -100,14 +100,15 @@ class DailyMetrics(FeedJob):
     COUNTS = ("changes", "unresolved", "non_country", "accepted", "late")
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse) -> None:
-        self._countries = CountryLookups.of(inputs)
+        self._countries = CountryLookups.of(inputs).materialized()
         self._ledger = ChangeLedger(warehouse.table("daily_metrics_ledger"))
         layout = Layout(", ".join(["day date", *(f"{name} bigint" for name in self.COUNTS)]), key=("day",))
         self._days = RunningFigures(warehouse.table("daily_metrics"), layout, dict.fromkeys(self.COUNTS, F.sum))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         day = F.to_date("changed_at")
-        facts = batch.select(CHANGE_NO, country_name(), day.alias("day"), (F.to_date("received_at") > day).alias("late"))
+        is_late = F.to_date("received_at") > day
+        facts = batch.select(CHANGE_NO, country_name(), day.alias("day"), is_late.alias("late"))
         classified = look_up(
             self._ledger.admit(facts, batch_no),
             ["countryname"],
@@ -166,7 +167,7 @@ class CountryTotals(FeedJob):
     )
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse) -> None:
-        self._countries = CountryLookups.of(inputs)
+        self._countries = CountryLookups.of(inputs).materialized()
         self._versions = VersionedTable(warehouse, "country_totals_versions", self.VERSIONS, CHANGE_NO)
         sums = dict.fromkeys(("projects", "closed", "total_amount"), F.sum)
         self._totals = RunningFigures(warehouse.table("country_totals"), self.TOTALS, sums)

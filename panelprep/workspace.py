@@ -7,12 +7,15 @@ import atexit
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import TypeVar
 
 import pyarrow as pa
 from py4j.protocol import Py4JError
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +25,9 @@ log = logging.getLogger(__name__)
 SHARED_FOLDER = "spark.checkpoint.dir"
 MAX_LOCAL_ROWS = 10_000
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 _RUN_FOLDER = f"panelprep-{uuid.uuid4().hex[:12]}"
 
 
@@ -117,3 +123,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """``work`` for each of a few items, submitted at once so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
+        return [run.result() for run in runs]

@@ -40,7 +40,8 @@ def test_lines_skip_incomplete_points_and_predict_along_a_grid(frame):
 def test_constants_are_recognised_despite_rounding(frame):
     rows = [("upright", 0.1, y / 3) for y in range(31)] + [("flat", x / 3, 0.1) for x in range(31)]
     lines = regression.fit_lines(frame(f"g string, {XY}", *rows).repartition(4), "x", "y", ["g"])
-    assert_rows(lines.select("g", "slope", "intercept", "r2"), [("upright", None, None, None), ("flat", 0.0, 0.1, None)])
+    expected = [("upright", None, None, None), ("flat", 0.0, 0.1, None)]
+    assert_rows(lines.select("g", "slope", "intercept", "r2"), expected)
 
 
 @pytest.mark.parametrize(

@@ -5,8 +5,8 @@ from pyspark.errors import StreamingQueryException
 
 from panelprep.sinks.versioned import VersionedTable
 from panelprep.sources.inputs import open_inputs
-from panelprep.streaming import jobs, jobs_sql
-from panelprep.streaming.exactly_once import RunningFigures
+from panelprep.streaming import exactly_once, jobs, jobs_sql
+from panelprep.streaming.exactly_once import ChangeLedger, RunningFigures
 from panelprep.streaming.feed import read_feed
 from tests import tables
 from tests.compare import assert_matches_sql, assert_rows
@@ -82,3 +82,12 @@ def test_totals_follow_a_project_that_moves_although_a_step_fails(spark, folder,
         job.apply(second, 1)
     job.apply(second, 1)
     assert_rows(job.read(), [("BBB", 3, 1, 35)])
+
+
+def test_the_ledger_knows_repeats_also_after_compaction(frame, warehouse, monkeypatch):
+    monkeypatch.setattr(exactly_once, "BATCHES_PER_COMPACTION", 3)
+    ledger = ChangeLedger(warehouse.table("ledger"))
+    batches = [(0, [5, 5, 9], [5, 9]), (1, [], []), (2, [9, 1], [1]), (2, [9, 1], [1]), (3, [5, 1], [])]
+    for batch_no, numbers, new in batches:
+        batch = frame("change_no bigint", *((number,) for number in numbers))
+        assert_rows(ledger.admit(batch, batch_no), [(number,) for number in new])

@@ -89,11 +89,13 @@ def test_drop_removes_one_table_with_all_its_data(spark, frame, tmp_path):
 
 
 def test_versions_decide_whatever_the_order_of_arrival(frame, warehouse, monkeypatch):
-    monkeypatch.setattr(versioned, "COMPACTION_ROWS", 3)
     layout = Layout("key string, version int, text string", key=("key",))
     table = versioned.VersionedTable(warehouse, "things", layout, "version")
     table.upsert(frame(layout.columns, ("a", 2, None), ("b", None, "loaded")))
-    table.upsert(frame(layout.columns, ("a", 1, "late"), ("a", 2, None)))
+    assert (table.base.read().count(), table.recent.read().count()) == (0, 2)
+    with monkeypatch.context() as patch:
+        patch.setattr(versioned, "COMPACTION_BYTES", 0)
+        table.upsert(frame(layout.columns, ("a", 1, "late"), ("a", 2, None)))
     assert (table.base.read().count(), table.recent.read().count()) == (2, 0)
     table.upsert(frame(layout.columns, ("a", 1, "late"), ("b", 1, "changed")))
     assert_rows(table.read(), [("a", 2, None), ("b", 1, "changed")])
