@@ -3,6 +3,8 @@
 A wide row already holds its whole series, so these need no shuffle, sort or window.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,17 +29,14 @@ def next_known(pattern: Column, position: Column) -> Column:
     return F.position(F.lit(KNOWN), pattern, position + 1) - 1
 
 
-def fill_forward_backward(cells: ColumnOrName) -> Column:
-    """Each gap takes the nearest earlier known cell, or failing that the nearest later one."""
-
-    def fill(series: Column) -> Column:
-        def by_pattern(gaps: Column) -> Column:
-            first = F.get(series, next_known(gaps, F.lit(0)))
-            return F.transform(series, lambda cell, at: F.coalesce(cell, F.get(series, last_known(gaps, at)), first))
+def fill_forward(cells: ColumnOrName) -> Column:
+    """Each gap takes the nearest earlier known cell. Leading gaps stay."""
+    return _fill_from(column(cells), last_known)
 
-        return evaluated_once(gap_pattern(series), by_pattern)
 
-    return evaluated_once(column(cells), fill)
+def fill_forward_backward(cells: ColumnOrName) -> Column:
+    """Each gap takes the nearest earlier known cell, or failing that the first one."""
+    return _fill_from(column(cells), lambda gaps, at: F.greatest(last_known(gaps, at), next_known(gaps, F.lit(0))))
 
 
 def fill_mean(cells: ColumnOrName) -> Column:
@@ -45,3 +44,12 @@ def fill_mean(cells: ColumnOrName) -> Column:
     known = F.array_compact(column(cells))
     mean = F.try_divide(F.aggregate(known, F.lit(0.0), lambda total, cell: total + cell), F.size(known))
     return evaluated_once(mean, lambda value: F.transform(column(cells), lambda cell: F.coalesce(cell, value)))
+
+
+def _fill_from(cells: Column, donor: Callable[[Column, Column], Column]) -> Column:
+    """Each gap takes the cell at the position ``donor(pattern, position of the gap)``."""
+
+    def fill(series: Column, gaps: Column) -> Column:
+        return F.transform(series, lambda cell, at: F.coalesce(cell, F.get(series, donor(gaps, at))))
+
+    return evaluated_once(cells, lambda series: evaluated_once(gap_pattern(series), lambda gaps: fill(series, gaps)))

@@ -40,7 +40,7 @@ def first_rows_side_by_side(frames: Mapping[str, DataFrame], keys: Sequence[str]
         for name, frame in frames.items()
     ]
     stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tagged)
-    return stacked.groupBy(*all_quoted(keys)).agg(*(F.min(name).alias(name) for name in frames))
+    return _aggregate(stacked, keys, {name: F.min(name) for name in frames})
 
 
 def _sortable_row(frame: DataFrame, leave_out: Sequence[str], order_by: Sequence[str]) -> Column:
@@ -55,7 +55,12 @@ def _one_per_key(
     extreme: Callable[[Column], Column],
     figures: Mapping[str, Column],
 ) -> DataFrame:
-    winner = extreme(_sortable_row(frame, [*keys, *figures], order_by)).alias("_winner")
-    reduced = frame.groupBy(*all_quoted(keys)).agg(winner, *(value.alias(name) for name, value in figures.items()))
-    names = dict.fromkeys([*frame.columns, *figures])
-    return reduced.select("*", "_winner.*").select(*all_quoted(names))
+    winner = extreme(_sortable_row(frame, [*keys, *figures], order_by))
+    reduced = _aggregate(frame, keys, {"_winner": winner, **figures})
+    return reduced.select("*", "_winner.*").select(*all_quoted(dict.fromkeys([*frame.columns, *figures])))
+
+
+def _aggregate(frame: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    # Spark aggregates whole rows by sorting. A leading hash spares it comparing keys that start alike.
+    groups = frame.groupBy(F.xxhash64(*all_quoted(keys)).alias("_digest"), *all_quoted(keys))
+    return groups.agg(*(value.alias(name) for name, value in aggregates.items())).drop("_digest")

@@ -11,12 +11,12 @@ from typing import Literal, TypeVar
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelprep.functions.columns import ColumnOrName, all_quoted, column
-from panelprep.functions.series import gap_pattern, last_known, next_known
-from panelprep.operators.joins import broadcast_if_small, join_on, with_group_figures
+from panelprep.functions.columns import all_quoted, column
+from panelprep.functions.series import fill_forward, gap_pattern, last_known, next_known
+from panelprep.operators.joins import join_on, with_group_figures
 from panelprep.operators.ordering import BLOCK, PLACE, in_sorted_blocks, one_task_per_block
 from panelprep.operators.reshape import Series, year_at, year_label_at
-from panelprep.workspace import local_frame, settle
+from panelprep.workspace import local_frame
 
 Direction = Literal["forward", "backward"]
 T = TypeVar("T")
@@ -42,6 +42,7 @@ def fill_gaps(
     ``forward`` carries earlier values on and ``backward`` later ones back. Null is a group like any other.
     """
     blocks = in_sorted_blocks(cells, [*by, *order_by])
+    # One row per block comes back: its last known cell to carry forward and its first to carry backward.
     known = F.when(column(value).isNotNull(), F.struct(*all_quoted([PLACE, value, *by])))
     edges = blocks.groupBy(BLOCK).agg(F.max(known).alias("forward"), F.min(known).alias("backward")).collect()
 
@@ -53,7 +54,7 @@ def fill_gaps(
         schema = blocks.select(BLOCK, column(value).alias(f"_{direction}"), *all_quoted(by)).schema
         carried = F.broadcast(local_frame(cells.sparkSession, rows, schema))
         filled = join_on(filled, carried, [BLOCK, *by], "left")
-        candidates += [_nearest(value, [BLOCK, *by], PLACE, direction), F.col(f"_{direction}")]
+        candidates += [_nearest_in_block(value, by, direction), F.col(f"_{direction}")]
     names = dict.fromkeys([*cells.columns, name])
     return filled.withColumn(name, F.coalesce(*candidates)).select(*all_quoted(names))
 
@@ -71,29 +72,38 @@ def carry_forward(series: Series) -> DataFrame:
 
 
 def fill_backward_across_rows(series: Series, order_by: Sequence[str]) -> DataFrame:
-    """:func:`carry_forward`, after which a gap takes the next value in the order (year, ``order_by``).
+    """The long form of a one-measure series, filled forward within rows and then backward across them.
 
-    That value usually belongs to another row, and has no ``source_year``. Only packed rows are sorted and
-    shuffled; the cells are unpivoted and filled inside the blocks.
+    A gap that is left takes the next value in the order (year, ``order_by``), which is usually another row's.
+    ``filled_by`` says ``known``, ``forward``, ``backward`` or ``none``. Only packed rows are sorted, never cells.
     """
     (measure,) = series.measures
-    blocks = series.transform(in_sorted_blocks, order_by)
-    first_value = F.min_by(measure, F.when(F.col(measure).isNotNull(), F.col(PLACE)))
-    heads = settle(carry_forward(blocks).groupBy("year", BLOCK).agg(first_value.alias("_head")), "block-heads")
-
-    year_heads = dict(heads.dropna().groupBy("year").agg(F.min_by("_head", BLOCK)).collect())
-    latest_first = [str(year) for year in reversed(series.years)]
-    donors = zip(latest_first, _last_before([year_heads.get(year) for year in latest_first]))
-    later_years = F.broadcast(local_frame(heads.sparkSession, donors, "year string, _later_year double"))
-    later_block = _nearest("_head", ["year"], BLOCK, "backward", up_to=-1)
-    carried = heads.join(later_years, "year").select(
-        "year", BLOCK, F.coalesce(later_block, F.col("_later_year")).alias("_carried")
+    blocks = in_sorted_blocks(series.frame, order_by)
+    forward = fill_forward(measure)
+
+    def per_year(template: str) -> Column:
+        return F.expr(f"array({', '.join(template.format(at=at) for at in range(len(series.years)))})")
+
+    # One row per block comes back, with its first value of each year. Read backward, they give the donors.
+    first_values = per_year(f"min_by(_forward[{{at}}], if(_forward[{{at}}] IS NULL, NULL, {PLACE}))")
+    heads = sorted(blocks.withColumn("_forward", forward).groupBy(BLOCK).agg(first_values).collect())
+    in_order = [values[at] for at in range(len(series.years)) for _, values in heads]
+    donors = _last_before(in_order[::-1])[::-1]
+    rows = [(block, donors[number :: len(heads)]) for number, (block, _) in enumerate(heads)]
+    carried = F.broadcast(local_frame(blocks.sparkSession, rows, f"{BLOCK} int, _carried array<double>"))
+
+    from_here_on = f"PARTITION BY {BLOCK} ORDER BY {PLACE} DESC ROWS UNBOUNDED PRECEDING"
+    backward = per_year(f"coalesce(last(_forward[{{at}}], true) OVER ({from_here_on}), _carried[{{at}}])")
+    filled = one_task_per_block(blocks).join(carried, BLOCK).withColumn("_forward", forward)
+    filled = filled.withColumn("_backward", backward).drop(BLOCK, PLACE, "_carried")
+    filled_by = (
+        F.when(F.col(measure).isNotNull(), "known")
+        .when(F.col("_forward").isNotNull(), "forward")
+        .when(F.col("_backward").isNotNull(), "backward")
+        .otherwise("none")
     )
-
-    cells = carry_forward(blocks.transform(one_task_per_block))
-    in_block = cells.withColumn(measure, _nearest(measure, ["year", BLOCK], PLACE, "backward"))
-    filled = join_on(in_block, broadcast_if_small(carried), ["year", BLOCK])
-    return filled.withColumn(measure, F.coalesce(measure, "_carried")).drop(BLOCK, PLACE, "_carried")
+    cells = Series(filled, series.years, (measure, "_forward", "_backward")).to_long()
+    return cells.withColumns({measure: F.col("_backward"), "filled_by": filled_by}).drop("_forward", "_backward")
 
 
 def gap_runs(series: Series) -> DataFrame:
@@ -161,11 +171,11 @@ def _cells_with_pattern(series: Series) -> DataFrame:
     return patterned.select("*", F.posexplode_outer(measure).alias("_position", "_cell"))
 
 
-def _nearest(value: ColumnOrName, by: Sequence[str], order: str, direction: Direction, up_to: int = 0) -> Column:
+def _nearest_in_block(value: str, by: Sequence[str], direction: Direction) -> Column:
     # Both directions use a growing frame. A shrinking one would be rescanned for every row.
-    in_order = F.col(order).asc() if direction == "forward" else F.col(order).desc()
-    frame = Window.partitionBy(*all_quoted(by)).orderBy(in_order).rowsBetween(Window.unboundedPreceding, up_to)
-    return F.last(column(value), ignorenulls=True).over(frame)
+    order = F.asc(PLACE) if direction == "forward" else F.desc(PLACE)
+    so_far = Window.partitionBy(BLOCK, *all_quoted(by)).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.last(column(value), ignorenulls=True).over(so_far)
 
 
 def _last_before(values: Sequence[T | None]) -> list[T | None]:

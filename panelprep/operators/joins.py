@@ -34,6 +34,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return source_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_small_beside(frame: DataFrame, other: DataFrame) -> bool:
+    """Whether ``frame`` passes :func:`fits_broadcast` and ``other`` doesn't, so that it pays as a filter."""
+    return fits_broadcast(frame) and not fits_broadcast(other)
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """``frame``, marked for broadcast only if it passes :func:`fits_broadcast`."""
     return F.broadcast(frame) if fits_broadcast(frame) else frame

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelprep.functions.columns import all_quoted, column
 from panelprep.operators.dedup import last_per_key
-from panelprep.operators.joins import fits_broadcast, join_on
+from panelprep.operators.joins import is_small_beside, join_on
 
 
 def merge_rows(
@@ -33,7 +33,7 @@ def merge_rows(
         kept = {name: F.max(column(name)) for name in keep}
         return last_per_key(both, key, [*version, "_incoming", *order_by], **kept).select(*names)
 
-    if fits_broadcast(stored) or not fits_broadcast(incoming):
+    if not is_small_beside(incoming, stored):
         return winners(stored)
     touched = F.broadcast(incoming.select(*all_quoted(key)))
     return join_on(stored, touched, key, "anti").unionByName(winners(join_on(stored, touched, key, "semi")))

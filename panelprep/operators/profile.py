@@ -78,7 +78,8 @@ def missing_cells(wide: DataFrame) -> DataFrame:
     # True for a usable cell, false for another one that isn't null. A row without cells keeps an empty table's years.
     usable = F.transform(cells, lambda cell: F.when(cell.isNotNull(), to_number(cell).isNotNull()))
     filler = local_frame(wide.sparkSession, [(0, [None] * len(years))], "_rows int, _usable array<boolean>")
-    flags = filler.union(wide.select(F.lit(1), usable)).select("_rows", F.posexplode("_usable").alias("_at", "_flag"))
+    packed = filler.union(wide.select(F.lit(1), usable))
+    flags = packed.select("_rows", F.posexplode_outer("_usable").alias("_at", "_flag"))
     rows = F.sum("_rows")
     missing = rows - F.count_if("_flag")
     return flags.groupBy("_at").agg(

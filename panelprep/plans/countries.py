@@ -1,5 +1,6 @@
 """Which country a project belongs to, and the upkeep of the lookups that decide it."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelprep.functions.text import first_token, is_blank
 from panelprep.operators.components import component_roots
-from panelprep.operators.joins import look_up, lookup_join, with_listed_flag
+from panelprep.operators.joins import is_small_beside, look_up, lookup_join, with_listed_flag
 from panelprep.operators.resolve import alias_table, with_country_code, with_registry_code
 from panelprep.operators.spelling import suggest_codes
 from panelprep.sources.inputs import Inputs, Source, open_inputs
@@ -33,6 +34,18 @@ class CountryLookups(NamedTuple):
         """The same, with the aliases computed once for several uses."""
         return self._replace(aliases=materialize(self.aliases, "aliases"))
 
+    def narrowed_to(self, named: DataFrame) -> "CountryLookups":
+        """The same for these rows. A few rows cut a large registry down to their names before it is shuffled."""
+        if not is_small_beside(named, self.aliases):
+            return self
+        wanted = F.broadcast(named.select(F.lower("countryname").alias("alias")).distinct())
+        return self._replace(aliases=self.aliases.join(wanted, "alias", "semi"))
+
+    def apply(self, step: Callable[["CountryLookups", DataFrame], DataFrame], named: DataFrame) -> DataFrame:
+        """Run :meth:`classify` or :meth:`real_countries` on rows of which any number may share a name."""
+        tables = self.narrowed_to(named)
+        return look_up(named, ["countryname"], tables, lambda rows, *hinted: step(CountryLookups(*hinted), rows))
+
     def classify(self, named: DataFrame) -> DataFrame:
         """Add ``countrycode`` and ``drop_reason``, null for a real country, to rows with a ``countryname``."""
         coded = with_country_code(named, "countryname", self.aliases, self.overrides)

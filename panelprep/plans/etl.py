@@ -10,7 +10,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from panelprep.functions.numbers import parse_amount
 from panelprep.operators.ordering import with_row_index
 from panelprep.plans.audits import MalformedInput, malformed_values
 from panelprep.plans.countries import country_name
@@ -85,10 +84,7 @@ def upsert_features(
         inputs = _checked_inputs(spark, source, strict)
         records = distinct_changes(inputs["project_updates"]) if updates else inputs["projects"]
         counts = _JoinCounts()
-        enricher = counts.watch_panel(Enricher.of(inputs, SHARE_INDICATORS if extended else None))
-        rows = enricher.upsert_rows(records, position)
-        if extended:
-            rows = rows.withColumn("totalamt", parse_amount("totalamt"))
+        rows = counts.watch_panel(Enricher.of(inputs, extended)).upsert_rows(records, position)
         write_parquet(counts.watch_output(rows), folder)
         counts.log()
 
@@ -152,7 +148,8 @@ class _JoinCounts:
         return replace(enricher, panel=enricher.panel.transform(DataFrame.observe, self._panel, *self._counts))
 
     def watch_output(self, rows: DataFrame) -> DataFrame:
-        return rows.observe(self._output, *self._counts, F.lit(len(rows.columns)).alias("columns"))
+        width = len(set(rows.columns) - {ROW_NO, CHANGE_NO})
+        return rows.observe(self._output, *self._counts, F.lit(width).alias("columns"))
 
     def log(self) -> None:
         log.info("Feature rows: %s", self._output.get)

@@ -1,7 +1,6 @@
 """The feature table: each project with its closed label and its country's indicators in the approval year."""
 
 from collections import ChainMap
-from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +9,11 @@ from pyspark.sql import functions as F
 from panelprep.functions.dates import year_label
 from panelprep.functions.numbers import exact_total, parse_amount
 from panelprep.operators.dedup import last_per_key
-from panelprep.operators.joins import look_up
+from panelprep.operators.joins import is_small_beside, look_up
 from panelprep.operators.merge import describe_changes
 from panelprep.operators.reshape import Series
 from panelprep.plans.countries import CountryLookups, country_name
-from panelprep.plans.indicators import panel_series
+from panelprep.plans.indicators import SHARE_INDICATORS, panel_series
 from panelprep.plans.projects import label_records
 from panelprep.sinks.files import write_csv
 from panelprep.sinks.table import Table
@@ -31,15 +30,17 @@ class Enricher:
 
     countries: CountryLookups
     panel: Series
+    numeric_amount: bool = False
 
     @classmethod
-    def of(cls, inputs: Inputs, further: Mapping[str, str] | None = None) -> "Enricher":
-        """With GDP, population and the ``further`` measures of :func:`panel_series`."""
-        return cls(CountryLookups.of(inputs), panel_series(inputs, further))
+    def of(cls, inputs: Inputs, extended: bool = False) -> "Enricher":
+        """With GDP and population. ``extended`` adds the rural and electricity shares and parses the amount."""
+        panel = panel_series(inputs, SHARE_INDICATORS if extended else None)
+        return cls(CountryLookups.of(inputs), panel, numeric_amount=extended)
 
     def materialized(self) -> "Enricher":
         """The same, with the lookups computed once for several uses."""
-        return Enricher(self.countries.materialized(), self.panel.transform(materialize, "panel"))
+        return replace(self, countries=self.countries.materialized(), panel=self.panel.transform(materialize, "panel"))
 
     def features(self, records: DataFrame, position: str) -> DataFrame:
         """A row per record in a real country and matching panel row, or one with null measures without any."""
@@ -47,7 +48,12 @@ class Enricher:
             position,
             "id",
             F.col("countryname").alias("countryname_off"),
-            *("sector1", "countrycode", "totalamt", "year", "year_close", "target"),
+            "sector1",
+            "countrycode",
+            parse_amount("totalamt").alias("totalamt") if self.numeric_amount else "totalamt",
+            "year",
+            "year_close",
+            "target",
             F.col("panel_name").alias("countryname"),
             *self.panel.measures,
             "gdp_row",
@@ -69,7 +75,11 @@ class Enricher:
         Rows meet the packed panel by code alone and then pick their year's cell, so the panel is never
         unpivoted, and name and code are looked up in the same pass.
         """
-        panel = self.panel.frame.withColumnsRenamed({"countryname": "panel_name", "countrycode": "_panel_code"})
+        countries, panel = self.countries.narrowed_to(rows), self.panel.frame
+        if is_small_beside(rows, panel):
+            codes = countries.real_countries(rows.select("countryname").distinct()).select("countrycode")
+            panel = panel.join(F.broadcast(codes), "countrycode", "semi")
+        panel = panel.withColumnsRenamed({"countryname": "panel_name", "countrycode": "_panel_code"})
 
         def attach(named: DataFrame, series: DataFrame, *lookups: DataFrame) -> DataFrame:
             matches = (F.col("countrycode") == F.col("_panel_code")) & F.col("_in_panel_years")
@@ -77,7 +87,7 @@ class Enricher:
 
         place = self.panel.position_of(F.nullif("year", F.lit("")))
         dated = rows.withColumn("_in_panel_years", place.isNotNull())
-        joined = look_up(dated, ["countryname", "_in_panel_years"], [panel, *self.countries], attach)
+        joined = look_up(dated, ["countryname", "_in_panel_years"], [panel, *countries], attach)
         cells = {measure: F.get(measure, place) for measure in self.panel.measures}
         return joined.withColumns(cells).drop("_in_panel_years", "_panel_code")
 
@@ -141,7 +151,7 @@ def upsert_change_report(spark: SparkSession, source: Source, target: Table | No
     Without a target, the delivery is compared with what a load of the projects would store.
     """
     inputs = open_inputs(spark, source)
-    enricher = Enricher.of(inputs)
+    enricher = Enricher.of(inputs, extended=bool(target) and set(SHARE_INDICATORS) <= set(target.read().columns))
     stored = target.read() if target else enricher.latest_features(inputs["projects"], ROW_NO)
     delivery = enricher.latest_features(distinct_changes(inputs["project_updates"]), CHANGE_NO)
     changes = describe_changes(stored, delivery, [PROJECT_KEY])

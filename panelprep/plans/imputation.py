@@ -40,13 +40,7 @@ def fill_backward_global(spark: SparkSession, source: Source) -> DataFrame:
         lambda rows, groups: with_listed_flag(rows, "country_name", groups, "is_group"),
     )
     cells = impute.fill_backward_across_rows(gdp.transform(first_row_per_country), COUNTRY_KEY)
-    filled_by = (
-        F.when(F.col("source_year") == F.col("year"), "known")
-        .when(F.col("source_year").isNotNull(), "forward")
-        .when(F.col("vvp").isNotNull(), "backward")
-        .otherwise("none")
-    )
-    return cells.where(~F.col("is_group")).select(ROW_NO, *COUNTRY_KEY, "year", "vvp", filled_by.alias("filled_by"))
+    return cells.where(~F.col("is_group")).select(ROW_NO, *COUNTRY_KEY, "year", "vvp", "filled_by")
 
 
 def imputation_comparison(spark: SparkSession, source: Source) -> DataFrame:

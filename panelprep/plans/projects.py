@@ -9,7 +9,6 @@ from panelprep.functions.numbers import parse_amount
 from panelprep.functions.text import clean_sector, first_token
 from panelprep.operators import encode
 from panelprep.operators.dedup import first_per_key
-from panelprep.operators.joins import look_up
 from panelprep.operators.profile import drop_sparse_columns, null_profile
 from panelprep.plans.countries import CountryLookups, country_name, with_resolved_country
 from panelprep.sinks.files import write_csv, write_json
@@ -44,12 +43,7 @@ def label_records(records: DataFrame, position: str) -> DataFrame:
 
 def clean_records(records: DataFrame, position: str, lookups: CountryLookups) -> DataFrame:
     """Project records or changes as labelled rows, without unresolved names and groups of countries."""
-    cleaned = look_up(
-        label_records(records, position),
-        ["countryname"],
-        lookups,
-        lambda rows, *tables: CountryLookups(*tables).real_countries(rows),
-    )
+    cleaned = lookups.apply(CountryLookups.real_countries, label_records(records, position))
     return cleaned.select(position, *CLEAN_COLUMNS)
 
 

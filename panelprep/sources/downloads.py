@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelprep.functions.columns import evaluated_once, quoted
 from panelprep.functions.numbers import INTEGER, parse_number
+from panelprep.functions.text import strip_prefix
 from panelprep.operators.joins import broadcast_if_small
 from panelprep.operators.ordering import with_row_index
 
@@ -107,7 +108,7 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     name = F.col("file_name")
     problem = (
         F.when(name.endswith(".json"), F.when(_json_records(["any"]).isNull(), "not a JSON array of objects"))
-        .when(name.endswith(".csv"), F.when(F.col("file_text").rlike(rf"\A{BYTE_ORDER_MARK}?[\r\n]*+\z"), "no header"))
+        .when(name.endswith(".csv"), F.when(F.size(_lines()) == 0, "no header"))
         .otherwise("unknown extension")
     )
     return files.select("file_id", name, problem.alias("problem")).where(F.col("problem").isNotNull())
@@ -117,10 +118,15 @@ def _with_extension(files: DataFrame, extension: str) -> DataFrame:
     return files.where(F.col("file_name").endswith(extension))
 
 
+def _lines() -> Column:
+    """The lines of ``file_text`` that aren't empty."""
+    text = F.replace(strip_prefix("file_text", BYTE_ORDER_MARK), F.lit("\r\n"), F.lit("\n"))
+    return F.array_remove(F.split(text, "\n"), "")
+
+
 def _csv_runs(files: DataFrame) -> DataFrame:
     """Runs of data ``lines`` with their file's ``header``. A file with a header alone gives one empty run."""
-    text = F.regexp_replace("file_text", rf"\A{BYTE_ORDER_MARK}", "")
-    split = _with_extension(files, ".csv").select("file_id", F.array_remove(F.split(text, r"\r?\n"), "").alias("_all"))
+    split = _with_extension(files, ".csv").select("file_id", _lines().alias("_all"))
     lines = F.col("_all")
     starts = F.when(F.size(lines) > 0, F.sequence(F.lit(1), F.size(lines), F.lit(RECORDS_PER_RUN)))
     runs = split.withColumn("first_record_no", F.explode(starts)).select(

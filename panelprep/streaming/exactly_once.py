@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelprep.sinks.catalog import CatalogTable
 from panelprep.sinks.table import Layout
 from panelprep.sources.schemas import CHANGE_NO
+from panelprep.workspace import materialize
 
 BATCH_NO = "batch_no"
 # Every batch adds files to a ledger; after this many they are merged into few, sorted by change number.
@@ -34,11 +35,11 @@ class ChangeLedger:
         if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
             self._table.rewrite(self._table.read().orderBy(CHANGE_NO))
         span = Observation()
-        numbers = batch.select(CHANGE_NO, F.lit(batch_no).cast("bigint").alias(BATCH_NO)).distinct()
-        self._table.append(numbers.observe(span, F.min(CHANGE_NO).alias("low"), F.max(CHANGE_NO).alias("high")))
+        bounds = F.min(CHANGE_NO).alias("low"), F.max(CHANGE_NO).alias("high")
+        changes = materialize(batch.distinct().observe(span, *bounds), "changes")
+        self._table.append(changes.select(CHANGE_NO, F.lit(batch_no).cast("bigint").alias(BATCH_NO)))
         in_span = F.col(CHANGE_NO).between(span.get["low"], span.get["high"])
-        earlier = self._table.read().where((F.col(BATCH_NO) < batch_no) & in_span)
-        return batch.dropDuplicates([CHANGE_NO]).join(earlier, CHANGE_NO, "anti")
+        return changes.join(self._table.read().where((F.col(BATCH_NO) < batch_no) & in_span), CHANGE_NO, "anti")
 
 
 class RunningFigures:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelprep.functions.numbers import parse_amount
 from panelprep.operators.dedup import last_per_key
-from panelprep.operators.joins import broadcast_if_small, look_up
+from panelprep.operators.joins import broadcast_if_small
 from panelprep.plans.countries import CountryLookups, country_name, with_name_codes
 from panelprep.plans.etl import feature_columns
 from panelprep.plans.features import PROJECT_KEY, Enricher, distinct_changes
@@ -109,12 +109,7 @@ class DailyMetrics(FeedJob):
         day = F.to_date("changed_at")
         is_late = F.to_date("received_at") > day
         facts = batch.select(CHANGE_NO, country_name(), day.alias("day"), is_late.alias("late"))
-        classified = look_up(
-            self._ledger.admit(facts, batch_no),
-            ["countryname"],
-            self._countries,
-            lambda rows, *tables: CountryLookups(*tables).classify(rows),
-        )
+        classified = self._countries.apply(CountryLookups.classify, self._ledger.admit(facts, batch_no))
         reason = F.col("drop_reason")
         counted = {
             "changes": F.lit(True),

@@ -1,22 +1,27 @@
 """The loads from end to end, with reruns and failures."""
 
 import logging
+import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pytest
 from pyspark.sql import functions as F
 
+from panelprep.operators.joins import source_bytes
 from panelprep.plans import etl, etl_sql, rehearsals
 from panelprep.plans.audits import MalformedInput
 from panelprep.plans.exploration import exploration_report
-from panelprep.plans.features import project_features
+from panelprep.plans.features import project_features, upsert_change_report
 from panelprep.plans.indicator_files import indicator_file_load
 from panelprep.plans.indicator_files_sql import INDICATOR_FILE_LOAD
 from panelprep.plans.outlier_studies_sql import BOX_SUMMARY
 from panelprep.plans.regression_studies_sql import OLS_PREDICT_GRID
+from panelprep.sinks.files import write_parquet
 from panelprep.sinks.jdbc import JdbcTable
 from panelprep.sinks.table import Table
 from panelprep.sources.inputs import open_inputs
+from panelprep.sources.schemas import PROJECT_FIELDS
 from tests import tables
 from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.tables import project, wide
@@ -72,6 +77,29 @@ def test_with_small_lookups_projects_are_read_once_and_never_shuffled(spark, awk
         assert unwanted not in plan
 
 
+def test_a_small_delivery_narrows_large_lookups_before_they_are_shuffled(spark, data_root, configure, tmp_path):
+    inputs = dict(open_inputs(spark, data_root / "sf0.01"))
+    inputs["projects"] = write_parquet(inputs["projects"].select("row_no", *PROJECT_FIELDS).limit(150), str(tmp_path))
+    expected = rows_of(project_features(spark, inputs))
+    configure("spark.sql.autoBroadcastJoinThreshold", str(source_bytes(inputs["projects"])))
+    features = project_features(spark, inputs)
+    assert re.search(r"\[alias#\d+\], LeftSemi", plan_of(features))
+    assert re.search(r"\[countrycode#\d+\], LeftSemi", plan_of(features))
+    assert_rows(features, expected)
+
+
+def test_a_dry_run_foretells_the_refresh(spark, awkward_tables, warehouse):
+    def actions():
+        return Counter(row.action for row in upsert_change_report(spark, awkward_tables, target).collect())
+
+    target = warehouse.table("features")
+    etl.upsert_features(spark, awkward_tables, target, extended=True)
+    rows_before, foretold = target.read().count(), actions()
+    etl.upsert_features(spark, awkward_tables, target, extended=True, updates=True)
+    assert target.read().count() - rows_before == foretold["insert"] > 0
+    assert actions() == {"unchanged": foretold.total()}
+
+
 @pytest.mark.parametrize(
     ("rehearsal", "sql"),
     [
