@@ -6,8 +6,11 @@ from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    # Recording the Python call site of every column slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs with many passes reuse their generated code, instead of compiling it anew for each pass and session.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
