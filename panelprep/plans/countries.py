@@ -13,7 +13,7 @@ from panelprep.operators.resolve import alias_table, with_country_code, with_reg
 from panelprep.operators.spelling import suggest_codes
 from panelprep.sources.inputs import Inputs, Source, open_inputs
 from panelprep.sources.schemas import COUNTRY_KEY, POPULATION_SHARDS, REGISTRY_FIELDS
-from panelprep.workspace import materialize
+from panelprep.workspace import local_frame, materialize
 
 # The project export cuts country names at this many characters.
 NAME_WIDTH = 40
@@ -27,8 +27,11 @@ class CountryLookups(NamedTuple):
     groups: DataFrame
 
     @classmethod
-    def of(cls, inputs: Inputs) -> "CountryLookups":
-        return cls(registry_aliases(inputs), _overrides(inputs), country_groups(inputs))
+    def of(cls, inputs: Inputs, drop_groups: bool = True) -> "CountryLookups":
+        """The lookups of the inputs. Without ``drop_groups``, a group of countries with a code counts as one."""
+        aliases = registry_aliases(inputs)
+        groups = country_groups(inputs) if drop_groups else local_frame(aliases.sparkSession, [], "name string")
+        return cls(aliases, _overrides(inputs), groups)
 
     def materialized(self) -> "CountryLookups":
         """The same, with the aliases computed once for several uses."""
@@ -59,7 +62,8 @@ class CountryLookups(NamedTuple):
 
     def real_countries(self, named: DataFrame) -> DataFrame:
         """The rows that :meth:`classify` finds no reason to drop, with their ``countrycode``."""
-        resolved = _resolved(named, self.aliases, self.overrides)
+        coded = with_country_code(named, "countryname", self.aliases, self.overrides)
+        resolved = coded.where(F.col("countrycode") != "").drop("registry_code", "override_code")
         return resolved.join(self.groups.toDF("countryname"), "countryname", "anti")
 
 
@@ -80,7 +84,7 @@ def with_name_codes(names: DataFrame, inputs: Inputs) -> DataFrame:
 
 def with_resolved_country(records: DataFrame, inputs: Inputs) -> DataFrame:
     """The records whose cleaned ``countryname`` has a code, with it as ``countrycode``. Groups stay."""
-    return look_up(records, ["countryname"], [registry_aliases(inputs), _overrides(inputs)], _resolved)
+    return CountryLookups.of(inputs, drop_groups=False).apply(CountryLookups.real_countries, records)
 
 
 def resolve_country_code(spark: SparkSession, source: Source) -> DataFrame:
@@ -197,11 +201,6 @@ def _name_code_pairs(table: DataFrame, *spellings: str) -> DataFrame:
     return table.select(F.explode(F.array(*spellings)).alias("country_name"), "country_code")
 
 
-def _resolved(named: DataFrame, aliases: DataFrame, overrides: DataFrame) -> DataFrame:
-    coded = with_country_code(named, "countryname", aliases, overrides)
-    return coded.where(F.col("countrycode") != "").drop("registry_code", "override_code")
-
-
 def _name_counts(inputs: Inputs) -> DataFrame:
     named = inputs["projects"].where(F.col("countryname").isNotNull())
     return named.groupBy(country_name()).agg(F.count("*").alias("project_rows"))

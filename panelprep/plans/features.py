@@ -159,8 +159,7 @@ def upsert_change_report(spark: SparkSession, source: Source, target: Table | No
 
 
 def _amounts(inputs: Inputs) -> DataFrame:
-    lookups = CountryLookups.of(inputs)
-    keeping_groups = Enricher(lookups._replace(groups=lookups.groups.limit(0)), panel_series(inputs))
+    keeping_groups = Enricher(CountryLookups.of(inputs, drop_groups=False), panel_series(inputs))
     records = inputs["projects"].select(
         ROW_NO,
         "id",

@@ -6,8 +6,16 @@ from panelprep.plans.projects_sql import STAGE_PROJECTS, TYPED_PROJECTS, clean_r
 
 DISTINCT_CHANGES = "(SELECT DISTINCT * FROM project_updates)"
 FEATURE_COLUMNS = (
-    *("countryname_off", "countryname", "countrycode", "sector1", "year", "year_close", "totalamt"),
-    *("vvp", "population", "target"),
+    "countryname_off",
+    "countryname",
+    "countrycode",
+    "sector1",
+    "year",
+    "year_close",
+    "totalamt",
+    "vvp",
+    "population",
+    "target",
 )
 
 

@@ -26,9 +26,23 @@ from panelprep.plans import (
 from panelprep.streaming import replay
 
 MODULES = (
-    *(features, projects, countries, indicators, imputation, indicator_files),
-    *(profiles, audits, outlier_studies, regression_studies, models, exploration),
-    *(extract, etl, exports, rehearsals, replay),
+    features,
+    projects,
+    countries,
+    indicators,
+    imputation,
+    indicator_files,
+    profiles,
+    audits,
+    outlier_studies,
+    regression_studies,
+    models,
+    exploration,
+    extract,
+    etl,
+    exports,
+    rehearsals,
+    replay,
 )
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from panelprep.functions.columns import all_quoted, quoted
 from panelprep.operators.joins import source_bytes
 from panelprep.operators.merge import merge_rows
 from panelprep.sinks.catalog import Warehouse
@@ -17,6 +18,7 @@ class VersionedTable:
 
     An upsert only appends to the recent rows, so its cost follows the batch and not the table. Reading merges
     the two. Because versions decide, rows may come late, out of order or twice, and so may every step here.
+    The view ``<name>`` gives SQL users the current rows.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, layout: Layout, version: str) -> None:
@@ -25,6 +27,15 @@ class VersionedTable:
         self.recent = warehouse.table(f"{name}_recent")
         for part in (self.base, self.recent):
             part.create_if_absent(layout)
+        columns, key = (", ".join(all_quoted(names)) for names in (layout.schema.names, layout.key))
+        warehouse.spark.sql(f"""
+            CREATE VIEW IF NOT EXISTS {warehouse.table(name).name} AS
+            SELECT {columns} FROM (
+                SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {quoted(version)} DESC) AS _age
+                FROM (TABLE {self.base.name} UNION ALL TABLE {self.recent.name})
+            )
+            WHERE _age = 1
+        """)
 
     def read(self) -> DataFrame:
         """The current row of each key."""

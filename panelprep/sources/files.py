@@ -11,6 +11,15 @@ from panelprep.functions.columns import column, quoted
 # RFC 4180: a header line, and quotes doubled inside quoted fields. Left unset, the last option is NUL and swallows
 # that character.
 CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+# The members of an entry in iso_3166-1.json, and the registry's names for them.
+ISO_3166_MEMBERS = {
+    "alpha_3": "country_code",
+    "alpha_2": "short_code",
+    "numeric": "numeric_code",
+    "name": "short_name",
+    "official_name": "official_name",
+    "common_name": "common_name",
+}
 
 
 def read_csv(
@@ -52,3 +61,10 @@ def read_json_list(spark: SparkSession, path: str, member: str, name: str = "val
     document = read_json(spark, path, f"{quoted(member)} array<string>")
     elements = F.coalesce(column(member), F.raise_error(f"{path} has no list named {member!r}"))
     return document.select(F.explode(elements).alias(name))
+
+
+def read_iso_3166(spark: SparkSession, path: str) -> DataFrame:
+    """The country registry from ``iso_3166-1.json``, the list of the public iso-codes project."""
+    members = ", ".join(f"{member}: string" for member in ISO_3166_MEMBERS)
+    entries = read_json(spark, path, f"`3166-1` array<struct<{members}>>").select(F.inline(column("3166-1")))
+    return entries.withColumnsRenamed(ISO_3166_MEMBERS)

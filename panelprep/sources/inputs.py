@@ -7,9 +7,9 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from panelprep.functions.columns import column
 from panelprep.operators.reshape import year_columns
@@ -53,6 +53,7 @@ READERS: Mapping[str, Callable[..., DataFrame]] = {
     "json": files.read_json,
     "json_mapping": lambda spark, path: files.read_json_mapping(spark, path, ("country_name", "country_code")),
     "json_list": lambda spark, path, member: files.read_json_list(spark, path, member, "country_name"),
+    "iso_3166": files.read_iso_3166,
     "downloads": downloads.read_folder,
     "sqlite": read_sqlite,
     "jdbc": _read_jdbc,
@@ -112,12 +113,24 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     frame = frame.withColumnsRenamed({**INDICATOR_HEADERS, **years})
     stored = {field.name: field.dataType for field in frame.schema if field.name not in years.values()}
     retyped = (field for field in schema if stored.get(field.name, field.dataType) != field.dataType)
-    frame = frame.withColumns({field.name: column(field.name).cast(field.dataType) for field in retyped})
+    frame = frame.withColumns({field.name: _converted(field, stored[field.name]) for field in retyped})
     if ROW_NO in schema.names and ROW_NO not in stored:
         return materialize(frame.select(F.monotonically_increasing_id().alias(ROW_NO), "*"), "numbered")
     return frame
 
 
+def _converted(wanted: StructField, stored: DataType) -> Column:
+    value = column(wanted.name)
+    if stored == TimestampType():
+        # Counting from the epoch avoids the session's zone, in which an hour may come twice.
+        value = F.timestamp_add("MICROSECOND", F.unix_micros(value), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+        stored = TimestampNTZType()
+    if stored == TimestampNTZType() and wanted.dataType == StringType():
+        # A plain cast would give a form that the jobs don't accept as a date.
+        return F.regexp_replace(value.cast("string"), r" (.{8}).*", "T$1Z")
+    return value.cast(wanted.dataType)
+
+
 def _with_variables(setting: Any) -> Any:
     if isinstance(setting, dict):
         return {name: _with_variables(value) for name, value in setting.items()}

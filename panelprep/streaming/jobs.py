@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelprep.functions.numbers import parse_amount
 from panelprep.operators.dedup import last_per_key
 from panelprep.operators.joins import broadcast_if_small
-from panelprep.plans.countries import CountryLookups, country_name, with_name_codes
+from panelprep.plans.countries import CountryLookups, country_name
 from panelprep.plans.etl import feature_columns
 from panelprep.plans.features import PROJECT_KEY, Enricher, distinct_changes
 from panelprep.plans.projects import clean_records
@@ -131,7 +131,7 @@ class UnresolvedNames(FeedJob):
     FIGURES = {"changes": F.sum, "first_change_no": F.min, "last_change_no": F.max}
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse) -> None:
-        self._inputs = inputs
+        self._countries = CountryLookups.of(inputs, drop_groups=False).materialized()
         self._ledger = ChangeLedger(warehouse.table("unresolved_names_ledger"))
         columns = ", ".join(["countryname string", *(f"{name} bigint" for name in self.FIGURES)])
         layout = Layout(columns, key=("countryname",))
@@ -144,7 +144,8 @@ class UnresolvedNames(FeedJob):
             F.min(CHANGE_NO).alias("first_change_no"),
             F.max(CHANGE_NO).alias("last_change_no"),
         )
-        self._names.add(with_name_codes(names, self._inputs).where(F.col("countrycode") == ""), batch_no)
+        classified = self._countries.narrowed_to(names).classify(names)
+        self._names.add(classified.where(F.col("drop_reason") == "unresolved"), batch_no)
 
     def read(self) -> DataFrame:
         return self._names.read()

@@ -16,7 +16,8 @@ from panelprep.plans.features import project_features
 from panelprep.sinks.files import write_csv, write_json
 from panelprep.sinks.jdbc import JdbcTable
 from panelprep.sources import downloads, files, sqlite
-from panelprep.sources.inputs import SourceError, StoredInputs, open_inputs
+from panelprep.sources.inputs import SourceError, StoredInputs, conform, open_inputs
+from panelprep.sources.schemas import SCHEMAS
 from tests.compare import assert_rows
 from tests.tables import TEXTS
 
@@ -142,8 +143,10 @@ def test_a_settings_file_gathers_inputs_from_every_kind_of_store(
     ids = ", ".join(f"`{header}` string" for header in HEADERS)
     (tmp_path / "projects.csv").write_text(
         "id,countryname,boardapprovaldate,closingdate,totalamt,sector1\n"
-        + "".join(f"P{year},Old Aland;x,{year}-05-05,,7,Roads!$!1\n" for year in (1980, 1981, 2020))
-        + "P1,Everywhere,1980-01-01,,,\n"
+        "P1980,Old Aland;x,1980-05-05,,7,Roads!$!1\n"
+        "P1981,ALAND,1981-05-05,,7,Roads\n"
+        "P2020,aaa,2020-05-05,,7,(Historic)Roads\n"
+        "P1,Everywhere,1980-01-01,,,\n"
     )
     (tmp_path / "gdp.csv").write_text(f"{','.join(HEADERS)},1980,1981,2020,\nAland,AAA,GDP,GDP,,1.5,2.5,\n")
     (tmp_path / "oldest.json").write_text(json.dumps([dict(zip(HEADERS, key)) | {"1980": 10}]))
@@ -152,11 +155,11 @@ def test_a_settings_file_gathers_inputs_from_every_kind_of_store(
     warehouse.table("shares").append(frame(f"{ids}, `2020` double", (*key, None)))
     (tmp_path / "overrides.json").write_text('{"Old Aland": "AAA", "Everywhere": "ALL"}')
     (tmp_path / "groups.json").write_text('{"non_countries": ["Everywhere"]}')
-    frame("country_code string").write.parquet(str(tmp_path / "country_registry.parquet"))
+    (tmp_path / "iso.json").write_text('{"3166-1": [{"alpha_3": "AAA", "name": "Aland", "flag": "A"}]}')
     monkeypatch.setenv("RAW", str(tmp_path))
     (tmp_path / "stores.toml").write_text(f"""
-        folder = "${{RAW}}"
         [stores]
+        country_registry = {{ kind = "iso_3166", path = "${{RAW}}/iso.json" }}
         projects = {{ kind = "csv", path = "${{RAW}}/projects.csv" }}
         gdp_wide = {{ kind = "csv", path = "${{RAW}}/gdp.csv" }}
         population_1960_1980 = {{ kind = "json", path = "${{RAW}}/oldest.json" }}
@@ -176,6 +179,14 @@ def test_a_settings_file_gathers_inputs_from_every_kind_of_store(
     assert len(warehouse.table("features").read().columns) == 12
 
 
+def test_dates_that_a_store_has_typed_are_understood(spark):
+    typed = spark.sql("""
+        SELECT 1 AS row_no, TIMESTAMP '2018-11-04 09:30:00.5Z' AS boardapprovaldate,
+            TIMESTAMP_NTZ '2019-03-10 02:30:00' AS closingdate, 100 AS totalamt
+    """)
+    assert_rows(conform(typed, SCHEMAS["projects"]), [(1, "2018-11-04T09:30:00Z", "2019-03-10T02:30:00Z", "100")])
+
+
 @pytest.mark.parametrize(
     "store",
     [

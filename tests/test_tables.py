@@ -98,7 +98,8 @@ def test_versions_decide_whatever_the_order_of_arrival(frame, warehouse, monkeyp
         table.upsert(frame(layout.columns, ("a", 1, "late"), ("a", 2, None)))
     assert (table.base.read().count(), table.recent.read().count()) == (2, 0)
     table.upsert(frame(layout.columns, ("a", 1, "late"), ("b", 1, "changed")))
-    assert_rows(table.read(), [("a", 2, None), ("b", 1, "changed")])
+    for current in (table.read(), warehouse.table("things").read()):
+        assert_rows(current, [("a", 2, None), ("b", 1, "changed")])
 
 
 def test_a_scope_removes_only_what_was_made_in_it(spark):
