@@ -1,7 +1,7 @@
-"""Gap filling where values pass between rows.
+"""Gap filling, and measures of how much it makes up. Null, NaN and the infinities are gaps.
 
-A series may be of any length: it is cut into sorted blocks, each block is filled by a window, and only the
-known cells at the edges of the blocks are carried across. To fill within a row, see ``Series.filled``.
+A series that spans rows may be of any length: it is cut into sorted blocks, each block is filled by a window,
+and only the known cells at the edges of the blocks are carried across.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelprep.functions.columns import all_quoted, column
+from panelprep.functions.numbers import finite
 from panelprep.functions.series import fill_forward, gap_pattern, last_known, next_known
 from panelprep.operators.joins import join_on, with_group_figures
 from panelprep.operators.ordering import BLOCK, PLACE, in_sorted_blocks, one_task_per_block
@@ -24,8 +25,8 @@ T = TypeVar("T")
 
 def fill_mean(cells: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: the value, or else the mean of its group. A group without values stays null."""
-    means = cells.groupBy(*all_quoted(by)).agg(F.avg(column(value)).alias("_mean"))
-    filled = with_group_figures(cells, means, by).withColumn(name, F.coalesce(column(value), F.col("_mean")))
+    means = cells.groupBy(*all_quoted(by)).agg(F.avg(finite(value)).alias("_mean"))
+    filled = with_group_figures(cells, means, by).withColumn(name, F.coalesce(finite(value), F.col("_mean")))
     return filled.drop("_mean")
 
 
@@ -41,20 +42,21 @@ def fill_gaps(
 
     ``forward`` carries earlier values on and ``backward`` later ones back. Null is a group like any other.
     """
-    blocks = in_sorted_blocks(cells, [*by, *order_by])
+    is_floating = dict(cells.dtypes)[value] in ("float", "double")
+    blocks = in_sorted_blocks(cells, [*by, *order_by]).withColumn("_known", (finite if is_floating else column)(value))
     # One row per block comes back: its last known cell to carry forward and its first to carry backward.
-    known = F.when(column(value).isNotNull(), F.struct(*all_quoted([PLACE, value, *by])))
+    known = F.when(F.col("_known").isNotNull(), F.struct(PLACE, "_known", *all_quoted(by)))
     edges = blocks.groupBy(BLOCK).agg(F.max(known).alias("forward"), F.min(known).alias("backward")).collect()
 
     filled, candidates = one_task_per_block(blocks), []
     for direction in directions:
         edges.sort(key=lambda edge: edge[BLOCK], reverse=direction == "backward")
-        donors = zip((edge[BLOCK] for edge in edges), _last_before([edge[direction] for edge in edges]))
-        rows = [(block, *donor[1:]) for block, donor in donors if donor]
-        schema = blocks.select(BLOCK, column(value).alias(f"_{direction}"), *all_quoted(by)).schema
-        carried = F.broadcast(local_frame(cells.sparkSession, rows, schema))
-        filled = join_on(filled, carried, [BLOCK, *by], "left")
-        candidates += [_nearest_in_block(value, by, direction), F.col(f"_{direction}")]
+        donors = _last_before([edge[direction] for edge in edges])
+        rows = [(edge[BLOCK], *donor[1:]) for edge, donor in zip(edges, donors) if donor]
+        schema = blocks.select(BLOCK, F.col("_known").alias(f"_{direction}"), *all_quoted(by)).schema
+        # A donor joins only the cells of its own group.
+        filled = join_on(filled, F.broadcast(local_frame(cells.sparkSession, rows, schema)), [BLOCK, *by], "left")
+        candidates += [_nearest_in_block("_known", by, direction), F.col(f"_{direction}")]
     names = dict.fromkeys([*cells.columns, name])
     return filled.withColumn(name, F.coalesce(*candidates)).select(*all_quoted(names))
 

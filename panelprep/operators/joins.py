@@ -39,9 +39,12 @@ def is_small_beside(frame: DataFrame, other: DataFrame) -> bool:
     return fits_broadcast(frame) and not fits_broadcast(other)
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """``frame``, marked for broadcast only if it passes :func:`fits_broadcast`."""
-    return F.broadcast(frame) if fits_broadcast(frame) else frame
+def hinted_by_size(frame: DataFrame) -> DataFrame:
+    """``frame``, marked for a broadcast join if it passes :func:`fits_broadcast` and for a merge join if not.
+
+    Spark's own estimate ignores arrays and exploded rows, so it would broadcast some tables that are far too large.
+    """
+    return frame.hint("broadcast" if fits_broadcast(frame) else "merge")
 
 
 def look_up(
@@ -53,10 +56,8 @@ def look_up(
     lookups are broadcast and the facts stay where they are. Otherwise ``attach`` runs on the distinct keys and
     one salted join carries its result to the facts, which are shuffled once however many lookups there are.
     """
-    small = [fits_broadcast(lookup) for lookup in lookups]
-    # Spark counts an array as one element when it estimates sizes, so it isn't left to pick the strategy.
-    lookups = [lookup.hint("broadcast" if fits else "merge") for lookup, fits in zip(lookups, small)]
-    if all(small):
+    lookups = [hinted_by_size(lookup) for lookup in lookups]
+    if all(fits_broadcast(lookup) for lookup in lookups):
         return attach(facts, *lookups)
 
     key_pieces = _pieces_per_key(facts, keys)

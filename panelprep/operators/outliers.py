@@ -84,7 +84,7 @@ def box_figures(frame: DataFrame, value: str, by: Sequence[str] = (), reach: flo
 
 def with_z_score(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``z``: sample standard deviations from the group's mean; null where the group is constant."""
-    value = column(value)
+    value = finite(value)
     spread = frame.groupBy(*all_quoted(by)).agg(
         F.avg(value).alias("_mean"), F.when(F.min(value) < F.max(value), F.stddev_samp(value)).alias("_deviation")
     )
@@ -118,6 +118,8 @@ def trim_until_stable(
     on the counts of distinct values. A group with at most ``max_task_values`` of them is trimmed to the end
     inside one task; a larger one takes a distributed pass per trim.
     """
+    if reach < 0.5:
+        raise ValueError("With a reach below 0.5 the fences could exclude every value of a group")
     groups = all_quoted(by)
     values = frame.groupBy(*groups, finite(value).alias("_value")).agg(F.count("*").alias("_times"))
     counts = materialize(values.where(F.col("_value").isNotNull()), "value-counts")

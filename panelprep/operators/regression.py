@@ -1,6 +1,8 @@
-"""Least squares from centred sums, which Spark aggregates in parallel. Rows with a null input are skipped."""
+"""Least squares from centred sums, which Spark aggregates in parallel. Rows with a missing input are skipped."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -20,7 +22,7 @@ def pair_sums(x: ColumnOrName, y: ColumnOrName, where: Column | None = None) ->
 
     The centred sums of a constant are exactly 0, so that they can be tested for that.
     """
-    used = column(x).isNotNull() & column(y).isNotNull()
+    used = _all_finite(x, y)
     if where is not None:
         used &= where
     x, y = (F.when(used, column(side).cast("double")) for side in (x, y))
@@ -87,7 +89,7 @@ def leave_one_out(points: DataFrame, x: str, y: str) -> DataFrame:
     A point's share is subtracted from the sums of the whole table. That loses precision only for a point that
     dominates them, which must be an extreme, so the sums without each extreme are aggregated directly.
     """
-    points = points.dropna(subset=all_quoted([x, y]))
+    points = points.where(_all_finite(x, y))
     x, y = column(x), column(y)
     bounds = points.agg(F.min(x), F.max(x), F.min(y), F.max(y)).first()
     at_extreme = [side == F.lit(bound) for side, bound in zip((x, x, y, y), bounds)]
@@ -156,7 +158,7 @@ def fit_plane(points: DataFrame, features: Sequence[str], y: str) -> DataFrame:
     """
     names = all_quoted([*features, y])
     pairs = list(combinations_with_replacement(range(len(names)), 2))
-    n, means, varies, covariances = points.dropna(subset=names).agg(
+    n, means, varies, covariances = points.where(_all_finite(*features, y)).agg(
         F.count("*"),
         F.array(*(F.avg(name) for name in names)),
         F.array(*(F.min(name) < F.max(name) for name in names[:-1])),
@@ -177,6 +179,10 @@ def fit_plane(points: DataFrame, features: Sequence[str], y: str) -> DataFrame:
     return local_frame(points.sparkSession, rows, "term string, coefficient double, n bigint")
 
 
+def _all_finite(*values: ColumnOrName) -> Column:
+    return reduce(operator.and_, (finite(value).isNotNull() for value in values))
+
+
 def _sums_without_point(sums: Column, x: Column, y: Column) -> Column:
     others = sums["n"] - 1
     dx, dy = x - sums["mean_x"], y - sums["mean_y"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.functions.columns import column
+from panelprep.operators.joins import hinted_by_size
 
 
 def alias_table(registry: DataFrame, code: str, spellings: Sequence[str]) -> DataFrame:
@@ -17,7 +18,7 @@ def alias_table(registry: DataFrame, code: str, spellings: Sequence[str]) -> Dat
 
 def with_registry_code(frame: DataFrame, name: str, aliases: DataFrame) -> DataFrame:
     """Add ``registry_code``: the code whose alias equals ``name`` but for case, or null."""
-    return frame.join(aliases, F.lower(column(name)) == F.col("alias"), "left").drop("alias")
+    return frame.join(hinted_by_size(aliases), F.lower(column(name)) == F.col("alias"), "left").drop("alias")
 
 
 def with_country_code(frame: DataFrame, name: str, aliases: DataFrame, overrides: DataFrame) -> DataFrame:

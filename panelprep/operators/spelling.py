@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.functions.columns import ColumnOrName, all_quoted, column
+from panelprep.operators.joins import hinted_by_size, lookup_join
+from panelprep.workspace import materialize
 
 # From the most to the least trustworthy.
 METHODS = ("respelled", "cut", "state_form")
@@ -45,11 +47,16 @@ def suggest_codes(names: DataFrame, name: str, known: Sequence[DataFrame], width
     tables = (table.toDF("_name", "_code").withColumn("_rank", F.lit(rank)) for rank, table in enumerate(known))
     spellings = reduce(DataFrame.unionByName, tables).where(F.col("_code") != "")
     cut = F.when(F.length("_name") > width, folded(F.substring("_name", 1, width)))
-    per_code = _with_keys(spellings, "_name", cut).groupBy("_method", "_key", "_rank", "_code")
-    per_rank = per_code.agg(F.min("_name").alias("_name")).groupBy("_method", "_key", "_rank")
-    options = per_rank.agg(F.count("*").alias("_codes"), F.min(F.struct("_code", "_name")).alias("_first"))
-
-    matches = _with_keys(names, name, F.col("_folded")).join(options, ["_method", "_key"], "left")
+    asked = materialize(_with_keys(names, name, F.col("_folded")), "name-keys")
+    wanted = asked.select("_method", "_key").dropna()
+    relevant = lookup_join(_with_keys(spellings, "_name", cut), wanted, wanted.columns, "semi")
+
+    # Each key is reduced to a row per table before it meets the names, so a common key forms no pairs.
+    per_code = relevant.groupBy("_method", "_key", "_rank", "_code").agg(F.min("_name").alias("_name"))
+    options = per_code.groupBy("_method", "_key", "_rank").agg(
+        F.count("*").alias("_codes"), F.min(F.struct("_code", "_name")).alias("_first")
+    )
+    matches = asked.join(hinted_by_size(options), ["_method", "_key"], "left")
     best = F.min(F.when(F.col("_codes") > 0, F.struct("_method", "_rank", "_codes", "_first")))
     return matches.groupBy(*all_quoted(names.columns)).agg(
         F.when(best["_codes"] == 1, best["_first"]["_code"]).alias("suggested_code"),
@@ -69,4 +76,4 @@ def _with_keys(frame: DataFrame, name: str, cut_key: Column) -> DataFrame:
     keyed = frame.withColumn("_folded", folded(name)).select(
         "*", F.posexplode(F.array(*(keys[method] for method in METHODS))).alias("_method", "_key")
     )
-    return keyed.withColumn("_key", F.nullif("_key", F.lit("")))
+    return keyed.withColumn("_key", F.nullif("_key", F.lit(""))).drop("_folded")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelprep.functions.columns import evaluated_once, quoted
 from panelprep.functions.numbers import INTEGER, parse_number
 from panelprep.functions.text import strip_prefix
-from panelprep.operators.joins import broadcast_if_small
+from panelprep.operators.joins import hinted_by_size
 from panelprep.operators.ordering import with_row_index
 
 NULL_TOKENS = ("", "NA")
@@ -30,7 +30,7 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """The UTF-8 files of a folder. ``file_id`` numbers them from 1 by modification time, then by path."""
     files = spark.read.format("binaryFile").load(path)
     listing = with_row_index(files.select("path", "modificationTime"), ["modificationTime", "path"], "_index")
-    return files.join(broadcast_if_small(listing.select("path", "_index")), "path").select(
+    return files.join(hinted_by_size(listing.select("path", "_index")), "path").select(
         (F.col("_index") + 1).alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").cast("string").alias("file_text"),

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from datetime import UTC
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 log = logging.getLogger(__name__)
 
@@ -113,9 +114,13 @@ def settle(summary: DataFrame, label: str) -> DataFrame:
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few rows of plain values as a DataFrame of known size that needs no Python workers."""
+    """A few rows, as ``collect`` gives them, as a DataFrame of known size that needs no Python workers."""
     schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    for name in (field.name for field in schema if field.dataType == TimestampType()):
+        # Collected instants are in the machine's zone without saying so, and Arrow would take them for UTC.
+        for record in records:
+            record[name] = record[name] and record[name].astimezone(UTC)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 from dataclasses import dataclass
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from panelprep.operators.joins import source_bytes
@@ -144,6 +145,20 @@ def test_another_process_can_finish_a_load_that_gave_up(spark, two_countries, wa
     assert target.read().count() == 2
 
 
+def test_tasks_that_die_midway_lose_and_double_nothing(spark, awkward_tables, warehouse, as_if_large):
+    def die_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is gone")
+
+    inputs = dict(open_inputs(spark, awkward_tables))
+    records = inputs["projects"].select("row_no", *PROJECT_FIELDS)
+    inputs["projects"] = records.mapInArrow(die_at_first, records.schema)
+    etl.append_features(spark, inputs, warehouse.table("features"))
+    once = f"SELECT DISTINCT * FROM ({etl_sql.FEATURES_APPENDED_TWICE})"
+    assert_matches_sql(warehouse.table("features").read(), once, awkward_tables)
+
+
 def test_a_failed_append_is_reported_and_not_retried(spark, two_countries, warehouse, caplog):
     target = Unreliable(warehouse.table("features"), failures=1)
     with pytest.raises(ConnectionError):

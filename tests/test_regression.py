@@ -29,7 +29,7 @@ def roc_area(labels, scores):
 
 
 def test_lines_skip_incomplete_points_and_predict_along_a_grid(frame):
-    points = frame(XY, (1, 3), (2, 5), (3, 7), (4, 29), (5, None))
+    points = frame(XY, (1, 3), (2, 5), (3, 7), (4, 29), (5, None), (float("nan"), 1))
     subsets = {"all": F.lit(True), "some": F.col("x") != 4, "one": F.col("x") == 1, "none": F.lit(False)}
     lines = regression.fit_subsets(points, "x", "y", subsets).select("model", "n", "slope", "intercept")
     assert_rows(lines, [("all", 4, 8.0, -9.0), ("some", 3, 2.0, 1.0), ("one", 1, None, None), ("none", 0, None, None)])

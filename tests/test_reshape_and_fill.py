@@ -90,6 +90,17 @@ def test_mean_fill(three_countries):
     assert filled == {"A": [3, 2, 3, 4], "B": [10, 20, 30, 20], "C": [None] * 4}
 
 
+def test_long_tables_of_any_type_are_filled(spark):
+    readings = spark.sql("""
+        SELECT TIMESTAMP '2020-01-01 00:00:00Z' AS hour, *
+        FROM VALUES (1, 1D, 'on'), (2, double('NaN'), NULL), (3, 3D, 'off') AS readings(at, level, state)
+    """)
+    filled = impute.fill_mean(readings, "level", ["hour"], "mean")
+    for name in ("level", "state"):
+        filled = impute.fill_gaps(filled, name, ["hour"], ["at"], name)
+    assert_rows(filled.drop("hour"), [(1, 1.0, "on", 1.0), (2, 1.0, "on", 2.0), (3, 3.0, "off", 3.0)])
+
+
 def test_gap_runs(three_countries):
     runs = [("A", 2000, 2000, 1, "leading"), ("A", 2002, 2002, 1, "inner"), ("B", 2001, 2001, 1, "inner")]
     runs += [("B", 2003, 2003, 1, "trailing"), ("C", 2000, 2003, 4, "empty")]

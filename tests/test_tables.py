@@ -1,5 +1,6 @@
 """Target tables in the Spark catalog and in a relational database, and the shared folder."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -113,6 +114,19 @@ def test_a_scope_removes_only_what_was_made_in_it(spark):
     assert outside.exists() and not inside.parent.exists()
 
 
+def test_settled_keys_are_unchanged_on_a_machine_far_from_utc(spark, monkeypatch):
+    keys = spark.sql("""
+        SELECT TIMESTAMP '2018-11-04 06:30:00Z' AS instant, TIMESTAMP_NTZ '2018-11-04 06:30:00' AS moment,
+            DATE '2018-11-04' AS day, 1.50BD AS price, X'00FF' AS bytes, array(named_struct('a', 1)) AS nested
+    """)
+    with monkeypatch.context() as patch:
+        patch.setenv("TZ", "EST5EDT,M3.2.0,M11.1.0")
+        time.tzset()
+        settled = workspace.settle(keys, "keys")
+    time.tzset()
+    assert rows_of(settled) == rows_of(keys)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
