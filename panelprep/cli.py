@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,17 +19,10 @@ from panelprep.sinks.jdbc import JdbcTable
 from panelprep.sinks.table import Table
 from panelprep.sources.inputs import SourceError, open_inputs
 from panelprep.sources.jdbc import Database
-from panelprep.streaming import jobs
 from panelprep.streaming.feed import read_feed
+from panelprep.streaming.jobs import FEED_JOBS
 
 WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json}
-FEED_JOBS = {
-    "feature_history": jobs.FeatureHistory,
-    "current_features": jobs.CurrentFeatures,
-    "daily_metrics": jobs.DailyMetrics,
-    "unresolved_names": jobs.UnresolvedNames,
-    "country_totals": jobs.CountryTotals,
-}
 # The login of --jdbc-url comes from the environment, which keeps it out of process lists and shell histories.
 LOGIN_VARIABLES = {"user": "PANELPREP_DB_USER", "password": "PANELPREP_DB_PASSWORD"}
 
@@ -54,7 +47,8 @@ def _list_reports(options: argparse.Namespace) -> None:
 def _report(options: argparse.Namespace) -> None:
     report, parameters = REPORTS[options.name], dict(options.set)
     accepted = list(inspect.signature(report).parameters)[2:]
-    if unknown := [name for name in [*parameters, *["target"] * bool(options.table)] if name not in accepted]:
+    given = [*parameters, "target"] if options.table else list(parameters)
+    if unknown := [name for name in given if name not in accepted]:
         raise SystemExit(f"panelprep: {options.name} takes no {unknown[0]}; its parameters are {accepted}")
     spark = _session()
     if options.table:
@@ -76,7 +70,7 @@ def _upsert(options: argparse.Namespace) -> None:
 def _follow(options: argparse.Namespace) -> None:
     spark = _session()
     job = FEED_JOBS[options.name](open_inputs(spark, options.source), Warehouse.open(spark, options.database))
-    job.start(read_feed(spark, options.feed), options.checkpoint, options.every).awaitTermination()
+    job.start(read_feed(spark, options.feed), options.every).awaitTermination()
     _deliver(job.read(), options)
 
 
@@ -139,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelprep", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=parents, help=summary, description=summary)
         subparser.set_defaults(run=run)
         return subparser
@@ -162,7 +156,6 @@ def _parser() -> argparse.ArgumentParser:
     follow = command("follow", _follow, "keep a table current from the change feed", source, catalog, result)
     follow.add_argument("name", choices=FEED_JOBS)
     follow.add_argument("--feed", required=True, metavar="FOLDER", help="where the Parquet deliveries appear")
-    follow.add_argument("--checkpoint", required=True, metavar="FOLDER", help="the job's progress through the feed")
     follow.add_argument("--every", metavar="INTERVAL", help='keep polling, such as every "1 minute"')
 
     command("tables", _list_tables, "list the tables of a database", catalog, store)

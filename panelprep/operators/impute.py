@@ -15,7 +15,7 @@ from panelprep.functions.columns import all_quoted, column
 from panelprep.functions.numbers import finite
 from panelprep.functions.series import fill_forward, gap_pattern, last_known, next_known
 from panelprep.operators.joins import join_on, with_group_figures
-from panelprep.operators.ordering import BLOCK, PLACE, in_sorted_blocks, one_task_per_block
+from panelprep.operators.ordering import BLOCK, PLACE, in_sorted_blocks
 from panelprep.operators.reshape import Series, year_at, year_label_at
 from panelprep.workspace import local_frame
 
@@ -48,7 +48,7 @@ def fill_gaps(
     known = F.when(F.col("_known").isNotNull(), F.struct(PLACE, "_known", *all_quoted(by)))
     edges = blocks.groupBy(BLOCK).agg(F.max(known).alias("forward"), F.min(known).alias("backward")).collect()
 
-    filled, candidates = one_task_per_block(blocks), []
+    filled, candidates = blocks.repartitionById(len(edges) or 1, BLOCK), []
     for direction in directions:
         edges.sort(key=lambda edge: edge[BLOCK], reverse=direction == "backward")
         donors = _last_before([edge[direction] for edge in edges])
@@ -96,7 +96,7 @@ def fill_backward_across_rows(series: Series, order_by: Sequence[str]) -> DataFr
 
     from_here_on = f"PARTITION BY {BLOCK} ORDER BY {PLACE} DESC ROWS UNBOUNDED PRECEDING"
     backward = per_year(f"coalesce(last(_forward[{{at}}], true) OVER ({from_here_on}), _carried[{{at}}])")
-    filled = one_task_per_block(blocks).join(carried, BLOCK).withColumn("_forward", forward)
+    filled = blocks.repartitionById(len(heads) or 1, BLOCK).join(carried, BLOCK).withColumn("_forward", forward)
     filled = filled.withColumn("_backward", backward).drop(BLOCK, PLACE, "_carried")
     filled_by = (
         F.when(F.col(measure).isNotNull(), "known")

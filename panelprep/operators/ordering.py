@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelprep.functions.columns import all_quoted, column
 from panelprep.operators.joins import with_group_figures
-from panelprep.workspace import local_frame, materialize, shuffle_partitions
+from panelprep.workspace import local_frame, materialize
 
 BLOCK = "_block"
 PLACE = "_place"
@@ -26,14 +26,10 @@ def in_sorted_blocks(frame: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return materialize(numbered, "sorted")
 
 
-def one_task_per_block(blocks: DataFrame) -> DataFrame:
-    """Partition the result of :func:`in_sorted_blocks` for windows over ``BLOCK``, without hash collisions."""
-    return blocks.repartitionById(shuffle_partitions(blocks.sparkSession), BLOCK)
-
-
 def with_row_index(frame: DataFrame, order_by: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
     """Put first a column that numbers the rows from 0 without gaps, afresh in each ``by`` group."""
     blocks = in_sorted_blocks(frame, [*by, *order_by])
+    # One row per block comes back, from which follows how many rows lie before each.
     sizes = sorted(blocks.groupBy(BLOCK).agg(F.min(PLACE), F.count("*")).collect())
     rows_before = accumulate((size for _, _, size in sizes), initial=0)
     shifts = [(block, before - first_place) for (block, first_place, _), before in zip(sizes, rows_before)]

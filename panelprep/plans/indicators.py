@@ -88,11 +88,14 @@ def four_indicator_panel(spark: SparkSession, source: Source, target: Table | No
 def year_cross_section(spark: SparkSession, source: Source, year: int = STUDY_YEAR) -> DataFrame:
     """One point per name: its gap-filled population and GDP in one year, and whether it is a country."""
     inputs = open_inputs(spark, source)
-    named = [
-        series.transform(lambda rows, measure: rows.select(ROW_NO, "country_name", measure).dropna(), *series.measures)
-        for series in (population_series(inputs), country_rows_series(inputs, "gdp_wide", "gdp"))
-    ]
-    points = filled_panel([series.filled().only([year]) for series in named], ["country_name"], ROW_NO).to_long()
+
+    def year_by_name(series: Series) -> Series:
+        # The other years are dropped before the rows are shuffled by name.
+        named = series.transform(lambda rows: rows.select(ROW_NO, "country_name", *series.measures).dropna())
+        return named.filled().only([year])
+
+    measures = [year_by_name(population_series(inputs)), year_by_name(country_rows_series(inputs, "gdp_wide", "gdp"))]
+    points = filled_panel(measures, ["country_name"], ROW_NO).to_long()
     flagged = with_listed_flag(points, "country_name", country_groups(inputs), "is_group")
     return flagged.select("country_name", "population", "gdp", (~F.col("is_group")).alias("is_country"))
 
@@ -116,12 +119,12 @@ def country_series(spark: SparkSession, source: Source) -> DataFrame:
 
     A name is one row, so its points must fit in memory. :func:`tidy_indicator` has no such limit.
     """
-    series = pack(open_inputs(spark, source)["gdp_wide"].dropna(subset="country_name"), [ROW_NO, "country_name"], "v")
-    rows = series.frame.groupBy("country_name").agg(F.sort_array(F.collect_list(F.struct(ROW_NO, "v")))["v"].alias("r"))
-    places = F.sequence(F.lit(0), F.lit(len(series.years) - 1))
-    by_year = F.transform(places, lambda at: F.array_compact(F.transform("r", lambda cells: cells[at])))
-    years = F.transform("by_year", lambda values, at: F.array_repeat(year_at(series.years, at), F.size(values)))
-    lists = rows.withColumn("by_year", by_year).select(
-        "country_name", F.flatten(years).alias("years"), F.flatten("by_year").alias("gdp")
-    )
+    gdp = country_rows_series(open_inputs(spark, source), "gdp_wide", "cells")
+    in_row_order = F.sort_array(F.collect_list(F.struct(ROW_NO, "cells")))["cells"]
+    names = gdp.frame.dropna(subset="country_name").groupBy("country_name").agg(in_row_order.alias("rows"))
+
+    positions = F.sequence(F.lit(0), F.lit(len(gdp.years) - 1))
+    by_year = F.transform(positions, lambda at: F.array_compact(F.transform("rows", lambda cells: cells[at])))
+    years = F.transform("by_year", lambda values, at: F.array_repeat(year_at(gdp.years, at), F.size(values)))
+    lists = names.withColumn("by_year", by_year).withColumns({"years": F.flatten(years), "gdp": F.flatten("by_year")})
     return lists.select("country_name", F.size("gdp").alias("points"), "years", "gdp")

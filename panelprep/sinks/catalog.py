@@ -36,6 +36,10 @@ class Warehouse:
         """A new, empty database in the shared folder."""
         return cls.open(spark, f"panelprep_{uuid.uuid4().hex[:12]}", new_folder(spark, "warehouse"))
 
+    def folder(self) -> str:
+        """Where the database keeps its tables."""
+        return unquote(self.spark.catalog.getDatabase(quoted(self.name)).locationUri)
+
     def table(self, name: str) -> "CatalogTable":
         """A handle on the table, whether or not it exists."""
         return CatalogTable(self.spark, f"{quoted(self.name)}.{quoted(name)}")

@@ -89,10 +89,9 @@ def json_cells(files: DataFrame, ids: Mapping[str, str], years: Sequence[int]) -
 
     A file that isn't one complete array of objects gives no rows at all; see :func:`unreadable_files`.
     """
-    documents = _with_extension(files, ".json").repartition("file_id")
-    records = documents.select(
-        "file_id", F.posexplode(_json_records([*ids, *map(str, years)])).alias("_index", "_record")
-    )
+    numbered = F.posexplode(_json_records([*ids, *map(str, years)])).alias("_index", "_record")
+    run = F.floor(F.col("_index") / RECORDS_PER_RUN)
+    records = _with_extension(files, ".json").select("file_id", numbered).repartition("file_id", run)
     cells = ", ".join(f"named_struct('year', '{year}', 'cell', _record.`{year}`)" for year in years)
     long = records.select(
         "file_id",

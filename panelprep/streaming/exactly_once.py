@@ -57,11 +57,15 @@ class RunningFigures:
         """The current figures."""
         return self._table.read().drop(BATCH_NO)
 
-    def add(self, figures: DataFrame, batch_no: int) -> None:
-        """Combine a batch's rows of figures with the stored ones, unless that has been done."""
+    def add(self, figures: DataFrame, batch_no: int, keep: Column | None = None) -> None:
+        """Combine a batch's rows of figures with the stored ones, unless that has been done.
+
+        Combined rows that fail ``keep`` are removed. At least one row that the batch touches must pass it.
+        """
         stored = self._table.read()
         if not stored.where(F.col(BATCH_NO) >= batch_no).isEmpty():
             return
         both = stored.unionByName(figures.withColumn(BATCH_NO, F.lit(batch_no)).select(*stored.columns))
         totals = (combine(name).alias(name) for name, combine in self._combine.items())
-        self._table.rewrite(both.groupBy(*self._key).agg(*totals))
+        combined = both.groupBy(*self._key).agg(*totals)
+        self._table.rewrite(combined if keep is None else combined.where(keep))

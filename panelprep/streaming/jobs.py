@@ -5,6 +5,7 @@ only on which changes have arrived, not on their order, on batch sizes or on res
 """
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ from panelprep.workspace import materialize, scratch_scope
 class FeedJob(ABC):
     """A job that is built from the static inputs and a warehouse, in which it creates its tables if absent."""
 
+    NAME: ClassVar[str]
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        # The tables rely on the checkpoint's batch numbers, so it lives and goes with their database.
+        self._checkpoint = f"{warehouse.folder()}/{self.NAME}.checkpoint"
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Bring the tables up to date with a batch. Applying it again, even after a failure, is harmless."""
@@ -37,11 +44,10 @@ class FeedJob(ABC):
     def read(self) -> DataFrame:
         """The job's current result."""
 
-    def start(self, changes: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of changes from where ``checkpoint`` left off.
+    def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of changes from where the job last left off.
 
         The query works off what has arrived and stops, or keeps polling at an interval such as ``"1 minute"``.
-        The checkpoint numbers the batches, so it belongs with the job's tables: keep or discard them together.
         """
 
         def apply_and_tidy(batch: DataFrame, batch_no: int) -> None:
@@ -50,12 +56,13 @@ class FeedJob(ABC):
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = changes.writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
-        return writer.option("checkpointLocation", checkpoint).start()
+        return writer.option("checkpointLocation", self._checkpoint).start()
 
 
 class FeatureHistory(FeedJob):
     """The feature rows of every change, each appended once. All versions of a project stay."""
 
+    NAME = "feature_history"
     LAYOUT = Layout(
         "change_no bigint, id string, countryname_off string, sector1 string, countrycode string, totalamt string,"
         " year string, year_close string, target int, countryname string, vvp double, population double,"
@@ -63,9 +70,10 @@ class FeatureHistory(FeedJob):
     )
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
         self._enricher = Enricher.of(inputs).materialized()
-        self._ledger = ChangeLedger(warehouse.table("feature_history_ledger"))
-        self._history = warehouse.table("feature_history")
+        self._ledger = ChangeLedger(warehouse.table(f"{self.NAME}_ledger"))
+        self._history = warehouse.table(self.NAME)
         self._history.create_if_absent(self.LAYOUT, partition_by=BATCH_NO)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
@@ -79,10 +87,13 @@ class FeatureHistory(FeedJob):
 class CurrentFeatures(FeedJob):
     """One feature row per project: the loaded one, with a null ``change_no``, until a change replaces it."""
 
+    NAME = "current_features"
+
     def __init__(self, inputs: Inputs, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
         self._enricher = Enricher.of(inputs).materialized()
         layout = Layout(f"{feature_columns()}, {CHANGE_NO} bigint", key=(PROJECT_KEY,))
-        self._features = VersionedTable(warehouse, "current_features", layout, CHANGE_NO)
+        self._features = VersionedTable(warehouse, self.NAME, layout, CHANGE_NO)
         if self._features.base.read().isEmpty():
             loaded = self._enricher.latest_features(inputs["projects"], ROW_NO)
             self._features.base.rewrite(loaded.withColumn(CHANGE_NO, F.lit(None)))
@@ -97,13 +108,15 @@ class CurrentFeatures(FeedJob):
 class DailyMetrics(FeedJob):
     """Per day of editing: the changes, those that cleaning drops or accepts, and those that came a day late."""
 
+    NAME = "daily_metrics"
     COUNTS = ("changes", "unresolved", "non_country", "accepted", "late")
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
         self._countries = CountryLookups.of(inputs).materialized()
-        self._ledger = ChangeLedger(warehouse.table("daily_metrics_ledger"))
+        self._ledger = ChangeLedger(warehouse.table(f"{self.NAME}_ledger"))
         layout = Layout(", ".join(["day date", *(f"{name} bigint" for name in self.COUNTS)]), key=("day",))
-        self._days = RunningFigures(warehouse.table("daily_metrics"), layout, dict.fromkeys(self.COUNTS, F.sum))
+        self._days = RunningFigures(warehouse.table(self.NAME), layout, dict.fromkeys(self.COUNTS, F.sum))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         day = F.to_date("changed_at")
@@ -128,14 +141,16 @@ class DailyMetrics(FeedJob):
 class UnresolvedNames(FeedJob):
     """The work list of country names in the feed that neither the overrides nor the registry resolve."""
 
+    NAME = "unresolved_names"
     FIGURES = {"changes": F.sum, "first_change_no": F.min, "last_change_no": F.max}
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
         self._countries = CountryLookups.of(inputs, drop_groups=False).materialized()
-        self._ledger = ChangeLedger(warehouse.table("unresolved_names_ledger"))
+        self._ledger = ChangeLedger(warehouse.table(f"{self.NAME}_ledger"))
         columns = ", ".join(["countryname string", *(f"{name} bigint" for name in self.FIGURES)])
         layout = Layout(columns, key=("countryname",))
-        self._names = RunningFigures(warehouse.table("unresolved_names"), layout, self.FIGURES)
+        self._names = RunningFigures(warehouse.table(self.NAME), layout, self.FIGURES)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         changes = self._ledger.admit(batch.select(CHANGE_NO, country_name()).dropna(), batch_no)
@@ -157,16 +172,18 @@ class CountryTotals(FeedJob):
     A batch takes back what the replaced versions had added and adds its own, so no total is ever recomputed.
     """
 
+    NAME = "country_totals"
     VERSIONS = Layout("id string, change_no bigint, countrycode string, target int, amount bigint", key=("id",))
     TOTALS = Layout(
         "countrycode string, projects bigint, closed bigint, total_amount decimal(38,0)", key=("countrycode",)
     )
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
         self._countries = CountryLookups.of(inputs).materialized()
-        self._versions = VersionedTable(warehouse, "country_totals_versions", self.VERSIONS, CHANGE_NO)
+        self._versions = VersionedTable(warehouse, f"{self.NAME}_versions", self.VERSIONS, CHANGE_NO)
         sums = dict.fromkeys(("projects", "closed", "total_amount"), F.sum)
-        self._totals = RunningFigures(warehouse.table("country_totals"), self.TOTALS, sums)
+        self._totals = RunningFigures(warehouse.table(self.NAME), self.TOTALS, sums)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         cleaned = clean_records(distinct_changes(batch), CHANGE_NO, self._countries)
@@ -175,13 +192,13 @@ class CountryTotals(FeedJob):
         stored = self._versions.all_versions().join(hinted_by_size(arrived.select("id")), "id", "semi")
         before = last_per_key(stored, ["id"], [CHANGE_NO])
         after = last_per_key(before.unionByName(arrived), ["id"], [CHANGE_NO])
+        corrections = self._shares(after, 1).unionByName(self._shares(before, -1))
         # The totals go first: they know when they have a batch, and until then the old versions must stay.
-        self._totals.add(self._shares(after, 1).unionByName(self._shares(before, -1)), batch_no)
+        self._totals.add(corrections, batch_no, keep=F.col("projects") > 0)
         self._versions.upsert(arrived)
 
     def read(self) -> DataFrame:
-        totals = self._totals.read().where(F.col("projects") > 0)
-        return totals.withColumn("total_amount", F.col("total_amount").try_cast("bigint"))
+        return self._totals.read().withColumn("total_amount", F.col("total_amount").try_cast("bigint"))
 
     @staticmethod
     def _shares(versions: DataFrame, sign: int) -> DataFrame:
@@ -191,3 +208,6 @@ class CountryTotals(FeedJob):
             (sign * F.col("target")).alias("closed"),
             (sign * F.coalesce("amount", F.lit(0))).alias("total_amount"),
         )
+
+
+FEED_JOBS = {job.NAME: job for job in (FeatureHistory, CurrentFeatures, DailyMetrics, UnresolvedNames, CountryTotals)}

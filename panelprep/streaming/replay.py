@@ -1,4 +1,4 @@
-"""Replays of the stored changes through the feed jobs, to rebuild a table or to try a job on real history."""
+"""Replays of the stored changes through the feed jobs, to try a job on real history before it goes live."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +18,11 @@ def replay(spark: SparkSession, source: Source, kind: type[jobs.FeedJob], delive
     """
     inputs = open_inputs(spark, source)
     with scratch_scope():
-        feed, checkpoint = scratch_folder(spark, "feed"), scratch_folder(spark, "checkpoint")
+        feed = scratch_folder(spark, "feed")
         job = kind(inputs, Warehouse.scratch(spark))
         for delivery in in_arrival_order(inputs["project_updates"], deliveries):
             delivery.write.parquet(feed, mode="append")
-            job.start(read_feed(spark, feed), checkpoint).awaitTermination()
+            job.start(read_feed(spark, feed)).awaitTermination()
     return job.read()
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from panelprep.cli import main
+from panelprep.plans.etl_sql import FEATURES_APPENDED_TWICE
 from panelprep.reports import REPORTS
 from panelprep.sources.files import read_csv
 from panelprep.streaming.jobs_sql import UNRESOLVED_NAMES
@@ -43,8 +44,16 @@ def test_a_table_is_loaded_listed_shown_and_dropped(awkward_tables, warehouse, c
     assert warehouse.table_names() == []
 
 
+def test_features_are_appended_to_a_database(spark, awkward_tables, database, tmp_path):
+    target = f"--jdbc-url {database.url} --table features"
+    run(f"append --source {awkward_tables} {target}")
+    run(f"show {target} --save {tmp_path}")
+    once = f"SELECT DISTINCT * FROM ({FEATURES_APPENDED_TWICE})"
+    assert_matches_sql(spark.read.parquet(str(tmp_path)), once, awkward_tables)
+
+
 def test_a_feed_is_followed(spark, awkward_tables, warehouse, tmp_path):
     spark.read.parquet(str(awkward_tables / "project_updates.parquet")).write.parquet(str(tmp_path / "feed"))
-    folders = " ".join(f"--{name} {tmp_path / name}" for name in ("feed", "checkpoint", "save"))
+    folders = " ".join(f"--{name} {tmp_path / name}" for name in ("feed", "save"))
     run(f"follow unresolved_names --source {awkward_tables} --database {warehouse.name} {folders}")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "save")), UNRESOLVED_NAMES, awkward_tables)

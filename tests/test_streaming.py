@@ -53,14 +53,14 @@ def test_a_batch_that_was_applied_but_not_committed_counts_once(spark, folder, w
             super().apply(batch, batch_no)
             raise RuntimeError("crashed before the commit")
 
-    inputs, feed, checkpoint = open_inputs(spark, folder), str(tmp_path / "feed"), str(tmp_path / "checkpoint")
+    inputs, feed = open_inputs(spark, folder), str(tmp_path / "feed")
     inputs["project_updates"].where(DELIVERIES[0]).write.parquet(feed)
     with pytest.raises(StreamingQueryException, match="crashed before the commit"):
-        Crashing(inputs, warehouse).start(read_feed(spark, feed), checkpoint).awaitTermination()
+        Crashing(inputs, warehouse).start(read_feed(spark, feed)).awaitTermination()
 
     inputs["project_updates"].where(DELIVERIES[1]).write.parquet(feed, mode="append")
     job = kind(inputs, warehouse)
-    query = job.start(read_feed(spark, feed), checkpoint, every="100 milliseconds")
+    query = job.start(read_feed(spark, feed), every="100 milliseconds")
     query.processAllAvailable()
     query.stop()
     assert_matches_sql(job.read(), sql, folder)
@@ -68,7 +68,7 @@ def test_a_batch_that_was_applied_but_not_committed_counts_once(spark, folder, w
 
 @pytest.mark.parametrize("step", [(RunningFigures, "add"), (VersionedTable, "upsert")], ids=["totals", "versions"])
 def test_totals_follow_a_project_that_moves_although_a_step_fails(spark, folder, warehouse, monkeypatch, step):
-    def fail(*arguments):
+    def fail(*arguments, **options):
         raise ConnectionError("the warehouse is away")
 
     inputs = open_inputs(spark, folder)
@@ -81,7 +81,7 @@ def test_totals_follow_a_project_that_moves_although_a_step_fails(spark, folder,
         patch.setattr(*step, fail)
         job.apply(second, 1)
     job.apply(second, 1)
-    assert_rows(job.read(), [("BBB", 3, 1, 35)])
+    assert_rows(warehouse.table("country_totals").read(), [("BBB", 3, 1, 35, 1)])
 
 
 def test_the_ledger_knows_repeats_also_after_compaction(frame, warehouse, monkeypatch):
