@@ -63,8 +63,10 @@ def look_up(
     key_pieces = _pieces_per_key(facts, keys)
     # Only a key with more than one piece's rows is hot, so their number doesn't grow with the data.
     hot_keys = F.broadcast(key_pieces.where(F.col("_pieces") > 1))
-    # The piece follows from the row's content, so a retried task sends every row to the same place again.
-    own_piece = F.coalesce(F.pmod(F.xxhash64(*all_quoted(facts.columns)), "_pieces"), F.lit(0))
+    # Nothing here is random, so a retried task sends every row to the same place again. The task's number
+    # separates rows that are copies of one another.
+    salt = F.xxhash64(F.spark_partition_id(), *all_quoted(facts.columns))
+    own_piece = F.coalesce(F.pmod(salt, "_pieces"), F.lit(0))
     salted = join_on(facts, hot_keys, keys, "left").withColumn("_piece", own_piece)
     every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     found = attach(key_pieces, *lookups).withColumn("_piece", every_piece)

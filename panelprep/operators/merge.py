@@ -15,23 +15,24 @@ def merge_rows(
     incoming: DataFrame,
     key: Sequence[str],
     order_by: Sequence[str] = (),
-    version: Sequence[str] = (),
-    keep: Sequence[str] = (),
+    version: str | None = None,
+    keep: str | None = None,
 ) -> DataFrame:
     """``stored``, which has one row per key, after ``incoming`` has been upserted into it.
 
     The row with the greatest ``version`` wins, whole; then an incoming row beats the stored one; then the
-    greatest in ``order_by`` wins. The ``keep`` columns, which ``incoming`` lacks, keep their stored values.
+    greatest in ``order_by`` wins. The column ``keep``, which ``incoming`` lacks, keeps its stored value.
     A small delivery to a large table shuffles only the stored rows that it touches.
     """
     names = all_quoted(stored.columns)
-    delivered = dict.fromkeys([*(name for name in stored.columns if name not in keep), *order_by])
+    delivered = dict.fromkeys([*(name for name in stored.columns if name != keep), *order_by])
     incoming = incoming.select(*all_quoted(delivered))
+    precedence = [version, "_incoming", *order_by] if version else ["_incoming", *order_by]
+    kept = {keep: F.max(column(keep))} if keep else {}
 
     def winners(rivals: DataFrame) -> DataFrame:
         both = rivals.unionByName(incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
-        kept = {name: F.max(column(name)) for name in keep}
-        return last_per_key(both, key, [*version, "_incoming", *order_by], **kept).select(*names)
+        return last_per_key(both, key, precedence, **kept).select(*names)
 
     if not is_small_beside(incoming, stored):
         return winners(stored)

@@ -20,6 +20,7 @@ JSON_YEARS = SHARD_YEARS[0]
 INDICATOR_VALUES = Layout(
     "indicator_code string, country_code string, year string, value double, file_id bigint",
     key=("indicator_code", "country_code", "year"),
+    version="file_id",
 )
 
 
@@ -61,7 +62,7 @@ def indicator_file_load(
     from_csv = csv_scan_strings(spark, inputs).withColumn("value", parse_number("cell")).select(*from_json.columns)
     is_keyed = (F.col("indicator_code") != "") & (F.col("country_code") != "")
     values = from_csv.unionByName(from_json).where(is_keyed & F.col("value").isNotNull())
-    target.upsert(values, INDICATOR_VALUES, order_by=["record_no"], version=["file_id"])
+    target.upsert(values, INDICATOR_VALUES, order_by=["record_no"])
     return target.read()
 
 

@@ -87,13 +87,9 @@ class CatalogTable:
         statement = f"INSERT OVERWRITE {self.name} PARTITION ({quoted(name)} = {value:d}) SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, rows=rows.select(*others))
 
-    def upsert(
-        self, rows: DataFrame, layout: Layout, order_by: Sequence[str] = (), version: Sequence[str] = ()
-    ) -> None:
-        """As ``Table.upsert``. A stored row with a greater ``version`` than the new one stays."""
-        stored = self.read()
-        kept = [layout.serial] if layout.serial else []
-        merged = merge_rows(stored, refuse_null_keys(rows, layout.key), layout.key, order_by, version, kept)
+    def upsert(self, rows: DataFrame, layout: Layout, order_by: Sequence[str] = ()) -> None:
+        stored, incoming = self.read(), refuse_null_keys(rows, layout.key)
+        merged = merge_rows(stored, incoming, layout.key, order_by, layout.version, keep=layout.serial)
         self.rewrite(_with_serial_ids(merged, stored, layout.serial) if layout.serial else merged)
 
     def rewrite(self, rows: DataFrame) -> None:

@@ -56,15 +56,10 @@ class JdbcTable:
 
     def upsert(self, rows: DataFrame, layout: Layout, order_by: Sequence[str] = ()) -> None:
         names = [name for name in layout.schema.names if name != layout.serial]
-        winners = last_per_key(refuse_null_keys(rows, layout.key), layout.key, order_by)
-        same_key = " AND ".join(f"t.{name} = s.{name}" for name in map(sql_name, layout.key))
-        changed = [sql_name(name) for name in names if name not in layout.key]
+        precedence = [layout.version, *order_by] if layout.version else order_by
+        winners = last_per_key(refuse_null_keys(rows, layout.key), layout.key, precedence)
         with self._staged(winners.select(*all_quoted(names)), layout.key) as staging:
-            match = f"FROM {staging} s WHERE {same_key}"
-            values = ", ".join(f"{name} = (SELECT s.{name} {match})" for name in changed)
-            update = f"UPDATE {self.name} t SET {values} WHERE EXISTS (SELECT 1 {match})"
-            is_new = f"NOT EXISTS (SELECT 1 FROM {self.name} t WHERE {same_key})"
-            self._execute(*([update] if changed else []), f"{self._insertion(names, staging)} WHERE {is_new}")
+            self._execute(*self._merging(names, staging, layout))
 
     def drop(self) -> None:
         if self.exists():
@@ -100,6 +95,18 @@ class JdbcTable:
         listed = ", ".join(map(sql_name, names))
         return f"INSERT INTO {self.name} ({listed}) SELECT {listed} FROM {staging} s"
 
+    def _merging(self, names: Sequence[str], staging: str, layout: Layout) -> Iterator[str]:
+        """An UPDATE and an INSERT, which more databases run than a MERGE."""
+        same_key = " AND ".join(f"t.{name} = s.{name}" for name in map(sql_name, layout.key))
+        match = f"FROM {staging} s WHERE {same_key}"
+        if layout.version:
+            version = sql_name(layout.version)
+            match += f" AND (t.{version} IS NULL OR s.{version} >= t.{version})"
+        if changed := [sql_name(name) for name in names if name not in layout.key]:
+            values = ", ".join(f"{name} = (SELECT s.{name} {match})" for name in changed)
+            yield f"UPDATE {self.name} t SET {values} WHERE EXISTS (SELECT 1 {match})"
+        yield f"{self._insertion(names, staging)} WHERE NOT EXISTS (SELECT 1 FROM {self.name} t WHERE {same_key})"
+
     def _column_type(self, field: StructField, layout: Layout) -> str:
         if field.name == layout.serial:
             return "BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY"

@@ -13,11 +13,16 @@ from panelprep.functions.columns import column
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of a table in Spark DDL, its unique key, and the column that holds generated row ids."""
+    """The columns of a table in Spark DDL, and the roles of some.
+
+    ``key`` is unique, and ``serial`` holds generated row ids. With a ``version`` column, a row never replaces one
+    whose version is greater; null is the oldest.
+    """
 
     columns: str
     key: tuple[str, ...] = ()
     serial: str | None = None
+    version: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -47,8 +52,8 @@ class Table(Protocol):
     def upsert(self, rows: DataFrame, layout: Layout, order_by: Sequence[str] = ()) -> None:
         """Insert new keys and overwrite existing ones, all or none; doing it twice changes nothing.
 
-        Among rows with one key, the greatest in ``order_by`` wins. A stored row keeps its serial id, and a new
-        one gets an unused positive id. A null key fails the load.
+        Among rows with one key, the greatest in the layout's version and then in ``order_by`` wins. A stored row
+        keeps its serial id, and a new one gets an unused positive id. A null key fails the load.
         """
 
     def drop(self) -> None:

@@ -21,8 +21,8 @@ class VersionedTable:
     The view ``<name>`` gives SQL users the current rows.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, layout: Layout, version: str) -> None:
-        self._layout, self._version = layout, version
+    def __init__(self, warehouse: Warehouse, name: str, layout: Layout) -> None:
+        self._layout = layout
         self.base = warehouse.table(f"{name}_base")
         self.recent = warehouse.table(f"{name}_recent")
         for part in (self.base, self.recent):
@@ -31,7 +31,7 @@ class VersionedTable:
         warehouse.spark.sql(f"""
             CREATE VIEW IF NOT EXISTS {warehouse.table(name).name} AS
             SELECT {columns} FROM (
-                SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {quoted(version)} DESC) AS _age
+                SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {quoted(layout.version)} DESC) AS _age
                 FROM (TABLE {self.base.name} UNION ALL TABLE {self.recent.name})
             )
             WHERE _age = 1
@@ -39,7 +39,7 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return merge_rows(self.base.read(), self.recent.read(), self._layout.key, version=[self._version])
+        return merge_rows(self.base.read(), self.recent.read(), self._layout.key, version=self._layout.version)
 
     def all_versions(self) -> DataFrame:
         """The stored rows before they are merged, which include the current row of each key."""

@@ -92,8 +92,8 @@ class CurrentFeatures(FeedJob):
     def __init__(self, inputs: Inputs, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self._enricher = Enricher.of(inputs).materialized()
-        layout = Layout(f"{feature_columns()}, {CHANGE_NO} bigint", key=(PROJECT_KEY,))
-        self._features = VersionedTable(warehouse, self.NAME, layout, CHANGE_NO)
+        layout = Layout(f"{feature_columns()}, {CHANGE_NO} bigint", key=(PROJECT_KEY,), version=CHANGE_NO)
+        self._features = VersionedTable(warehouse, self.NAME, layout)
         if self._features.base.read().isEmpty():
             loaded = self._enricher.latest_features(inputs["projects"], ROW_NO)
             self._features.base.rewrite(loaded.withColumn(CHANGE_NO, F.lit(None)))
@@ -173,7 +173,9 @@ class CountryTotals(FeedJob):
     """
 
     NAME = "country_totals"
-    VERSIONS = Layout("id string, change_no bigint, countrycode string, target int, amount bigint", key=("id",))
+    VERSIONS = Layout(
+        "id string, change_no bigint, countrycode string, target int, amount bigint", key=("id",), version=CHANGE_NO
+    )
     TOTALS = Layout(
         "countrycode string, projects bigint, closed bigint, total_amount decimal(38,0)", key=("countrycode",)
     )
@@ -181,7 +183,7 @@ class CountryTotals(FeedJob):
     def __init__(self, inputs: Inputs, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self._countries = CountryLookups.of(inputs).materialized()
-        self._versions = VersionedTable(warehouse, f"{self.NAME}_versions", self.VERSIONS, CHANGE_NO)
+        self._versions = VersionedTable(warehouse, f"{self.NAME}_versions", self.VERSIONS)
         sums = dict.fromkeys(("projects", "closed", "total_amount"), F.sum)
         self._totals = RunningFigures(warehouse.table(self.NAME), self.TOTALS, sums)
 

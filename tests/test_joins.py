@@ -25,9 +25,11 @@ def test_lookup_join_matches_null_with_null_only(frame, either_size, how, expect
     assert_rows(lookup_join(facts, lookup, ["the.key"], how), expected)
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark, configure, as_if_large):
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["distinct-rows", "copies"])
+def test_a_hot_key_is_spread_over_the_tasks(spark, configure, as_if_large, columns):
     configure("spark.sql.shuffle.partitions", "16")
-    facts = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5_000))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5_000)
+    facts = spark.range(0, 30_000, numPartitions=64).withColumn("key", key).select(*columns)
     lookup = spark.range(5_000).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
     joined = lookup_join(facts, lookup, ["key"]).where(F.col("found") == -F.col("key"))
     task_rows = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -73,7 +75,7 @@ def test_a_small_delivery_leaves_the_rest_of_a_large_table_unshuffled(spark, fra
     configure("spark.sql.autoBroadcastJoinThreshold", "1kb")
     stored = spark.range(1_000).select("id", F.lit(5).alias("version"), F.lit("old").alias("text"), -F.col("id"))
     delivery = frame("id bigint, version int, text string", (1, 4, "late"), (2, 5, "fixed"), (-1, 1, "new"))
-    merged = merge_rows(stored.toDF(*delivery.columns, "serial"), delivery, ["id"], (), ["version"], ["serial"])
+    merged = merge_rows(stored.toDF(*delivery.columns, "serial"), delivery, ["id"], version="version", keep="serial")
     assert "LeftAnti, BuildRight" in plan_of(merged)
     untouched = [(key, 5, "old", -key) for key in range(1_000) if key != 2]
     assert_rows(merged, [*untouched, (2, 5, "fixed", -2), (-1, 1, "new", None)])

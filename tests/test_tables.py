@@ -16,6 +16,7 @@ from panelprep.sinks.table import Layout
 from tests.compare import assert_rows, rows_of
 
 LAYOUT = Layout("id bigint, key string, text string, value double", key=("key",), serial="id")
+VERSIONED = Layout("key string, version int, text string", key=("key",), version="version")
 BATCH = "key string, text string, value double, seq int"
 
 
@@ -42,6 +43,14 @@ def test_upsert_keeps_ids_and_lets_the_last_row_win_whole(frame, table):
     assert_rows(table.read(), stored)
 
 
+def test_an_older_version_never_replaces_a_newer_one(frame, table):
+    table.create_if_absent(VERSIONED)
+    table.upsert(frame(VERSIONED.columns, ("a", 5, "kept"), ("b", 5, "old"), ("c", None, "old")), VERSIONED)
+    later = frame(VERSIONED.columns, ("a", 4, "late"), ("b", 5, "fixed"), ("c", 2, "new"), ("c", 1, "stale"))
+    table.upsert(later, VERSIONED)
+    assert_rows(table.read(), [("a", 5, "kept"), ("b", 5, "fixed"), ("c", 2, "new")])
+
+
 def test_a_failed_upsert_changes_nothing(frame, table):
     table.create_if_absent(LAYOUT)
     for value in (1.0, 2.0):
@@ -90,15 +99,14 @@ def test_drop_removes_one_table_with_all_its_data(spark, frame, tmp_path):
 
 
 def test_versions_decide_whatever_the_order_of_arrival(frame, warehouse, monkeypatch):
-    layout = Layout("key string, version int, text string", key=("key",))
-    table = versioned.VersionedTable(warehouse, "things", layout, "version")
-    table.upsert(frame(layout.columns, ("a", 2, None), ("b", None, "loaded")))
+    table = versioned.VersionedTable(warehouse, "things", VERSIONED)
+    table.upsert(frame(VERSIONED.columns, ("a", 2, None), ("b", None, "loaded")))
     assert (table.base.read().count(), table.recent.read().count()) == (0, 2)
     with monkeypatch.context() as patch:
         patch.setattr(versioned, "COMPACTION_BYTES", 0)
-        table.upsert(frame(layout.columns, ("a", 1, "late"), ("a", 2, None)))
+        table.upsert(frame(VERSIONED.columns, ("a", 1, "late"), ("a", 2, None)))
     assert (table.base.read().count(), table.recent.read().count()) == (2, 0)
-    table.upsert(frame(layout.columns, ("a", 1, "late"), ("b", 1, "changed")))
+    table.upsert(frame(VERSIONED.columns, ("a", 1, "late"), ("b", 1, "changed")))
     for current in (table.read(), warehouse.table("things").read()):
         assert_rows(current, [("a", 2, None), ("b", 1, "changed")])
 
