@@ -38,8 +38,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     session = get_session(
         {
-            # Four threads, and a second attempt for a task that fails.
-            "spark.master": "local[4,2]",
+            # All cores, and a second attempt for a task that fails.
+            "spark.master": "local[*,2]",
+            "spark.default.parallelism": "2",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",

@@ -68,7 +68,7 @@ def comparisons(request, spark, awkward_tables, empty_tables):
         assert_matches_sql(REPORTS[name](session, folder), SQL[name], folder)
 
     selected = [item.callspec.params for item in request.session.items if item.function is test_report_matches_sql]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["scenario"], case["name"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
