@@ -11,14 +11,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelprep.sources.schemas import SCHEMAS
-
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """The result of DuckDB SQL over the Parquet tables of a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection.sql(sql).to_arrow_table()
 
 
