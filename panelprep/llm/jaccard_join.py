@@ -3,8 +3,10 @@
 1. Copies of a text are collapsed into one node.
 2. Nodes that share enough PartEnum signatures with others become candidates. Most nodes drop out here.
 3. The candidates with one signature form a bucket. Every similar pair meets in some bucket.
-4. Members are compared with a few pivots per bucket, until no bucket spans two components. Pairs that are already
-   connected are never compared, so a group of near copies costs in proportion to its size.
+4. Each candidate is compared with the most typical one that it meets, which joins a group of near copies at a cost
+   in proportion to its size.
+5. Buckets that still span components hold texts that are alike but perhaps not enough. They are refined by their
+   rarest shingles, and pivots are compared with the members of other components until no pair is left open.
 
 Shingles are compared by their 64-bit hashes.
 """
@@ -180,14 +182,11 @@ def _connect(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     offers = members.join(pivots, "bucket").where((F.col("node") != F.col("pivot.node")) & may_link)
     roots = component_roots(_similar(offers.groupBy("node").agg(F.min("pivot")["node"]), sets, threshold))
 
+    members = _by_rare_shingles(sets.join(_in_divided_buckets(members, roots), "node", "semi"), threshold)
     for step in count(1):
-        placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        parties = placed.groupBy("bucket", "root").count().groupBy("bucket")
-        divided = parties.agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("parties"))
-        divided = save(divided.where("parties > 1"), "divided")
-        if divided.isEmpty():
+        placed = _in_divided_buckets(members, roots)
+        if placed.isEmpty():
             return roots
-        placed = save(placed.join(divided, "bucket"), "members")
         lane = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(PIVOT_GROWTH**step))
         outsiders = placed.where("root != largest").groupBy("bucket", lane.alias("lane"))
         pivots = save(outsiders.agg(F.min(F.struct("node", "root", "size", "common")).alias("pivot")), "pivots")
@@ -200,6 +199,36 @@ def _connect(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
         members = placed.join(pivots.select("bucket", "pivot.node"), ["bucket", "node"], "anti").select(members.columns)
 
 
+@saved_alone
+def _in_divided_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the buckets that span components, with their ``root`` and that of the ``largest`` party."""
+    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    parties = placed.groupBy("bucket", "root").count().groupBy("bucket")
+    divided = parties.agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("parties"))
+    return placed.join(save(divided.where("parties > 1"), "divided"), "bucket")
+
+
+@saved_alone
+def _by_rare_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Finer :func:`_buckets`: two sets meet in the rarest shingle that they share.
+
+    They then have no rarer one in common, so ``common`` is what a set has from that shingle on. Variants of one text
+    that differ too much thus meet only if they share an edit, and not all with all.
+    """
+
+    def unpack(batch: pa.RecordBatch) -> Columns:
+        hashes, bounds = arrays.flat(batch["shingles"], np.int64)
+        rows = arrays.rows_of(bounds)
+        return {"bucket": hashes, "node": batch["node"].take(rows), "size": np.diff(bounds)[rows]}
+
+    entries = save(map_slices(sets, unpack, "bucket long, node long, size long", "shingles"), "shingles")
+    crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("size").alias("smallest"))
+    shared = entries.join(save(crowds.where("crowd > 1"), "crowds").hint("shuffle_hash"), "bucket")
+    common = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("crowd"), "bucket")).cast("long")
+    suffices = _reaches(F.col("common"), F.col("size") + F.greatest("common", "smallest"), threshold)
+    return shared.withColumn("common", common).where(suffices).select("bucket", "node", "size", "common")
+
+
 @saved_alone
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of nodes whose sets reach the threshold."""

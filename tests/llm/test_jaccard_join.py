@@ -66,14 +66,28 @@ def test_exactly_the_threshold_links(documents):
     assert bag(near_duplicate_groups(documents(rows))) == bag([(0, 10, 0), (1, 8, 0), (2, 19, 2), (3, 15, 3)])
 
 
-def test_near_copies_and_common_passages_are_not_compared_all_with_all(documents, monkeypatch):
-    compared, compare = [], jaccard_join._similar
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each pass compares."""
+    counts, compare = [], jaccard_join._similar
 
     def counting(pairs, *rest):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return compare(pairs, *rest)
 
     monkeypatch.setattr(jaccard_join, "_similar", counting)
+    return counts
+
+
+def test_variants_just_below_the_threshold_are_not_compared_all_with_all(documents, compared):
+    draw, base = random.Random(3), words(150, seed=1)
+    edits = ({at: f"edit{draw.randrange(8)}" for at in draw.sample(range(150), 4)} for _ in range(500))
+    rows = numbered([base, *([edit.get(at, word) for at, word in enumerate(base)] for edit in edits)])
+    assert bag(near_duplicate_groups(documents(rows))) == bag(brute_force.near_duplicate_groups(rows))
+    assert sum(compared) < 4 * 500
+
+
+def test_near_copies_and_common_passages_are_not_compared_all_with_all(documents, compared):
     base, passage = words(200, seed=1), words(70, seed=2)
     near_copies = [[*base[: at % 200], f"edit{at}", *base[at % 200 + 1 :]] for at in range(600)]
     rows = numbered(near_copies + [passage + words(30, seed) for seed in range(10, 610)])
