@@ -185,6 +185,9 @@ def _cut(regions: pa.RecordBatch, length: int, hot_anchors: np.ndarray) -> tuple
     anchors = arrays.sliding_minimum(arrays.rolling_hashes(wide, anchor_bytes), length - anchor_bytes + 1)[suffixes]
     if len(hot_anchors):
         is_hot = arrays.positions_in(anchors, hot_anchors) >= 0
+        # Periodic text has only a few different beginnings, so splitting it would multiply its rows in vain.
+        for period in range(1, length // 2 + 1):
+            is_hot &= ~arrays.sliding_minimum(data[period:] == data[:-period], length - period)[suffixes]
         anchors[is_hot] = arrays.rolling_hashes(wide, length)[suffixes[is_hot]]
 
     rows = np.repeat(np.arange(len(regions)), counts)

@@ -55,6 +55,7 @@ def test_a_passage_in_every_document_is_split_and_still_found(documents, monkeyp
     monkeypatch.setattr(repeated_passages, "HOT_STRETCHES", 20)
     monkeypatch.setattr(repeated_passages, "_hot_anchors", lambda *args: hot.append(find_hot(*args)) or hot[-1])
     rows = [(seed, f"{prose(9, seed)} {prose(60, seed=-1)} {prose(9, seed + 999)}") for seed in range(2, 400)]
+    rows += [(seed, prose(9, seed) + " is it" * (seed % 40) + prose(9, seed + 999)) for seed in range(400, 600)]
     assert found(documents(rows)) == bag(brute_force.repeated_passages(rows))
     assert len(hot[0]) > 0
 
