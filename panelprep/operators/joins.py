@@ -11,6 +11,8 @@ from panelprep.workspace import materialize, shuffle_partitions
 
 # A hot key is cut into pieces this much smaller than a partition, so that they spread evenly when hashed.
 PIECES_PER_PARTITION = 8
+# What a broadcast hash table needs for each row and for each field, beside the values.
+ROW_OVERHEAD, FIELD_OVERHEAD = 64, 16
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,7 +31,7 @@ def source_bytes(frame: DataFrame) -> int:
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether :func:`source_bytes` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
-    That bounds ``frame`` itself as long as it has at most a fixed number of rows per source row.
+    That suits a ``frame`` with at most a few rows per source row. Otherwise see :func:`measures_within_broadcast`.
     """
     return source_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
@@ -47,6 +49,21 @@ def hinted_by_size(frame: DataFrame) -> DataFrame:
     return frame.hint("broadcast" if fits_broadcast(frame) else "merge")
 
 
+def measures_within_broadcast(frame: DataFrame) -> bool:
+    """Whether the number and length of the actual rows fit the broadcast threshold, however they are stored.
+
+    This reads ``frame``, which should therefore be materialized.
+    """
+    lengths = (F.zeroifnull(F.octet_length(column(name).cast("string"))) + FIELD_OVERHEAD for name in frame.columns)
+    size = frame.agg(F.sum(sum(lengths, F.lit(ROW_OVERHEAD)))).first()[0] or 0
+    return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def hinted_by_measure(frame: DataFrame) -> DataFrame:
+    """:func:`hinted_by_size`, decided by :func:`measures_within_broadcast`."""
+    return frame.hint("broadcast" if measures_within_broadcast(frame) else "merge")
+
+
 def look_up(
     facts: DataFrame, keys: Sequence[str], lookups: Sequence[DataFrame], attach: Callable[..., DataFrame]
 ) -> DataFrame:
@@ -63,10 +80,9 @@ def look_up(
     key_pieces = _pieces_per_key(facts, keys)
     # Only a key with more than one piece's rows is hot, so their number doesn't grow with the data.
     hot_keys = F.broadcast(key_pieces.where(F.col("_pieces") > 1))
-    # Nothing here is random, so a retried task sends every row to the same place again. The task's number
-    # separates rows that are copies of one another.
-    salt = F.xxhash64(F.spark_partition_id(), *all_quoted(facts.columns))
-    own_piece = F.coalesce(F.pmod(salt, "_pieces"), F.lit(0))
+    # The task's number is the salt. It reads no column, so unused ones are still pruned, and it isn't random, so a
+    # retried task sends every row to the same place again. A piece is thus at least one task's rows of the key.
+    own_piece = F.coalesce(F.pmod(F.spark_partition_id(), "_pieces"), F.lit(0))
     salted = join_on(facts, hot_keys, keys, "left").withColumn("_piece", own_piece)
     every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     found = attach(key_pieces, *lookups).withColumn("_piece", every_piece)

@@ -74,7 +74,11 @@ def _compare_fills(gdp_wide: DataFrame) -> DataFrame:
     rows_per_name = gdp_wide.groupBy("country_name").count()
     repeated = materialize(rows_per_name.where(F.col("count") > 1).drop("count"), "repeated-names")
     series = pack(gdp_wide, [ROW_NO, "country_name"], "gdp")
-    alone, shared = (series.transform(lookup_join, repeated, ["country_name"], how) for how in ("anti", "semi"))
+    flagged = series.transform(lookup_join, repeated.withColumn("_repeated", F.lit(True)), ["country_name"], "left")
+    alone, shared = (
+        flagged.transform(DataFrame.where, test("_repeated")).transform(DataFrame.drop, "_repeated")
+        for test in (F.isnull, F.isnotnull)
+    )
     return _fills_within_rows(alone).unionByName(_fills_across_rows(shared))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelprep.functions.numbers import parse_amount
 from panelprep.operators.dedup import last_per_key
-from panelprep.operators.joins import hinted_by_size
+from panelprep.operators.joins import hinted_by_measure
 from panelprep.plans.countries import CountryLookups, country_name
 from panelprep.plans.etl import feature_columns
 from panelprep.plans.features import PROJECT_KEY, Enricher, distinct_changes
@@ -191,7 +191,7 @@ class CountryTotals(FeedJob):
         cleaned = clean_records(distinct_changes(batch), CHANGE_NO, self._countries)
         versions = cleaned.withColumn("amount", parse_amount("totalamt")).to(self.VERSIONS.schema)
         arrived = materialize(last_per_key(versions, ["id"], [CHANGE_NO]), "versions")
-        stored = self._versions.all_versions().join(hinted_by_size(arrived.select("id")), "id", "semi")
+        stored = self._versions.all_versions().join(hinted_by_measure(arrived.select("id")), "id", "semi")
         before = last_per_key(stored, ["id"], [CHANGE_NO])
         after = last_per_key(before.unionByName(arrived), ["id"], [CHANGE_NO])
         corrections = self._shares(after, 1).unionByName(self._shares(before, -1))

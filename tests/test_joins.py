@@ -81,6 +81,14 @@ def test_a_small_delivery_leaves_the_rest_of_a_large_table_unshuffled(spark, fra
     assert_rows(merged, [*untouched, (2, 5, "fixed", -2), (-1, 1, "new", None)])
 
 
+def test_rows_that_a_small_source_expands_into_are_not_broadcast(spark, frame, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10kb")
+    delivery = frame("n bigint", (5_000,)).select(F.explode(F.sequence(F.lit(1), "n")).alias("id"), "n")
+    merged = merge_rows(spark.range(9_000).withColumn("n", F.lit(0).cast("bigint")), delivery, ["id"])
+    assert fits_broadcast(delivery) and "Broadcast" not in plan_of(merged)
+    assert_rows(merged.groupBy("n").count(), [(0, 4_000), (5_000, 5_000)])
+
+
 def test_changes_tell_null_from_blank(frame):
     schema = "key int, b string, a string"
     stored = frame(schema, (1, None, "x"), (2, None, "x"), (4, "", ""))
