@@ -10,8 +10,6 @@ from panelprep.functions.columns import column
 from panelprep.operators.joins import lookup_join
 from panelprep.operators.ordering import with_row_index
 
-MAX_DUMMY_COLUMNS = 2_000
-
 
 def categories_of(frame: DataFrame, name: str) -> DataFrame:
     """The distinct non-null values of a column, with their ``position`` from 0."""
@@ -36,12 +34,13 @@ def dummy_names(name: str, values: Sequence[str]) -> list[str]:
     return [f"{name}_{position:0{digits}}_{word}".rstrip("_") for position, word in enumerate(words)]
 
 
-def with_dummy_columns(
-    frame: DataFrame, name: str, categories: DataFrame, max_columns: int = MAX_DUMMY_COLUMNS
-) -> DataFrame:
-    """Add a 0/1 column for each row of :func:`categories_of`, named by :func:`dummy_names`."""
-    values = [row[name] for row in categories.orderBy("position").take(max_columns + 1)]
-    if len(values) > max_columns:
+def with_dummy_columns(frame: DataFrame, name: str, categories: DataFrame, max_columns: int | None = None) -> DataFrame:
+    """Add a 0/1 column for each row of :func:`categories_of`, named by :func:`dummy_names`.
+
+    Callers who would rather fail than get a very wide table can set ``max_columns``.
+    """
+    if max_columns is not None and categories.count() > max_columns:
         raise ValueError(f"{name} has over {max_columns} categories, too many for columns; use with_dummy_array")
+    values = [value for _, value in sorted(categories.select("position", column(name)).collect())]
     dummies = (column(name).eqNullSafe(value).cast("int") for value in values)
     return frame.withColumns(dict(zip(dummy_names(name, values), dummies)))

@@ -86,23 +86,32 @@ def stage_projects(spark: SparkSession, source: Source, output: str | None = Non
     inputs = open_inputs(spark, source)
     projects = inputs["projects"]
     dense = drop_sparse_columns(projects, null_profile(projects, data_columns(projects))).columns
-    write_csv(_staged(inputs, dense), output or new_folder(spark, "staged-projects"))
-    return _staged(inputs, [])
+    staged = materialize(_staged(inputs, dense), "staged")
+    derived = staged.columns[1:]
+    write_csv(staged.select("_raw.*", *derived), output or new_folder(spark, "staged-projects"))
+    return staged.select(f"_raw.{ROW_NO}", "_raw.id", *derived)
 
 
 def sector_feature_matrix(
-    spark: SparkSession, source: Source, as_columns: bool = False, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    as_columns: bool = False,
+    output: str | None = None,
+    max_columns: int | None = None,
 ) -> DataFrame:
     """Model input: each staged record's amount and year beside the one-hot encoding of its sector.
 
-    The encoding is the array ``dummies``, or with ``as_columns`` a 0/1 column per sector. The sectors are saved
-    with their positions as JSON in ``output``, so that a model's weights can be read and new rows encoded.
+    The encoding is the array ``dummies``, or with ``as_columns`` a 0/1 column per sector, of which there may be
+    any number unless ``max_columns`` is set. The sectors are saved with their positions as JSON in ``output``, so
+    that a model's weights can be read and new rows encoded.
     """
     rows = resolved_projects(open_inputs(spark, source), ROW_NO, "amount", "year", "sector")
     rows = materialize(rows.select(ROW_NO, F.col("amount").alias("totalamt"), "year", "sector"), "model-rows")
     categories = encode.categories_of(rows, "sector")
     write_json(categories, output or new_folder(spark, "sector-categories"))
-    return (encode.with_dummy_columns if as_columns else encode.with_dummy_array)(rows, "sector", categories)
+    if as_columns:
+        return encode.with_dummy_columns(rows, "sector", categories, max_columns)
+    return encode.with_dummy_array(rows, "sector", categories)
 
 
 def _typed(projects: DataFrame) -> DataFrame:
@@ -123,7 +132,7 @@ def _staged(inputs: Inputs, raw_columns: list[str]) -> DataFrame:
     raw = F.struct(*all_quoted(dict.fromkeys([ROW_NO, "id", *raw_columns]))).alias("_raw")
     records = inputs["projects"].select(raw, country_name(), *(value.alias(name) for name, value in dates.items()))
     return with_resolved_country(records, inputs).select(
-        "_raw.*",
+        "_raw",
         F.col("countryname").alias("official_country_name"),
         F.col("countrycode").alias("country_code"),
         *dates,

@@ -52,6 +52,11 @@ def test_new_rows_are_encoded_with_known_categories(frame):
         encode.with_dummy_columns(new_rows, "kind", categories, max_columns=1)
 
 
+def test_any_number_of_categories_become_columns(spark):
+    kinds = spark.range(2_001).selectExpr("string(id) AS kind")
+    assert len(encode.with_dummy_columns(kinds, "kind", encode.categories_of(kinds, "kind")).columns) == 1 + 2_001
+
+
 def test_the_feature_matrix_comes_with_its_categories(spark, awkward_tables, tmp_path):
     matrix = projects.sector_feature_matrix(spark, awkward_tables, as_columns=True, output=str(tmp_path))
     saved = sorted(rows_of(read_json(spark, str(tmp_path), "position bigint, sector string", lines=True)))
