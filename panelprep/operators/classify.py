@@ -1,24 +1,26 @@
 """A logistic classifier that accepts missing numbers and unseen categories, and measures of its quality."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelprep.functions.columns import all_quoted, column
+from panelprep.operators.ordering import BLOCK, PLACE, in_sorted_blocks
 from panelprep.workspace import scratch_folder
 
-# Numbers and category dummies are hashed into this many slots, so the model's size doesn't depend on the data.
-FEATURE_SLOTS = 2**15
+log = logging.getLogger(__name__)
+
 PENALTY = 5e-3
-# Each is a pass over the examples. With standardised inputs the loss has settled well before the last.
-MAX_ITERATIONS = 12
-# Probabilities are ranked in this many bins, which bounds the table that the ROC area is read from.
-SCORE_BINS = 100_000
+# A fit ends when its loss changes by less than this share.
+TOLERANCE = 1e-6
+# The loss is convex, so a fit that is still going after this many passes is faulty, and fails.
+HOPELESS_ITERATIONS = 10_000
 
 
 @dataclass(frozen=True)
@@ -27,17 +29,25 @@ class Classifier:
 
     means: Mapping[str, float]
     categories: Sequence[str]
+    levels: Sequence[str]
     base_rate: float
     model: LogisticRegressionModel | None = None
 
     def with_features(self, rows: DataFrame) -> DataFrame:
-        """Add the vector ``_features``. A missing number counts as the training mean and raises a flag."""
+        """Add the vector ``_features``, in which each number and each of the ``levels`` has a place of its own.
+
+        A missing number counts as the training mean and raises a flag. An unseen level sets nothing.
+        """
         parts = {}
         for at, (name, mean) in enumerate(self.means.items()):
             parts[f"_centred_{at}"] = F.coalesce(column(name) - mean, F.lit(0.0))
             parts[f"_missing_{at}"] = column(name).isNull().cast("double")
-        hasher = FeatureHasher(inputCols=[*parts, *self.categories], outputCol="_features", numFeatures=FEATURE_SLOTS)
-        return hasher.transform(rows.withColumns(parts)).drop(*parts)
+        rows, names = rows.withColumns(parts), list(parts)
+        if self.levels:
+            encoder = CountVectorizerModel.from_vocabulary(self.levels, inputCol="_levels", outputCol="_dummies")
+            rows = encoder.transform(rows.withColumn("_levels", _levels(self.categories))).drop("_levels")
+            names.append("_dummies")
+        return VectorAssembler(inputCols=names, outputCol="_features").transform(rows).drop(*names)
 
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability that each row's label is 1."""
@@ -53,9 +63,13 @@ def train_classifier(
     """Fit a ridge-penalised logistic regression of a 0/1 label, unless the examples lack one of the labels."""
     base_rate, *means = examples.agg(*(F.avg(column(name)) for name in [label, *numbers])).first()
     centres = {name: mean or 0.0 for name, mean in zip(numbers, means)}
-    untrained = Classifier(centres, list(categories), 0.5 if base_rate is None else base_rate)
+    untrained = Classifier(centres, list(categories), [], 0.5 if base_rate is None else base_rate)
     if base_rate in (None, 0.0, 1.0):
         return untrained
+    if categories:
+        # One row comes back per weight of the model.
+        levels = examples.select(F.explode(_levels(categories))).distinct().collect()
+        untrained = replace(untrained, levels=sorted(level for (level,) in levels))
     regression = LogisticRegression(
         featuresCol="_features",
         labelCol=label,
@@ -63,11 +77,16 @@ def train_classifier(
         rawPredictionCol="_margins",
         predictionCol="_guess",
         regParam=PENALTY,
-        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+        maxIter=HOPELESS_ITERATIONS,
     )
+    fitted = regression.fit(untrained.with_features(examples))
+    if (iterations := fitted.summary.totalIterations) >= HOPELESS_ITERATIONS:
+        raise ArithmeticError(f"The fit of {label} hasn't converged after {iterations} iterations")
+    log.info("The fit of %s converged after %d iterations", label, iterations)
     # A freshly fitted model refers to its session, which cannot be sent to tasks once it has observed metrics.
     saved = scratch_folder(examples.sparkSession, "model")
-    regression.fit(untrained.with_features(examples)).save(saved)
+    fitted.save(saved)
     return replace(untrained, model=LogisticRegressionModel.load(saved))
 
 
@@ -76,19 +95,33 @@ def ranking_quality(scored: DataFrame, label: str, probabilities: Sequence[str])
     is_positive, chance = column(label) == 1, F.col("_chance")
     chance_of_truth = F.when(is_positive, chance).otherwise(1 - chance)
     scores = scored.unpivot(all_quoted([label]), all_quoted(probabilities), "model", "_chance")
-    bins = scores.groupBy("model", F.floor(chance * SCORE_BINS).alias("_bin")).agg(
+    ties = scores.groupBy("model", "_chance").agg(
         F.count_if(is_positive).alias("_positive"),
         F.count_if(~is_positive).alias("_negative"),
         F.count_if((chance > 0.5) == is_positive).alias("_right"),
         F.sum(-F.ln(F.greatest(chance_of_truth, F.lit(1e-15)))).alias("_loss"),
     )
-    # A positive row outranks the negative ones in lower bins, and ties with those in its own.
-    outranked = F.sum("_negative").over(Window.partitionBy("model").orderBy("_bin")) - F.col("_negative") / 2
+
+    def outranked(window: Window) -> Column:
+        negatives_below = F.sum("_negative").over(window) - F.col("_negative")
+        return F.col("_positive") * negatives_below.cast("double")
+
+    # A positive row ties with the negative ones of its score. It outranks those before it in its sorted block, and
+    # all those of the blocks before.
+    wins = F.col("_positive") * (F.col("_negative") / 2) + outranked(Window.partitionBy("model", BLOCK).orderBy(PLACE))
+    blocks = in_sorted_blocks(ties, ["model", "_chance"]).withColumn("_wins", wins).groupBy("model", BLOCK)
+    blocks = blocks.agg(*(F.sum(name).alias(name) for name in ("_positive", "_negative", "_right", "_loss", "_wins")))
+    blocks = blocks.withColumn("_wins", F.col("_wins") + outranked(Window.partitionBy("model").orderBy(BLOCK)))
     rows = F.sum("_positive") + F.sum("_negative")
     pairs = F.sum("_positive").cast("double") * F.sum("_negative")
-    return bins.withColumn("_outranked", outranked).groupBy("model").agg(
+    return blocks.groupBy("model").agg(
         rows.alias("test_rows"),
-        F.try_divide(F.sum(F.col("_positive") * F.col("_outranked")), pairs).alias("roc_area"),
+        F.try_divide(F.sum("_wins"), pairs).alias("roc_area"),
         (F.sum("_loss") / rows).alias("log_loss"),
         (F.sum("_right") / rows).alias("accuracy"),
     )
+
+
+def _levels(categories: Sequence[str]) -> Column:
+    """A row's value of each category as ``name=value``. Null is the level ``name``."""
+    return F.array(*(F.concat_ws("=", F.lit(name), column(name).cast("string")) for name in categories))

@@ -16,7 +16,7 @@ from panelprep.functions.columns import ColumnOrName, all_quoted, column
 from panelprep.functions.numbers import finite
 from panelprep.operators.joins import lookup_join, with_group_figures
 from panelprep.operators.quantiles import quantiles
-from panelprep.operators.regression import line_of, pair_sums
+from panelprep.operators.regression import fit_lines_with_scatter
 from panelprep.workspace import materialize, settle
 
 # Tukey's rule: the fences lie this many interquartile ranges outside the quartiles.
@@ -94,15 +94,15 @@ def with_z_score(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFr
 
 def with_mahalanobis_distance(points: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``distance`` from the group's means under its sample covariance; null if all points are on a line."""
-    figures = settle(points.groupBy(*all_quoted(by)).agg(pair_sums(x, y).alias("_sums")), "sums")
-    sums = F.col("_sums")
-    line = line_of(sums)
+    lines = fit_lines_with_scatter(points, x, y, by)
+    figures = settle(lines.select(*all_quoted(by), F.struct(*lines.columns[len(by) :]).alias("_line")), "lines")
+    line = F.col("_line")
     # x and the residual of y are uncorrelated, so their standardised squares add up.
-    dx = column(x) - sums["mean_x"]
-    residual = column(y) - sums["mean_y"] - line["slope"] * dx
-    squares = F.try_divide(dx * dx, sums["sxx"]) + F.try_divide((residual / line["scatter"]) ** 2, sums["n"])
-    distance = F.sqrt((sums["n"] - 1) * squares)
-    return with_group_figures(points, figures, by).withColumn("distance", distance).drop("_sums")
+    dx = column(x) - line["mean_x"]
+    residual = column(y) - line["intercept"] - line["slope"] * column(x)
+    squares = F.try_divide(dx * dx, line["sxx"]) + F.try_divide((residual / line["scatter"]) ** 2, line["n"])
+    distance = F.sqrt((line["n"] - 1) * squares)
+    return with_group_figures(points, figures, by).withColumn("distance", distance).drop("_line")
 
 
 def trim_until_stable(

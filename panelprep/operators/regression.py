@@ -14,8 +14,10 @@ from panelprep.functions.numbers import finite
 from panelprep.operators.joins import join_on, lookup_join, with_group_figures
 from panelprep.workspace import local_frame, settle
 
-# A share of variance below this is rounding noise: the fit is perfect, or the inputs are collinear.
+# Features whose correlation matrix has an eigenvalue below this are collinear but for rounding.
 NOISE = 1e-13
+# Residuals within this share of the values' own size are rounding errors: four units in the last place of a double.
+ROUNDING = 4 * 2.0**-52
 
 
 def pair_sums(x: ColumnOrName, y: ColumnOrName, where: Column | None = None) -> Column:
@@ -40,11 +42,7 @@ def pair_sums(x: ColumnOrName, y: ColumnOrName, where: Column | None = None) ->
 
 
 def line_of(sums: Column) -> dict[str, Column]:
-    """The line of :func:`pair_sums`: ``n``, ``slope``, ``intercept``, ``r2`` and ``scatter``.
-
-    Slope and intercept are null without two distinct x. ``scatter`` is the root mean square residual, and is
-    null also where the fit is perfect.
-    """
+    """The line of :func:`pair_sums`: ``n``, ``slope``, ``intercept`` and ``r2``; null without two distinct x."""
     slope = F.try_divide(sums["sxy"], sums["sxx"])
     r2 = slope * F.try_divide(sums["sxy"], sums["syy"])
     return {
@@ -52,7 +50,6 @@ def line_of(sums: Column) -> dict[str, Column]:
         "slope": slope,
         "intercept": sums["mean_y"] - slope * sums["mean_x"],
         "r2": r2,
-        "scatter": F.when(1 - r2 > NOISE, F.sqrt((1 - r2) * F.try_divide(sums["syy"], sums["n"]))),
     }
 
 
@@ -67,6 +64,31 @@ def fit_lines(points: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> Data
     return sums.withColumns(line_of(F.col("_sums"))).drop("_sums")
 
 
+def fit_lines_with_scatter(points: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``n``, ``mean_x``, ``sxx``, ``slope``, ``intercept`` and ``scatter``, the root mean square residual.
+
+    One far point makes the sums so large that the residuals vanish in their rounding. So a second pass measures the
+    residuals themselves, and corrects the line by any trend left in them. ``scatter`` is null without a line, and
+    for a perfect fit, whose residuals are no larger than the rounding of the values.
+    """
+    first = settle(fit_lines(points, x, y, by).select(*all_quoted(by), "slope", "intercept"), "lines")
+    pairs = points.select(*all_quoted(by), finite(x).alias("_x"), finite(y).alias("_y"))
+    size = F.abs("_y") + F.abs(F.col("slope") * F.col("_x"))
+    residual = F.col("_y") - F.coalesce(predict(F.col("_x")), F.lit(0.0))
+    measured = with_group_figures(pairs, first, by).groupBy(*all_quoted(by), "slope", "intercept")
+    measured = measured.agg(pair_sums("_x", residual).alias("_sums"), F.sqrt(F.avg(size * size)).alias("_size"))
+
+    sums = F.col("_sums")
+    trend = line_of(sums)
+    scatter = F.sqrt(F.try_divide(F.abs(sums["syy"] - trend["slope"] * sums["sxy"]), sums["n"]))
+    return measured.select(
+        *all_quoted(by),
+        *(sums[name].alias(name) for name in ("n", "mean_x", "sxx")),
+        *((F.col(name) + trend[name]).alias(name) for name in ("slope", "intercept")),
+        F.when(scatter > ROUNDING * F.col("_size"), scatter).alias("scatter"),
+    )
+
+
 def fit_subsets(points: DataFrame, x: str, y: str, subsets: Mapping[str, Column]) -> DataFrame:
     """One line per named condition, all in one pass. The name is in the column ``model``."""
     fits = (
@@ -111,8 +133,8 @@ def fit_trimmed_lines(
 ) -> DataFrame:
     """Per group, drop the points more than ``limit`` times the scatter off the line and refit, repeatedly.
 
-    Returns ``n_start``, ``n_left``, the ``trims`` that removed something, and the last line. Each trim is one
-    pass over ``points``, which should therefore be cheap to read.
+    Returns ``n_start``, ``n_left``, the ``trims`` that removed something, and the last line. Each trim is two
+    passes over ``points``, which should therefore be cheap to read.
     """
     points = points.select(*all_quoted([*by, x, y]))
     fitted = ("n", "slope", "intercept", "scatter")
@@ -125,9 +147,10 @@ def fit_trimmed_lines(
         is_left &= F.coalesce(is_near, F.lit(True))
     extended = F.when(refit["n"] < latest["n"], F.array_append(fits, refit)).otherwise(fits).alias("_fits")
 
-    history = settle(fit_lines(points, x, y, by).select(*all_quoted(by), F.array(refit).alias("_fits")), "lines")
+    history = fit_lines_with_scatter(points, x, y, by).select(*all_quoted(by), F.array(refit).alias("_fits"))
+    history = settle(history, "lines")
     for trims in range(1, max_trims + 1):
-        refits = fit_lines(lookup_join(points, history, by).where(is_left), x, y, by)
+        refits = fit_lines_with_scatter(lookup_join(points, history, by).where(is_left), x, y, by)
         history = settle(join_on(refits, history, by).select(*all_quoted(by), extended), "lines")
         if history.where(F.size(fits) > trims).isEmpty():
             break

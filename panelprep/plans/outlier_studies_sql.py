@@ -56,13 +56,13 @@ WHERE is_country AND country_name NOT IN ('Kelthavia', 'Orrimandy', 'Vasthune')
 
 BIVARIATE_OUTLIERS = f"""
 SELECT country_name,
-    CASE WHEN isfinite(r) AND 1 - r * r > 1e-13 THEN sqrt((x * x - 2 * r * x * y + y * y) / (1 - r * r)) END
-        AS distance,
+    CASE WHEN isfinite(slope) AND max(abs(residual)) OVER () > 1e-14 * max(abs(y) + abs(slope * x)) OVER ()
+        THEN sqrt((x - avg(x) OVER ()) ** 2 / var_samp(x) OVER () + residual ** 2 / var_samp(residual) OVER ())
+    END AS distance,
     coalesce(distance > 3, false) AS is_outlier
 FROM (
-    SELECT country_name, corr(gdp, population) OVER () AS r,
-        (population - avg(population) OVER ()) / stddev_samp(population) OVER () AS x,
-        (gdp - avg(gdp) OVER ()) / stddev_samp(gdp) OVER () AS y
+    SELECT country_name, population AS x, gdp AS y, regr_slope(gdp, population) OVER () AS slope,
+        gdp - regr_intercept(gdp, population) OVER () - slope * population AS residual
     FROM ({YEAR_CROSS_SECTION})
     WHERE is_country AND population IS NOT NULL AND gdp IS NOT NULL
 )

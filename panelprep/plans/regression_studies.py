@@ -59,13 +59,13 @@ def ols_leave_one_out(spark: SparkSession, source: Source, year: int = STUDY_YEA
 def ols_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """A separate line for every year of the panel."""
     lines = regression.fit_lines(indicator_panel(spark, source), "population", "vvp", ["year"])
-    return lines.where(F.col("n") > 0).drop("scatter")
+    return lines.where(F.col("n") > 0)
 
 
 def ols_residual_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Countries whose distance from their year's line is outside the quartile fences of that year's distances."""
     points = _stored_points(spark, source)
-    lines = settle(regression.fit_lines(points, "population", "vvp", ["year"]), "lines")
+    lines = settle(regression.fit_lines_with_scatter(points, "population", "vvp", ["year"]), "lines")
     scattered = with_group_figures(points, lines, ["year"]).where(F.col("scatter").isNotNull())
     predicted = regression.predict(F.col("population"))
     residuals = scattered.select(

@@ -12,6 +12,9 @@ _LINE = """
     CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope,
     CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS intercept"""
 _R2 = "CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN regr_r2(y, x) END AS r2"
+# A year's residuals are larger than the rounding of its values.
+_SCATTERED = """
+    max(abs(residual)) OVER (PARTITION BY year) > 1e-14 * max(abs(y) + abs(slope * x)) OVER (PARTITION BY year)"""
 
 OLS_REFIT_EXCLUDING = f"""
 SELECT model, count(x) AS n, {_LINE}, intercept + slope * 1e9 AS gdp_at_billion
@@ -39,7 +42,8 @@ OLS_BY_YEAR = f"SELECT year, count(*) AS n, {_LINE}, {_R2} FROM ({_PANEL}) GROUP
 _RESIDUALS = f"""
 SELECT *, intercept + slope * x AS predicted, y - predicted AS residual
 FROM ({_PANEL}) JOIN ({OLS_BY_YEAR}) USING (year)
-WHERE n >= 3 AND 1 - r2 > 1e-13
+WHERE n >= 3
+QUALIFY {_SCATTERED}
 """
 
 OLS_RESIDUAL_OUTLIERS = f"""
@@ -56,8 +60,9 @@ WITH RECURSIVE remaining AS (
     FROM (
         SELECT *, y - intercept - slope * x AS residual,
             abs(residual) > 3 * sqrt(avg(residual * residual) OVER (PARTITION BY year)) AS is_far
-        FROM remaining JOIN (SELECT year, {_LINE}, {_R2} FROM remaining GROUP BY year) USING (year)
-        WHERE trims < 5 AND 1 - r2 > 1e-13
+        FROM remaining JOIN (SELECT year, {_LINE} FROM remaining GROUP BY year) USING (year)
+        WHERE trims < 5
+        QUALIFY {_SCATTERED}
     )
     QUALIFY bool_or(is_far) OVER (PARTITION BY year) AND NOT is_far
 )

@@ -1,15 +1,18 @@
 """Least squares and the closure models, against NumPy and held-out rows."""
 
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelprep.operators import regression
+from panelprep.operators import classify, regression
 from panelprep.operators.classify import ranking_quality, train_classifier
-from panelprep.plans import models, regression_studies
+from panelprep.plans import models, outlier_studies, regression_studies
 from panelprep.plans.features_sql import LATEST_PROJECTS
 from panelprep.plans.indicators_sql import FOUR_INDICATOR_PANEL
 from panelprep.sources.inputs import open_inputs
+from tests import tables
 from tests.compare import assert_rows, rows_of, run_sql
 
 XY = "x double, y double"
@@ -70,6 +73,45 @@ def test_trimming_stops_at_a_perfect_fit_or_at_its_limit(frame):
     assert_rows(regression.fit_trimmed_lines(points, "x", "y", ["g"], max_trims=2), expected)
 
 
+def exact_residuals(points):
+    """The distances from the mean of x and from the line, in exact arithmetic."""
+    dx, dy = ([Fraction(value) - sum(map(Fraction, side)) / len(side) for value in side] for side in zip(*points))
+    slope = sum(a * b for a, b in zip(dx, dy)) / sum(a * a for a in dx)
+    return dx, [b - slope * a for a, b in zip(dx, dy)]
+
+
+def countries_at(folder, points):
+    """Inputs in which country ``n`` has the population and GDP of point ``n`` in every year."""
+    rows = {"gdp_wide": [], "population_1960_1980": []}
+    for number, (population, gdp) in enumerate(points):
+        rows["gdp_wide"].append(tables.wide(str(number), f"C{number}", y1960=float(gdp)))
+        rows["population_1960_1980"].append(tables.wide(str(number), f"C{number}", y1960=str(population)))
+    return tables.write(folder, rows)
+
+
+def test_a_giant_does_not_hide_a_point_off_the_line(spark, tmp_path):
+    folder = countries_at(tmp_path, [(x, x + 60 * (x == 20)) for x in range(40)] + [(10**9, 10**9)])
+    trimmed = regression_studies.ols_trimmed_refit(spark, folder).where("year = '2016'")
+    assert_rows(trimmed.drop("intercept"), [("2016", 41, 40, 1, 1.0)])
+    far = regression_studies.ols_residual_outliers(spark, folder).where("year = '2016'")
+    assert_rows(far.select("countryname", "side"), [("20", "high"), ("40", "high")])
+
+
+def test_points_on_a_line_with_a_giant_have_no_outliers(spark, tmp_path):
+    folder = countries_at(tmp_path, [(x, 3.3 * x + 0.1) for x in [*range(40), 10**9]])
+    assert regression_studies.ols_trimmed_refit(spark, folder).where("rounds > 0").isEmpty()
+    assert regression_studies.ols_residual_outliers(spark, folder).isEmpty()
+    assert outlier_studies.bivariate_outliers(spark, folder).where("distance IS NOT NULL").isEmpty()
+
+
+def test_distances_beside_a_giant_equal_exact_arithmetic(spark, tmp_path):
+    points = [(1, 1), (2, 50), (30, 2), (40, 45), (10**9, 10**9)]
+    shares = [[value**2 / sum(other**2 for other in side) for value in side] for side in exact_residuals(points)]
+    expected = [float(4 * (along + across)) ** 0.5 for along, across in zip(*shares)]
+    measured = sorted(rows_of(outlier_studies.bivariate_outliers(spark, countries_at(tmp_path, points))))
+    assert [distance for _, distance, _ in measured] == pytest.approx(expected, rel=1e-7)
+
+
 def test_parallel_lines_equal_a_regression_on_dummies(frame):
     random = np.random.default_rng(4)
     groups = ["a", "", None, "a", "a"] * 12 + ["lonely"]
@@ -106,6 +148,26 @@ def test_ranking_quality_equals_brute_force(frame):
     assert_rows(quality, [("p", 6, roc_area(labels, scores), loss, 4 / 6)])
 
 
+def test_the_roc_area_tells_the_closest_scores_apart(frame, as_if_large):
+    random = np.random.default_rng(0)
+    labels = random.integers(0, 2, 400)
+    scores = (random.integers(0, 150, 400) + 40 * labels) * 1e-8
+    quality = ranking_quality(frame("label int, p double", *zip(labels.tolist(), scores.tolist())), "label", ["p"])
+    assert_rows(quality.select("roc_area"), [(roc_area(labels, scores),)])
+
+
+def test_every_category_has_a_weight_of_its_own(spark):
+    examples = spark.range(3_000).selectExpr("int(id % 2) AS label", "1.0D AS size", "string(id % 1000) AS kind")
+    scored = train_classifier(examples, "label", ["size"], ["kind"]).with_probability(examples, "p")
+    assert scored.where("abs(p - label) > 0.4").isEmpty()
+
+
+def test_a_fit_that_does_not_converge_fails(spark, monkeypatch):
+    monkeypatch.setattr(classify, "HOPELESS_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="hasn't converged"):
+        train_classifier(spark.range(50).selectExpr("int(id > 9) AS label", "double(id) AS size"), "label", ["size"])
+
+
 def test_a_classifier_scores_rows_unlike_any_it_has_seen(frame):
     schema = "label int, size double, never double, kind string"
     examples = frame(schema, *[(1, 2.0, None, "a"), (0, 1.0, None, "b"), (1, None, None, None)] * 5)
