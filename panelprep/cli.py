@@ -16,6 +16,7 @@ from panelprep.session import get_session
 from panelprep.sinks.catalog import Warehouse
 from panelprep.sinks.files import write_csv, write_json, write_parquet
 from panelprep.sinks.jdbc import JdbcTable
+from panelprep.sinks.layered import LayeredTable
 from panelprep.sinks.table import Table
 from panelprep.sources.inputs import SourceError, open_inputs
 from panelprep.sources.jdbc import Database
@@ -98,10 +99,12 @@ def _database(options: argparse.Namespace) -> Database | None:
     return Database(options.jdbc_url, login) if options.jdbc_url else None
 
 
-def _target(spark: SparkSession, options: argparse.Namespace) -> Table:
+def _target(spark: SparkSession, options: argparse.Namespace) -> Table | LayeredTable:
     if database := _database(options):
-        return JdbcTable(spark, database, options.table)
-    return Warehouse.open(spark, options.database).table(options.table)
+        return JdbcTable(spark, database, options.table, options.split_by)
+    warehouse = Warehouse.open(spark, options.database)
+    layered = LayeredTable(warehouse, options.table)
+    return layered if getattr(options, "layered", False) or layered.exists() else warehouse.table(options.table)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -126,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--format", choices=WRITERS, default="parquet", help="the format of --save")
     catalog.add_argument("--database", default="default", help="the database of the Spark catalog")
     store.add_argument("--jdbc-url", help=f"use this database instead, with {' and '.join(LOGIN_VARIABLES.values())}")
+    store.add_argument("--split-by", metavar="COLUMN", help="read the database in parallel ranges of this column")
     strict.add_argument("--strict", action="store_true", help="fail before loading if any value is malformed")
     table = argparse.ArgumentParser(add_help=False, parents=[catalog, store])
     table.add_argument("--table", required=True)
@@ -150,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     upsert = command("upsert", _upsert, "upsert one feature row per project", source, table, strict)
     upsert.add_argument("--updates", action="store_true", help="load the later changes instead of the projects")
     upsert.add_argument("--extended", action="store_true", help="all four indicators and a numeric amount")
+    upsert.add_argument("--layered", action="store_true", help="create a table whose upserts write only changed rows")
     upsert.add_argument("--staging", metavar="FOLDER", help="keep the transform's result here for a restart")
     upsert.add_argument("--retries", type=int, default=etl.RETRIES)
 

@@ -1,14 +1,16 @@
 """Downloaded CSV and JSON files of further indicators: reading, typing and loading them."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelprep.functions.numbers import parse_number
-from panelprep.sinks.catalog import CatalogTable, Warehouse
+from panelprep.sinks.catalog import Warehouse
 from panelprep.sinks.files import write_json
-from panelprep.sinks.table import Layout
+from panelprep.sinks.layered import LayeredTable
+from panelprep.sinks.table import Layout, UpsertTarget
 from panelprep.sources import downloads
 from panelprep.sources.inputs import Source, open_inputs
 from panelprep.sources.schemas import INDICATOR_HEADERS, SHARD_YEARS
@@ -16,7 +18,8 @@ from panelprep.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-JSON_YEARS = SHARD_YEARS[0]
+# The first and the last year that JSON files are read for, unless the caller names others.
+JSON_YEARS = (SHARD_YEARS[0][0], SHARD_YEARS[0][-1])
 INDICATOR_VALUES = Layout(
     "indicator_code string, country_code string, year string, value double, file_id bigint",
     key=("indicator_code", "country_code", "year"),
@@ -39,15 +42,24 @@ def unreadable_indicator_files(spark: SparkSession, source: Source) -> DataFrame
     return downloads.unreadable_files(open_inputs(spark, source)["indicator_files"])
 
 
-def json_records_scan(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Every year value of the JSON files. The files that cannot be read are listed as JSON in ``output``."""
+def json_records_scan(
+    spark: SparkSession, source: Source, output: str | None = None, years: Sequence[int] = JSON_YEARS
+) -> DataFrame:
+    """Every value of the JSON files from the first to the last of ``years``.
+
+    The files that cannot be read are listed as JSON in ``output``.
+    """
     files = open_inputs(spark, source)["indicator_files"]
     _report_unreadable(files, output or new_folder(spark, "unreadable-files"))
-    return downloads.json_cells(files, INDICATOR_HEADERS, JSON_YEARS).drop("indicator_name")
+    return downloads.json_cells(files, INDICATOR_HEADERS, range(years[0], years[-1] + 1)).drop("indicator_name")
 
 
 def indicator_file_load(
-    spark: SparkSession, source: Source, target: CatalogTable | None = None, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: UpsertTarget | None = None,
+    output: str | None = None,
+    json_years: Sequence[int] = JSON_YEARS,
 ) -> DataFrame:
     """Upsert the known values of all files into a long table, and return it.
 
@@ -55,10 +67,10 @@ def indicator_file_load(
     erases a value. The files that cannot be read are listed as JSON in ``output``.
     """
     inputs = open_inputs(spark, source)
-    target = target or Warehouse.scratch(spark).table("indicator_values")
+    target = target or LayeredTable(Warehouse.scratch(spark), "indicator_values")
     target.create_if_absent(INDICATOR_VALUES)
 
-    from_json = json_records_scan(spark, inputs, output)
+    from_json = json_records_scan(spark, inputs, output, json_years)
     from_csv = csv_scan_strings(spark, inputs).withColumn("value", parse_number("cell")).select(*from_json.columns)
     is_keyed = (F.col("indicator_code") != "") & (F.col("country_code") != "")
     values = from_csv.unionByName(from_json).where(is_keyed & F.col("value").isNotNull())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelprep.plans.etl import append_features, feature_layout, upsert_features
 from panelprep.plans.exports import export_projects_csv, export_projects_json
 from panelprep.sinks.catalog import Warehouse
+from panelprep.sinks.layered import LayeredTable
 from panelprep.sources.inputs import Source, open_inputs
 from panelprep.sources.schemas import CHANGE_NO, PROJECT_FIELDS
 from panelprep.workspace import local_frame, new_folder
@@ -27,7 +28,7 @@ def rehearse_append(spark: SparkSession, source: Source) -> DataFrame:
 
 def rehearse_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """The upsert load, run twice: the table holds each project once."""
-    target = Warehouse.scratch(spark).table(FEATURE_TABLE)
+    target = LayeredTable(Warehouse.scratch(spark), FEATURE_TABLE)
     for _ in range(2):
         upsert_features(spark, source, target)
     return target.read()
@@ -35,7 +36,7 @@ def rehearse_upsert(spark: SparkSession, source: Source) -> DataFrame:
 
 def rehearse_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """The upsert load of the projects, followed by that of their later changes."""
-    target = Warehouse.scratch(spark).table(FEATURE_TABLE)
+    target = LayeredTable(Warehouse.scratch(spark), FEATURE_TABLE)
     upsert_features(spark, source, target)
     upsert_features(spark, source, target, updates=True)
     return target.read()
@@ -43,7 +44,7 @@ def rehearse_refresh(spark: SparkSession, source: Source) -> DataFrame:
 
 def rehearse_extended_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """The upsert load with all four indicators and a numeric amount."""
-    target = Warehouse.scratch(spark).table(FEATURE_TABLE)
+    target = LayeredTable(Warehouse.scratch(spark), FEATURE_TABLE)
     upsert_features(spark, source, target, extended=True)
     return target.read()
 

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from panelprep.functions.columns import all_quoted, column, quoted
 from panelprep.operators.merge import merge_rows
 from panelprep.sinks.table import Layout, refuse_null_keys
-from panelprep.workspace import new_folder, shuffle_partitions
+from panelprep.workspace import new_folder, scratch_scope, shuffle_partitions
 
 # A rewrite fills the subfolder that the table isn't using and then points the table at it.
 SNAPSHOTS = ("snapshot-a", "snapshot-b")
+# During an overwrite, the new table has the old one's name with this ending.
+REPLACEMENT = "__replacement"
 
 
 @dataclass(frozen=True)
@@ -58,28 +60,29 @@ class CatalogTable:
     name: str
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+        return self.spark.catalog.tableExists(self.name) or self._finish_overwrite()
 
     def create_if_absent(self, layout: Layout, partition_by: str | None = None) -> None:
         partitions = f" PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({layout.columns}) USING parquet{partitions}")
+        if not self.exists():
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({layout.columns}) USING parquet{partitions}")
 
     def read(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name)
+        if self.exists():
+            self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.saveAsTable(self.name, format="parquet", mode="append")
+        rows.write.saveAsTable(self.name, format="parquet", mode="append" if self.exists() else "error")
 
     def overwrite(self, rows: DataFrame) -> None:
         if not self.exists():
             self.append(rows)
             return
         # The delivery is stored in full before the old table goes, so a failed write loses nothing.
-        incoming = CatalogTable(self.spark, _suffixed(self.name, f"_incoming_{uuid.uuid4().hex[:8]}"))
-        incoming.append(rows)
-        self.drop()
-        self.spark.sql(f"ALTER TABLE {incoming.name} RENAME TO {self.name}")
+        rows.write.saveAsTable(_suffixed(self.name, REPLACEMENT), format="parquet", mode="overwrite")
+        self._drop_listed()
+        self._finish_overwrite()
 
     def overwrite_partition(self, rows: DataFrame, name: str, value: int) -> None:
         """Make ``rows`` the content of one partition, so that writing it again doubles nothing."""
@@ -89,8 +92,9 @@ class CatalogTable:
 
     def upsert(self, rows: DataFrame, layout: Layout, order_by: Sequence[str] = ()) -> None:
         stored, incoming = self.read(), refuse_null_keys(rows, layout.key)
-        merged = merge_rows(stored, incoming, layout.key, order_by, layout.version, keep=layout.serial)
-        self.rewrite(_with_serial_ids(merged, stored, layout.serial) if layout.serial else merged)
+        with scratch_scope():
+            merged = merge_rows(stored, incoming, layout.key, order_by, layout.version, keep=layout.serial)
+            self.rewrite(with_serial_ids(merged, stored, layout.serial) if layout.serial else merged)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace all rows of an unpartitioned table in one step; ``rows`` may be computed from the table.
@@ -103,10 +107,21 @@ class CatalogTable:
         self._move_to(spare)
 
     def drop(self) -> None:
-        if self.exists():
-            # Spark removes the folder that a managed table points at, which must hold both snapshots.
-            self._move_to(self._folders()[0])
-            self.spark.sql(f"DROP TABLE {self.name}")
+        # A replacement that an interrupted overwrite left behind goes too, or it would take the table's place.
+        while self.exists():
+            self._drop_listed()
+
+    def _drop_listed(self) -> None:
+        # Spark removes the folder that a managed table points at, which must hold both snapshots.
+        self._move_to(self._folders()[0])
+        self.spark.sql(f"DROP TABLE {self.name}")
+
+    def _finish_overwrite(self) -> bool:
+        """Give a waiting replacement the table's free name, also after a stop. Returns whether there was one."""
+        replacement = _suffixed(self.name, REPLACEMENT)
+        if is_waiting := self.spark.catalog.tableExists(replacement):
+            self.spark.sql(f"ALTER TABLE {replacement} RENAME TO {self.name}")
+        return is_waiting
 
     def _folders(self) -> tuple[str, str | None]:
         """The table's own folder, and the snapshot in it that is in use, if any."""
@@ -118,7 +133,7 @@ class CatalogTable:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(folder)}")
 
 
-def _with_serial_ids(rows: DataFrame, stored: DataFrame, serial: str) -> DataFrame:
+def with_serial_ids(rows: DataFrame, stored: DataFrame, serial: str) -> DataFrame:
     """Give each row without an id one above all stored ids. Like a database sequence, this leaves gaps."""
     last_id = stored.select(F.coalesce(F.max(column(serial)), F.lit(0))).scalar()
     # Task t hands out t, t + tasks, t + 2 * tasks, ..., which needs no count and is safe to retry.

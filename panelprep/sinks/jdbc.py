@@ -59,7 +59,13 @@ class JdbcTable:
         precedence = [layout.version, *order_by] if layout.version else order_by
         winners = last_per_key(refuse_null_keys(rows, layout.key), layout.key, precedence)
         with self._staged(winners.select(*all_quoted(names)), layout.key) as staging:
-            self._execute(*self._merging(names, staging, layout))
+            self._execute(*self.upsert_statements(names, staging, layout))
+
+    def upsert_statements(self, names: Sequence[str], staging: str, layout: Layout) -> list[str]:
+        """The SQL that upserts the columns ``names`` from a table with one row per key, in this database's dialect."""
+        if self.database.url.startswith("jdbc:postgresql:"):
+            return [self._on_conflict(names, staging, layout)]
+        return list(self._merging(names, staging, layout))
 
     def drop(self) -> None:
         if self.exists():
@@ -95,6 +101,14 @@ class JdbcTable:
         listed = ", ".join(map(sql_name, names))
         return f"INSERT INTO {self.name} ({listed}) SELECT {listed} FROM {staging} s"
 
+    def _on_conflict(self, names: Sequence[str], staging: str, layout: Layout) -> str:
+        values = ", ".join(f"{sql_name(name)} = EXCLUDED.{sql_name(name)}" for name in names if name not in layout.key)
+        action = f"UPDATE SET {values}" if values else "NOTHING"
+        if layout.version:
+            stored, new = (f"{side}.{sql_name(layout.version)}" for side in (self.name, "EXCLUDED"))
+            action += f" WHERE {stored} IS NULL OR {new} >= {stored}"
+        return f"{self._insertion(names, staging)} ON CONFLICT ({', '.join(map(sql_name, layout.key))}) DO {action}"
+
     def _merging(self, names: Sequence[str], staging: str, layout: Layout) -> Iterator[str]:
         """An UPDATE and an INSERT, which more databases run than a MERGE."""
         same_key = " AND ".join(f"t.{name} = s.{name}" for name in map(sql_name, layout.key))

@@ -29,8 +29,8 @@ class Layout:
         return StructType.fromDDL(self.columns)
 
 
-class Table(Protocol):
-    """A named table with one writer at a time. Errors always reach the caller."""
+class UpsertTarget(Protocol):
+    """A named, keyed table with one writer at a time. Errors always reach the caller."""
 
     name: str
 
@@ -43,12 +43,6 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table from their schema if it is absent."""
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace both the rows and the schema."""
-
     def upsert(self, rows: DataFrame, layout: Layout, order_by: Sequence[str] = ()) -> None:
         """Insert new keys and overwrite existing ones, all or none; doing it twice changes nothing.
 
@@ -60,6 +54,16 @@ class Table(Protocol):
         """Remove the table with its data, if it exists."""
 
 
+class Table(UpsertTarget, Protocol):
+    """A target that also takes rows without a key."""
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, creating the table from their schema if it is absent."""
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace both the rows and the schema."""
+
+
 def refuse_null_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows``, which now fail when they are evaluated if a key column is null."""
     if not key:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from panelprep import workspace
 from panelprep.sinks import versioned
-from panelprep.sinks.catalog import Warehouse
+from panelprep.sinks.catalog import CatalogTable, Warehouse
 from panelprep.sinks.jdbc import JdbcTable
+from panelprep.sinks.layered import LayeredTable
 from panelprep.sinks.table import Layout
+from panelprep.sources.jdbc import Database
 from tests.compare import assert_rows, rows_of
 
 LAYOUT = Layout("id bigint, key string, text string, value double", key=("key",), serial="id")
@@ -22,9 +24,19 @@ BATCH = "key string, text string, value double, seq int"
 
 @pytest.fixture(params=["catalog", "database"])
 def table(request, spark, warehouse, database):
+    if request.param == "layered":
+        return LayeredTable(warehouse, "target")
     return warehouse.table("target") if request.param == "catalog" else JdbcTable(spark, database, "target")
 
 
+any_upsert_target = pytest.mark.parametrize("table", ["catalog", "database", "layered"], indirect=True)
+
+
+def stop(*arguments):
+    raise ConnectionError("the process is gone")
+
+
+@any_upsert_target
 def test_upsert_keeps_ids_and_lets_the_last_row_win_whole(frame, table):
     table.create_if_absent(LAYOUT)
     table.upsert(frame(BATCH, ("a", "x", 1.0, 1), ("b", "y", 2.0, 9)), LAYOUT, ["seq"])
@@ -43,6 +55,7 @@ def test_upsert_keeps_ids_and_lets_the_last_row_win_whole(frame, table):
     assert_rows(table.read(), stored)
 
 
+@any_upsert_target
 def test_an_older_version_never_replaces_a_newer_one(frame, table):
     table.create_if_absent(VERSIONED)
     table.upsert(frame(VERSIONED.columns, ("a", 5, "kept"), ("b", 5, "old"), ("c", None, "old")), VERSIONED)
@@ -51,6 +64,7 @@ def test_an_older_version_never_replaces_a_newer_one(frame, table):
     assert_rows(table.read(), [("a", 5, "kept"), ("b", 5, "fixed"), ("c", 2, "new")])
 
 
+@any_upsert_target
 def test_a_failed_upsert_changes_nothing(frame, table):
     table.create_if_absent(LAYOUT)
     for value in (1.0, 2.0):
@@ -60,6 +74,52 @@ def test_a_failed_upsert_changes_nothing(frame, table):
         assert_rows(table.read().drop("id"), [("a", "x", value)])
 
 
+def test_a_small_refresh_leaves_the_base_files_untouched(spark, frame, warehouse, either_size):
+    table = LayeredTable(warehouse, "target")
+    table.create_if_absent(LAYOUT)
+    table.upsert(frame(BATCH, *((str(key), "old", 0.0, 1) for key in range(40))), LAYOUT)
+    files, ids = table.base.read().inputFiles(), dict(rows_of(table.read().select("key", "id")))
+    for text in ("new", "newer", "newer"):
+        table.upsert(frame(BATCH, ("1", text, 0.0, 1), ("2", "old", 0.0, 1), (text, None, None, 1)), LAYOUT)
+    assert table.base.read().inputFiles() == files
+    assert_rows(table.changed.read().select("key", "text"), [("1", "newer"), ("new", None), ("newer", None)])
+    later_ids = dict(rows_of(spark.sql(f"SELECT key, id FROM {table.name}")))
+    assert ids.items() < later_ids.items() and len(set(later_ids.values())) == table.read().count() == 42
+    table.drop()
+    assert warehouse.table_names() == []
+
+
+def test_a_stop_within_a_compaction_changes_nothing(frame, warehouse, monkeypatch):
+    table = LayeredTable(warehouse, "target")
+    table.create_if_absent(LAYOUT)
+    table.upsert(frame(BATCH, ("a", "old", 0.0, 1), ("b", "old", 0.0, 1)), LAYOUT)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(table, "compact", lambda: stop(table.base.rewrite(table.read())))
+        table.upsert(frame(BATCH, ("a", "new", 0.0, 1)), LAYOUT)
+    assert_rows(table.read().select("key", "text"), [("a", "new"), ("b", "old")])
+    table.upsert(frame(BATCH, ("a", "newer", 0.0, 1)), LAYOUT)
+    assert_rows(table.read().select("key", "text"), [("a", "newer"), ("b", "old")])
+
+
+def test_an_overwrite_that_stopped_after_the_drop_is_finished_by_the_next_call(frame, warehouse, monkeypatch):
+    table, drop = warehouse.table("target"), CatalogTable._drop_listed
+    table.overwrite(frame("a int", (1,)))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(CatalogTable, "_drop_listed", lambda self: stop(drop(self)))
+        table.overwrite(frame("b string", ("x",)))
+    assert_rows(table.read(), [("x",)])
+    assert warehouse.table_names() == ["target"]
+
+
+def test_postgresql_gets_its_own_upsert(spark):
+    table = JdbcTable(spark, Database("jdbc:postgresql://unused/db"), "things")
+    assert table.upsert_statements(["key", "version"], "staged", VERSIONED) == [
+        'INSERT INTO things ("key", "version") SELECT "key", "version" FROM staged s ON CONFLICT ("key")'
+        ' DO UPDATE SET "version" = EXCLUDED."version"'
+        ' WHERE things."version" IS NULL OR EXCLUDED."version" >= things."version"'
+    ]
+
+
 def test_append_creates_the_table_and_doubles_on_a_rerun(frame, table):
     rows = [(0, ""), (1, None)]
     for _ in range(2):
