@@ -27,13 +27,14 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     infer_types: bool = False,
-    multi_line: bool = False,
+    multi_line: bool = True,
     null_token: str = "",
 ) -> DataFrame:
     """CSV with a header. Without a schema every column is text, unless ``infer_types`` pays for a second pass.
 
-    Empty fields and ``null_token`` are null. ``multi_line`` allows line breaks in quoted fields, at the price
-    that one file is read by one task. A header that contradicts the schema fails the read.
+    Empty fields and ``null_token`` are null. Quoted fields may hold line breaks, so one file is read by one
+    task; where none does, ``multi_line=False`` lets large files be split. A header that contradicts the schema fails
+    the read.
     """
     reader = spark.read.options(**CSV_DIALECT, inferSchema=infer_types, multiLine=multi_line, nullValue=null_token)
     return reader.csv(path, schema, enforceSchema=schema is None)

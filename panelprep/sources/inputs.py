@@ -2,20 +2,31 @@
 
 import os
 import tomllib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
-from panelprep.functions.columns import column
+from panelprep.functions.columns import all_quoted, column
+from panelprep.operators.joins import lookup_join
+from panelprep.operators.ordering import with_row_index
 from panelprep.operators.reshape import year_columns
 from panelprep.sources import downloads, files
 from panelprep.sources.jdbc import Database
-from panelprep.sources.schemas import INDICATOR_HEADERS, ROW_NO, SCHEMAS
+from panelprep.sources.schemas import (
+    INDICATOR_HEADERS,
+    OPTIONAL_SCHEMAS,
+    POPULATION_SHARDS,
+    ROW_NO,
+    SCHEMAS,
+    WHOLE_POPULATION,
+    YEARS,
+    wide_schemas,
+)
 from panelprep.sources.sqlite import read_sqlite
 from panelprep.workspace import materialize
 
@@ -43,6 +54,11 @@ def open_inputs(spark: SparkSession, source: Source) -> Inputs:
         return StoredInputs(spark, **_with_variables(tomllib.load(file)))
 
 
+def population_tables(inputs: Inputs) -> tuple[str, ...]:
+    """The inputs that hold the population: the one whole table if it is given, or else the shards, oldest first."""
+    return (WHOLE_POPULATION,) if WHOLE_POPULATION in list(inputs) else POPULATION_SHARDS
+
+
 def _read_jdbc(spark: SparkSession, table: str, split_by: str | None = None, **connection: Any) -> DataFrame:
     return Database(**connection).read(spark, table, split_by)
 
@@ -65,29 +81,36 @@ class StoredInputs(Mapping[str, DataFrame]):
     """Inputs that are opened on first use, so a job needs only the ones it reads.
 
     ``stores`` gives an input a ``kind``, which is a key of ``READERS``, and that reader's arguments. All other
-    inputs are read from ``folder`` with their declared schemas.
+    inputs are read from ``folder`` with their declared schemas, the indicators from the first to the last of
+    ``years``.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, stores: Mapping[str, Mapping] | None = None
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        stores: Mapping[str, Mapping] | None = None,
+        years: Sequence[int] = YEARS,
     ) -> None:
         self._spark, self._folder, self._stores = spark, folder, dict(stores or {})
+        self._schemas = SCHEMAS | OPTIONAL_SCHEMAS | wide_schemas(range(years[0], years[-1] + 1))
+        self._names = list((SCHEMAS if folder else {}) | self._stores)
         self._opened: dict[str, DataFrame] = {}
         for name, store in self._stores.items():
-            if name not in SCHEMAS:
-                raise SourceError(f"Unknown input {name!r}; the inputs are {', '.join(SCHEMAS)}")
+            if name not in self._schemas:
+                raise SourceError(f"Unknown input {name!r}; the inputs are {', '.join(self._schemas)}")
             if store.get("kind") not in READERS:
                 raise SourceError(f"Input {name!r} needs a kind out of {', '.join(READERS)}")
 
     def __iter__(self) -> Iterator[str]:
-        return iter(SCHEMAS if self._folder else self._stores)
+        return iter(self._names)
 
     def __len__(self) -> int:
-        return len(SCHEMAS if self._folder else self._stores)
+        return len(self._names)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            schema = SCHEMAS[name]
+            schema = self._schemas[name]
             try:
                 self._opened[name] = self._open(name, schema)
             except (PySparkException, Py4JJavaError, OSError, LookupError) as error:
@@ -107,7 +130,7 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """Rename published headers, such as ``Country Name`` and ``1960``, and cast to the types of ``schema``.
 
     Year cells keep their type, because the jobs parse them, and further years and columns stay. A source without
-    ``row_no`` is numbered as it is read, and materialized so that the numbers hold.
+    ``row_no`` is numbered, and materialized so that the numbers hold.
     """
     years = {header: f"y{year}" for year, header in year_columns(frame).items()}
     frame = frame.withColumnsRenamed({**INDICATOR_HEADERS, **years})
@@ -115,10 +138,26 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     retyped = (field for field in schema if stored.get(field.name, field.dataType) != field.dataType)
     frame = frame.withColumns({field.name: _converted(field, stored[field.name]) for field in retyped})
     if ROW_NO in schema.names and ROW_NO not in stored:
-        return materialize(frame.select(F.monotonically_increasing_id().alias(ROW_NO), "*"), "numbered")
+        return _numbered(frame)
     return frame
 
 
+def _numbered(frame: DataFrame) -> DataFrame:
+    """Put first a ``row_no`` that follows the files' paths and the order within each; without files, as read."""
+    as_read = F.monotonically_increasing_id().alias(ROW_NO)
+    try:
+        file = frame.metadataColumn("_metadata")
+        placed = frame.select(as_read, "*", file.file_path.alias("_file"), file.file_block_start.alias("_offset"))
+    except AnalysisException:
+        return materialize(frame.select(as_read, "*"), "numbered")
+    # Spark reads the largest files first. The low bits of its number count a task's rows, and the rank of the
+    # file's block takes the place of the task's number above them.
+    rows, block = materialize(placed, "numbered"), ["_file", "_offset"]
+    ranks = materialize(with_row_index(rows.select(*block).distinct(), block, "_rank"), "blocks")
+    row_no = F.col("_rank") * 2**33 + F.col(ROW_NO) % 2**33
+    return lookup_join(rows, ranks, block).select(row_no.alias(ROW_NO), *all_quoted(frame.columns))
+
+
 def _converted(wanted: StructField, stored: DataType) -> Column:
     value = column(wanted.name)
     if stored == TimestampType():

@@ -30,6 +30,8 @@ COUNTRY_KEY = ("country_name", "country_code")
 YEARS = range(1960, 2018)
 SHARD_YEARS = (range(1960, 1981), range(1981, 2001), range(2001, 2018))
 POPULATION_SHARDS = tuple(f"population_{years[0]}_{years[-1]}" for years in SHARD_YEARS)
+# Population as one table, which may be given instead of the shards.
+WHOLE_POPULATION = "population_wide"
 WIDE_TABLES = ("gdp_wide", *POPULATION_SHARDS, "rural_wide", "electricity_wide")
 
 # What the loads use of a project record or of a change to it.
@@ -49,6 +51,19 @@ def _wide(years: range, cell_type: DataType) -> list[StructField]:
     return _fields(LongType(), ROW_NO) + _text(*INDICATOR_KEY) + _fields(cell_type, *(f"y{year}" for year in years))
 
 
+def wide_schemas(years: range) -> dict[str, StructType]:
+    """The wide indicators over ``years``. The oldest and the newest shard stretch or shrink to those."""
+    oldest, middle, newest = POPULATION_SHARDS
+    return {
+        "gdp_wide": StructType(_wide(years, DoubleType()) + _text("unnamed_62")),
+        oldest: StructType(_wide(range(years.start, SHARD_YEARS[0].stop), StringType())),
+        middle: StructType(_wide(SHARD_YEARS[1], StringType())),
+        newest: StructType(_wide(range(SHARD_YEARS[2].start, years.stop), DoubleType())),
+        "rural_wide": StructType(_wide(years, DoubleType())),
+        "electricity_wide": StructType(_wide(years, DoubleType())),
+    }
+
+
 SCHEMAS = {
     "projects": StructType(
         _fields(LongType(), ROW_NO)
@@ -61,14 +76,10 @@ SCHEMAS = {
         + _fields(TimestampNTZType(), "changed_at", "received_at")
         + _text(*PROJECT_FIELDS)
     ),
-    "gdp_wide": StructType(_wide(YEARS, DoubleType()) + _text("unnamed_62")),
-    "population_1960_1980": StructType(_wide(SHARD_YEARS[0], StringType())),
-    "population_1981_2000": StructType(_wide(SHARD_YEARS[1], StringType())),
-    "population_2001_2017": StructType(_wide(SHARD_YEARS[2], DoubleType())),
-    "rural_wide": StructType(_wide(YEARS, DoubleType())),
-    "electricity_wide": StructType(_wide(YEARS, DoubleType())),
+    **wide_schemas(YEARS),
     "country_registry": StructType(_text(*REGISTRY_FIELDS)),
     "name_overrides": StructType(_text("country_name", "country_code")),
     "non_countries": StructType(_text("country_name")),
     "indicator_files": StructType(_fields(LongType(), "file_id") + _text("file_name", "file_text")),
 }
+OPTIONAL_SCHEMAS = {WHOLE_POPULATION: StructType(_wide(YEARS, DoubleType()))}

@@ -9,11 +9,13 @@ import sqlite3
 import sys
 from collections.abc import Iterator
 from contextlib import closing
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -37,40 +39,45 @@ def read_sqlite(
 ) -> DataFrame:
     """The rows of ``table`` in every file that matches the glob ``path``.
 
-    Without a schema, which only mounted files can do without, all columns are read as text.
+    Without a schema, which only mounted files can do without, all columns are read as text. As with Spark's own
+    readers, a ``file:`` path must be mounted on every machine.
     """
     file_system, pattern = hadoop_path(spark, path)
-    found = [status.getPath().toUri() for status in file_system.globStatus(pattern) or []]
+    found = [(status.getPath().toUri(), status.getLen()) for status in file_system.globStatus(pattern) or []]
     if not found:
         raise FileNotFoundError(f"No SQLite file matches {path}")
-    mounted = [uri.getPath() for uri in found if uri.getScheme() == "file"]
+    mounted = {uri.getPath(): size for uri, size in found if uri.getScheme() == "file"}
 
     if schema is None and not mounted:
         raise ValueError(f"Reading {path} needs a schema, because it isn't on a mounted file system")
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    names = schema.names if schema else _column_names(mounted[0], table)
+    names = schema.names if schema else _column_names(min(mounted), table)
     # A SQLite column may mix types, so cells travel as text and Spark casts them.
     as_text = StructType([StructField(name, StringType()) for name in names])
     query = f"SELECT {', '.join(f't.{sql_name(name)}' for name in names)} FROM {sql_name(table)} AS t"
 
     if mounted:
-        queries = [(file, query + where) for file in mounted for where in _ranges(file, table, bytes_per_task)]
-        cells = _read_ranges(spark, queries, as_text)
+        parts = {file: max(1, math.ceil(size / bytes_per_task)) for file, size in mounted.items()}
+        cells = _read_ranges(spark, parts, table, query, as_text)
     else:
         cells = _read_images(spark, path, query, as_text)
     return cells.select(*(column(field.name).cast(field.dataType) for field in schema or as_text))
 
 
-def _read_ranges(spark: SparkSession, queries: list[tuple[str, str]], schema: StructType) -> DataFrame:
+def _read_ranges(spark: SparkSession, parts: dict[str, int], table: str, query: str, schema: StructType) -> DataFrame:
+    """One task for each part of each file. It looks up its own range, so planning opens no file."""
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task in (task for batch in batches for task in batch.to_pylist()):
             with closing(_open(task["file"])) as database:
-                yield from _fetch(database, task["query"], task["file"], arrow_schema)
+                own_rows = _range(database, task["file"], table, task["part"], task["parts"])
+                yield from _fetch(database, f"{query} WHERE {own_rows}", task["file"], arrow_schema)
 
-    tasks = local_frame(spark, [(at, *task) for at, task in enumerate(queries)], "no int, file string, query string")
-    return tasks.repartitionById(len(queries), "no").mapInArrow(read, schema)
+    listed = zip(parts, parts.values(), accumulate(parts.values(), initial=0))
+    files = local_frame(spark, listed, "file string, parts int, first_task int")
+    tasks = files.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return tasks.repartitionById(sum(parts.values()), F.col("first_task") + F.col("part")).mapInArrow(read, schema)
 
 
 def _read_images(spark: SparkSession, path: str, query: str, schema: StructType) -> DataFrame:
@@ -115,20 +122,15 @@ def _column_names(file: str, table: str) -> list[str]:
         return [name for name, *_ in _execute(database, f"SELECT * FROM {sql_name(table)}", file).description]
 
 
-def _ranges(file: str, table: str, bytes_per_task: int) -> list[str]:
-    """WHERE clauses that cut a file's table into ranges of row ids. The outer ones are open-ended."""
-    has_own_rowid = "_rowid_" in _column_names(file, table)
-    parts = math.ceil(Path(file).stat().st_size / bytes_per_task)
+def _range(database: sqlite3.Connection, file: str, table: str, part: int, parts: int) -> str:
+    """The condition for one of ``parts`` ranges of row ids. Without row ids, the first part has all rows."""
     ends = ", ".join(f"(SELECT {end}(_rowid_) FROM {sql_name(table)})" for end in ("min", "max"))
-    with closing(_open(file)) as database:
-        try:
-            low, high = database.execute(f"SELECT {ends}").fetchone()
-        except sqlite3.OperationalError:
-            # Views and WITHOUT ROWID tables have no row ids to cut by.
-            low = high = None
-    if low is None or has_own_rowid:
-        return [""]
-    cuts = sorted({low + (high - low) * part // parts for part in range(1, parts)})
-    starts = ["TRUE", *(f"_rowid_ > {cut}" for cut in cuts)]
-    stops = [*(f"_rowid_ <= {cut}" for cut in cuts), "TRUE"]
-    return [f" WHERE {start} AND {stop}" for start, stop in zip(starts, stops)]
+    try:
+        low, high = database.execute(f"SELECT {ends}").fetchone()
+    except sqlite3.DatabaseError:
+        # Views and WITHOUT ROWID tables have no row ids to cut by.
+        low = high = None
+    if "_rowid_" in _column_names(file, table) or low is None:
+        return "FALSE" if part else "TRUE"
+    start, stop = (low + (high - low + 1) * at // parts for at in (part, part + 1))
+    return f"_rowid_ BETWEEN {start} AND {stop - 1}" if start < stop else "FALSE"

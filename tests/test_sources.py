@@ -49,6 +49,33 @@ def test_json_export_spells_out_nulls(frame, tmp_path):
     assert [json.loads(part.read_text()) for part in tmp_path.glob("part-*")] == [{"n": 1, "text": None}]
 
 
+def test_an_export_reads_back_through_a_default_csv_store(spark, frame, tmp_path):
+    records = frame("row_no bigint, project_name string", (1, 'two\nlines, "quoted"'), (2, "plain"))
+    write_csv(records, str(tmp_path))
+    inputs = StoredInputs(spark, stores={"projects": {"kind": "csv", "path": str(tmp_path)}})
+    assert_rows(inputs["projects"], records.collect())
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_rows_are_numbered_in_file_order_whatever_the_sizes(spark, tmp_path, configure, multi_line):
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    for number, ids in enumerate([range(3), range(3, 600), range(600, 650)]):
+        (tmp_path / f"part-{number}.csv").write_text("\n".join(["id", *map(str, ids)]))
+    store = {"kind": "csv", "path": str(tmp_path), "multi_line": multi_line}
+    rows = sorted(StoredInputs(spark, stores={"projects": store})["projects"].collect())
+    assert [int(row.id) for row in rows] == list(range(650))
+    assert len({row.row_no for row in rows}) == 650
+
+
+def test_the_years_that_are_read_can_be_chosen(spark, frame, tmp_path):
+    frame("row_no bigint, y1950 double, y2020 double", (1, 1.0, 2.0)).write.parquet(f"{tmp_path}/gdp_wide.parquet")
+    inputs = StoredInputs(spark, str(tmp_path), years=[1950, 2020])
+    assert_rows(inputs["gdp_wide"].select("y1950", "y2020"), [(1.0, 2.0)])
+    delivered = frame(SCHEMAS["indicator_files"], (1, "a.json", json.dumps([{"Country Code": "A", "2020": 5}])))
+    cells = indicator_files.json_records_scan(spark, {"indicator_files": delivered}, years=[2019, 2020])
+    assert_rows(cells.select("year", "value"), [("2019", None), ("2020", 5.0)])
+
+
 def test_csv_is_text_unless_types_are_asked_for(spark, tmp_path):
     (tmp_path / "wide.csv").write_text("Country Name,1960,1961,\nNA,007,1.5,\n")
     assert_rows(files.read_csv(spark, str(tmp_path)), [("NA", "007", "1.5", None)])
