@@ -1,7 +1,7 @@
 """Codes for damaged names, found by equi-joins on derived keys rather than by comparing pairs of names."""
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,10 +32,10 @@ def folded(text: ColumnOrName) -> Column:
     return F.trim(words)
 
 
-def suggest_codes(names: DataFrame, name: str, known: Sequence[DataFrame], width: int) -> DataFrame:
-    """Add ``suggested_code``, ``method``, ``matched_name`` and ``candidates`` to rows with distinct names.
+def suggest_codes(names: DataFrame, name: str, known: Mapping[str, DataFrame], width: int) -> DataFrame:
+    """Add ``suggested_code``, ``method``, ``matched_name``, ``candidates`` and ``matched_in`` to distinct names.
 
-    ``known`` holds tables of (name, code), the most authoritative first. The first method that matches decides:
+    ``known`` names tables of (name, code), the most authoritative first. The first method that matches decides:
 
     - ``respelled``: equal but for case, accents, spacing and punctuation;
     - ``cut``: likewise equal to a known name cut at ``width`` characters;
@@ -44,7 +44,8 @@ def suggest_codes(names: DataFrame, name: str, known: Sequence[DataFrame], width
     Only the most authoritative table with a match counts. ``candidates`` is its number of matching codes, and a
     code is suggested only when there is exactly one.
     """
-    tables = (table.toDF("_name", "_code").withColumn("_rank", F.lit(rank)) for rank, table in enumerate(known))
+    ranked = enumerate(known.values())
+    tables = (table.toDF("_name", "_code").withColumn("_rank", F.lit(rank)) for rank, table in ranked)
     spellings = reduce(DataFrame.unionByName, tables).where(F.col("_code") != "")
     cut = F.when(F.length("_name") > width, folded(F.substring("_name", 1, width)))
     asked = materialize(_with_keys(names, name, F.col("_folded")), "name-keys")
@@ -63,6 +64,7 @@ def suggest_codes(names: DataFrame, name: str, known: Sequence[DataFrame], width
         F.coalesce(F.get(F.lit(list(METHODS)), best["_method"]), F.lit("none")).alias("method"),
         F.when(best["_codes"] == 1, best["_first"]["_name"]).alias("matched_name"),
         F.coalesce(best["_codes"], F.lit(0)).alias("candidates"),
+        F.get(F.lit(list(known)), best["_rank"]).alias("matched_in"),
     )
 
 

@@ -13,8 +13,8 @@ from panelprep.plans.countries import CountryLookups, country_name
 from panelprep.plans.indicators import panel_series
 from panelprep.plans.profiles import AMOUNT_COLUMNS
 from panelprep.plans.projects import data_columns
-from panelprep.sources.inputs import Inputs, Source, open_inputs
-from panelprep.sources.schemas import INDICATOR_KEY, POPULATION_SHARDS, ROW_NO
+from panelprep.sources.inputs import Inputs, Source, open_inputs, population_tables
+from panelprep.sources.schemas import CHANGE_NO, INDICATOR_KEY, POPULATION_SHARDS, ROW_NO
 
 DATE_COLUMNS = ("boardapprovaldate", "closingdate")
 SHARD_LETTERS = dict(zip("abc", POPULATION_SHARDS))
@@ -24,20 +24,23 @@ class MalformedInput(ValueError):
     """Strict mode found values that cannot be parsed."""
 
 
-def malformed_values(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
+def malformed_values(spark: SparkSession, source: Source, strict: bool = False, updates: bool = False) -> DataFrame:
     """Every non-empty date, amount and population cell that the jobs would treat as missing.
 
-    With ``strict``, raises :class:`MalformedInput` if there is any.
+    With ``strict``, raises :class:`MalformedInput` if there is any. With ``updates``, the changes are checked instead
+    of the projects, and their ``row_no`` is the ``change_no``.
     """
     inputs = open_inputs(spark, source)
-    checks = [("projects", DATE_COLUMNS, parse_date), ("projects", AMOUNT_COLUMNS, parse_amount)]
-    checks += [(shard, year_columns(inputs[shard]).values(), parse_number) for shard in POPULATION_SHARDS]
+    records = "project_updates" if updates else "projects"
+    checks = [(records, DATE_COLUMNS, parse_date), (records, AMOUNT_COLUMNS, parse_amount)]
+    checks += [(shard, year_columns(inputs[shard]).values(), parse_number) for shard in population_tables(inputs)]
 
     findings = []
     for table, names, parse in checks:
         text_columns = [name for name, kind in inputs[table].dtypes if name in names and kind == "string"]
         if text_columns:
-            values = inputs[table].unpivot(ROW_NO, all_quoted(text_columns), "column_name", "raw_value")
+            rows = inputs[table].withColumnRenamed(CHANGE_NO, ROW_NO) if table == "project_updates" else inputs[table]
+            values = rows.unpivot(ROW_NO, all_quoted(text_columns), "column_name", "raw_value")
             malformed = values.where((F.col("raw_value") != "") & parse("raw_value").isNull())
             findings.append(malformed.select(F.lit(table).alias("table_name"), "*"))
     found = reduce(DataFrame.unionByName, findings)

@@ -11,8 +11,8 @@ from panelprep.operators.components import component_roots
 from panelprep.operators.joins import is_small_beside, look_up, lookup_join, with_listed_flag
 from panelprep.operators.resolve import alias_table, with_country_code, with_registry_code
 from panelprep.operators.spelling import suggest_codes
-from panelprep.sources.inputs import Inputs, Source, open_inputs
-from panelprep.sources.schemas import COUNTRY_KEY, POPULATION_SHARDS, REGISTRY_FIELDS
+from panelprep.sources.inputs import Inputs, Source, open_inputs, population_tables
+from panelprep.sources.schemas import COUNTRY_KEY, REGISTRY_FIELDS
 from panelprep.workspace import local_frame, materialize
 
 # The project export cuts country names at this many characters.
@@ -110,7 +110,7 @@ def unresolved_in_indicators(spark: SparkSession, source: Source) -> DataFrame:
     """Names that the registry lacks but the population indicator has, with its smallest code for them."""
     inputs = open_inputs(spark, source)
     names = with_registry_code(_name_counts(inputs), "countryname", registry_aliases(inputs))
-    indicator = inputs[POPULATION_SHARDS[0]].groupBy(F.col("country_name").alias("countryname"))
+    indicator = inputs[population_tables(inputs)[0]].groupBy(F.col("country_name").alias("countryname"))
     codes = indicator.agg(F.min("country_code").alias("country_code"))
     return codes.join(names.where(F.col("registry_code").isNull()), "countryname", "semi")
 
@@ -150,15 +150,16 @@ def suggest_name_overrides(spark: SparkSession, source: Source) -> DataFrame:
     """A proposed code for each project name that resolves to none; null where no single code fits.
 
     ``method`` says how the name was matched, ``matched_name`` with what, and ``candidates`` how many codes
-    fit equally well. See :func:`panelprep.operators.spelling.suggest_codes`.
+    fit equally well. ``matched_in`` names the input; outside the registry, a code may be that of a group of
+    countries. See :func:`panelprep.operators.spelling.suggest_codes`.
     """
     inputs = open_inputs(spark, source)
     unresolved = _coded_names(inputs).where(F.col("countrycode") == "").select("countryname", "project_rows")
-    known = [
-        _overrides(inputs),
-        _name_code_pairs(inputs["country_registry"], *REGISTRY_FIELDS),
-        _name_code_pairs(inputs["gdp_wide"], *COUNTRY_KEY),
-    ]
+    known = {
+        "name_overrides": _overrides(inputs),
+        "country_registry": _name_code_pairs(inputs["country_registry"], *REGISTRY_FIELDS),
+        "gdp_wide": _name_code_pairs(inputs["gdp_wide"], *COUNTRY_KEY),
+    }
     return suggest_codes(unresolved, "countryname", known, NAME_WIDTH)
 
 
@@ -169,7 +170,7 @@ def country_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = open_inputs(spark, source)
     pairs = _name_code_pairs(inputs["country_registry"], "short_name", "official_name")
-    for table in ("name_overrides", "gdp_wide", *POPULATION_SHARDS):
+    for table in ("name_overrides", "gdp_wide", *population_tables(inputs)):
         pairs = pairs.unionByName(inputs[table].select(*COUNTRY_KEY))
     links = materialize(pairs.where(~is_blank("country_name") & ~is_blank("country_code")).distinct(), "links")
 

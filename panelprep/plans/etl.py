@@ -5,6 +5,8 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import cache
+from hashlib import sha256
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,15 +18,17 @@ from panelprep.plans.countries import country_name
 from panelprep.plans.features import PROJECT_KEY, Enricher, distinct_changes
 from panelprep.plans.indicators import SHARE_INDICATORS
 from panelprep.sinks.files import write_parquet
-from panelprep.sinks.table import Layout, Table
+from panelprep.sinks.table import Layout, Table, UpsertTarget
 from panelprep.sources.inputs import Inputs, Source, open_inputs
-from panelprep.sources.schemas import CHANGE_NO, ROW_NO
+from panelprep.sources.schemas import CHANGE_NO, PROJECT_FIELDS, ROW_NO
 from panelprep.workspace import hadoop_path, new_folder, scratch_folder, scratch_scope, settle
 
 log = logging.getLogger(__name__)
 
 RETRIES = 3
 FIRST_RETRY_DELAY = 5.0
+# An empty file of this name marks a staged result that has reached its target.
+LOADED = "_loaded"
 
 
 def feature_columns(extended: bool = False) -> str:
@@ -61,7 +65,7 @@ def append_features(spark: SparkSession, source: Source, target: Table, strict:
 def upsert_features(
     spark: SparkSession,
     source: Source,
-    target: Table,
+    target: UpsertTarget,
     updates: bool = False,
     extended: bool = False,
     strict: bool = False,
@@ -75,31 +79,39 @@ def upsert_features(
     :func:`feature_columns`, and ``strict`` refuses input with malformed values.
 
     A failed run is retried with doubling delays. The transform's result is kept, so that a failed load is
-    retried alone; name a ``staging`` folder, a new one per delivery, to keep it for another process too.
+    retried alone; name a ``staging`` folder to keep it for another process too. What lies there is used only
+    if it was never loaded and was made from the same data and options, so every delivery may use the same folder.
     """
     layout = feature_layout(extended)
     position = CHANGE_NO if updates else ROW_NO
 
-    def transform(folder: str) -> None:
-        inputs = _checked_inputs(spark, source, strict)
+    @cache
+    def transformed() -> DataFrame:
+        inputs = _checked_inputs(spark, source, strict, updates)
         records = distinct_changes(inputs["project_updates"]) if updates else inputs["projects"]
+        enricher = Enricher.of(inputs, extended)
+        folder = f"{staging}/features" if staging else scratch_folder(spark, "features")
+        if staging:
+            used = [records.select(position, *PROJECT_FIELDS), enricher.panel.frame, *enricher.countries]
+            pending = f"_pending-{_content_digest(used, updates, extended, enricher.panel.years)}"
+            if _has_marker(spark, folder, pending) and not _has_marker(spark, folder, LOADED):
+                log.info("Loading the finished transform in %s", folder)
+                return spark.read.parquet(folder)
         counts = _JoinCounts()
-        rows = counts.watch_panel(Enricher.of(inputs, extended)).upsert_rows(records, position)
-        write_parquet(counts.watch_output(rows), folder)
+        rows = write_parquet(counts.watch_output(counts.watch_panel(enricher).upsert_rows(records, position)), folder)
         counts.log()
+        if staging:
+            _set_marker(spark, folder, pending)
+        return rows
 
-    def run(folder: str) -> None:
+    def run() -> None:
         target.create_if_absent(layout)
-        file_system, done_marker = hadoop_path(spark, f"{folder}/_SUCCESS")
-        if file_system.exists(done_marker):
-            log.info("Loading the finished transform in %s", folder)
-        else:
-            transform(folder)
-        target.upsert(spark.read.parquet(folder), layout, order_by=[position])
+        target.upsert(transformed(), layout, order_by=[position])
+        if staging:
+            _set_marker(spark, f"{staging}/features", LOADED)
 
     with _logged_status(target), scratch_scope():
-        staged = f"{staging}/features" if staging else scratch_folder(spark, "features")
-        _retrying(lambda: run(staged), retries, retry_delay)
+        _retrying(run, retries, retry_delay)
 
 
 def run_metrics(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -159,15 +171,32 @@ class _JoinCounts:
             log.warning("The panel wasn't counted: Spark skipped the join, because one of its sides is empty")
 
 
-def _checked_inputs(spark: SparkSession, source: Source, strict: bool) -> Inputs:
+def _checked_inputs(spark: SparkSession, source: Source, strict: bool, updates: bool = False) -> Inputs:
     inputs = open_inputs(spark, source)
     if strict:
-        malformed_values(spark, inputs, strict=True)
+        malformed_values(spark, inputs, strict=True, updates=updates)
     return inputs
 
 
+def _content_digest(tables: list[DataFrame], *options: object) -> str:
+    """Changes with any row of the tables and with any option, but not with the order of the rows."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+    totals = [table.select(row_hash.alias("hash")).agg(F.sum("hash")).first()[0] for table in tables]
+    return sha256(repr((totals, options)).encode()).hexdigest()
+
+
+def _has_marker(spark: SparkSession, folder: str, name: str) -> bool:
+    file_system, path = hadoop_path(spark, f"{folder}/{name}")
+    return file_system.exists(path)
+
+
+def _set_marker(spark: SparkSession, folder: str, name: str) -> None:
+    file_system, path = hadoop_path(spark, f"{folder}/{name}")
+    file_system.create(path).close()
+
+
 @contextmanager
-def _logged_status(target: Table) -> Iterator[None]:
+def _logged_status(target: UpsertTarget) -> Iterator[None]:
     try:
         yield
     except Exception:

@@ -17,8 +17,8 @@ from panelprep.plans.indicators import SHARE_INDICATORS, panel_series
 from panelprep.plans.projects import label_records
 from panelprep.sinks.files import write_csv
 from panelprep.sinks.table import Table
-from panelprep.sources.inputs import Inputs, Source, open_inputs
-from panelprep.sources.schemas import CHANGE_NO, POPULATION_SHARDS, PROJECT_FIELDS, ROW_NO
+from panelprep.sources.inputs import Inputs, Source, open_inputs, population_tables
+from panelprep.sources.schemas import CHANGE_NO, PROJECT_FIELDS, ROW_NO
 from panelprep.workspace import materialize, new_folder
 
 PROJECT_KEY = "project_id_alt"
@@ -120,7 +120,7 @@ def country_year_projects(
     inputs = open_inputs(spark, source)
     # Both filters reach the scans. Indicator rows of other names never affect this one's.
     narrowed = {"projects": inputs["projects"].where(F.col("boardapprovaldate").startswith(str(year)))}
-    for table in ("gdp_wide", *POPULATION_SHARDS):
+    for table in ("gdp_wide", *population_tables(inputs)):
         narrowed[table] = inputs[table].where(F.col("country_name") == country)
     rows = _amounts(ChainMap(narrowed, inputs))
     return rows.where((F.col("year") == str(year)) & (F.col("countryname_y") == country))

@@ -17,8 +17,8 @@ from panelprep.operators.reshape import Series, filled_panel, pack, stitch, year
 from panelprep.plans.countries import country_groups
 from panelprep.sinks.catalog import Warehouse
 from panelprep.sinks.table import Table
-from panelprep.sources.inputs import Inputs, Source, open_inputs
-from panelprep.sources.schemas import COUNTRY_KEY, INDICATOR_KEY, POPULATION_SHARDS, ROW_NO, WIDE_TABLES
+from panelprep.sources.inputs import Inputs, Source, open_inputs, population_tables
+from panelprep.sources.schemas import COUNTRY_KEY, INDICATOR_KEY, ROW_NO, WIDE_TABLES
 
 # Further measures that a panel can have beside GDP (vvp) and population, and the inputs that hold them.
 SHARE_INDICATORS = {"rural_percent": "rural_wide", "electricity_percent": "electricity_wide"}
@@ -43,8 +43,8 @@ def countries_gdp_series(inputs: Inputs) -> Series:
 
 
 def population_series(inputs: Inputs) -> Series:
-    """The three population shards, stitched."""
-    shards = [pack(inputs[shard], [ROW_NO, *INDICATOR_KEY], "population") for shard in POPULATION_SHARDS]
+    """The population shards stitched, or the one whole table."""
+    shards = [pack(inputs[shard], [ROW_NO, *INDICATOR_KEY], "population") for shard in population_tables(inputs)]
     return stitch(shards, INDICATOR_KEY, ROW_NO)
 
 
@@ -59,7 +59,7 @@ def panel_series(inputs: Inputs, further: Mapping[str, str] | None = None) -> Se
 def unpivot_years(spark: SparkSession, source: Source) -> DataFrame:
     """Every cell of the population shards, text or numeric, as a number in one long table."""
     inputs = open_inputs(spark, source)
-    shards = (pack(inputs[shard], [ROW_NO, *INDICATOR_KEY], "value").to_long() for shard in POPULATION_SHARDS)
+    shards = (pack(inputs[shard], [ROW_NO, *INDICATOR_KEY], "value").to_long() for shard in population_tables(inputs))
     return reduce(DataFrame.unionByName, shards)
 
 
@@ -103,7 +103,7 @@ def year_cross_section(spark: SparkSession, source: Source, year: int = STUDY_YE
 def indicator_countries(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct name and code pairs of the population shards, numbered in sorted order."""
     inputs = open_inputs(spark, source)
-    pairs = reduce(DataFrame.unionByName, (inputs[shard].select(*COUNTRY_KEY) for shard in POPULATION_SHARDS))
+    pairs = reduce(DataFrame.unionByName, (inputs[shard].select(*COUNTRY_KEY) for shard in population_tables(inputs)))
     return with_row_index(pairs.distinct(), COUNTRY_KEY, "position")
 
 

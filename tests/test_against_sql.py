@@ -41,7 +41,8 @@ WITHOUT_SQL = {
 PLANNED_BY_SIZE = (
     *("project_features", "stage_projects", "sector_feature_matrix", "override_audit", "country_identity_groups"),
     *("imputation_comparison", "chosen_country_fills", "fill_backward_global", "indicator_countries"),
-    *("sector_amount_outliers", "outliers_except", "indicator_file_load"),
+    *("sector_amount_outliers", "outliers_except", "indicator_file_load", "ols_trimmed_refit"),
+    *(name for name in SQL if name.startswith("replay_")),
 )
 
 CASES = [

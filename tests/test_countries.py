@@ -35,17 +35,17 @@ def test_suggestions_say_how_they_were_found(frame):
     trusted = frame(PAIRS, ("Île Verte", "IVE"), ("Sun & Moon", "SUN"), ("Twin", "TW1"), ("TWIN", "TW2"))
     others = frame(PAIRS, ("Ile Verte", "OLD"), ("Commonwealth of Longland", "LON"), ("Marsh", "MAR"), ("?", "QQQ"))
     expected = [
-        (" ile\N{NO-BREAK SPACE}verte", "IVE", "respelled", "Île Verte", 1),
-        ("I\N{COMBINING CIRCUMFLEX ACCENT}le-Verte", "IVE", "respelled", "Île Verte", 1),
-        ("Sun and Moon", "SUN", "respelled", "Sun & Moon", 1),
-        ("COMMONWEALTH OF LONG", "LON", "cut", "Commonwealth of Longland", 1),
-        ("Free State of the Marsh", "MAR", "state_form", "Marsh", 1),
-        ("twin ", None, "respelled", None, 2),
-        ("Elsewhere", None, "none", None, 0),
-        ("", None, "none", None, 0),
+        (" ile\N{NO-BREAK SPACE}verte", "IVE", "respelled", "Île Verte", 1, "trusted"),
+        ("I\N{COMBINING CIRCUMFLEX ACCENT}le-Verte", "IVE", "respelled", "Île Verte", 1, "trusted"),
+        ("Sun and Moon", "SUN", "respelled", "Sun & Moon", 1, "trusted"),
+        ("COMMONWEALTH OF LONG", "LON", "cut", "Commonwealth of Longland", 1, "others"),
+        ("Free State of the Marsh", "MAR", "state_form", "Marsh", 1, "others"),
+        ("twin ", None, "respelled", None, 2, "trusted"),
+        ("Elsewhere", None, "none", None, 0, None),
+        ("", None, "none", None, 0, None),
     ]
     names = frame("name string", *(row[:1] for row in expected))
-    assert_rows(suggest_codes(names, "name", [trusted, others], width=20), expected)
+    assert_rows(suggest_codes(names, "name", {"trusted": trusted, "others": others}, width=20), expected)
 
 
 def test_damaged_registry_names_get_their_codes_back(spark, frame, data_root):

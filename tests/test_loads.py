@@ -3,6 +3,7 @@
 import logging
 import re
 from collections import Counter
+from contextlib import suppress
 from dataclasses import dataclass
 
 import pytest
@@ -17,6 +18,7 @@ from panelprep.plans.features import project_features, upsert_change_report
 from panelprep.plans.indicator_files import indicator_file_load
 from panelprep.plans.indicator_files_sql import INDICATOR_FILE_LOAD
 from panelprep.plans.outlier_studies_sql import BOX_SUMMARY
+from panelprep.plans.profiles import sector_closure_rates
 from panelprep.plans.regression_studies_sql import OLS_PREDICT_GRID
 from panelprep.sinks.files import write_parquet
 from panelprep.sinks.jdbc import JdbcTable
@@ -71,6 +73,22 @@ def test_features_of_two_countries(spark, two_countries):
     )
 
 
+def test_population_may_be_one_table(spark, frame, two_countries):
+    inputs = {name: table for name, table in open_inputs(spark, two_countries).items() if "population" not in name}
+    inputs["population_wide"] = frame(
+        "row_no int, country_name string, country_code string, indicator_name string, indicator_code string, y2000 int",
+        (1, "CountryA", "CAA", "POP", "POP", 10),
+        (2, "CountryB", "CBB", "POP", "POP", 20),
+    )
+    assert_rows(project_features(spark, inputs), rows_of(project_features(spark, two_countries)))
+
+
+def test_large_lookups_leave_unused_project_columns_unread(spark, two_countries, as_if_large):
+    rates = sector_closure_rates(spark, two_countries)
+    assert "struct<countryname:string,boardapprovaldate:string,closingdate:string,sector1:string>" in plan_of(rates)
+    assert_rows(rates, [("SectorA", 2000, 1, 1, 1.0), ("SectorB", 2000, 1, 0, 0.0)])
+
+
 def test_with_small_lookups_projects_are_read_once_and_never_shuffled(spark, awkward_tables):
     plan = plan_of(project_features(spark, awkward_tables))
     assert plan.count("struct<row_no:bigint,id:string,countryname:string,boardapprovaldate:string") == 1
@@ -136,15 +154,38 @@ def test_a_failed_load_is_retried_without_its_transform(spark, two_countries, wa
     assert "succeeded" in caplog.messages[-1]
 
 
-def test_another_process_can_finish_a_load_that_gave_up(spark, two_countries, warehouse, tmp_path):
+def test_another_process_can_finish_a_load_that_gave_up(spark, two_countries, warehouse, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "panelprep")
     target = Unreliable(warehouse.table("features"), failures=4)
     with pytest.raises(ConnectionError):
         etl.upsert_features(spark, two_countries, target, staging=str(tmp_path), retry_delay=0)
     assert (target.loads, target.read().count()) == (4, 0)
-    etl.upsert_features(spark, {}, target, staging=str(tmp_path), retries=0)
+    etl.upsert_features(spark, two_countries, target, staging=str(tmp_path), retries=0)
+    assert (caplog.text.count("Feature rows"), target.read().count()) == (1, 2)
+    etl.upsert_features(spark, two_countries, target, staging=str(tmp_path), retries=0)
+    assert caplog.text.count("Feature rows") == 2
+
+
+@pytest.mark.parametrize("failures", [0, 1])
+def test_a_reused_staging_folder_loads_the_new_delivery(spark, two_countries, warehouse, tmp_path, failures):
+    inputs, target = dict(open_inputs(spark, two_countries)), Unreliable(warehouse.table("features"), failures)
+    with suppress(ConnectionError):
+        first = inputs | {"projects": inputs["projects"].where("id = '1'")}
+        etl.upsert_features(spark, first, target, staging=str(tmp_path), retries=0)
+    etl.upsert_features(spark, inputs, target, staging=str(tmp_path), retries=0)
     assert target.read().count() == 2
 
 
+def test_strict_mode_checks_the_changes_when_it_loads_them(spark, warehouse, tmp_path):
+    rows = {
+        "project_updates": [tables.change(7, "1", "CountryA", closingdate="garbage")],
+        "name_overrides": tables.overrides({"CountryA": "CAA"}),
+    }
+    with pytest.raises(MalformedInput, match="project_updates.closingdate holds 'garbage' in row 7"):
+        etl.upsert_features(spark, tables.write(tmp_path, rows), warehouse.table("features"), updates=True, strict=True)
+    assert warehouse.table("features").read().isEmpty()
+
+
 def test_tasks_that_die_midway_lose_and_double_nothing(spark, awkward_tables, warehouse, as_if_large):
     def die_at_first(batches):
         yield from batches
