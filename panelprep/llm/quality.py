@@ -54,9 +54,11 @@ def rate_quality(
     """``(doc_id, lang, n_words, perplexity, threshold, keep)`` for each row; ``trusted`` lists good ``doc_id``s.
 
     A document is kept if its perplexity is at most ``tolerance`` times the ``quantile`` of its language's held-out
-    trusted documents. Null, empty and blank texts are rejected, with a null perplexity. A null ``lang`` is the
-    language ``''``. A language that lacks trusted text for a model or for a threshold can't be judged, and its
-    documents are kept. Rows with null or repeated ids are rated each, and repeats in ``trusted`` count once.
+    trusted documents, once one wholly unexpected word is forgiven; else a name would condemn a short text.
+
+    Null, empty and blank texts are rejected, with a null perplexity. A null ``lang`` is the language ``''``. A
+    language that lacks trusted text for a model or for a threshold can't be judged, and its documents are kept. Rows
+    with null or repeated ids are rated each, and repeats in ``trusted`` count once.
     """
     return _ratings(docs, trusted, order, quantile, tolerance).drop("row_key")
 
@@ -97,7 +99,8 @@ def _ratings(docs: DataFrame, trusted: DataFrame, order: int, quantile: float, t
     scored = save(scored.withColumn("perplexity", F.when(F.col("n_tokens") > 0, F.col("perplexity"))), "scored")
     usual = quantiles(scored.where("calibrates"), "perplexity", ["lang"], {"high": quantile})
     thresholds = save(usual.select("lang", (F.col("high") * tolerance).alias("threshold")), "thresholds")
-    keep = (F.col("n_tokens") > 0) & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
+    forgiven = F.col("perplexity") / F.pow(2.0**kneser_ney.TOKEN_BITS, 1 / (F.col("n_tokens") + 1))
+    keep = (F.col("n_tokens") > 0) & F.coalesce(forgiven <= F.col("threshold"), F.lit(True))
     return lookup_join(scored, thresholds, ["lang"], "left").select(
         "doc_id", "lang", F.col("n_tokens").alias("n_words"), "perplexity", "threshold", keep.alias("keep"), "row_key"
     )

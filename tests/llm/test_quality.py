@@ -44,14 +44,14 @@ def test_junk_goes_and_odd_rows_are_rated(documents, frame):
     junk = ["!! ".join(words(80, 1)).upper(), " | ".join(words(80, 2)), "the " * 80, "%%% ".join(words(80, 3))]
     good = [(seed, prose(120, seed)) for seed in range(100, 220)]
     unjudged = [(300, junk[0], None), (301, junk[1], "xx")]
-    docs = documents([*good, *unjudged, *enumerate(junk, 400), *ODD_ROWS])
+    docs = documents([*good, *unjudged, *enumerate(junk, 400), (500, "Bace difo the Ramu."), *ODD_ROWS])
     trusted = frame("doc_id long", *zip([*range(100, 200), 100, 1, 2, None, 999]))
 
     ratings = rate_quality(docs, trusted).collect()
     assert len(ratings) == docs.count()
     rejected = {row.doc_id for row in ratings if not row.keep}
     assert {1, 2, 3, 400, 401, 402, 403} <= rejected
-    assert not rejected & {*range(100, 220), 300, 301, 6, 7, 2**62}
+    assert not rejected & {*range(100, 220), 300, 301, 500, 6, 7, 2**62}
     assert {row.doc_id for row in ratings if row.perplexity is None} == {1, 2, 3, None, 300, 301}
 
     kept = drop_low_quality(docs, trusted)
