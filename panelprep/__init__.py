@@ -2,4 +2,5 @@
 
 ``functions`` holds column expressions, ``operators`` table transformations, ``sources`` and ``sinks`` the
 connectors, ``plans`` the batch jobs built from them and ``streaming`` the jobs that follow the change feed.
+The optional subpackage ``llm`` prepares text corpora for training language models.
 """
