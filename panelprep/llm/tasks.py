@@ -61,9 +61,15 @@ def slices(batches: Iterable[pa.RecordBatch], weigh: Callable | str, limit: int
 def map_partitions(frame: DataFrame, work: Callable[[Iterator], Iterable[Columns]], schema: str) -> DataFrame:
     """``work(batches)`` for each partition; it yields the result's columns by name."""
     layout = _prepare(frame, schema)
-    return frame.mapInArrow(
-        lambda batches: (part for columns in work(batches) for part in _table(columns, layout).to_batches()), schema
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(batches):
+            yield from _table(columns, layout).to_batches()
+        # A worker outlives its task, and would otherwise keep its peak memory while it waits for the next one.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return frame.mapInArrow(run, schema)
 
 
 def map_slices(
