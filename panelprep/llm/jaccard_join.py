@@ -33,6 +33,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BYTES_PER_SIGNATURE = 5
 # Each pass takes this many times more pivots from a bucket that still spans components.
 PIVOT_GROWTH = 16
+SKETCH_WORDS = 4
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -189,8 +190,10 @@ def _connect(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
             return roots
         lane = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(PIVOT_GROWTH**step))
         outsiders = placed.where("root != largest").groupBy("bucket", lane.alias("lane"))
-        pivots = save(outsiders.agg(F.min(F.struct("node", "root", "size", "common")).alias("pivot")), "pivots")
+        pivot = F.struct("node", "root", "size", "common", "n_sketched", "sketch")
+        pivots = save(outsiders.agg(F.min(pivot).alias("pivot")), "pivots")
         meetings = placed.join(pivots, "bucket").where((F.col("root") != F.col("pivot.root")) & may_link)
+        meetings = meetings.where(_reaches(_overlap_by_sketches(), F.col("size") + F.col("pivot.size"), threshold))
         pairs = meetings.select(F.least("node", "pivot.node"), F.greatest("node", "pivot.node")).distinct()
         links = _similar(pairs, sets, threshold)
         if not links.isEmpty():
@@ -213,7 +216,8 @@ def _by_rare_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Finer :func:`_buckets`: two sets meet in the rarest shingle that they share.
 
     They then have no rarer one in common, so ``common`` is what a set has from that shingle on. Variants of one text
-    that differ too much thus meet only if they share an edit, and not all with all.
+    that differ too much thus meet only if they share an edit, and not all with all. Each of a node's ``n_sketched``
+    shared shingles also flips one bit of its ``sketch``.
     """
 
     def unpack(batch: pa.RecordBatch) -> Columns:
@@ -226,7 +230,17 @@ def _by_rare_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     shared = entries.join(save(crowds.where("crowd > 1"), "crowds").hint("shuffle_hash"), "bucket")
     common = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("crowd"), "bucket")).cast("long")
     suffices = _reaches(F.col("common"), F.col("size") + F.greatest("common", "smallest"), threshold)
-    return shared.withColumn("common", common).where(suffices).select("bucket", "node", "size", "common")
+    own, word = Window.partitionBy("node"), F.pmod(F.shiftright("bucket", 6), F.lit(SKETCH_WORDS))
+    bit = F.expr("shiftleft(1L, int(bucket & 63))")
+    sketch = F.array(*(F.bit_xor(F.when(word == at, bit).otherwise(0)).over(own) for at in range(SKETCH_WORDS)))
+    shared = shared.withColumns({"common": common, "n_sketched": F.count("*").over(own), "sketch": sketch})
+    return shared.where(suffices).drop("crowd", "smallest")
+
+
+def _overlap_by_sketches() -> Column:
+    """At least the intersection with the pivot: for each bit in which their sketches differ, some shingle does."""
+    words = (F.col("sketch")[at].bitwiseXOR(F.col("pivot.sketch")[at]) for at in range(SKETCH_WORDS))
+    return (F.col("n_sketched") + F.col("pivot.n_sketched") - sum(map(F.bit_count, words))) / 2
 
 
 @saved_alone
