@@ -25,8 +25,12 @@ def running(items: Column, start: Column, step: Callable[[Column, Column], Colum
         return F.concat(done, F.array(F.slice(states, 2, BLOCK)))
 
     def fold(items: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
-        blocks = F.transform(firsts, lambda first: F.slice(items, first, BLOCK))
+        def block_from(first: Column) -> Column:
+            # A slice would copy the whole array for each block.
+            places = F.array_repeat(first, F.least(F.size(items) - first, F.lit(BLOCK)))
+            return F.transform(places, lambda first, at: items[first + at])
+
+        blocks = F.transform(F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(BLOCK)), block_from)
         return F.slice(F.flatten(F.aggregate(blocks, F.array(F.array(start)), with_block)), 2, F.size(items))
 
     return evaluated_once(items, fold)

@@ -6,7 +6,7 @@ if some window is as random as its character class allows, unless the allow list
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -54,33 +54,39 @@ ALLOW_LIST = (
 )
 
 
-def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column:
-    """An array of ``(kind, start, end)``, in code points with exclusive ends, by start and then as in ``KINDS``.
+def secret_spans(
+    text: Column, allow_list: Sequence[str] = ALLOW_LIST, length: Callable[[Column], Column] = F.length
+) -> Column:
+    """An array of ``(kind, start, end)``, with exclusive ends, by start and then as in ``KINDS``.
 
-    Matches of one kind are leftmost and don't overlap; an assignment spans name and value. The regular expressions
-    of ``allow_list`` suppress only ``entropy`` spans, and so does a span of another kind that contains one.
+    Offsets count code points, or bytes if ``length`` is ``octet_length``. Matches of one kind are leftmost and don't
+    overlap; an assignment spans name and value. The regular expressions of ``allow_list`` suppress only ``entropy``
+    spans, and so does a span of another kind that contains one.
     """
 
     def is_long_enough(match: Column) -> Column:
         return F.length(F.regexp_extract(match.text, ASSIGNMENT, 2)) >= SHORTEST_ASSIGNED_VALUE
 
-    def with_random_tokens(base: Column) -> Column:
-        def is_secret(token: Column) -> Column:
-            is_allowed = token.text.rlike("|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)")
-            is_known = F.exists(base, lambda span: (span.start <= token.start) & (token.end <= span.end))
-            return F.when(is_allowed | is_known, False).otherwise(_looks_random(token.text))
+    def is_secret(match: Column, covered_to: Column) -> Column:
+        is_allowed = match.text.rlike("|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)")
+        by_pattern = F.when(match.kind != KINDS.index("entropy"), True)
+        return by_pattern.when((match.end <= covered_to) | is_allowed, False).otherwise(_looks_random(match.text))
 
-        return F.concat(base, F.filter(_matches(text, CANDIDATE, "entropy"), is_secret))
+    def secrets_among(matches: Column) -> Column:
+        return evaluated_once(
+            _covered_to(matches), lambda reach: F.filter(matches, lambda match, at: is_secret(match, reach[at]))
+        )
 
     def named(span: Column) -> Column:
         return F.struct(F.lit(list(KINDS))[span.kind].alias("kind"), span.start.alias("start"), span.end.alias("end"))
 
-    base = F.concat(
-        F.filter(_matches(text, ASSIGNMENT, "assign"), is_long_enough),
-        _matches(text, ACCESS_KEY, "access"),
-        _matches(text, HEXADECIMAL, "hex"),
+    matches = F.concat(
+        F.filter(_matches(text, ASSIGNMENT, "assign", length), is_long_enough),
+        _matches(text, ACCESS_KEY, "access", length),
+        _matches(text, HEXADECIMAL, "hex", length),
+        _matches(text, CANDIDATE, "entropy", length),
     )
-    return F.transform(F.sort_array(evaluated_once(base, with_random_tokens)), named)
+    return F.transform(evaluated_once(F.sort_array(matches), secrets_among), named)
 
 
 def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
@@ -89,28 +95,43 @@ def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> Dat
 
 
 def mask_secrets(docs: DataFrame, mask: str = MASK, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
-    """``docs`` with one ``mask`` in place of each run of overlapping secrets. All rows stay, and null stays null."""
-    text = F.col("text").cast("string")
-
-    def masked(spans: Column) -> Column:
-        covered_to = F.array_prepend(running(spans["end"], F.lit(0), lambda far, end: F.greatest(far, end)), 0)
-        gaps = F.zip_with(
-            covered_to,
-            F.array_append(spans["start"], F.length(text)),
-            lambda start, end: F.when(start <= end, F.substring(text, start + 1, end - start)),
+    """``docs`` with one ``mask`` in place of each run of overlapping secrets.
+
+    All rows stay, null stays null, and malformed UTF-8 becomes U+FFFD.
+    """
+
+    # Cutting by bytes goes straight to an offset; by code points, each cut would walk the text from its start.
+    def between(data: Column, spans: Column) -> Column:
+        return F.zip_with(
+            _covered_to(spans),
+            F.array_append(spans["start"], F.length(data)),
+            lambda start, end: F.when(start <= end, F.substring(data, start + 1, end - start).cast("string")),
         )
-        return F.when(F.size(spans) > 0, F.array_join(gaps, mask)).otherwise(text)
 
-    return docs.withColumn("text", evaluated_once(secret_spans(text, allow_list), masked))
+    def masked(text: Column) -> Column:
+        def without(spans: Column) -> Column:
+            gaps = evaluated_once(text.cast("binary"), lambda data: between(data, spans))
+            return F.when(F.size(spans) > 0, F.array_join(gaps, mask)).otherwise(text)
+
+        return evaluated_once(secret_spans(text, allow_list, F.octet_length), without)
+
+    return docs.withColumn("text", evaluated_once(F.make_valid_utf8(F.col("text").cast("string")), masked))
 
 
-def peak_entropy(token: Column, window: int = WINDOW) -> Column:
+def peak_entropy(token: Column, window: int = WINDOW, enough: Column | float = math.inf) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``window`` characters of an ASCII token.
 
     The token must be at least that long. The entropy is log2(window) - sum(c * log2(c)) / window over the counts c.
+    The window stops sliding once it has ``enough`` bits, which spares most of a long encoded blob.
     """
-    weights = [count * math.log2(max(count, 1)) for count in range(window + 1)]
-    weight_of, characters = F.lit(weights), token.cast("binary")
+    return evaluated_once(token.cast("binary"), lambda characters: _slide(characters, window, enough))
+
+
+def _slide(characters: Column, window: int, enough: Column | float) -> Column:
+    weight_of = F.lit([count * math.log2(max(count, 1)) for count in range(window + 1)])
+
+    def peak(so_far: Column) -> Column:
+        return math.log2(window) - so_far.lightest / window
 
     def state(counts: Column, weight: Column, lightest: Column) -> Column:
         return F.struct(counts.alias("counts"), weight.alias("weight"), lightest.alias("lightest"))
@@ -125,33 +146,41 @@ def peak_entropy(token: Column, window: int = WINDOW) -> Column:
 
         return evaluated_once(F.ascii(F.substring(characters, position, 1).cast("string")), update)
 
-    def slide(before: Column, position: Column) -> Column:
+    def step(before: Column, position: Column) -> Column:
         def recorded(after: Column) -> Column:
             return state(after.counts, after.weight, F.when(position >= window, F.least(after.lightest, after.weight)))
 
         shortened = F.when(position > window, counted(before, position - window, -1)).otherwise(before)
-        return evaluated_once(evaluated_once(shortened, lambda middle: counted(middle, position, 1)), recorded)
+        moved = evaluated_once(evaluated_once(shortened, lambda middle: counted(middle, position, 1)), recorded)
+        return F.when(peak(before) >= enough, before).otherwise(moved)
 
     empty = state(F.array_repeat(F.lit(0), 128), F.lit(0.0), F.lit(None).cast("double"))
-    lightest = F.aggregate(F.sequence(F.lit(1), F.length(characters)), empty, slide).lightest
-    return math.log2(window) - lightest / window
+    return F.aggregate(F.sequence(F.lit(1), F.length(characters)), empty, step, peak)
 
 
 def _looks_random(token: Column) -> Column:
-    bits = F.coalesce(*(F.when(token.rlike(kind.pattern), kind.bits) for kind in CHARACTER_CLASSES))
-    return evaluated_once(bits, lambda bits: F.when(bits.isNull(), False).otherwise(peak_entropy(token) >= bits))
+    def reaches(bits: Column) -> Column:
+        return F.when(bits.isNull(), False).otherwise(peak_entropy(token, enough=bits) >= bits)
+
+    limits = (F.when(token.rlike(kind.pattern), kind.bits) for kind in CHARACTER_CLASSES)
+    return evaluated_once(F.coalesce(*limits), reaches)
+
+
+def _covered_to(spans: Column) -> Column:
+    """The farthest end of the spans before each one, and last that of all."""
+    return F.array_prepend(running(spans["end"], F.lit(0), lambda far, end: F.greatest(far, end)), 0)
 
 
-def _matches(text: Column, pattern: str, kind: str) -> Column:
+def _matches(text: Column, pattern: str, kind: str, length: Callable[[Column], Column]) -> Column:
     """``(start, kind, end, text)`` of each match. The offsets are the running length of the gaps and the matches."""
 
     def span(match: Column, end: Column) -> Column:
-        start, number = end - F.length(match), F.lit(KINDS.index(kind))
+        start, number = end - length(match), F.lit(KINDS.index(kind))
         return F.struct(start.alias("start"), number.alias("kind"), end.alias("end"), match.alias("text"))
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
-        strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+        strides = F.zip_with(gaps, matches, lambda gap, match: length(gap) + length(match))
         ends = running(strides, F.lit(0), lambda end, stride: end + stride)
         return F.when(F.size(matches) > 0, F.zip_with(matches, ends, span)).otherwise(F.array())
 

@@ -65,6 +65,18 @@ def test_overlapping_secrets_get_one_mask(documents):
     assert mask_secrets(docs, "#").first().text == "é #, 😀 # and #"
 
 
+def test_a_dump_of_credentials_and_a_long_blob_are_masked_whole(documents):
+    dump = "".join(f"é token={RANDOM_TOKEN}{at} 😀 {RANDOM_TOKEN}{at}\n" for at in range(5_000))
+    masked = mask_secrets(documents([(1, dump), (2, RANDOM_TOKEN * 50_000)]), "#")
+    assert dict(masked.select("doc_id", "text").collect()) == {1: "é # 😀 #\n" * 5_000, 2: "#"}
+
+
+def test_malformed_bytes_do_not_shift_the_mask(frame):
+    # The bytes are corrupted on purpose.
+    docs = frame("text binary", (b"\xf0a \xff token=abcdef \xe2b",)).select(F.col("text").cast("string"))
+    assert mask_secrets(docs, "#").first().text == "\ufffda \ufffd # \ufffdb"
+
+
 def test_odd_rows(documents):
     docs = documents(ODD_ROWS)
     found = bag((row.doc_id, *row.spans) for row in find_secrets(docs).collect())
