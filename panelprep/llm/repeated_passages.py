@@ -16,9 +16,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelprep.functions.columns import evaluated_once
 from panelprep.llm import arrays, prefix_free
 from panelprep.llm.corpus import distinct_texts, id_and_text, keyed_rows, row_key
 from panelprep.llm.shared_keys import is_shared, shared_keys
@@ -53,9 +54,8 @@ def find_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Data
     Null, empty and short texts lose nothing. Rows with the same id take nothing from each other, nor does a text
     from itself, and a null id comes after all others.
     """
-    rows = _with_spans(id_and_text(docs), length)
-    data = F.col("row.text").cast("binary")
-    return rows.select("row.doc_id", "n_bytes", "spans", _without(data, F.col("spans")).alias("kept"))
+    kept = evaluated_once(F.col("row.text").cast("binary"), lambda data: _without(data, F.col("spans")))
+    return _with_spans(id_and_text(docs), length).select("row.doc_id", "n_bytes", "spans", kept.alias("kept"))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
@@ -63,23 +63,27 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
 
     A character that a span covers in part goes whole. Every row stays, even if nothing is left; null stays null.
     """
-    data = F.col("row.text").cast("string").cast("binary")
+    kept = evaluated_once(F.col("row.text").cast("string").cast("binary"), _without_characters).cast("string")
+    return _with_spans(docs, length).select(F.col("row").withField("text", kept).alias("row")).select("row.*")
+
 
-    def past_character(position, step: int):
-        def is_inside(steps: int):
+def _without_characters(data: Column) -> Column:
+    """The UTF-8 characters of ``data`` that none of the ``spans`` touches."""
+
+    def past_character(position: Column, step: int) -> Column:
+        def is_inside(steps: int) -> Column:
             return F.substring(data, position + steps * step + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
 
         return position + step * F.when(~is_inside(0), 0).when(~is_inside(1), 1).when(~is_inside(2), 2).otherwise(3)
 
-    def widened(span):
+    def widened(span: Column) -> Column:
         return F.struct(past_character(span.start, -1).alias("start"), past_character(span.end, 1).alias("end"))
 
-    kept = _without(data, F.transform("spans", widened)).cast("string")
-    return _with_spans(docs, length).select(F.col("row").withField("text", kept).alias("row")).select("row.*")
+    return _without(data, F.transform("spans", widened))
 
 
-def _without(data, spans):
-    """The bytes of ``data`` outside the ordered ``spans``."""
+def _without(data: Column, spans: Column) -> Column:
+    """The bytes of ``data`` outside the ordered ``spans``. It is read once per span, so it must be computed already."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
     # Joining strings copies their bytes unchecked, and unlike a fold it takes linear time.
     gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
