@@ -2,9 +2,12 @@
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, MapType, StringType, StructType
 
 from panelprep.functions.columns import all_quoted, column
 from panelprep.workspace import materialize, shuffle_partitions
@@ -13,6 +16,10 @@ from panelprep.workspace import materialize, shuffle_partitions
 PIECES_PER_PARTITION = 8
 # What a broadcast hash table needs for each row and for each field, beside the values.
 ROW_OVERHEAD, FIELD_OVERHEAD = 64, 16
+# Spark applies its broadcast threshold to compressed files. In memory a lookup may take this many times as much.
+DECODED_ALLOWANCE = 8
+# Up to this many keys are handed to a scan as a list.
+MAX_LISTED_KEYS = 2_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,17 +35,32 @@ def source_bytes(frame: DataFrame) -> int:
     return sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
 
 
+def measured_bytes(frame: DataFrame) -> int:
+    """The memory that the actual rows take in a hash table, however they are stored. This reads ``frame``."""
+    fields = (_field_bytes(column(one.name), one.dataType) for one in frame.schema)
+    return frame.agg(F.sum(sum(fields, F.lit(ROW_OVERHEAD)))).first()[0] or 0
+
+
+def is_stored_small(frame: DataFrame) -> bool:
+    """Whether :func:`source_bytes` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return source_bytes(frame) <= _threshold(frame)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether :func:`source_bytes` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``frame`` is stored small, and its rows take at most ``DECODED_ALLOWANCE`` times the threshold.
 
-    That suits a ``frame`` with at most a few rows per source row. Otherwise see :func:`measures_within_broadcast`.
+    A small file may decode or explode into any number of rows, so they are measured, once per plan and stored size.
+    A large source is turned down without a job.
     """
-    return source_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if not is_stored_small(frame):
+        return False
+    plan = _Plan(frame.semanticHash(), source_bytes(frame), frame)
+    return frame.isLocal() or _remembered_bytes(plan) <= DECODED_ALLOWANCE * _threshold(frame)
 
 
 def is_small_beside(frame: DataFrame, other: DataFrame) -> bool:
-    """Whether ``frame`` passes :func:`fits_broadcast` and ``other`` doesn't, so that it pays as a filter."""
-    return fits_broadcast(frame) and not fits_broadcast(other)
+    """Whether ``other`` is stored large and ``frame`` passes :func:`fits_broadcast`, so that it pays as a filter."""
+    return not is_stored_small(other) and fits_broadcast(frame)
 
 
 def hinted_by_size(frame: DataFrame) -> DataFrame:
@@ -50,13 +72,8 @@ def hinted_by_size(frame: DataFrame) -> DataFrame:
 
 
 def measures_within_broadcast(frame: DataFrame) -> bool:
-    """Whether the number and length of the actual rows fit the broadcast threshold, however they are stored.
-
-    This reads ``frame``, which should therefore be materialized.
-    """
-    lengths = (F.zeroifnull(F.octet_length(column(name).cast("string"))) + FIELD_OVERHEAD for name in frame.columns)
-    size = frame.agg(F.sum(sum(lengths, F.lit(ROW_OVERHEAD)))).first()[0] or 0
-    return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether :func:`measured_bytes` is within the threshold; for a few columns of a materialized table of any size."""
+    return measured_bytes(frame) <= _threshold(frame)
 
 
 def hinted_by_measure(frame: DataFrame) -> DataFrame:
@@ -64,6 +81,21 @@ def hinted_by_measure(frame: DataFrame) -> DataFrame:
     return frame.hint("broadcast" if measures_within_broadcast(frame) else "merge")
 
 
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large ``table`` that equal a row of the materialized ``keys`` in its columns. Null equals nothing.
+
+    A few keys also reach the scan as a filter, so that a table sorted by them skips its other row groups.
+    """
+    if not measures_within_broadcast(keys):
+        return table.join(keys.hint("merge"), keys.columns, "semi")
+    leading = keys.schema[0]
+    if isinstance(leading.dataType, StringType | IntegralType):
+        listed = [row[0] for row in keys.take(MAX_LISTED_KEYS + 1)]
+        if len(listed) <= MAX_LISTED_KEYS:
+            table = table.where(column(leading.name).isin(listed))
+    return table.join(F.broadcast(keys), keys.columns, "semi")
+
+
 def look_up(
     facts: DataFrame, keys: Sequence[str], lookups: Sequence[DataFrame], attach: Callable[..., DataFrame]
 ) -> DataFrame:
@@ -120,6 +152,41 @@ def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -
     return rows.withColumn("_figures", whole_table).select(*all_quoted(rows.columns), "_figures.*")
 
 
+@dataclass(frozen=True)
+class _Plan:
+    """A frame, which equals any other with the same plan over sources of the same size."""
+
+    digest: int
+    stored_bytes: int
+    frame: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _remembered_bytes(plan: _Plan) -> int:
+    return measured_bytes(plan.frame)
+
+
+def _threshold(frame: DataFrame) -> int:
+    return frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _field_bytes(value: Column, kind: DataType) -> Column:
+    """``FIELD_OVERHEAD``, which holds a value of fixed width, and whatever else the value contains."""
+    own = F.lit(FIELD_OVERHEAD).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            return own + F.zeroifnull(F.octet_length(value))
+        case StructType():
+            return sum((_field_bytes(value[part.name], part.dataType) for part in kind), own)
+        case MapType():
+            keys = _field_bytes(F.map_keys(value), ArrayType(kind.keyType))
+            return keys + _field_bytes(F.map_values(value), ArrayType(kind.valueType))
+        case ArrayType():
+            whole = F.aggregate(value, own, lambda so_far, item: so_far + _field_bytes(item, kind.elementType))
+            return F.coalesce(whole, own)
+    return own
+
+
 def _pieces_per_key(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys, with the number of ``_pieces`` that each one's rows are to be cut into."""
     key_rows = materialize(facts.groupBy(*all_quoted(keys)).agg(F.count("*").alias("_rows")), "key-rows")

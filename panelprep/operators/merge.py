@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelprep.functions.columns import all_quoted, column
 from panelprep.operators.dedup import last_per_key
-from panelprep.operators.joins import fits_broadcast, join_on, measures_within_broadcast
+from panelprep.operators.joins import is_stored_small, join_on, measures_within_broadcast
 from panelprep.workspace import materialize
 
 
@@ -45,7 +45,7 @@ def merge_rows(
     if only_changes:
         merged = winners(stored, incoming, _before=F.max(F.when(F.isnull("_incoming"), F.struct(*names))))
         return merged.where(~F.struct(*names).eqNullSafe(F.col("_before"))).drop("_before")
-    if fits_broadcast(stored):
+    if is_stored_small(stored):
         return winners(stored, incoming)
     # A small file may expand into any number of rows, so the keys themselves are measured.
     incoming = reduced_delivery(incoming, key, order_by, version)

@@ -4,7 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelprep.operators.dedup import first_per_key, last_per_key
-from panelprep.operators.joins import exclude_listed, fits_broadcast, lookup_join, with_group_figures
+from panelprep.operators.joins import (
+    exclude_listed,
+    fits_broadcast,
+    is_stored_small,
+    lookup_join,
+    measured_bytes,
+    rows_with_keys,
+    with_group_figures,
+)
 from panelprep.operators.merge import describe_changes, merge_rows
 from panelprep.workspace import materialize
 from tests.compare import assert_rows, plan_of
@@ -46,6 +54,36 @@ def test_only_a_lookup_of_checked_size_is_broadcast(spark, configure):
     assert "SortMergeJoin" in plan_of(lookup_join(facts.limit(100), lookup, ["id"]))
 
 
+@pytest.mark.parametrize("cell", ["repeat('x', 9000)", "array(struct(repeat('x', 9000)))", "explode(sequence(1, 99))"])
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, configure, cell):
+    configure("spark.sql.autoBroadcastJoinThreshold", "50kb")
+    lookup = materialize(spark.range(200).coalesce(1).selectExpr("id", f"{cell} AS cell"), "lookup")
+    joined = lookup_join(spark.range(10**5), lookup, ["id"])
+    assert is_stored_small(lookup) and "SortMergeJoin" in plan_of(joined)
+    assert joined.count() == lookup.count()
+
+
+def test_nested_and_null_values_are_measured(frame):
+    schema = "n int, `a.b` string, items array<struct<t: string>>, pairs map<string, int>"
+    # A map is stored as two arrays.
+    bare = 64 + 5 * 16
+    assert measured_bytes(frame(schema)) == 0
+    assert measured_bytes(frame(schema, (None, None, None, None))) == bare
+    assert measured_bytes(frame(schema, (1, "é", [{"t": "abc"}], {"k": 1}))) == bare + 2 + (32 + 3) + (32 + 1)
+
+
+@pytest.mark.parametrize("wanted", [0, 30, 2_500])
+def test_rows_are_found_by_few_keys_and_by_many(spark, either_size, wanted):
+    table = materialize(spark.range(3_000).selectExpr("string(id) AS id", "id % 2 AS part"), "table")
+    keys = materialize(spark.range(wanted).selectExpr("string(id) AS id", "0L AS part"), "keys")
+    assert_rows(rows_with_keys(table, keys), [(str(key), 0) for key in range(0, wanted, 2)])
+
+
+def test_a_few_keys_reach_the_scan(spark, frame):
+    table = materialize(spark.range(3_000), "table")
+    assert "PushedFilters: [In(id, [5,7])" in plan_of(rows_with_keys(table, frame("id bigint", (5,), (7,))))
+
+
 def test_a_source_of_unknown_size_never_fits(spark):
     assert not fits_broadcast(spark.createDataFrame([(1,)], "id int"))
 
@@ -85,7 +123,7 @@ def test_rows_that_a_small_source_expands_into_are_not_broadcast(spark, frame, c
     configure("spark.sql.autoBroadcastJoinThreshold", "10kb")
     delivery = frame("n bigint", (5_000,)).select(F.explode(F.sequence(F.lit(1), "n")).alias("id"), "n")
     merged = merge_rows(spark.range(9_000).withColumn("n", F.lit(0).cast("bigint")), delivery, ["id"])
-    assert fits_broadcast(delivery) and "Broadcast" not in plan_of(merged)
+    assert is_stored_small(delivery) and "Broadcast" not in plan_of(merged)
     assert_rows(merged.groupBy("n").count(), [(0, 4_000), (5_000, 5_000)])
 
 
