@@ -90,6 +90,10 @@ class CatalogTable:
         statement = f"INSERT OVERWRITE {self.name} PARTITION ({quoted(name)} = {value:d}) SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, rows=rows.select(*others))
 
+    def partitions(self) -> list[int]:
+        """The values that :meth:`overwrite_partition` has completed, from the catalog alone."""
+        return [int(row[0].rpartition("=")[2]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+
     def upsert(self, rows: DataFrame, layout: Layout, order_by: Sequence[str] = ()) -> None:
         stored, incoming = self.read(), refuse_null_keys(rows, layout.key)
         with scratch_scope():

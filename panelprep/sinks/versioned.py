@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from panelprep.functions.columns import all_quoted, quoted
-from panelprep.operators.joins import source_bytes
+from panelprep.operators.dedup import last_per_key
+from panelprep.operators.joins import rows_with_keys, source_bytes
 from panelprep.operators.merge import merge_rows
 from panelprep.sinks.catalog import Warehouse
 from panelprep.sinks.table import Layout, refuse_null_keys
@@ -41,9 +42,10 @@ class VersionedTable:
         """The current row of each key."""
         return merge_rows(self.base.read(), self.recent.read(), self._layout.key, version=self._layout.version)
 
-    def all_versions(self) -> DataFrame:
-        """The stored rows before they are merged, which include the current row of each key."""
-        return self.base.read().unionByName(self.recent.read())
+    def current_rows(self, wanted: DataFrame) -> DataFrame:
+        """The current row of each key in the materialized ``wanted``. A few keys read little of the sorted base."""
+        key, stored = self._layout.key, self.base.read().unionByName(self.recent.read())
+        return last_per_key(rows_with_keys(stored, wanted.select(*all_quoted(key))), key, [self._layout.version])
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``, and compact the table when that is due."""
@@ -52,6 +54,6 @@ class VersionedTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the recent rows into the base. This doesn't change what :meth:`read` returns."""
-        self.base.rewrite(self.read())
+        """Fold the recent rows into the base, sorted by key. This doesn't change what :meth:`read` returns."""
+        self.base.rewrite(self.read().orderBy(*all_quoted(self._layout.key)))
         self.recent.rewrite(self.recent.read().limit(0))

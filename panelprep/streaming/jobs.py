@@ -13,11 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelprep.functions.numbers import parse_amount
 from panelprep.operators.dedup import last_per_key
-from panelprep.operators.joins import hinted_by_measure
 from panelprep.plans.countries import CountryLookups, country_name
 from panelprep.plans.etl import feature_columns
 from panelprep.plans.features import PROJECT_KEY, Enricher, distinct_changes
 from panelprep.plans.projects import clean_records
+from panelprep.sinks.batch_log import BatchLog
 from panelprep.sinks.catalog import Warehouse
 from panelprep.sinks.table import Layout
 from panelprep.sinks.versioned import VersionedTable
@@ -73,12 +73,11 @@ class FeatureHistory(FeedJob):
         super().__init__(warehouse)
         self._enricher = Enricher.of(inputs).materialized()
         self._ledger = ChangeLedger(warehouse.table(f"{self.NAME}_ledger"))
-        self._history = warehouse.table(self.NAME)
-        self._history.create_if_absent(self.LAYOUT, partition_by=BATCH_NO)
+        self._history = BatchLog(warehouse, self.NAME, self.LAYOUT)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         changes = self._ledger.admit(batch.select(CHANGE_NO, *PROJECT_FIELDS), batch_no)
-        self._history.overwrite_partition(self._enricher.features(changes, CHANGE_NO), BATCH_NO, batch_no)
+        self._history.write(self._enricher.features(changes, CHANGE_NO).withColumn(BATCH_NO, F.lit(batch_no)), batch_no)
 
     def read(self) -> DataFrame:
         return self._history.read().drop(BATCH_NO)
@@ -191,8 +190,7 @@ class CountryTotals(FeedJob):
         cleaned = clean_records(distinct_changes(batch), CHANGE_NO, self._countries)
         versions = cleaned.withColumn("amount", parse_amount("totalamt")).to(self.VERSIONS.schema)
         arrived = materialize(last_per_key(versions, ["id"], [CHANGE_NO]), "versions")
-        stored = self._versions.all_versions().join(hinted_by_measure(arrived.select("id")), "id", "semi")
-        before = last_per_key(stored, ["id"], [CHANGE_NO])
+        before = self._versions.current_rows(arrived)
         after = last_per_key(before.unionByName(arrived), ["id"], [CHANGE_NO])
         corrections = self._shares(after, 1).unionByName(self._shares(before, -1))
         # The totals go first: they know when they have a batch, and until then the old versions must stay.

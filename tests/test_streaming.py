@@ -2,7 +2,10 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from panelprep.sinks.batch_log import BatchLog
+from panelprep.sinks.table import Layout
 from panelprep.sinks.versioned import VersionedTable
 from panelprep.sources.inputs import open_inputs
 from panelprep.streaming import exactly_once, jobs, jobs_sql
@@ -84,6 +87,36 @@ def test_totals_follow_a_project_that_moves_although_a_step_fails(spark, folder,
     assert_rows(warehouse.table("country_totals").read(), [("BBB", 3, 1, 35, 1)])
 
 
+def test_old_batches_are_archived_in_few_files_and_each_stays_once(frame, warehouse):
+    log = BatchLog(warehouse, "log", Layout("n int"), batches_per_period=2)
+    # The second period is empty, and the first batch of a period comes twice.
+    batches = [(0, [1, 1]), (1, [2]), (2, []), (2, []), (3, []), (4, [3]), (4, [3]), (5, [4]), (6, [5])]
+    written = {}
+    for batch_no, numbers in batches:
+        written[batch_no] = list(zip(numbers))
+        log.write(frame("n int", *written[batch_no]), batch_no)
+        assert_rows(log.read(), sum(written.values(), []))
+    assert sorted(log.recent.partitions()) == [0, 1]
+    assert log.archive.read().select(F.input_file_name()).distinct().count() == 2
+
+
+def test_a_batch_that_fails_after_archiving_loses_nothing(frame, warehouse):
+    log = BatchLog(warehouse, "log", Layout("n int"), batches_per_period=1)
+    log.write(frame("n int", (1,)), 0)
+    failing = frame("n int", (2,)).repartition(1).select(F.raise_error("the disk is full").cast("int").alias("n"))
+    with pytest.raises(Exception, match="the disk is full"):
+        log.write(failing, 1)
+    assert_rows(log.read(), [(1,)])
+    log.write(frame("n int", (2,)), 1)
+    assert_rows(log.read(), [(1,), (2,)])
+
+
+def test_a_log_does_not_take_the_name_of_a_plain_table(warehouse):
+    warehouse.table("log").create_if_absent(Layout("n int"))
+    with pytest.raises(ValueError, match="isn't a batch log"):
+        BatchLog(warehouse, "log", Layout("n int"))
+
+
 def test_the_ledger_knows_repeats_also_after_compaction(frame, warehouse, monkeypatch):
     monkeypatch.setattr(exactly_once, "BATCHES_PER_COMPACTION", 3)
     ledger = ChangeLedger(warehouse.table("ledger"))
