@@ -23,7 +23,7 @@ class BatchLog:
         self, warehouse: Warehouse, name: str, layout: Layout, batches_per_period: int = BATCHES_PER_PERIOD
     ) -> None:
         self._spark, self._view, self._slots = warehouse.spark, warehouse.table(name), batches_per_period
-        if self._view.exists() and self._spark.catalog.getTable(self._view.name).tableType != "VIEW":
+        if self._view.holds_rows_itself():
             raise ValueError(f"{self._view.name} exists and isn't a batch log")
         self.archive, self.recent = warehouse.table(f"{name}_archive"), warehouse.table(f"{name}_recent")
         self.archive.create_if_absent(Layout(f"{layout.columns}, period bigint"), partition_by="period")

@@ -62,6 +62,10 @@ class CatalogTable:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name) or self._finish_overwrite()
 
+    def holds_rows_itself(self) -> bool:
+        """Whether the name is taken, and not by a view."""
+        return self.exists() and self.spark.catalog.getTable(self.name).tableType != "VIEW"
+
     def create_if_absent(self, layout: Layout, partition_by: str | None = None) -> None:
         partitions = f" PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
         if not self.exists():

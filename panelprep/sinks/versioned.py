@@ -6,7 +6,7 @@ from panelprep.functions.columns import all_quoted, quoted
 from panelprep.operators.dedup import last_per_key
 from panelprep.operators.joins import rows_with_keys, source_bytes
 from panelprep.operators.merge import merge_rows
-from panelprep.sinks.catalog import Warehouse
+from panelprep.sinks.catalog import CatalogTable, Warehouse
 from panelprep.sinks.table import Layout, refuse_null_keys
 
 # The recent rows are folded in when they take more than this share of the base's bytes, and at least this many.
@@ -14,6 +14,11 @@ COMPACTION_SHARE = 0.25
 COMPACTION_BYTES = 64 * 1024**2
 
 
+def is_compaction_due(base: CatalogTable, recent: CatalogTable) -> bool:
+    """Whether the recent rows have grown enough to be worth a rewrite of the base."""
+    return source_bytes(recent.read()) > max(COMPACTION_BYTES, COMPACTION_SHARE * source_bytes(base.read()))
+
+
 class VersionedTable:
     """The row with the greatest version of each key, kept in the tables ``<name>_base`` and ``<name>_recent``.
 
@@ -50,7 +55,7 @@ class VersionedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``, and compact the table when that is due."""
         self.recent.append(refuse_null_keys(rows, self._layout.key).to(self._layout.schema))
-        if source_bytes(self.recent.read()) > max(COMPACTION_BYTES, COMPACTION_SHARE * source_bytes(self.base.read())):
+        if is_compaction_due(self.base, self.recent):
             self.compact()
 
     def compact(self) -> None:

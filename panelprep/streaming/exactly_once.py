@@ -4,13 +4,15 @@ After a failure Spark hands the last batch over again, with the same number and
 may therefore run twice.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from panelprep.sinks.catalog import CatalogTable
+from panelprep.functions.columns import all_quoted, quoted
+from panelprep.sinks.catalog import CatalogTable, Warehouse
 from panelprep.sinks.table import Layout
+from panelprep.sinks.versioned import is_compaction_due
 from panelprep.sources.schemas import CHANGE_NO
 from panelprep.workspace import materialize
 
@@ -43,29 +45,71 @@ class ChangeLedger:
 
 
 class RunningFigures:
-    """A table of figures per key to which each batch contributes exactly once.
+    """Figures per key to which each batch contributes exactly once: the view ``<name>`` of two tables.
 
-    Rows carry the number of the last batch that touched them, and the table changes in one step. Its greatest
-    batch number therefore tells whether a batch has been added.
+    A batch rewrites only ``<name>_recent``, which holds the contributions since the last compaction, so its cost
+    doesn't follow the number of keys in ``<name>_base``. Rows carry the number of the last batch that touched them,
+    and either table changes in one step. Their greatest numbers therefore tell whether a batch has been added, and
+    whether the base has taken in the recent rows.
+
+    ``combine`` names each figure's SQL aggregate, such as ``sum``. The view has the keys that meet ``shown``.
     """
 
-    def __init__(self, table: CatalogTable, layout: Layout, combine: Mapping[str, Callable[[str], Column]]) -> None:
-        self._table, self._key, self._combine = table, layout.key, {**combine, BATCH_NO: F.max}
-        table.create_if_absent(Layout(f"{layout.columns}, {BATCH_NO} bigint"))
+    def __init__(
+        self, warehouse: Warehouse, name: str, layout: Layout, combine: Mapping[str, str], shown: str = "TRUE"
+    ) -> None:
+        self._view, self._key = warehouse.table(name), all_quoted(layout.key)
+        if self._view.holds_rows_itself():
+            raise ValueError(f"{self._view.name} exists and isn't a view of running figures")
+        aggregates = {**combine, BATCH_NO: "max"}
+        self._totals = [f"{how}({quoted(figure)}) AS {quoted(figure)}" for figure, how in aggregates.items()]
+        self.base, self.recent = warehouse.table(f"{name}_base"), warehouse.table(f"{name}_recent")
+        for part in (self.base, self.recent):
+            part.create_if_absent(Layout(f"{layout.columns}, {BATCH_NO} bigint"))
+        warehouse.spark.sql(f"""
+            CREATE VIEW IF NOT EXISTS {self._view.name} AS
+            SELECT * FROM (
+                SELECT {", ".join([*self._key, *self._totals])} FROM (
+                    TABLE {self.base.name}
+                    UNION ALL
+                    SELECT * FROM {self.recent.name}
+                    WHERE {BATCH_NO} > (SELECT coalesce(max({BATCH_NO}), -1) FROM {self.base.name})
+                )
+                GROUP BY {", ".join(self._key)}
+            )
+            WHERE {shown}
+        """)
 
     def read(self) -> DataFrame:
         """The current figures."""
-        return self._table.read().drop(BATCH_NO)
-
-    def add(self, figures: DataFrame, batch_no: int, keep: Column | None = None) -> None:
-        """Combine a batch's rows of figures with the stored ones, unless that has been done.
+        for part in (self.base, self.recent):
+            part.spark.catalog.refreshTable(part.name)
+        return self._view.read().drop(BATCH_NO)
 
-        Combined rows that fail ``keep`` are removed. At least one row that the batch touches must pass it.
-        """
-        stored = self._table.read()
-        if not stored.where(F.col(BATCH_NO) >= batch_no).isEmpty():
+    def add(self, figures: DataFrame, batch_no: int) -> None:
+        """Combine a batch's rows of figures with the stored ones, unless that has been done, and compact when due."""
+        if _has_batch(self.recent, batch_no):
             return
-        both = stored.unionByName(figures.withColumn(BATCH_NO, F.lit(batch_no)).select(*stored.columns))
-        totals = (combine(name).alias(name) for name, combine in self._combine.items())
-        combined = both.groupBy(*self._key).agg(*totals)
-        self._table.rewrite(combined if keep is None else combined.where(keep))
+        pending = self._pending()
+        arrived = figures.withColumn(BATCH_NO, F.lit(batch_no)).select(*all_quoted(pending.columns))
+        self.recent.rewrite(self._combined(pending, arrived))
+        if is_compaction_due(self.base, self.recent):
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the recent rows into the base. This doesn't change what :meth:`read` returns."""
+        self.base.rewrite(self._combined(self.base.read(), self._pending()))
+
+    def _pending(self) -> DataFrame:
+        """The recent rows, or none if the base has taken them in."""
+        recent = self.recent.read()
+        last = recent.agg(F.max(BATCH_NO)).first()[0]
+        return recent.limit(0) if last is None or _has_batch(self.base, last) else recent
+
+    def _combined(self, one: DataFrame, other: DataFrame) -> DataFrame:
+        return one.unionByName(other).groupBy(*self._key).agg(*map(F.expr, self._totals))
+
+
+def _has_batch(table: CatalogTable, batch_no: int) -> bool:
+    """Whether a row is of this batch or a later one. Parquet statistics skip all older row groups."""
+    return not table.read().where(F.col(BATCH_NO) >= batch_no).isEmpty()

@@ -115,7 +115,7 @@ class DailyMetrics(FeedJob):
         self._countries = CountryLookups.of(inputs).materialized()
         self._ledger = ChangeLedger(warehouse.table(f"{self.NAME}_ledger"))
         layout = Layout(", ".join(["day date", *(f"{name} bigint" for name in self.COUNTS)]), key=("day",))
-        self._days = RunningFigures(warehouse.table(self.NAME), layout, dict.fromkeys(self.COUNTS, F.sum))
+        self._days = RunningFigures(warehouse, self.NAME, layout, dict.fromkeys(self.COUNTS, "sum"))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         day = F.to_date("changed_at")
@@ -141,7 +141,7 @@ class UnresolvedNames(FeedJob):
     """The work list of country names in the feed that neither the overrides nor the registry resolve."""
 
     NAME = "unresolved_names"
-    FIGURES = {"changes": F.sum, "first_change_no": F.min, "last_change_no": F.max}
+    FIGURES = {"changes": "sum", "first_change_no": "min", "last_change_no": "max"}
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
@@ -149,7 +149,7 @@ class UnresolvedNames(FeedJob):
         self._ledger = ChangeLedger(warehouse.table(f"{self.NAME}_ledger"))
         columns = ", ".join(["countryname string", *(f"{name} bigint" for name in self.FIGURES)])
         layout = Layout(columns, key=("countryname",))
-        self._names = RunningFigures(warehouse.table(self.NAME), layout, self.FIGURES)
+        self._names = RunningFigures(warehouse, self.NAME, layout, self.FIGURES)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         changes = self._ledger.admit(batch.select(CHANGE_NO, country_name()).dropna(), batch_no)
@@ -183,8 +183,8 @@ class CountryTotals(FeedJob):
         super().__init__(warehouse)
         self._countries = CountryLookups.of(inputs).materialized()
         self._versions = VersionedTable(warehouse, f"{self.NAME}_versions", self.VERSIONS)
-        sums = dict.fromkeys(("projects", "closed", "total_amount"), F.sum)
-        self._totals = RunningFigures(warehouse.table(self.NAME), self.TOTALS, sums)
+        sums = dict.fromkeys(("projects", "closed", "total_amount"), "sum")
+        self._totals = RunningFigures(warehouse, self.NAME, self.TOTALS, sums, shown="projects > 0")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         cleaned = clean_records(distinct_changes(batch), CHANGE_NO, self._countries)
@@ -194,7 +194,7 @@ class CountryTotals(FeedJob):
         after = last_per_key(before.unionByName(arrived), ["id"], [CHANGE_NO])
         corrections = self._shares(after, 1).unionByName(self._shares(before, -1))
         # The totals go first: they know when they have a batch, and until then the old versions must stay.
-        self._totals.add(corrections, batch_no, keep=F.col("projects") > 0)
+        self._totals.add(corrections, batch_no)
         self._versions.upsert(arrived)
 
     def read(self) -> DataFrame:

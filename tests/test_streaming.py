@@ -87,6 +87,39 @@ def test_totals_follow_a_project_that_moves_although_a_step_fails(spark, folder,
     assert_rows(warehouse.table("country_totals").read(), [("BBB", 3, 1, 35, 1)])
 
 
+def running_sums(warehouse):
+    layout = Layout("name string, n bigint", key=("name",))
+    return RunningFigures(warehouse, "sums", layout, {"n": "sum"}, shown="n > 0")
+
+
+def test_a_batch_of_figures_writes_only_its_own_keys(frame, warehouse):
+    sums = running_sums(warehouse)
+    sums.add(frame("name string, n bigint", ("a", 1), ("b", 2), (None, 3)), 0)
+    sums.compact()
+    sums.compact()
+    base_files = sums.base.read().inputFiles()
+    sums.add(frame("name string, n bigint", ("a", -1), (None, 1), (None, 1)), 1)
+    assert_rows(sums.read(), [("b", 2), (None, 5)])
+    assert_rows(sums.recent.read(), [("a", -1, 1), (None, 2, 1)])
+    assert sums.base.read().inputFiles() == base_files
+
+
+def test_figures_count_once_when_a_batch_comes_again_after_its_compaction(frame, warehouse, monkeypatch):
+    monkeypatch.setattr(exactly_once, "is_compaction_due", lambda base, recent: True)
+    batches = [(0, [5], [5]), (0, [5], [5]), (1, [], [5]), (2, [-5], []), (2, [-5], []), (3, [2], [2])]
+    for batch_no, added, totals in batches:
+        sums = running_sums(warehouse)
+        sums.add(frame("name string, n bigint", *(("a", n) for n in added)), batch_no)
+        assert_rows(sums.read(), [("a", n) for n in totals])
+    assert_rows(sums.base.read(), [("a", 2, 3)])
+
+
+def test_figures_do_not_take_the_name_of_a_plain_table(warehouse):
+    warehouse.table("sums").create_if_absent(Layout("n int"))
+    with pytest.raises(ValueError, match="isn't a view of running figures"):
+        running_sums(warehouse)
+
+
 def test_old_batches_are_archived_in_few_files_and_each_stays_once(frame, warehouse):
     log = BatchLog(warehouse, "log", Layout("n int"), batches_per_period=2)
     # The second period is empty, and the first batch of a period comes twice.
