@@ -3,32 +3,53 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.functions.columns import all_quoted, column
 from panelprep.operators.joins import with_group_figures
-from panelprep.workspace import local_frame, materialize
+from panelprep.workspace import local_frame, materialize, shuffle_partitions
 
 BLOCK = "_block"
 PLACE = "_place"
+# A cut may be off by one part in this many of a block.
+CUT_ACCURACY = 100
 
 
-def in_sorted_blocks(frame: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def even_cuts(frame: DataFrame, name: str) -> list[float]:
+    """Ascending values that cut a numeric column into about equal parts, at most one per shuffle partition."""
+    parts = shuffle_partitions(frame.sparkSession)
+    starts = F.percentile_approx(column(name), [part / parts for part in range(parts)], CUT_ACCURACY * parts)
+    return sorted(set(frame.agg(starts).first()[0] or []))[1:]
+
+
+def in_sorted_blocks(frame: DataFrame, order_by: Sequence[str], cuts: Sequence[float] = ()) -> DataFrame:
     """Sort ascending, nulls last, into blocks of even size; there are at most as many as shuffle partitions.
 
     ``BLOCK`` numbers the blocks in order. ``PLACE`` rises through the table and has no gaps within a block.
     The result is materialized because a second evaluation could cut the blocks elsewhere.
+
+    Spark computes ``frame`` once more to sample it. Where that is costly, and the first sort column has few rows per
+    value, pass its :func:`even_cuts` in a cheaper table as ``cuts``. They affect the blocks' sizes, never the order.
     """
     order = [column(name).asc_nulls_last() for name in order_by]
-    blocks = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    if cuts:
+        ranges = frame.repartitionById(len(cuts) + 1, _cuts_reached(column(order_by[0]), cuts))
+    else:
+        ranges = frame.repartitionByRange(*order)
+    blocks = ranges.sortWithinPartitions(*order)
     numbered = blocks.withColumns({BLOCK: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
     return materialize(numbered, "sorted")
 
 
-def with_row_index(frame: DataFrame, order_by: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Put first a column that numbers the rows from 0 without gaps, afresh in each ``by`` group."""
-    blocks = in_sorted_blocks(frame, [*by, *order_by])
+def with_row_index(
+    frame: DataFrame, order_by: Sequence[str], name: str, by: Sequence[str] = (), cuts: Sequence[float] = ()
+) -> DataFrame:
+    """Put first a column that numbers the rows from 0 without gaps, afresh in each ``by`` group.
+
+    ``cuts`` are as in :func:`in_sorted_blocks`, where the ``by`` columns sort first.
+    """
+    blocks = in_sorted_blocks(frame, [*by, *order_by], cuts)
     # One row per block comes back, from which follows how many rows lie before each.
     sizes = sorted(blocks.groupBy(BLOCK).agg(F.min(PLACE), F.count("*")).collect())
     rows_before = accumulate((size for _, _, size in sizes), initial=0)
@@ -48,3 +69,13 @@ def head(frame: DataFrame, order_by: Sequence[str], rows: int = 5, name: str = "
     in_order = F.sort_array(F.collect_list(F.struct(F.struct(*sort_key).alias("key"), F.struct("*").alias("row"))))
     numbered = first.agg(in_order.alias("_rows")).select(F.posexplode("_rows.row").alias(name, "_row"))
     return numbered.select(column(name), "_row.*")
+
+
+def _cuts_reached(value: Column, cuts: Sequence[float]) -> Column:
+    """How many of the ascending ``cuts`` are at most ``value``, by binary search. Null reaches all."""
+    listed, steps = F.lit(list(cuts)), F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+
+    def advance(reached: Column, step: Column) -> Column:
+        return F.when(F.get(listed, reached + step - 1) <= value, reached + step).otherwise(reached)
+
+    return F.when(value.isNull(), len(cuts)).otherwise(F.aggregate(steps, F.lit(0), advance))

@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from panelprep.operators.ordering import with_row_index
+from panelprep.operators.ordering import even_cuts, with_row_index
 from panelprep.plans.audits import MalformedInput, malformed_values
 from panelprep.plans.countries import country_name
 from panelprep.plans.features import PROJECT_KEY, Enricher, distinct_changes
@@ -57,7 +57,8 @@ def append_features(spark: SparkSession, source: Source, target: Table, strict:
         inputs = _checked_inputs(spark, source, strict)
         counts = _JoinCounts()
         features = counts.watch_panel(Enricher.of(inputs)).features(inputs["projects"], ROW_NO)
-        indexed = with_row_index(features, [ROW_NO, "gdp_row"], "index").drop(ROW_NO, "gdp_row")
+        cuts = even_cuts(inputs["projects"], ROW_NO)
+        indexed = with_row_index(features, [ROW_NO, "gdp_row"], "index", cuts=cuts).drop(ROW_NO, "gdp_row")
         target.append(counts.watch_output(indexed))
         counts.log()
 

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from panelprep.operators import impute
-from panelprep.operators.ordering import head, with_row_index
+from panelprep.operators.ordering import BLOCK, even_cuts, head, in_sorted_blocks, with_row_index
 from panelprep.operators.reshape import filled_panel, pack, split_by_years, stitch, year_columns
 from tests.compare import assert_rows, rows_of
 
@@ -142,3 +142,25 @@ def test_head_numbers_the_first_rows(frame):
     rows = frame("n int, text string", (None, "z"), (9, None), (2, "b"), (30, "c")).repartition(3)
     assert_rows(head(rows, ["n"], 2), [(0, 2, "b"), (1, 9, None)])
     assert_rows(head(rows, ["n"]).select("position", "n"), enumerate([2, 9, 30, None]))
+
+
+@pytest.mark.parametrize("cuts", [[0], [-9, 2, 3], [1, 2, 3, 5, 2**62], [2**63 - 1]])
+def test_any_cuts_give_the_same_row_index(frame, cuts):
+    numbers = [-(2**62), 0, 2, 2, 3, 7, 2**62, None]
+    indexed = with_row_index(frame("n bigint", *zip(numbers[::-1])), ["n"], "index", cuts=cuts)
+    assert_rows(indexed, list(enumerate(numbers)))
+
+
+def test_cuts_from_a_cheap_table_give_even_blocks_from_one_evaluation(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    cubes = spark.range(4_000).selectExpr("id * id * id AS n")
+    blocks = in_sorted_blocks(cubes.mapInArrow(counted, "n bigint"), ["n"], even_cuts(cubes, "n"))
+    assert [size for _, size in blocks.groupBy(BLOCK).count().collect()] == pytest.approx([1_000] * 4, abs=30)
+    assert seen.value == 4_000
+    assert even_cuts(cubes.limit(0), "n") == []
