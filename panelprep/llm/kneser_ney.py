@@ -1,157 +1,256 @@
 """An interpolated modified Kneser-Ney model per language (Chen and Goodman, 1998), kept and applied as tables.
 
-Tokens are numbers from 1 of ``TOKEN_BITS`` bits, and an n-gram is its tokens side by side in one long, so its context
-is a shift away and its shorter form a mask away. The empty n-gram is 0.
+An n-gram is a 64-bit hash of its tokens, and the hash decides its shard of the model. So the model needs no list of
+words, and has an entry for every n-gram of the training text: its count, and what follows it as a context.
 
-The model is stored as one weight per n-gram: the log of how much likelier it is than backing off would make it, plus
-the log of its back-off weight as a context. The log-probability of a text is then the plain sum of the weights of all
-its n-grams of all orders, and unseen ones add nothing. So scoring is one equi-join. Documents are hashed into blocks
-of bounded size and each block asks for an n-gram once, which keeps frequent n-grams from becoming hot keys.
+Documents are hashed into blocks of bounded size and each block asks for an n-gram once, which keeps frequent n-grams
+from becoming hot keys. There are several n-grams per word, too many to shuffle as rows, so they travel in packets:
+compressed matrices with a column per n-gram, whose first row holds the hashes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.llm import arrays
 from panelprep.llm.tasks import Columns, map_shard_pairs, map_shards, save, saved_alone, shard_count, total
-from panelprep.operators.joins import lookup_join
+from panelprep.workspace import shuffle_partitions
 
 TOKEN_BITS = 15
-TOKEN_TYPE = np.dtype("<u2")
+TOKEN_TYPE, HASH_TYPE = np.dtype("<u2"), np.dtype("<u8")
 START, END = 1, 2
-MAX_ORDER = 63 // TOKEN_BITS
 TOKENS_PER_BLOCK = 3_000_000
+GRAMS_PER_PACKET = 30_000
+# The blocks take turns, so that only a part of all questions and answers is on disk at a time.
+SCORING_PASSES = 4
 
+_EMPTY_GRAM = arrays.GOLDEN
+# An entry is a hash, its count, its followers' total count, and how many of those count 1, 2 and more. Under the
+# hashes 1 to ``order``, the last four tell instead how many n-grams of that size count 1, 2, 3 and 4.
+_ENTRY_ROWS = 6
+_PACKET = "shard int, lang string, packet binary"
 
-def perplexities(sentences: DataFrame, order: int) -> DataFrame:
+
+def perplexities(sentences: DataFrame, order: int, hashed: bool = False) -> DataFrame:
     """``(key, perplexity)`` for each row of ``(key, lang, tokens, n_tokens, trains)``.
 
-    ``tokens`` is binary, of ``TOKEN_TYPE``. Each language's model is counted from all its rows that ``trains``; with
-    none, its perplexities are null. The end of a text counts as one more token.
+    ``tokens`` is binary: numbers of ``TOKEN_BITS`` bits as ``TOKEN_TYPE``, or of ``HASH_TYPE`` if ``hashed``. The
+    lowest order is interpolated with the uniform distribution over all such numbers, or if ``hashed`` over the
+    training text's tokens and one for all others. Each language's model is counted from all its rows that
+    ``trains``; with none, its perplexities are null. The end of a text counts as one more token.
     """
-    if not 1 <= order <= MAX_ORDER:
-        raise ValueError(f"The order must be from 1 to {MAX_ORDER}, not {order}")
-    blocks = shard_count(sentences.sparkSession, total(sentences, "n_tokens"), TOKENS_PER_BLOCK)
-    dealt = sentences.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(blocks)))
+    if order < 1:
+        raise ValueError(f"The order must be at least 1, not {order}")
+    spark, token_type = sentences.sparkSession, HASH_TYPE if hashed else TOKEN_TYPE
+    shards = shard_count(spark, total(sentences, "n_tokens"), TOKENS_PER_BLOCK)
+    dealt = sentences.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
+    model = fit(dealt.where("trains").select("shard", "lang", "tokens"), order, token_type, shards)
 
-    def count(rows: pa.Table) -> Columns:
-        tables = []
+    @_as_columns
+    def ask(rows: pa.Table) -> Iterator[dict]:
         for lang, own in _by_language(rows):
-            for size, grams, bounds in _grams(own["tokens"], order):
-                distinct = pc.dictionary_encode(grams)
-                counted = np.repeat(own["trains"].to_numpy() & (size == order), np.diff(bounds))
-                counted[bounds[:-1]] = False
-                counts = np.bincount(distinct.indices.to_numpy()[counted], minlength=len(distinct.dictionary))
-                table = pa.table({"gram": distinct.dictionary, "count": counts}).sort_by("gram")
-                tables.append(table.append_column("lang", pa.repeat(lang, len(table))))
-        table = pa.concat_tables(tables)
-        return {"shard": pa.repeat(rows["shard"][0], len(table)), **dict(zip(table.column_names, table.columns))}
+            windows, _ = _windows(own["tokens"], order, token_type)
+            grams = np.concatenate([np.arange(1, order + 1, dtype=np.uint64), *map(_distinct, _grams(windows))])
+            yield from _deal(np.sort(grams)[None], shards, lang=lang, block=rows["shard"][0].as_py())
+
+    @_as_columns
+    def answer(questions: pa.Table, stored: pa.Table) -> Iterator[dict]:
+        for lang, own in _by_language(stored):
+            entries = _sorted(_unpack(own, _ENTRY_ROWS))
+            asked = questions.filter(pc.equal(questions["lang"], lang))
+            for row, block in enumerate(asked["block"].to_pylist()):
+                (grams,) = _unpack(asked.slice(row, 1), 1)
+                at = np.searchsorted(entries[0, :-1], grams)
+                if len(found := at[entries[0, at] == grams]):
+                    yield {"shard": block, "lang": lang, "packet": _pack(entries.take(found, axis=1))}
 
     def score(rows: pa.Table, answers: pa.Table) -> Columns:
         keys, results = [], []
         for lang, own in _by_language(rows):
-            model = answers.filter(pc.equal(answers["lang"], lang))
-            known, weights = model["gram"].to_numpy(), np.append(model["weight"].to_numpy(), 0.0)
-            log_probability = np.zeros(len(own))
-            for size, grams, bounds in _grams(own["tokens"], order):
-                found = weights[arrays.positions_in(grams, known)]
-                log_probability += np.add.reduceat(found, bounds[:-1], dtype=np.float64) - (size == 0) * found[0]
-            per_token = log_probability / (np.diff(bounds) - 1) - TOKEN_BITS * math.log(2)
             keys.extend(own["key"].chunks)
-            results.append(pa.array(np.exp(-per_token), mask=np.full(len(own), not len(model))))
+            known = answers.filter(pc.equal(answers["lang"], lang))
+            if not len(known):
+                results.append(pa.nulls(len(own), pa.float64()))
+                continue
+            windows, bounds = _windows(own["tokens"], order, token_type)
+            logs = np.log(_probabilities(windows, _unpack(known, _ENTRY_ROWS), hashed))
+            logs[bounds[:-1]] = 0
+            results.append(pa.array(np.exp(-np.add.reduceat(logs, bounds[:-1]) / (np.diff(bounds) - 1))))
         return {"key": pa.chunked_array(keys), "perplexity": pa.chunked_array(results)}
 
-    counted = dealt.select("shard", "lang", "tokens", "trains")
-    asked = save(map_shards(counted, count, "shard int, lang string, gram long, count long"), "grams")
-    counts = asked.where("count > 0").groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    answers = asked.drop("count").join(fit(counts, order).hint("shuffle_hash"), ["lang", "gram"])
-    answers = save(answers.withColumn("weight", F.col("weight").cast("float")), "answers")
-    key_type = sentences.schema["key"].dataType.simpleString()
-    return map_shard_pairs(
-        dealt.select("shard", "key", "lang", "tokens"), answers, score, f"key {key_type}, perplexity double"
-    )
+    @saved_alone
+    def scores(blocks: DataFrame) -> DataFrame:
+        questions = map_shards(blocks.drop("key"), ask, f"{_PACKET}, block int")
+        answers = save(map_shard_pairs(questions, model, answer, _PACKET), "answers")
+        key_type = blocks.schema["key"].dataType.simpleString()
+        return map_shard_pairs(blocks, answers, score, f"key {key_type}, perplexity double")
+
+    blocks, partitions = dealt.select("shard", "key", "lang", "tokens"), shuffle_partitions(spark)
+    step = partitions * math.ceil(shards / partitions / SCORING_PASSES)
+    passes = (blocks.where(F.col("shard").between(first, first + step - 1)) for first in range(0, shards, step))
+    return reduce(DataFrame.unionByName, map(scores, passes))
 
 
 @saved_alone
-def fit(counts: DataFrame, order: int) -> DataFrame:
-    """``(lang, gram, weight)`` from the ``(lang, gram, count)`` of the highest order.
+def fit(blocks: DataFrame, order: int, token_type: np.dtype, shards: int) -> DataFrame:
+    """The packets of entries for all n-grams of ``(shard, lang, tokens)``.
 
-    Lower orders count the distinct tokens that precede an n-gram. The lowest is interpolated with the uniform
-    distribution over all possible tokens.
+    Lower orders count the distinct tokens that precede an n-gram. On its way to being counted, an n-gram is its
+    hash, its count so far and its tokens.
     """
-    levels = [save(counts.withColumn("size", F.lit(order)), "counts")]
-    for size in range(order - 1, 0, -1):
-        levels.append(levels[-1].groupBy("lang", _last(size).alias("gram")).count().withColumn("size", F.lit(size)))
-    grams = save(reduce(DataFrame.unionByName, levels), "counts")
-
-    discounts = save(grams.groupBy("lang", "size").agg(_discounts().alias("discounts")), "discounts")
-    discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    context = F.shiftright("gram", TOKEN_BITS)
-    # A context has at most one row per possible token, so this window is bounded.
-    siblings = Window.partitionBy("lang", context)
-    shares = lookup_join(grams, discounts, ["lang", "size"]).select(
-        "lang",
-        "size",
-        "gram",
-        ((F.col("count") - discount) / F.sum("count").over(siblings)).alias("own"),
-        (F.sum(discount).over(siblings) / F.sum("count").over(siblings)).alias("backoff"),
-    )
-    shares = save(shares, "shares")
-
-    terms = [shares.groupBy("lang", context.alias("gram")).agg(F.log(F.max("backoff")).alias("weight"))]
-    level = shares.where("size = 1").withColumn("lower", F.lit(2.0**-TOKEN_BITS))
-    for size in range(1, order + 1):
-        backed_off = F.col("backoff") * F.col("lower")
-        terms.append(level.select("lang", "gram", F.log1p(F.col("own") / backed_off).alias("weight")))
-        shorter = level.select("lang", F.col("gram").alias("shorter"), (F.col("own") + backed_off).alias("lower"))
-        level = shares.where(F.col("size") == size + 1).withColumn("shorter", _last(size))
-        level = level.join(shorter.hint("shuffle_hash"), ["lang", "shorter"])
-    return reduce(DataFrame.unionByName, terms).groupBy("lang", "gram").agg(F.sum("weight").alias("weight"))
-
-
-def _last(size: int) -> Column:
-    """The last ``size`` tokens of ``gram``."""
-    return F.col("gram").bitwiseAND((1 << size * TOKEN_BITS) - 1)
-
-
-def _discounts() -> Column:
-    """The discounts of counts of 1, 2 and more. Where too few n-grams give no usable estimate, half the count."""
-    having = {count: F.count_if(F.col("count") == count) for count in range(1, 5)}
-    scale = F.try_divide(having[1], having[1] + 2 * having[2])
-
-    def discount(count: int) -> Column:
-        estimate = count - (count + 1) * scale * F.try_divide(having[count + 1], having[count])
-        return F.when((estimate > 0) & (estimate < count), estimate).otherwise(count / 2)
-
-    return F.array(*map(discount, (1, 2, 3)))
-
-
-def _by_language(rows: pa.Table) -> Iterator[tuple[pa.Scalar, pa.Table]]:
-    for lang in pc.unique(rows["lang"]):
+
+    def counted(windows: np.ndarray) -> np.ndarray:
+        return _merged(np.vstack([_gram(windows), np.ones(windows.shape[1], np.uint64), windows]), added=1)
+
+    @_as_columns
+    def count(rows: pa.Table) -> Iterator[dict]:
+        for lang, own in _by_language(rows):
+            windows, bounds = _windows(own["tokens"], order, token_type)
+            yield from _deal(counted(np.delete(windows, bounds[:-1], axis=1)), shards, lang=lang)
+
+    @_as_columns
+    def shorten(packets: pa.Table, size: int) -> Iterator[dict]:
+        for lang, own in _by_language(packets):
+            grams = _merged(_unpack(own, 2 + size), added=1)
+            for entries in _entries(grams[0], grams[1], grams[2:]):
+                yield from _deal(entries, shards, lang=lang, is_entry=True)
+            if size > 1:
+                yield from _deal(counted(grams[2:-1]), shards, lang=lang, is_entry=False)
+
+    @_as_columns
+    def combine(packets: pa.Table) -> Iterator[dict]:
+        for lang, own in _by_language(packets):
+            yield from _deal(_merged(_unpack(own, _ENTRY_ROWS)), shards, lang=lang)
+
+    grams, parts = map_shards(blocks, count, _PACKET), []
+    for size in range(order, 0, -1):
+        level = map_shards(grams, lambda packets, size=size: shorten(packets, size), f"{_PACKET}, is_entry boolean")
+        level = save(level, "counts")
+        parts.append(level.where("is_entry"))
+        grams = level.where("NOT is_entry")
+    return map_shards(reduce(DataFrame.unionByName, parts), combine, _PACKET)
+
+
+def _entries(grams: np.ndarray, counts: np.ndarray, windows: np.ndarray) -> Iterator[np.ndarray]:
+    """What distinct n-grams of one size add to their own entries, to their contexts' and to that of their size."""
+    yield np.vstack([grams, counts, np.zeros((_ENTRY_ROWS - 2, len(grams)), np.uint64)])
+    yield _merged(np.vstack([_gram(windows[1:]), np.zeros_like(counts), counts, counts == 1, counts == 2, counts > 2]))
+    yield np.array([len(windows), 0, *(np.count_nonzero(counts == count) for count in range(1, 5))], np.uint64)[:, None]
+
+
+def _probabilities(windows: np.ndarray, entries: np.ndarray, hashed: bool) -> np.ndarray:
+    """The probability of each window's newest token after its others."""
+    # An unseen n-gram has the position -1, where it finds zeros.
+    known, figures = entries[0], np.hstack([entries[1:], np.zeros((_ENTRY_ROWS - 1, 1))])
+    counts, totals, followers = figures[0], figures[1], figures[2:]
+    empty = np.argmax(known == _EMPTY_GRAM)
+    probabilities = 1 / (followers[:, empty].sum() + 1) if hashed else 2.0**-TOKEN_BITS
+    positions = (arrays.positions_in(grams, known) for grams in _grams(windows))
+    for size, (shorter, at) in enumerate(pairwise(positions), 1):
+        discounts, context = _discounts(figures[:, np.argmax(known == size)]), np.roll(shorter, 1)
+        kept = counts - discounts[np.minimum(counts, 3).astype(np.intp)]
+        freed = sum(discount * having for discount, having in zip(discounts[1:], followers))
+        seen = totals[context]
+        interpolated = (kept[at] + freed[context] * probabilities) / np.maximum(seen, 1)
+        probabilities = np.where(seen > 0, interpolated, probabilities)
+    return probabilities
+
+
+def _discounts(having: np.ndarray) -> np.ndarray:
+    """The discounts of counts of 0, 1, 2 and more. Where too few n-grams give no usable estimate, half the count."""
+    scale = having[1] and having[1] / (having[1] + 2 * having[2])
+
+    def discount(count: int) -> float:
+        estimate = having[count] and count - (count + 1) * scale * having[count + 1] / having[count]
+        return estimate if 0 < estimate < count else count / 2
+
+    return np.array([0, *map(discount, (1, 2, 3))])
+
+
+def _by_language(rows: pa.Table) -> Iterator[tuple[str, pa.Table]]:
+    for lang in pc.unique(rows["lang"]).to_pylist():
         yield lang, rows.filter(pc.equal(rows["lang"], lang))
 
 
-def _grams(texts: pa.ChunkedArray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each size from 0, the n-grams that end at a text's start, at each token and at its end; and their bounds.
+def _windows(texts: pa.ChunkedArray, order: int, token_type: np.dtype) -> arrays.Flat:
+    """A column of the last ``order`` tokens, newest first, at a text's start, each token and its end; and the bounds.
 
-    ``START`` fills up before a text. The first n-gram of a text is only a context, and predicts nothing.
+    ``START`` fills up before a text. The first window of a text is only a context, and predicts nothing.
     """
-    tokens, bounds = arrays.flat(texts, TOKEN_TYPE)
+    tokens, bounds = arrays.flat(texts, token_type)
     lengths = np.diff(bounds)
     bounds = arrays.bounds_of(lengths + 2)
-    stream = np.full(bounds[-1], END, np.int64)
-    stream[arrays.ranges(bounds[:-1] + 1, lengths)] = tokens
-    grams = np.zeros(len(stream), np.int64)
-    yield 0, grams, bounds
-    for size in range(1, order + 1):
-        stream[bounds[:-1]] = START
-        grams = grams | stream << (size - 1) * TOKEN_BITS
-        yield size, grams, bounds
-        stream = np.roll(stream, 1)
+    windows = np.full((order, bounds[-1]), END, np.uint64)
+    windows[0, arrays.ranges(bounds[:-1] + 1, lengths)] = tokens
+    windows[0, bounds[:-1]] = START
+    for newer, older in pairwise(windows):
+        older[1:] = newer[:-1]
+        older[bounds[:-1]] = START
+    return windows, bounds
+
+
+def _grams(windows: np.ndarray) -> Iterator[np.ndarray]:
+    """For each size from 0, the hashes of that many newest tokens."""
+    empty = np.full(windows.shape[1], _EMPTY_GRAM, np.uint64)
+    return accumulate(windows, lambda grams, tokens: arrays.mix(grams ^ tokens), initial=empty)
+
+
+def _gram(windows: np.ndarray) -> np.ndarray:
+    *_, whole = _grams(windows)
+    return whole
+
+
+def _distinct(grams: np.ndarray) -> np.ndarray:
+    grams = np.sort(grams)
+    return grams[arrays.run_bounds(grams)[:-1]]
+
+
+def _sorted(grams: np.ndarray) -> np.ndarray:
+    return grams.take(np.argsort(grams[0]), axis=1)
+
+
+def _merged(grams: np.ndarray, added: int = _ENTRY_ROWS - 1) -> np.ndarray:
+    """One column per hash, in ascending order, with the ``added`` rows below the hashes summed."""
+    grams = _sorted(grams)
+    bounds = arrays.run_bounds(grams[0])
+    merged = grams.take(bounds[:-1], axis=1)
+    for row in range(1, added + 1):
+        merged[row] = arrays.row_sums(grams[row].view(np.int64), bounds)
+    return merged
+
+
+def _deal(grams: np.ndarray, shards: int, **labels: object) -> Iterator[dict]:
+    """Rows of packets for columns in ascending order of their hashes. Each shard has one range of hashes."""
+    places = (grams[0] >> 32) * shards >> 32
+    for first, end in pairwise(arrays.run_bounds(places).tolist()):
+        for start in range(first, end, GRAMS_PER_PACKET):
+            packet = _pack(grams[:, start : min(start + GRAMS_PER_PACKET, end)])
+            yield {"shard": int(places[start]), "packet": packet, **labels}
+
+
+def _pack(grams: np.ndarray) -> bytes:
+    # Bytes of equal significance go together, since the high ones of counts and of sorted hashes hardly vary.
+    return zstandard.compress(np.ascontiguousarray(grams).view(np.uint8).reshape(-1, 8).T.tobytes(), level=1)
+
+
+def _unpack(packets: pa.Table, rows: int) -> np.ndarray:
+    planes = (np.frombuffer(zstandard.decompress(packet), np.uint8) for packet in packets["packet"].to_pylist())
+    return np.hstack([np.stack(part.reshape(8, -1), axis=1).view(np.uint64).reshape(rows, -1) for part in planes])
+
+
+def _as_columns(work: Callable[..., Iterator[dict]]) -> Callable[..., Columns]:
+    """Decorate a function that yields rows so that it returns their columns."""
+
+    def run(*args: object) -> Columns:
+        rows = list(work(*args))
+        return {name: [row[name] for row in rows] for name in rows[0]} if rows else {}
+
+    return run

@@ -1,15 +1,14 @@
 """A quality classifier: how surprising is a document to an n-gram model of trusted text in its language?
 
-The model is class-based. A language's frequent words are tokens of their own, and every other word stands as its
-shape: how it begins and ends, and how long it is. A word that repeats the one before has a token too. So perplexity
-measures whether a text is built like prose, not whether its topic is familiar.
+There are two scores. The first model counts the n-grams of all the trusted text's words, however rare, so it measures
+whether the wording is familiar. In the second, a word stands as its shape: how it begins and ends, and how long it
+is. A word that repeats the one before has a token too. That measures whether a text is built like prose.
 
-A fifth of the trusted texts are kept out of the model, to learn what perplexities good text has that the model has
-not seen. A language's threshold is a multiple of a high quantile of those.
+A fifth of the trusted texts are kept out of the models, to learn what perplexities good text has that they have not
+seen. A language's threshold for each score is a multiple of a high quantile of those.
 """
 
 import string
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelprep.llm import arrays, kneser_ney
 from panelprep.llm.corpus import DIGEST_BYTES, id_and_text, keyed_rows, row_key
-from panelprep.llm.tasks import Columns, map_partitions, map_slices, save, saved_alone, slices
+from panelprep.llm.tasks import Columns, map_slices, save, saved_alone
 from panelprep.operators.joins import lookup_join
 from panelprep.operators.quantiles import quantiles
 
@@ -26,13 +25,9 @@ ORDER = 3
 QUANTILE = 0.99
 TOLERANCE = 2.0
 HELD_OUT_ONE_IN = 5
-# A word is a token of its own if it makes up this share of its language's words.
-FREQUENT_SHARE = 0.002
-WORDS_PER_TALLY = 3_000_000
 
-# Token numbers: the repeats of a word, then shapes, then frequent words.
-_FIRST_REPEAT, _COUNTED_REPEATS, _FIRST_SHAPE, _FIRST_WORD = 3, 8, 16, 4096
-MAX_FREQUENT_WORDS = 2**kneser_ney.TOKEN_BITS - _FIRST_WORD
+# Token numbers: the repeats of a word, then shapes.
+_FIRST_REPEAT, _COUNTED_REPEATS, _FIRST_SHAPE = 3, 8, 16
 _LENGTH_STEPS = np.array([2, 5, 16])
 
 
@@ -51,10 +46,11 @@ _CLOSING = _byte_classes(string.ascii_uppercase, string.digits, *string.punctuat
 def rate_quality(
     docs: DataFrame, trusted: DataFrame, order: int = ORDER, quantile: float = QUANTILE, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """``(doc_id, lang, n_words, perplexity, threshold, keep)`` for each row; ``trusted`` lists good ``doc_id``s.
+    """``(doc_id, lang, n_words, perplexity, threshold, keep, shape_perplexity, shape_threshold)`` for each row.
 
-    A document is kept if its perplexity is at most ``tolerance`` times the ``quantile`` of its language's held-out
-    trusted documents, once one wholly unexpected word is forgiven; else a name would condemn a short text.
+    ``trusted`` lists good ``doc_id``s. A document is kept if the perplexities of its words and of their shapes are
+    each at most ``tolerance`` times the ``quantile`` of its language's held-out trusted documents, once one unexpected
+    word is forgiven; else a name would condemn a short text.
 
     Null, empty and blank texts are rejected, with a null perplexity. A null ``lang`` is the language ``''``. A
     language that lacks trusted text for a model or for a threshold can't be judged, and its documents are kept. Rows
@@ -75,14 +71,14 @@ def drop_low_quality(
 @saved_alone
 def _ratings(docs: DataFrame, trusted: DataFrame, order: int, quantile: float, tolerance: float) -> DataFrame:
     texts = id_and_text(docs, F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
-    vocabulary = _frequent_words(texts.select("lang", "text"))
 
     def tokenize(batch: pa.RecordBatch) -> Columns:
-        tokens, bounds = word_tokens(batch, vocabulary)
+        words, shapes, bounds = word_tokens(batch)
         kept = {name: batch[name] for name in ("doc_id", "lang", "row_key")}
-        return {**kept, "n_tokens": np.diff(bounds), "tokens": arrays.as_binary(tokens, bounds)}
+        tokens = {"words": arrays.as_binary(words, bounds), "shapes": arrays.as_binary(shapes, bounds)}
+        return {**kept, "n_tokens": np.diff(bounds), **tokens}
 
-    schema = "doc_id long, lang string, row_key binary, n_tokens long, tokens binary"
+    schema = "doc_id long, lang string, row_key binary, n_tokens long, words binary, shapes binary"
     tokenized = map_slices(texts.withColumn("row_key", row_key()), tokenize, schema)
     marks = trusted.select(F.col("doc_id").cast("long"), F.lit(True).alias("trusted")).distinct()
     is_trusted = F.col("trusted").isNotNull() & (F.col("n_tokens") > 0)
@@ -95,70 +91,34 @@ def _ratings(docs: DataFrame, trusted: DataFrame, order: int, quantile: float, t
     }
     sentences = save(tokenized.join(marks, "doc_id", "left").withColumns(roles), "tokens")
 
-    scored = sentences.drop("tokens").join(kneser_ney.perplexities(sentences, order), "key")
-    scored = save(scored.withColumn("perplexity", F.when(F.col("n_tokens") > 0, F.col("perplexity"))), "scored")
-    usual = quantiles(scored.where("calibrates"), "perplexity", ["lang"], {"high": quantile})
-    thresholds = save(usual.select("lang", (F.col("high") * tolerance).alias("threshold")), "thresholds")
-    forgiven = F.col("perplexity") / F.pow(2.0**kneser_ney.TOKEN_BITS, 1 / (F.col("n_tokens") + 1))
-    keep = (F.col("n_tokens") > 0) & F.coalesce(forgiven <= F.col("threshold"), F.lit(True))
-    return lookup_join(scored, thresholds, ["lang"], "left").select(
-        "doc_id", "lang", F.col("n_tokens").alias("n_words"), "perplexity", "threshold", keep.alias("keep"), "row_key"
+    of_words = kneser_ney.perplexities(sentences.withColumnRenamed("words", "tokens"), order, hashed=True)
+    of_shapes = kneser_ney.perplexities(sentences.withColumnRenamed("shapes", "tokens"), order)
+    scored = sentences.drop("words", "shapes").join(of_words, "key")
+    scored = scored.join(of_shapes.withColumnRenamed("perplexity", "shape_perplexity"), "key")
+    limits = {"perplexity": "threshold", "shape_perplexity": "shape_threshold"}
+    has_words = F.col("n_tokens") > 0
+    scored = save(scored.withColumns({score: F.when(has_words, F.col(score)) for score in limits}), "scored")
+
+    rated, keep = scored, has_words
+    for score, limit in limits.items():
+        usual = quantiles(scored.where("calibrates"), score, ["lang"], {"high": quantile})
+        thresholds = save(usual.select("lang", (F.col("high") * tolerance).alias(limit)), "thresholds")
+        rated = lookup_join(rated, thresholds, ["lang"], "left")
+        forgiven = F.col(score) / F.pow(2.0**kneser_ney.TOKEN_BITS, 1 / (F.col("n_tokens") + 1))
+        keep &= F.coalesce(forgiven <= F.col(limit), F.lit(True))
+    return rated.withColumns({"n_words": F.col("n_tokens"), "keep": keep}).select(
+        "doc_id", "lang", "n_words", "perplexity", "threshold", "keep", "shape_perplexity", "shape_threshold", "row_key"
     )
 
 
-def word_tokens(batch: pa.RecordBatch, vocabulary: np.ndarray) -> arrays.Flat:
-    """One token for each word of each ``text``."""
-    data, starts, ends, bounds, words = _words(batch)
+def word_tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and the shape of each word of each ``text``, and their bounds per text."""
+    data, bounds = arrays.flat(batch["text"])
+    starts, ends, bounds = arrays.word_spans(~arrays.is_blank(data), bounds)
+    words = arrays.span_hashes(data, starts, ends)
     shapes = _OPENING[data[starts]] * 4 + _OPENING[data[np.minimum(starts + 1, ends - 1)]]
     shapes = shapes * 4 + np.searchsorted(_LENGTH_STEPS, ends - starts, "right")
     shapes = shapes * (_CLOSING.max() + 1) + _CLOSING[data[ends - 1]]
-    known = arrays.positions_in(words, vocabulary)
-    tokens = np.where(known >= 0, _FIRST_WORD + known, _FIRST_SHAPE + shapes)
     repeats = arrays.ranges(0, np.diff(arrays.run_bounds(words, arrays.rows_of(bounds))))
-    tokens = np.where(repeats > 0, _FIRST_REPEAT + np.minimum(repeats, _COUNTED_REPEATS), tokens)
-    return tokens.astype(kneser_ney.TOKEN_TYPE), bounds
-
-
-def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """The bytes, the words' starts and ends, their bounds per text, and a hash of each word with its language."""
-    data, bounds = arrays.flat(batch["text"])
-    starts, ends, bounds = arrays.word_spans(~arrays.is_blank(data), bounds)
-    names, name_bounds = arrays.flat(batch["lang"])
-    languages = arrays.mix(arrays.span_hashes(names, name_bounds[:-1], name_bounds[1:]))
-    words = arrays.span_hashes(data, starts, ends) ^ np.repeat(languages, np.diff(bounds))
-    return data, starts, ends, bounds, words.view(np.int64)
-
-
-def _frequent_words(texts: DataFrame) -> np.ndarray:
-    """The hashes of the frequent words, counted over all documents; at most ``1 / FREQUENT_SHARE`` per language."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        seen: dict[str, list[np.ndarray]] = {}
-
-        def counted() -> Iterator[Columns]:
-            while seen:
-                lang, parts = seen.popitem()
-                words, counts = np.unique(np.concatenate(parts), return_counts=True)
-                yield {"lang": pa.repeat(lang, len(words)), "word": words, "count": counts}
-
-        for batch in slices(batches, "text"):
-            *_, bounds, words = _words(batch)
-            languages = batch["lang"].dictionary_encode()
-            language_of_word = np.repeat(languages.indices.to_numpy(), np.diff(bounds))
-            for number, lang in enumerate(languages.dictionary.to_pylist()):
-                seen.setdefault(lang, []).append(words[language_of_word == number])
-            if sum(len(part) for parts in seen.values() for part in parts) >= WORDS_PER_TALLY:
-                yield from counted()
-        yield from counted()
-
-    @saved_alone
-    def frequent_words(texts: DataFrame) -> DataFrame:
-        tallies = map_partitions(texts, tally, "lang string, word long, count long")
-        counts = save(tallies.groupBy("lang", "word").agg(F.sum("count").alias("count")), "words")
-        totals = save(counts.groupBy("lang").agg(F.sum("count").alias("total")), "totals")
-        shares = lookup_join(counts, totals, ["lang"]).withColumn("share", F.col("count") / F.col("total"))
-        return shares.where(F.col("share") >= FREQUENT_SHARE)
-
-    # With hundreds of languages, the token numbers go to the most common words and the others stand as their shapes.
-    numbered = frequent_words(texts).orderBy(F.desc("count"), "word").limit(MAX_FREQUENT_WORDS)
-    return numbered.select("word").toArrow()["word"].to_numpy()
+    shapes = np.where(repeats > 0, _FIRST_REPEAT + np.minimum(repeats, _COUNTED_REPEATS), _FIRST_SHAPE + shapes)
+    return words.astype(kneser_ney.HASH_TYPE), shapes.astype(kneser_ney.TOKEN_TYPE), bounds

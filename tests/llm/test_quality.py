@@ -2,12 +2,15 @@
 
 import math
 import random
+from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pytest
 
 from panelprep.llm import kneser_ney, queries
-from panelprep.llm.quality import drop_low_quality, rate_quality
+from panelprep.llm.corpus import DIGEST_BYTES
+from panelprep.llm.quality import HELD_OUT_ONE_IN, drop_low_quality, rate_quality
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, assert_other_columns_kept, bag, prose, words
 
@@ -39,6 +42,31 @@ def test_joined_weights_give_the_perplexity_of_the_recursive_definition(frame, o
     assert [perplexity for _, perplexity in measured] == pytest.approx(expected, rel=1e-5, nan_ok=True)
 
 
+def test_every_word_of_the_trusted_text_is_in_the_model(documents, frame, monkeypatch):
+    # Small blocks, so that scoring takes more than one pass.
+    monkeypatch.setattr(kneser_ney, "TOKENS_PER_BLOCK", 1_000)
+    texts = [prose(100, seed) for seed in range(60)]
+    numbers = {}
+    sentences = [[numbers.setdefault(word, 3 + len(numbers)) for word in text.split()] for text in texts]
+    folds = [crc32(sha256(text.encode()).digest()[:DIGEST_BYTES]) % HELD_OUT_ONE_IN for text in texts[:50]]
+    training = [sentence for sentence, fold in zip(sentences, folds) if fold]
+    vocabulary = {word for sentence in training for word in sentence}
+    assert len(vocabulary) > 1_000
+    model = brute_force.KneserNey(training, 3, possible_tokens=len(vocabulary | {"end", "unknown"}))
+
+    ratings = sorted(rate_quality(documents(enumerate(texts)), frame("doc_id long", *zip(range(50)))).collect())
+    assert [row.perplexity for row in ratings] == pytest.approx(list(map(model.perplexity, sentences)), rel=1e-9)
+
+
+def test_unknown_words_of_a_familiar_shape_are_rejected(documents, frame):
+    # Phrases and gibberish that are made up for the test. All words are rare and have the same shape.
+    draw = random.Random(0)
+    phrases = [" ".join("".join(draw.choices("abcdefghij", k=8)) for _ in range(10)) for _ in range(210)]
+    texts = [*(" ".join(draw.choices(phrases[:200], k=10)) for _ in range(201)), " ".join(phrases[200:])]
+    ratings = rate_quality(documents(enumerate(texts)), frame("doc_id long", *zip(range(200))))
+    assert [row.doc_id for row in ratings.where("NOT keep").collect()] == [201]
+
+
 def test_junk_goes_and_odd_rows_are_rated(documents, frame):
     # The junk is made up for the test.
     junk = ["!! ".join(words(80, 1)).upper(), " | ".join(words(80, 2)), "the " * 80, "%%% ".join(words(80, 3))]
