@@ -1,8 +1,9 @@
 """Finding and masking secrets, in built-in functions only and without a shuffle.
 
-Three patterns find secrets of known form. Beyond them, every long token is a candidate: a window slides over it,
-keeping a count per character and the entropy up to date as one character enters and one leaves. A token is a secret
-if some window is as random as its character class allows, unless the allow list explains it.
+Three patterns find secrets of known form. Beyond them, every long token is a candidate: a window slides over each
+run of a character class in it, keeping a count per character and the entropy up to date as one character enters and
+one leaves. The whole token is a secret if some window is as random as its class allows, unless the allow list
+explains it.
 """
 
 import math
@@ -31,17 +32,27 @@ CANDIDATE = rf"[A-Za-z0-9+/_-]{{{WINDOW},}}={{0,2}}"
 
 
 class CharacterClass(NamedTuple):
-    """A token that matches ``pattern`` is a secret if a window of it has at least ``bits`` per character."""
+    """A ``run`` that has what it ``needs`` is random if a window of it has at least ``bits`` per character."""
 
-    pattern: str
+    run: str
+    needs: str
     bits: float
 
 
-# The first that matches counts. Each limit is about two standard deviations below the entropy of a random window.
+# Each limit is about two standard deviations below the entropy of a random window.
+_DIGIT_AND_LETTER = r"^(?=.*[0-9])(?=.*[A-Za-z])"
 CHARACTER_CLASSES = (
-    CharacterClass(r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
-    CharacterClass(r"^(?=.*[0-9])(?=.*[A-Za-z])([A-Z0-9]+|[a-z0-9]+)=*$", 3.5),
-    CharacterClass(r"^(?=.*[A-Z])(?=.*[a-z])(?=.*[0-9+=])", 3.75),
+    CharacterClass(r"[0-9A-Fa-f]+", _DIGIT_AND_LETTER, 3.0),
+    CharacterClass(r"[a-z0-9]+=*", _DIGIT_AND_LETTER, 3.5),
+    CharacterClass(r"[A-Z0-9]+=*", _DIGIT_AND_LETTER, 3.5),
+    CharacterClass(CANDIDATE, r"^(?=.*[A-Z])(?=.*[a-z])(?=.*[0-9+=])", 3.75),
+)
+# A long run of small letters and digits isn't words if it has three numbers, letters without a vowel, or more
+# consonants in a row than words do.
+_CONSONANT = r"[b-df-hj-np-tv-xz]"
+_NOT_WORDS = (
+    rf"(?<![a-z0-9])(?=[a-z0-9]{{{WINDOW}}})[a-z0-9]*?"
+    rf"(?:[0-9][a-z]++[0-9]++[a-z]++[0-9]|(?<![A-Za-z]){_CONSONANT}{{2,}}+(?![a-z])|{_CONSONANT}{{5}})"
 )
 # Random-looking tokens that are public: UUIDs, integrity digests, placeholders, alphabets, and paths or names made of
 # words and numbers.
@@ -50,7 +61,7 @@ ALLOW_LIST = (
     r"^sha(1|256|384|512)-",
     r"(?i)example|placeholder|changeme|x{6}",
     r"(?i)abcdefgh|01234567",
-    r"^[/_-]?(?:(?:[A-Z]?[a-z]{2,}+|[0-9]++|[A-Z]++(?![^/_-])|v[0-9]++)[/_-]*+)++$",
+    rf"^(?!.*?{_NOT_WORDS})" r"[/_-]?(?:(?:[A-Z]?[a-z]{2,}+|[0-9]++|[A-Z]++(?![^/_-])|v[0-9]++)[/_-]*+)++$",
 )
 
 
@@ -159,11 +170,15 @@ def _slide(characters: Column, window: int, enough: Column | float) -> Column:
 
 
 def _looks_random(token: Column) -> Column:
-    def reaches(bits: Column) -> Column:
-        return F.when(bits.isNull(), False).otherwise(peak_entropy(token, enough=bits) >= bits)
+    def runs_of(kind: CharacterClass) -> Column:
+        runs = F.regexp_extract_all(token, F.lit(kind.run), 0)
+        scored = F.filter(runs, lambda run: (F.length(run) >= WINDOW) & run.rlike(kind.needs))
+        return F.transform(scored, lambda run: F.struct(run.alias("text"), F.lit(kind.bits).alias("bits")))
+
+    def is_random(run: Column) -> Column:
+        return peak_entropy(run.text, enough=run.bits) >= run.bits
 
-    limits = (F.when(token.rlike(kind.pattern), kind.bits) for kind in CHARACTER_CLASSES)
-    return evaluated_once(F.coalesce(*limits), reaches)
+    return F.exists(F.concat(*map(runs_of, CHARACTER_CLASSES)), is_random)
 
 
 def _covered_to(spans: Column) -> Column:

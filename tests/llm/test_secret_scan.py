@@ -54,6 +54,20 @@ def test_random_tokens_are_found_and_explained_ones_are_not(documents):
     ]
 
 
+def test_random_keys_are_found_with_and_without_prefixes(documents):
+    draw, prefixes = random.Random(0), ["", "sk_", "api-key-", "org/hooks/v2/"]
+    keys = ["".join(draw.choices(string.ascii_lowercase + string.digits, k=size)) for size in (20, 32) * 200]
+    groups = [[case(prefix + key) for key in keys] for prefix in prefixes for case in (str.lower, str.upper)]
+    masked = mask_secrets(documents(enumerate(map(" ".join, groups))), "#")
+    assert min(row.text.split().count("#") for row in masked.collect()) >= 0.95 * len(keys)
+
+
+def test_a_key_inside_a_name_is_masked_and_long_names_are_not(documents):
+    names = "internationalization2024 docs/annualreport2023summary lib/x86_64-linux-gnu/python3 html5DocumentParserBox"
+    docs = documents([(1, f"sk_k3v9x2m7q1z8w4b6n5t0 host.test/hooks/k3v9x2m7q1z8w4b6n5t0 {names}")])
+    assert mask_secrets(docs, "#").first().text == f"# host.# {names}"
+
+
 def test_the_allow_list_leaves_pattern_matches_alone(documents):
     docs = documents([(1, f"{RANDOM_TOKEN} token={RANDOM_TOKEN}")])
     assert spans_by_id(docs, allow_list=[]) == {1: [("entropy", 0, 24), ("assign", 25, 55)]}
