@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelprep.llm.jaccard_join import drop_near_duplicates
 from panelprep.llm.quality import drop_low_quality
-from panelprep.llm.queries import packing_plan, read_table, trusted_documents
+from panelprep.llm.queries import packed_pieces, read_table, trusted_documents
 from panelprep.llm.repeated_passages import remove_repeated_passages
 from panelprep.llm.secret_scan import mask_secrets
 from panelprep.llm.tasks import saved_alone
@@ -42,8 +42,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 1,024, one result row per piece. A null text is one end token."""
-    return packing_plan(docs)
+    """Place every row's tokens in sequences of 1,024, one row per piece with its ``ids``. Null is one end token."""
+    return packed_pieces(docs)
 
 
 STAGES = [

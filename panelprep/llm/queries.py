@@ -72,6 +72,12 @@ def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFr
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def packed_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """A :func:`packing_plan` whose pieces keep their ``ids``, so that ``assemble_sequences`` needs nothing else."""
+    pieces = cut_documents(docs, read_tokenizer(PACKING_TOKENIZER, tokenizer_folder), END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """The :func:`packing_plan` of all documents."""
     return packing_plan(read_table(spark, folder, "documents"), tokenizer_folder)

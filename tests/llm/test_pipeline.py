@@ -1,9 +1,14 @@
 """The five stages together."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from panelprep.llm.encoder import read_tokenizer
+from panelprep.llm.packing import assemble_sequences
+from panelprep.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
 from tests.llm.made_up import ODD_ROWS, assert_other_columns_kept, bag, prose, words
 
 PASSAGE = prose(60, seed=7)
@@ -53,5 +58,20 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder)
     assert bag(corpus_pipeline.run(spark, source).select(*pieces)) == bag(results[-1].select(*pieces))
 
 
+def test_sequences_can_be_built_from_the_last_result_alone(spark, documents, tmp_path):
+    texts = dict([*CLEAN[:5], (300, prose(900, seed=300))])
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    last_stage(spark, documents(texts.items()), str(tmp_path)).write.parquet(f"{tmp_path}/packed")
+    packed = spark.read.parquet(f"{tmp_path}/packed")
+
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    found = {doc_id: [] for doc_id in texts}
+    for row in packed.orderBy("piece").collect():
+        found[row.doc_id].extend(sequences[row.sequence_id][row.offset : row.offset + row.length])
+    tokenizer = Tokenizer.from_str(read_tokenizer(PACKING_TOKENIZER))
+    for doc_id, text in texts.items():
+        assert found[doc_id] == [*tokenizer.encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT]
+
+
 def test_an_empty_table_stays_empty(spark, folder):
     assert corpus_pipeline.run(spark, folder([])).isEmpty()
