@@ -2,6 +2,7 @@
 
 import io
 import math
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -29,6 +30,9 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Columns = Mapping[str, Any]
 
 _applications_with_code: set[str] = set()
+# For each session, the value of SHUFFLE_CLEANUP that each of its open scopes found.
+_open_scopes: dict[int, list[str]] = {}
+_scopes_lock = threading.Lock()
 
 
 def ship_code(spark: SparkSession) -> None:
@@ -122,13 +126,19 @@ def saved_alone(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 @contextmanager
 def _shuffles_removed_early(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each query's shuffle files when it ends. Later steps read saved tables and don't need them."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    """Have Spark drop each query's shuffle files when it ends. Later steps read saved tables and don't need them.
+
+    Jobs may run side by side in one session, so only the last scope to end puts back what the first one found.
+    """
+    with _scopes_lock:
+        found = _open_scopes.setdefault(id(spark), [])
+        found.append(spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        with _scopes_lock:
+            spark.conf.set(SHUFFLE_CLEANUP, found.pop())
 
 
 def _write(frame: DataFrame, folder: str) -> DataFrame:
