@@ -110,6 +110,23 @@ def is_blank(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """The bytes with A to Z in lower case."""
+    return data | (data - ord("A") < 26).view(np.uint8) << 5
+
+
+def span_values(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Spans of bytes that ascend and don't overlap, as a binary column."""
+    spans_and_gaps = as_binary(data, np.append(np.column_stack([starts, ends]), len(data)))
+    return spans_and_gaps.take(np.arange(0, 2 * len(starts), 2))
+
+
+def numbered(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The number of each value among the distinct ones, and those, in the order in which they first occur."""
+    encoded = pc.dictionary_encode(values)
+    return encoded.indices.to_numpy(), encoded.dictionary
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one to one into 64 bits."""
     values = values.astype(np.uint64)

@@ -1,5 +1,7 @@
 """Identifying documents and texts, in tables whose ids may be null or repeated."""
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A to Z, and no other letters, in lower case."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
+
+
 def text_digest() -> Column:
     """128 bits that stand for the column ``text``."""
     return F.substring(F.unhex(F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)), 1, DIGEST_BYTES)

@@ -1,7 +1,7 @@
 """The corpus operators with production settings, as reports over a folder of Parquet tables.
 
-Each takes a session and the folder, which holds ``documents``, ``labels``, ``embeddings`` and ``pages``. Long
-outputs are reported as digests, so that two runs can be compared cheaply.
+Each takes a session and the folder, which holds ``documents``, ``labels``, ``embeddings``, ``pages`` and
+``benchmark``. Long outputs are reported as digests, so that two runs can be compared cheaply.
 """
 
 import math
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from panelprep.llm import vector_search
 from panelprep.llm.chunked_bpe import encode_texts
+from panelprep.llm.collocations import mine_collocations
+from panelprep.llm.decontamination import covered_words, find_contamination
 from panelprep.llm.encoder import read_tokenizer
 from panelprep.llm.jaccard_join import near_duplicate_groups
 from panelprep.llm.packing import cut_documents, pack_pieces
@@ -28,6 +30,7 @@ PACKING_TOKENIZER, END_OF_DOCUMENT = "byte_bpe_50k.json", 2
 WORD_TOKENIZER = "word_bpe_49k.json"
 FOLDS, HELD_OUT_FOLD = 4, 2
 TOXIC_FROM = 0.3
+TOP_COLLOCATIONS = 2_000
 # Host, path and verdict.
 URL_RULES = (
     ("com", "/", ALLOW),
@@ -145,3 +148,21 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
+    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        covered_words(F.col("spans")).alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words, among those that occur ten times."""
+    return mine_collocations(read_table(spark, folder, "documents"), TOP_COLLOCATIONS)

@@ -103,3 +103,78 @@ class KneserNey:
     def perplexity(self, sentence: list[int]) -> float:
         grams = self.grams(sentence)
         return math.exp(-sum(math.log(self.probability(gram)) for gram in grams) / len(grams))
+
+
+def contamination(rows: list[tuple], items: list[tuple], window: int = 10) -> list[tuple]:
+    """``(doc_id, number of words, places of the hit words, sorted item ids)``."""
+
+    def words_of(text: str | None) -> tuple:
+        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode()))
+
+    owners = defaultdict(set)
+    for item_id, words in ((item_id, words_of(text)) for item_id, text in items):
+        for at in range(max(len(words) - window + 1, bool(words))):
+            owners[words[at : at + window]].add(item_id)
+    results, widths = [], {len(words) for words in owners}
+    for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in rows):
+        spans = [range(at, at + width) for width in widths for at in range(len(words) - width + 1)]
+        hits = {span: owners[key] for span in spans if (key := words[span.start : span.stop]) in owners}
+        listed = sorted({str(item_id) for ids in hits.values() for item_id in ids - {None}})
+        results.append((doc_id, len(words), tuple(sorted({at for span in hits for at in span})), tuple(listed)))
+    return results
+
+
+def one_edit_apart(words: set[str]) -> set[frozenset]:
+    pairs, by_pattern = set(), defaultdict(list)
+    for word in words:
+        for at in range(len(word)):
+            by_pattern[word[:at], word[at + 1 :]].append(word)
+            if (shorter := word[:at] + word[at + 1 :]) in words:
+                pairs.add(frozenset((word, shorter)))
+    return pairs | {frozenset(pair) for alike in by_pattern.values() for pair in combinations(alike, 2)}
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[A-Za-zÀ-ÿ]+", (text or "").encode().lower().decode())
+
+
+def variant_groups(occurrences: list[str], min_length: int = 7, min_count: int = 2, ratio: int = 10) -> list[tuple]:
+    counts = {word: n for word, n in Counter(occurrences).items() if len(word) >= min_length and n >= min_count}
+    near = defaultdict(list)
+    for one, other in one_edit_apart(set(counts)):
+        near[one].append(other)
+        near[other].append(one)
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items()}
+    forms = {word: form for word, form in best.items() if counts[form] >= ratio * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
+
+
+def phrase_counts(rows: list[tuple], max_words: int = 3) -> Counter:
+    """The count of each pair of language and words, for rows of id, text and language."""
+    counts = Counter()
+    for _, text, lang in rows:
+        for piece in re.split("[.,;:!?\n-\r]", (text or "").encode().lower().decode()):
+            words = tuple(re.findall("[^ \t]+", piece))
+            sized = ((at, size) for at in range(len(words)) for size in range(min(max_words, len(words) - at) + 1))
+            counts.update(("und" if lang is None else lang, words[at : at + size]) for at, size in sized)
+    return counts
+
+
+def collocations(rows: list[tuple], top: int, max_words: int = 3, min_count: int = 10) -> list[tuple]:
+    f = phrase_counts(rows, max_words)
+    candidates = {key: a for key, a in f.items() if len(key[1]) > 1 and a >= min_count}
+    dropped, scored = set(), defaultdict(list)
+    for (lang, words), a in candidates.items():
+        inner = {(lang, words[start:end]) for start, end in combinations(range(len(words) + 1), 2)} - {(lang, words)}
+        dropped |= {key for key in inner if 100 * a >= 50 * f[key]}
+    for (lang, words), a in candidates.items():
+        cuts = ((f[lang, words[:k]], f[lang, words[k:]]) for k in range(1, len(words)))
+        left, right = min(cuts, key=lambda cut: 10**6 * a * a // (cut[0] * cut[1]))
+        if (lang, words) not in dropped:
+            scored[lang].append((" ".join(words), a, left, right, f[lang, ()], 10**6 * a * a // (left * right)))
+    ranked = {lang: sorted(own, key=lambda row: (-row[5], -row[1], row[0].encode())) for lang, own in scored.items()}
+    return [(lang, rank, *row) for lang, own in ranked.items() for rank, row in enumerate(own[:top], 1)]
