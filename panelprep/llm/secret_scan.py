@@ -2,12 +2,13 @@
 
 Three patterns find secrets of known form. Beyond them, every long token is a candidate: a window slides over each
 run of a character class in it, keeping a count per character and the entropy up to date as one character enters and
-one leaves. The whole token is a secret if some window is as random as its class allows, unless the allow list
-explains it.
+one leaves. The whole token is a secret if some window is as random as its class allows. The segments of it that the
+allow list explains are left out, and only those.
 """
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -54,14 +55,14 @@ _NOT_WORDS = (
     rf"(?<![a-z0-9])(?=[a-z0-9]{{{WINDOW}}})[a-z0-9]*?"
     rf"(?:[0-9][a-z]++[0-9]++[a-z]++[0-9]|(?<![A-Za-z]){_CONSONANT}{{2,}}+(?![a-z])|{_CONSONANT}{{5}})"
 )
-# Random-looking tokens that are public: UUIDs, integrity digests, placeholders, alphabets, and paths or names made of
-# words and numbers.
+# Random-looking text that is public: UUIDs, integrity digests, paths or names made of words and numbers, placeholders
+# and alphabets.
 ALLOW_LIST = (
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
-    r"^sha(1|256|384|512)-",
+    r"^sha(1|256|384|512)-[A-Za-z0-9+/]++",
+    rf"^(?!.*?{_NOT_WORDS})" r"[/_-]?(?:(?:[A-Z]?[a-z]{2,}+|[0-9]++|[A-Z]++(?![^/_-])|v[0-9]++)[/_-]*+)++$",
     r"(?i)example|placeholder|changeme|x{6}",
     r"(?i)abcdefgh|01234567",
-    rf"^(?!.*?{_NOT_WORDS})" r"[/_-]?(?:(?:[A-Z]?[a-z]{2,}+|[0-9]++|[A-Z]++(?![^/_-])|v[0-9]++)[/_-]*+)++$",
 )
 
 
@@ -71,17 +72,18 @@ def secret_spans(
     """An array of ``(kind, start, end)``, with exclusive ends, by start and then as in ``KINDS``.
 
     Offsets count code points, or bytes if ``length`` is ``octet_length``. Matches of one kind are leftmost and don't
-    overlap; an assignment spans name and value. The regular expressions of ``allow_list`` suppress only ``entropy``
-    spans, and so does a span of another kind that contains one.
+    overlap; an assignment spans name and value. A span of another kind suppresses an ``entropy`` span inside it. The
+    regular expressions of ``allow_list`` apply in order, to ``entropy`` candidates only: a match excuses the segments
+    between ``/``, ``_`` and ``-`` that it touches.
     """
 
     def is_long_enough(match: Column) -> Column:
         return F.length(F.regexp_extract(match.text, ASSIGNMENT, 2)) >= SHORTEST_ASSIGNED_VALUE
 
     def is_secret(match: Column, covered_to: Column) -> Column:
-        is_allowed = match.text.rlike("|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)")
+        is_random = evaluated_once(reduce(_without_segments, allow_list, match.text), _looks_random)
         by_pattern = F.when(match.kind != KINDS.index("entropy"), True)
-        return by_pattern.when((match.end <= covered_to) | is_allowed, False).otherwise(_looks_random(match.text))
+        return by_pattern.when(match.end <= covered_to, False).otherwise(is_random)
 
     def secrets_among(matches: Column) -> Column:
         return evaluated_once(
@@ -139,7 +141,11 @@ def peak_entropy(token: Column, window: int = WINDOW, enough: Column | float = m
 
 
 def _slide(characters: Column, window: int, enough: Column | float) -> Column:
+    """The counts of all 128 characters are packed into a few longs, since every step copies them."""
     weight_of = F.lit([count * math.log2(max(count, 1)) for count in range(window + 1)])
+    bits = window.bit_length()
+    cells, shifts = zip(*((code // (63 // bits), code % (63 // bits) * bits) for code in range(128)))
+    cell_of, shift_of = F.lit(list(cells)), F.lit(list(shifts))
 
     def peak(so_far: Column) -> Column:
         return math.log2(window) - so_far.lightest / window
@@ -149,10 +155,9 @@ def _slide(characters: Column, window: int, enough: Column | float) -> Column:
 
     def counted(before: Column, position: Column, change: int) -> Column:
         def update(code: Column) -> Column:
-            count = before.counts[code]
-            counts = F.concat(
-                F.slice(before.counts, 1, code), F.array(count + change), F.slice(before.counts, code + 2, 128)
-            )
+            count = F.call_function("shiftright", before.counts[cell_of[code]], shift_of[code]) % 2**bits
+            added = F.call_function("shiftleft", F.lit(change).cast("long"), shift_of[code])
+            counts = F.transform(before.counts, lambda cell, at: cell + F.when(at == cell_of[code], added).otherwise(0))
             return state(counts, before.weight + weight_of[count + change] - weight_of[count], before.lightest)
 
         return evaluated_once(F.ascii(F.substring(characters, position, 1).cast("string")), update)
@@ -165,10 +170,14 @@ def _slide(characters: Column, window: int, enough: Column | float) -> Column:
         moved = evaluated_once(evaluated_once(shortened, lambda middle: counted(middle, position, 1)), recorded)
         return F.when(peak(before) >= enough, before).otherwise(moved)
 
-    empty = state(F.array_repeat(F.lit(0), 128), F.lit(0.0), F.lit(None).cast("double"))
+    empty = state(F.array_repeat(F.lit(0).cast("long"), cells[-1] + 1), F.lit(0.0), F.lit(None).cast("double"))
     return F.aggregate(F.sequence(F.lit(1), F.length(characters)), empty, step, peak)
 
 
+def _without_segments(token: Column, pattern: str) -> Column:
+    return F.regexp_replace(token, rf"(?<![^/_-])[^/_-]*?(?:{pattern})(?:(?<![/_-])[^/_-]*+)?", " ")
+
+
 def _looks_random(token: Column) -> Column:
     def runs_of(kind: CharacterClass) -> Column:
         runs = F.regexp_extract_all(token, F.lit(kind.run), 0)

@@ -68,6 +68,14 @@ def test_a_key_inside_a_name_is_masked_and_long_names_are_not(documents):
     assert mask_secrets(docs, "#").first().text == f"# host.# {names}"
 
 
+def test_an_allowed_word_excuses_only_its_own_segment(documents):
+    forms = ["test/examples/hooks/{}", "id01234567/{}", "{}/example", "placeholder_{}", "sha256-abc-{}"]
+    tokens = [form.format(key) for form in forms for key in (RANDOM_TOKEN, "k3v9x2m7q1z8w4b6n5t0")]
+    harmless = f"examples/Downloads/v2/Quickly_Jump-1984 docs/{RANDOM_TOKEN}EXAMPLE sha256-ab/{RANDOM_TOKEN}"
+    masked = mask_secrets(documents([(1, " ".join([*tokens, harmless]))]), "#")
+    assert masked.first().text == "# " * len(tokens) + harmless
+
+
 def test_the_allow_list_leaves_pattern_matches_alone(documents):
     docs = documents([(1, f"{RANDOM_TOKEN} token={RANDOM_TOKEN}")])
     assert spans_by_id(docs, allow_list=[]) == {1: [("entropy", 0, 24), ("assign", 25, 55)]}
