@@ -1,16 +1,26 @@
 """Equi-joins that hold up when one key has a large share of the rows."""
 
 import math
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from panelprep.functions.columns import all_quoted, column
-from panelprep.workspace import materialize, shuffle_partitions
+from panelprep.workspace import materialize_observing, run_concurrently, shuffle_partitions
 
 # A hot key is cut into pieces this much smaller than a partition, so that they spread evenly when hashed.
 PIECES_PER_PARTITION = 8
@@ -20,6 +30,8 @@ ROW_OVERHEAD, FIELD_OVERHEAD = 64, 16
 DECODED_ALLOWANCE = 8
 # Up to this many keys are handed to a scan as a list.
 MAX_LISTED_KEYS = 2_000
+# The nodes of a plan that make it worth keeping its result.
+COSTLY_STEPS = re.compile(r"^[ :+-]*(Aggregate|Deduplicate|Join|Window)\b", re.MULTILINE)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,8 +49,7 @@ def source_bytes(frame: DataFrame) -> int:
 
 def measured_bytes(frame: DataFrame) -> int:
     """The memory that the actual rows take in a hash table, however they are stored. This reads ``frame``."""
-    fields = (_field_bytes(column(one.name), one.dataType) for one in frame.schema)
-    return frame.agg(F.sum(sum(fields, F.lit(ROW_OVERHEAD)))).first()[0] or 0
+    return frame.agg(_total_bytes(frame)).first()[0]
 
 
 def is_stored_small(frame: DataFrame) -> bool:
@@ -105,8 +116,8 @@ def look_up(
     lookups are broadcast and the facts stay where they are. Otherwise ``attach`` runs on the distinct keys and
     one salted join carries its result to the facts, which are shuffled once however many lookups there are.
     """
-    lookups = [hinted_by_size(lookup) for lookup in lookups]
-    if all(fits_broadcast(lookup) for lookup in lookups):
+    lookups, fitting = zip(*run_concurrently(facts.sparkSession, _sized, lookups))
+    if all(fitting):
         return attach(facts, *lookups)
 
     key_pieces = _pieces_per_key(facts, keys)
@@ -152,6 +163,16 @@ def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -
     return rows.withColumn("_figures", whole_table).select(*all_quoted(rows.columns), "_figures.*")
 
 
+def _sized(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """:func:`hinted_by_size`, and whether that is a broadcast. A costly lookup is computed once, measuring it."""
+    if is_stored_small(lookup) and COSTLY_STEPS.search(lookup._jdf.queryExecution().analyzed().treeString()):
+        lookup, measured = materialize_observing(lookup, "lookup", size=_total_bytes(lookup))
+        fits = measured["size"] <= DECODED_ALLOWANCE * _threshold(lookup)
+    else:
+        fits = fits_broadcast(lookup)
+    return lookup.hint("broadcast" if fits else "merge"), fits
+
+
 @dataclass(frozen=True)
 class _Plan:
     """A frame, which equals any other with the same plan over sources of the same size."""
@@ -170,6 +191,11 @@ def _threshold(frame: DataFrame) -> int:
     return frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _total_bytes(frame: DataFrame) -> Column:
+    fields = (_field_bytes(column(one.name), one.dataType) for one in frame.schema)
+    return F.coalesce(F.sum(sum(fields, F.lit(ROW_OVERHEAD))), F.lit(0))
+
+
 def _field_bytes(value: Column, kind: DataType) -> Column:
     """``FIELD_OVERHEAD``, which holds a value of fixed width, and whatever else the value contains."""
     own = F.lit(FIELD_OVERHEAD).cast("long")
@@ -181,6 +207,8 @@ def _field_bytes(value: Column, kind: DataType) -> Column:
         case MapType():
             keys = _field_bytes(F.map_keys(value), ArrayType(kind.keyType))
             return keys + _field_bytes(F.map_values(value), ArrayType(kind.valueType))
+        case ArrayType(elementType=NumericType()):
+            return own * (1 + F.coalesce(F.array_size(value), F.lit(0)))
         case ArrayType():
             whole = F.aggregate(value, own, lambda so_far, item: so_far + _field_bytes(item, kind.elementType))
             return F.coalesce(whole, own)
@@ -189,7 +217,8 @@ def _field_bytes(value: Column, kind: DataType) -> Column:
 
 def _pieces_per_key(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys, with the number of ``_pieces`` that each one's rows are to be cut into."""
-    key_rows = materialize(facts.groupBy(*all_quoted(keys)).agg(F.count("*").alias("_rows")), "key-rows")
-    total = key_rows.agg(F.sum("_rows")).first()[0] or 1
+    counted = facts.groupBy(*all_quoted(keys)).agg(F.count("*").alias("_rows"))
+    key_rows, seen = materialize_observing(counted, "key-rows", rows=F.sum("_rows"))
+    total = seen["rows"] or 1
     piece_rows = math.ceil(total / (PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)))
     return key_rows.withColumn("_pieces", F.ceil(F.col("_rows") / piece_rows)).drop("_rows")

@@ -17,7 +17,7 @@ from typing import TypeVar
 import pyarrow as pa
 from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, TimestampType
 
@@ -105,6 +105,13 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def materialize_observing(frame: DataFrame, label: str, **figures: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, and aggregates over all rows that are taken on the way, with no further scan."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, *(value.alias(name) for name, value in figures.items())), label)
+    return stored, observation.get
+
+
 def settle(summary: DataFrame, label: str) -> DataFrame:
     """Compute per-group figures once. A few are kept in the plan itself; more are materialized."""
     rows = summary.take(MAX_LOCAL_ROWS + 1)

@@ -63,6 +63,19 @@ def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, configure,
     assert joined.count() == lookup.count()
 
 
+def test_a_costly_lookup_is_computed_once_for_its_measure_and_all_uses(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    joined = lookup_join(spark.range(500), spark.range(100).mapInArrow(counted, "id long").distinct(), ["id"])
+    assert "BroadcastHashJoin" in plan_of(joined)
+    assert joined.count() == len(joined.collect()) == seen.value == 100
+
+
 def test_nested_and_null_values_are_measured(frame):
     schema = "n int, `a.b` string, items array<struct<t: string>>, pairs map<string, int>"
     # A map is stored as two arrays.
