@@ -16,8 +16,7 @@ from panelprep.plans import (
     regression_studies,
 )
 from panelprep.sinks.files import write_parquet
-from panelprep.sources.inputs import Inputs, Source, open_inputs
-from panelprep.sources.schemas import POPULATION_SHARDS
+from panelprep.sources.inputs import Inputs, Source, open_inputs, population_tables
 from panelprep.workspace import local_frame, new_folder, run_concurrently, scratch_scope
 
 Datasets = Iterator[tuple[str, DataFrame]]
@@ -48,7 +47,7 @@ def _profile(spark: SparkSession, inputs: Inputs, export_folder: str) -> Dataset
     yield "project_nulls", projects.prune_sparse_columns(spark, inputs, f"{export_folder}/pruned_projects")
     yield "first_records", profiles.head_rows(spark, inputs)
     yield "amount_totals", profiles.amount_totals(spark, inputs)
-    yield "indicator_nulls", indicators.indicator_null_profile(spark, inputs, ["gdp_wide", *POPULATION_SHARDS])
+    yield "indicator_nulls", indicators.indicator_null_profile(spark, inputs, ["gdp_wide", *population_tables(inputs)])
 
 
 def _shards(spark: SparkSession, inputs: Inputs, export_folder: str) -> Datasets:

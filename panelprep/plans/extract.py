@@ -1,4 +1,4 @@
-"""The extract step: nine inputs, each from its own store, as the seven datasets that the transform takes."""
+"""The extract step: the inputs, each from its own store, as the seven datasets that the transform takes."""
 
 from collections import ChainMap
 from functools import reduce
@@ -11,7 +11,7 @@ from panelprep.plans.audits import shard_key_counts
 from panelprep.plans.etl import feature_layout
 from panelprep.plans.projects import data_columns
 from panelprep.sinks.table import Table
-from panelprep.sources.inputs import Inputs, Source, open_inputs
+from panelprep.sources.inputs import Inputs, Source, open_inputs, population_tables
 from panelprep.sources.schemas import POPULATION_SHARDS
 from panelprep.workspace import local_frame
 
@@ -27,10 +27,15 @@ DATASETS = {
 }
 
 
+def dataset_inputs(inputs: Inputs) -> dict[str, tuple[str, ...]]:
+    """``DATASETS`` as these inputs provide them: population may be one table instead of three shards."""
+    return DATASETS | {"population": population_tables(inputs)}
+
+
 def extract(spark: SparkSession, source: Source) -> Inputs:
-    """Open all nine inputs, failing on the first that is missing. Any job takes the result as its source."""
+    """Open every dataset's inputs, failing on the first that is missing. Any job takes the result as its source."""
     inputs = open_inputs(spark, source)
-    opened = {name: inputs[name] for names in DATASETS.values() for name in names}
+    opened = {name: inputs[name] for names in dataset_inputs(inputs).values() for name in names}
     return ChainMap(opened, inputs)
 
 
@@ -44,7 +49,7 @@ def extract_shapes(spark: SparkSession, source: Source, target: Table | None = N
     inputs = extract(spark, source)
     widths = [
         (dataset, len({column for name in names for column in data_columns(inputs[name])}))
-        for dataset, names in DATASETS.items()
+        for dataset, names in dataset_inputs(inputs).items()
     ]
     tallies = reduce(DataFrame.union, (_tally(inputs, dataset) for dataset in DATASETS))
     per_name = tallies.groupBy("dataset", "name").agg(F.sum("rows").alias("rows"), F.sum("known").alias("known"))
@@ -66,8 +71,8 @@ def lookup_entries(spark: SparkSession, source: Source) -> DataFrame:
 
 def _tally(inputs: Inputs, dataset: str) -> DataFrame:
     """Rows of ``(dataset, name, rows, known)`` that add up to the dataset's figures."""
-    table = inputs[DATASETS[dataset][0]]
-    if dataset == "population":
+    table, *later_shards = (inputs[name] for name in dataset_inputs(inputs)[dataset])
+    if later_shards:
         counts = shard_key_counts(inputs).where(F.col("stitched_rows") > 0)
         figures = counts.select("country_name", "stitched_rows", "stitched_known")
     elif year_columns(table):

@@ -2,13 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from panelprep.sources.files import CSV_DIALECT
+# RFC 4180: a header line, and quotes doubled inside quoted fields. Left unset, the last option is NUL and swallows
+# that character.
+CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """UTF-8 CSV with a header. Outer spaces are kept; null and ``''`` both become empty fields."""
+def write_csv(frame: DataFrame, path: str, max_records: int = 0) -> None:
+    """UTF-8 CSV with a header. Outer spaces are kept; null and ``''`` both become empty fields.
+
+    With ``max_records``, a new file begins after that many.
+    """
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    frame.write.options(**CSV_DIALECT, **untrimmed, emptyValue="", lineSep="\n").csv(path, mode="overwrite")
+    writer = frame.write.options(**CSV_DIALECT, **untrimmed, emptyValue="", lineSep="\n", maxRecordsPerFile=max_records)
+    writer.csv(path, mode="overwrite")
 
 
 def write_json(frame: DataFrame, path: str) -> None:

@@ -1,16 +1,15 @@
-"""CSV and JSON files that share one layout. For files that each have their own, see ``downloads``."""
+"""CSV and JSON files that make up one table. For files that are each a table of their own, see ``downloads``."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelprep.functions.columns import column, quoted
+from panelprep.functions.numbers import INTEGER, NUMBER
+from panelprep.sources.csv_records import read_records
 
-# RFC 4180: a header line, and quotes doubled inside quoted fields. Left unset, the last option is NUL and swallows
-# that character.
-CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # The members of an entry in iso_3166-1.json, and the registry's names for them.
 ISO_3166_MEMBERS = {
     "alpha_3": "country_code",
@@ -28,16 +27,30 @@ def read_csv(
     schema: StructType | str | None = None,
     infer_types: bool = False,
     multi_line: bool = True,
-    null_token: str = "",
+    null_tokens: Sequence[str] = (),
+    position: str | None = None,
 ) -> DataFrame:
-    """CSV with a header. Without a schema every column is text, unless ``infer_types`` pays for a second pass.
+    """CSV files, each read by its own header and in as many tasks as its size asks for; see ``read_records``.
 
-    Empty fields and ``null_token`` are null. Quoted fields may hold line breaks, so one file is read by one
-    task; where none does, ``multi_line=False`` lets large files be split. A header that contradicts the schema fails
-    the read.
+    Without a schema every column is text, unless ``infer_types`` finds that it holds only numbers. A header that
+    contradicts a given schema fails the read. Empty fields and ``null_tokens`` are null, quoted or not. ``position``
+    names a first column that numbers the records from 0 in file order; files that have such a column keep their own.
     """
-    reader = spark.read.options(**CSV_DIALECT, inferSchema=infer_types, multiLine=multi_line, nullValue=null_token)
-    return reader.csv(path, schema, enforceSchema=schema is None)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records, names = read_records(spark, path, multi_line, schema and schema.names)
+    numbers = [F.col("position").alias(position)] if position and position not in names else []
+    fields = (column(place).alias(name) for place, name in zip(records.columns[1:], names))
+    texts = without_null_tokens(records.select(*numbers, *fields), null_tokens)
+    if schema:
+        return texts.withColumns({field.name: column(field.name).try_cast(field.dataType) for field in schema})
+    return _with_numbers(texts, names) if infer_types and names else texts
+
+
+def without_null_tokens(frame: DataFrame, tokens: Sequence[str]) -> DataFrame:
+    """``frame`` with null in place of each text that is exactly one of the ``tokens``."""
+    tokens = [tokens] if isinstance(tokens, str) else list(tokens)
+    texts = [name for name, kind in frame.dtypes if kind == "string" and tokens]
+    return frame.withColumns({name: F.when(~column(name).isin(tokens), column(name)) for name in texts})
 
 
 def read_json(
@@ -69,3 +82,13 @@ def read_iso_3166(spark: SparkSession, path: str) -> DataFrame:
     members = ", ".join(f"{member}: string" for member in ISO_3166_MEMBERS)
     entries = read_json(spark, path, f"`3166-1` array<struct<{members}>>").select(F.inline(column("3166-1")))
     return entries.withColumnsRenamed(ISO_3166_MEMBERS)
+
+
+def _with_numbers(texts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Cast each column whose values are all integers, or all numbers."""
+
+    def kind(values: Column) -> Column:
+        return F.when(F.every(values.rlike(INTEGER)), "bigint").when(F.every(values.rlike(NUMBER)), "double")
+
+    kinds = texts.agg(*(kind(column(name)) for name in names)).first()
+    return texts.withColumns({name: column(name).cast(found) for name, found in zip(names, kinds) if found})

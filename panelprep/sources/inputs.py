@@ -1,8 +1,9 @@
-"""The named inputs of the jobs, from a folder of Parquet tables or from the stores a settings file lists."""
+"""The named inputs of the jobs, from what lies in a folder or from the stores a settings file lists."""
 
 import os
 import tomllib
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -16,8 +17,10 @@ from panelprep.operators.joins import lookup_join
 from panelprep.operators.ordering import with_row_index
 from panelprep.operators.reshape import year_columns
 from panelprep.sources import downloads, files
+from panelprep.sources.csv_records import MalformedCsv
 from panelprep.sources.jdbc import Database
 from panelprep.sources.schemas import (
+    CHANGE_NO,
     INDICATOR_HEADERS,
     OPTIONAL_SCHEMAS,
     POPULATION_SHARDS,
@@ -28,11 +31,28 @@ from panelprep.sources.schemas import (
     wide_schemas,
 )
 from panelprep.sources.sqlite import read_sqlite
-from panelprep.workspace import materialize
+from panelprep.workspace import hadoop_path, materialize
 
 Inputs = Mapping[str, DataFrame]
 Source = str | os.PathLike | Inputs
 
+# What exports of records write for a missing value. In a lookup it may be a code, and stays.
+EXPORT_NULL_TOKENS = ("NA",)
+# The stores that a folder's files and subfolders are taken for, by their endings; the first that is there counts.
+STORES_BY_ENDING = {
+    "csv": {"kind": "csv"},
+    "jsonl": {"kind": "json", "lines": True},
+    "json": {"kind": "json"},
+    "db": {"kind": "sqlite"},
+    "sqlite": {"kind": "sqlite"},
+}
+STORES_BY_FILE_NAME = {
+    "name_overrides.json": {"kind": "json_mapping"},
+    "non_countries.json": {"kind": "json_list", "member": "non_countries"},
+    "country_registry.json": {"kind": "iso_3166"},
+    "indicator_files": {"kind": "downloads"},
+}
+
 
 class SourceError(RuntimeError):
     """An input is missing or cannot be opened."""
@@ -41,7 +61,7 @@ class SourceError(RuntimeError):
 def open_inputs(spark: SparkSession, source: Source) -> Inputs:
     """The inputs by the names in ``SCHEMAS``. ``source`` is one of:
 
-    - a folder that holds each as ``<name>.parquet``;
+    - a folder that holds each as ``<name>.parquet``, or in another form that :func:`discover_stores` knows;
     - a ``.toml`` file with the arguments of :class:`StoredInputs`, in which ``${VARIABLES}`` are expanded;
     - a mapping from names to DataFrames, which is returned as it is.
     """
@@ -59,13 +79,28 @@ def population_tables(inputs: Inputs) -> tuple[str, ...]:
     return (WHOLE_POPULATION,) if WHOLE_POPULATION in list(inputs) else POPULATION_SHARDS
 
 
+def discover_stores(spark: SparkSession, folder: str) -> dict[str, dict | None]:
+    """The inputs that lie in ``folder``: None for a Parquet table, or else the store that its name suggests."""
+    file_system, path = hadoop_path(spark, folder)
+    listed = {entry.getPath().getName() for entry in file_system.listStatus(path)} if file_system.exists(path) else ()
+    found = {}
+    for name, schema in (SCHEMAS | OPTIONAL_SCHEMAS).items():
+        forms = {f"{name}.parquet": None} | {f"{name}.{ending}": store for ending, store in STORES_BY_ENDING.items()}
+        forms |= {entry: store for entry, store in STORES_BY_FILE_NAME.items() if entry.partition(".")[0] == name}
+        if entry := next((entry for entry in forms if entry in listed), None):
+            is_export = entry.endswith(".csv") and schema.names[0] in (ROW_NO, CHANGE_NO)
+            options = {"path": f"{folder}/{entry}", "null_tokens": EXPORT_NULL_TOKENS if is_export else ()}
+            found[name] = forms[entry] and forms[entry] | options
+    return found
+
+
 def _read_jdbc(spark: SparkSession, table: str, split_by: str | None = None, **connection: Any) -> DataFrame:
     return Database(**connection).read(spark, table, split_by)
 
 
 READERS: Mapping[str, Callable[..., DataFrame]] = {
     "parquet": lambda spark, path: spark.read.parquet(path),
-    "csv": files.read_csv,
+    "csv": partial(files.read_csv, position=ROW_NO),
     "json": files.read_json,
     "json_mapping": lambda spark, path: files.read_json_mapping(spark, path, ("country_name", "country_code")),
     "json_list": lambda spark, path, member: files.read_json_list(spark, path, member, "country_name"),
@@ -80,8 +115,9 @@ READERS: Mapping[str, Callable[..., DataFrame]] = {
 class StoredInputs(Mapping[str, DataFrame]):
     """Inputs that are opened on first use, so a job needs only the ones it reads.
 
-    ``stores`` gives an input a ``kind``, which is a key of ``READERS``, and that reader's arguments. All other
-    inputs are read from ``folder`` with their declared schemas, the indicators from the first to the last of
+    ``stores`` gives an input a ``kind``, which is a key of ``READERS``, and that reader's arguments. Any store
+    may also list ``null_tokens``: the texts that mean a missing value in it. All other inputs are taken from
+    ``folder``. Its Parquet tables are read with their declared schemas, the indicators from the first to the last of
     ``years``.
     """
 
@@ -92,9 +128,11 @@ class StoredInputs(Mapping[str, DataFrame]):
         stores: Mapping[str, Mapping] | None = None,
         years: Sequence[int] = YEARS,
     ) -> None:
-        self._spark, self._folder, self._stores = spark, folder, dict(stores or {})
+        found = discover_stores(spark, folder) if folder else {}
+        self._spark, self._folder = spark, folder
+        self._stores = {name: store for name, store in found.items() if store} | dict(stores or {})
         self._schemas = SCHEMAS | OPTIONAL_SCHEMAS | wide_schemas(range(years[0], years[-1] + 1))
-        self._names = list((SCHEMAS if folder else {}) | self._stores)
+        self._names = list((SCHEMAS if folder else {}) | found | self._stores)
         self._opened: dict[str, DataFrame] = {}
         for name, store in self._stores.items():
             if name not in self._schemas:
@@ -113,14 +151,15 @@ class StoredInputs(Mapping[str, DataFrame]):
             schema = self._schemas[name]
             try:
                 self._opened[name] = self._open(name, schema)
-            except (PySparkException, Py4JJavaError, OSError, LookupError) as error:
+            except (PySparkException, Py4JJavaError, OSError, LookupError, MalformedCsv) as error:
                 raise SourceError(f"Cannot open the input {name!r}: {error}") from error
         return self._opened[name]
 
     def _open(self, name: str, schema: StructType) -> DataFrame:
         if name in self._stores:
             options = dict(self._stores[name])
-            return conform(READERS[options.pop("kind")](self._spark, **options), schema)
+            read, null_tokens = READERS[options.pop("kind")], options.pop("null_tokens", ())
+            return conform(files.without_null_tokens(read(self._spark, **options), null_tokens), schema)
         if self._folder is None:
             raise LookupError("it has no store, and there is no folder")
         return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
@@ -147,7 +186,9 @@ def _numbered(frame: DataFrame) -> DataFrame:
     as_read = F.monotonically_increasing_id().alias(ROW_NO)
     try:
         file = frame.metadataColumn("_metadata")
-        placed = frame.select(as_read, "*", file.file_path.alias("_file"), file.file_block_start.alias("_offset"))
+        # Paths are URIs, in which a plus sign stands for itself.
+        name = F.url_decode(F.replace(file.file_path, F.lit("+"), F.lit("%2B")))
+        placed = frame.select(as_read, "*", name.alias("_file"), file.file_block_start.alias("_offset"))
     except AnalysisException:
         return materialize(frame.select(as_read, "*"), "numbered")
     # Spark reads the largest files first. The low bits of its number count a task's rows, and the rank of the

@@ -1,136 +1,221 @@
-"""A table spread over SQLite files, read by the executors with Python's own ``sqlite3``.
+"""A table spread over SQLite files, as a Spark data source that executors read with Python's own ``sqlite3``.
 
-Files on a mounted file system are read in ranges of row ids, so one large file keeps many tasks busy. SQLite
-cannot open a file on HDFS or an object store; those are loaded into memory whole, one file per task.
+Files on a mounted file system are read in ranges of row ids, so one large file keeps many tasks busy. SQLite cannot
+open a file on HDFS or an object store; a task streams such a file to its own disk first. Rows are fetched in batches,
+and no database is ever held in memory.
 """
 
+import json
 import math
 import sqlite3
 import sys
-from collections.abc import Iterator
-from contextlib import closing
-from itertools import accumulate
+import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, closing, contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
 
 from panelprep.functions.columns import column
-from panelprep.sources.jdbc import sql_name
-from panelprep.workspace import hadoop_path, local_frame
+from panelprep.workspace import hadoop_path, materialize
 
 BYTES_PER_TASK = 32 * 1024 * 1024
 ROWS_PER_BATCH = 10_000
-
-# The functions that tasks call travel with them, so executors don't need this package installed.
+# The values of one statement, well within what any SQLite takes.
+MAX_PARAMETERS = 900
+COMPARISONS = {
+    datasource.EqualTo: "=",
+    datasource.GreaterThan: ">",
+    datasource.GreaterThanOrEqual: ">=",
+    datasource.LessThan: "<",
+    datasource.LessThanOrEqual: "<=",
+    datasource.In: "IN",
+}
+# Hadoop's schemes that Arrow knows by another name.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+# The code that tasks call travels with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_sqlite(
     spark: SparkSession,
     path: str,
-    table: str,
+    table: str | None = None,
     schema: StructType | str | None = None,
     bytes_per_task: int = BYTES_PER_TASK,
+    where: Column | str | None = None,
+    copy: bool = False,
 ) -> DataFrame:
-    """The rows of ``table`` in every file that matches the glob ``path``.
+    """The rows of ``table``, by default the only one, in every file that matches the glob ``path``.
 
-    Without a schema, which only mounted files can do without, all columns are read as text. As with Spark's own
-    readers, a ``file:`` path must be mounted on every machine.
+    Without a schema all columns are read as text. With a Spark condition ``where``, only its rows are read, once, and
+    materialized; its comparisons, lists and tests for null reach SQLite, so the others are never fetched. As with
+    Spark's own readers, a ``file:`` path must be mounted on every machine. With ``copy`` such files are fetched too,
+    for mounts on which SQLite cannot lock.
     """
     file_system, pattern = hadoop_path(spark, path)
-    found = [(status.getPath().toUri(), status.getLen()) for status in file_system.globStatus(pattern) or []]
-    if not found:
+    files = {}
+    for status in file_system.globStatus(pattern) or []:
+        uri = status.getPath().toUri()
+        if uri.getScheme() == "file" and not copy:
+            files[uri.getPath()] = max(1, math.ceil(status.getLen() / bytes_per_task))
+        else:
+            scheme = ARROW_SCHEMES.get(uri.getScheme(), uri.getScheme())
+            files[f"{scheme}://{uri.getRawAuthority() or ''}{uri.getRawPath()}"] = 1
+    if not files:
         raise FileNotFoundError(f"No SQLite file matches {path}")
-    mounted = {uri.getPath(): size for uri, size in found if uri.getScheme() == "file"}
 
-    if schema is None and not mounted:
-        raise ValueError(f"Reading {path} needs a schema, because it isn't on a mounted file system")
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    names = schema.names if schema else _column_names(min(mounted), table)
-    # A SQLite column may mix types, so cells travel as text and Spark casts them.
-    as_text = StructType([StructField(name, StringType()) for name in names])
-    query = f"SELECT {', '.join(f't.{sql_name(name)}' for name in names)} FROM {sql_name(table)} AS t"
-
-    if mounted:
-        parts = {file: max(1, math.ceil(size / bytes_per_task)) for file, size in mounted.items()}
-        cells = _read_ranges(spark, parts, table, query, as_text)
-    else:
-        cells = _read_images(spark, path, query, as_text)
-    return cells.select(*(column(field.name).cast(field.dataType) for field in schema or as_text))
-
-
-def _read_ranges(spark: SparkSession, parts: dict[str, int], table: str, query: str, schema: StructType) -> DataFrame:
-    """One task for each part of each file. It looks up its own range, so planning opens no file."""
-    arrow_schema = to_arrow_schema(schema)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task in (task for batch in batches for task in batch.to_pylist()):
-            with closing(_open(task["file"])) as database:
-                own_rows = _range(database, task["file"], table, task["part"], task["parts"])
-                yield from _fetch(database, f"{query} WHERE {own_rows}", task["file"], arrow_schema)
-
-    listed = zip(parts, parts.values(), accumulate(parts.values(), initial=0))
-    files = local_frame(spark, listed, "file string, parts int, first_task int")
-    tasks = files.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return tasks.repartitionById(sum(parts.values()), F.col("first_task") + F.col("part")).mapInArrow(read, schema)
-
-
-def _read_images(spark: SparkSession, path: str, query: str, schema: StructType) -> DataFrame:
-    arrow_schema = to_arrow_schema(schema)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            with closing(sqlite3.connect(":memory:")) as database:
-                database.deserialize(file["content"])
-                yield from _fetch(database, query, file["path"], arrow_schema)
-
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(read, schema)
-
-
-def _fetch(database: sqlite3.Connection, query: str, file: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    cursor = _execute(database, query, file)
-    while rows := cursor.fetchmany(ROWS_PER_BATCH):
-        yield pa.record_batch([_text_array(cells) for cells in zip(*rows)], schema)
-
-
-def _text_array(cells: tuple) -> pa.Array:
-    try:
-        return pa.array(cells, pa.string())
-    except pa.ArrowTypeError:
-        # Unlike SQLite's own conversion, str() keeps every digit of a float.
-        return pa.array([cell if cell is None else str(cell) for cell in cells], pa.string())
-
-
-def _open(file: str) -> sqlite3.Connection:
-    return sqlite3.connect(f"{Path(file).as_uri()}?mode=ro", uri=True)
-
-
-def _execute(database: sqlite3.Connection, query: str, file: str) -> sqlite3.Cursor:
-    try:
-        return database.execute(query)
-    except sqlite3.DatabaseError as error:
-        raise LookupError(f"Cannot read the SQLite file {file}: {error}") from error
-
-
-def _column_names(file: str, table: str) -> list[str]:
-    with closing(_open(file)) as database:
-        return [name for name, *_ in _execute(database, f"SELECT * FROM {sql_name(table)}", file).description]
-
-
-def _range(database: sqlite3.Connection, file: str, table: str, part: int, parts: int) -> str:
-    """The condition for one of ``parts`` ranges of row ids. Without row ids, the first part has all rows."""
-    ends = ", ".join(f"(SELECT {end}(_rowid_) FROM {sql_name(table)})" for end in ("min", "max"))
+    if table is None or schema is None:
+        table, names = _described(min(files), table)
+        schema = schema or StructType([StructField(name, StringType()) for name in names])
+    # A SQLite column may mix types. Cells that aren't plain numbers travel as text, and Spark casts them.
+    fetched = StructType([StructField(one.name, one.dataType if _is_number(one) else StringType()) for one in schema])
+    spark.dataSource.register(SqliteSource)
+    options = {"files": json.dumps(files), "table": table, "filtering": where is not None}
+    rows = spark.read.load(format=SqliteSource.name(), schema=fetched, **options)
+    rows = rows.select(*(column(field.name).cast(field.dataType) for field in schema))
+    if where is None:
+        return rows
+    # Spark 4.1 applies the filters that it last gave a Python source to every scan of it, and so loses rows. A source
+    # that takes filters must therefore be scanned only once.
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    return materialize(rows.where(where), "sqlite")
+
+
+class SqliteSource(DataSource):
+    """The source behind :func:`read_sqlite`. ``files`` is a JSON object of locations and their numbers of parts."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "panelprep_sqlite"
+
+    def reader(self, schema: StructType) -> "SqliteReader":
+        reader = FilteringReader if self.options["filtering"] == "true" else SqliteReader
+        return reader(json.loads(self.options["files"]), self.options["table"], schema)
+
+
+@dataclass
+class _Part(InputPartition):
+    """One of the ranges of row ids of a file. The task looks up its bounds, so planning opens no file."""
+
+    file: str
+    number: int
+    parts: int
+
+
+class SqliteReader(DataSourceReader):
+    """The scan of a table, with a task for each part of each file."""
+
+    def __init__(self, files: dict[str, int], table: str, schema: StructType) -> None:
+        self._files, self._table, self._schema = files, table, schema
+        self._conditions, self._parameters = [], []
+
+    def partitions(self) -> list[_Part]:
+        return [_Part(file, number, parts) for file, parts in sorted(self._files.items()) for number in range(parts)]
+
+    def read(self, part: _Part) -> Iterator[pa.RecordBatch]:
+        layout, columns = to_arrow_schema(self._schema), ", ".join(f"t.{_quoted(name)}" for name in self._schema.names)
+        with _opened(part.file) as database:
+            conditions = " AND ".join([_range(database, self._table, part), *self._conditions])
+            query = f"SELECT {columns} FROM {_quoted(self._table)} AS t WHERE {conditions}"
+            cursor = database.execute(query, self._parameters)
+            while rows := cursor.fetchmany(ROWS_PER_BATCH):
+                yield pa.record_batch([_array(cells, field.type) for cells, field in zip(zip(*rows), layout)], layout)
+
+
+class FilteringReader(SqliteReader):
+    """A scan that takes the filters that Spark hands down."""
+
+    def pushFilters(self, filters: list[Filter]) -> list[Filter]:
+        """Let SQLite rule out the rows that it can. Spark still checks the rest, since cells may have any type."""
+        for condition, parameters in filter(None, map(self._translated, filters)):
+            if len(self._parameters) + len(parameters) <= MAX_PARAMETERS:
+                self._conditions.append(condition)
+                self._parameters += parameters
+        return filters
+
+    def _translated(self, wanted: Filter) -> tuple[str, list] | None:
+        """A condition that holds for every row that passes the filter, with its parameters."""
+        if not isinstance(wanted, (*COMPARISONS, datasource.IsNull, datasource.IsNotNull)):
+            return None
+        field = self._schema[wanted.attribute[0]]
+        cell = f"t.{_quoted(field.name)}"
+        if type(wanted) not in COMPARISONS:
+            return f"{cell} IS {'' if isinstance(wanted, datasource.IsNull) else 'NOT '}NULL", []
+        values = list(wanted.value) if isinstance(wanted, datasource.In) else [wanted.value]
+        # Beyond 2 to the 53rd, integers that SQLite tells apart are equal as doubles. It has no NaN at all.
+        if field.dataType == DoubleType() and not all(abs(float(value or 0)) < 2**53 for value in values):
+            return None
+        # Any collation takes equal texts for equal, but only this one orders them as Spark does.
+        operator = COMPARISONS[type(wanted)]
+        compared = cell if operator in ("=", "IN") else f"{cell} COLLATE BINARY"
+        # SQLite sorts numbers before texts and those before blobs, so ranges let the cells of other kinds through.
+        other_kinds = (f"unlikely({cell} {side})" for side in ([">= ''"] if _is_number(field) else ["< ''", ">= x''"]))
+        return f"({compared} {operator} ({', '.join('?' * len(values))}) OR {' OR '.join(other_kinds)})", values
+
+
+def _is_number(field: StructField) -> bool:
+    return isinstance(field.dataType, IntegralType | DoubleType)
+
+
+def _array(cells: Sequence, kind: pa.DataType) -> pa.Array:
+    expected = str if kind == pa.string() else float if kind == pa.float64() else int
+    if set(map(type, cells)) <= {expected, type(None)}:
+        return pa.array(cells, kind)
+    # Unlike SQLite's own conversion, str() keeps every digit of a float.
+    return pa.array([str(cell) if isinstance(cell, int | float) else cell for cell in cells], pa.string()).cast(kind)
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+@contextmanager
+def _opened(file: str) -> Iterator[sqlite3.Connection]:
+    """A read-only connection to a mounted path, or to a passing copy of what a URI names."""
+    with ExitStack() as stack:
+        local = file
+        if "://" in file:
+            local = f"{stack.enter_context(tempfile.TemporaryDirectory())}/copy.db"
+            pyarrow.fs.copy_files(file, local)
+        try:
+            yield stack.enter_context(closing(sqlite3.connect(f"{Path(local).as_uri()}?mode=ro", uri=True)))
+        except sqlite3.DatabaseError as error:
+            raise LookupError(f"Cannot read the SQLite file {file}: {error}") from error
+
+
+def _described(file: str, table: str | None) -> tuple[str, list[str]]:
+    """The table's name and those of its columns."""
+    with _opened(file) as database:
+        listing = "SELECT name FROM sqlite_master WHERE type = 'table' AND name NOT GLOB 'sqlite_*'"
+        tables = [table] if table else [name for (name,) in database.execute(listing)]
+        if len(tables) != 1:
+            raise LookupError(f"Name the table to read from {file}, which has {tables}")
+        return tables[0], _column_names(database, tables[0])
+
+
+def _column_names(database: sqlite3.Connection, table: str) -> list[str]:
+    return [name for name, *_ in database.execute(f"SELECT * FROM {_quoted(table)} LIMIT 0").description]
+
+
+def _range(database: sqlite3.Connection, table: str, part: _Part) -> str:
+    """The condition for the row ids of a part. Without row ids, the first part has all rows."""
+    ends = ", ".join(f"(SELECT {end}(_rowid_) FROM {_quoted(table)})" for end in ("min", "max"))
     try:
         low, high = database.execute(f"SELECT {ends}").fetchone()
     except sqlite3.DatabaseError:
         # Views and WITHOUT ROWID tables have no row ids to cut by.
         low = high = None
-    if "_rowid_" in _column_names(file, table) or low is None:
-        return "FALSE" if part else "TRUE"
-    start, stop = (low + (high - low + 1) * at // parts for at in (part, part + 1))
+    if "_rowid_" in _column_names(database, table) or low is None or part.parts == 1:
+        return "FALSE" if part.number else "TRUE"
+    start, stop = (low + (high - low + 1) * at // part.parts for at in (part.number, part.number + 1))
     return f"_rowid_ BETWEEN {start} AND {stop - 1}" if start < stop else "FALSE"

@@ -4,20 +4,22 @@ import json
 import os
 import sqlite3
 from contextlib import closing
+from functools import partial
 
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import datasource
 from pyspark.sql.types import StructType
 
 from panelprep.plans import indicator_files
-from panelprep.plans.extract import extract_shapes
+from panelprep.plans.extract import extract, extract_shapes
 from panelprep.plans.features import project_features
 from panelprep.sinks.files import write_csv, write_json
 from panelprep.sinks.jdbc import JdbcTable
 from panelprep.sources import downloads, files, sqlite
 from panelprep.sources.inputs import SourceError, StoredInputs, conform, open_inputs
-from panelprep.sources.schemas import SCHEMAS
+from panelprep.sources.schemas import PROJECT_FIELDS, REGISTRY_FIELDS, SCHEMAS
 from tests.compare import assert_rows
 from tests.tables import TEXTS
 
@@ -79,7 +81,7 @@ def test_the_years_that_are_read_can_be_chosen(spark, frame, tmp_path):
 def test_csv_is_text_unless_types_are_asked_for(spark, tmp_path):
     (tmp_path / "wide.csv").write_text("Country Name,1960,1961,\nNA,007,1.5,\n")
     assert_rows(files.read_csv(spark, str(tmp_path)), [("NA", "007", "1.5", None)])
-    assert_rows(files.read_csv(spark, str(tmp_path), infer_types=True, null_token="NA"), [(None, 7, 1.5, None)])
+    assert_rows(files.read_csv(spark, str(tmp_path), infer_types=True, null_tokens=["NA"]), [(None, 7, 1.5, None)])
 
 
 def test_csv_with_other_headers_than_the_schema_fails(spark, tmp_path):
@@ -136,10 +138,38 @@ def test_sqlite_files_are_read_in_ranges(spark, tmp_path):
     assert sorted(table.collect()) == rows
 
 
-def test_sqlite_files_that_are_not_mounted_are_read_from_memory(spark, tmp_path):
-    make_sqlite(tmp_path / "a.db", "(a)", [("x",), (2,), (None,)])
-    cells = sqlite._read_images(spark, str(tmp_path), "SELECT a FROM cells", StructType.fromDDL("a string"))
-    assert_rows(cells, [("x",), ("2",), (None,)])
+def test_sqlite_files_that_cannot_be_opened_in_place_are_streamed_to_the_task(spark, tmp_path):
+    make_sqlite(tmp_path / "a 100%.db", "(a)", [("x",), (2,), (None,)])
+    assert_rows(sqlite.read_sqlite(spark, f"{tmp_path}/*.db", copy=True), [("x",), ("2",), (None,)])
+
+
+def test_a_filter_reaches_sqlite(spark, tmp_path):
+    # The second row's text is corrupted on purpose, so that fetching it fails.
+    make_sqlite(tmp_path / "a.db", "(id, text)", [(1, "fine"), (2, b"\xff")])
+    read = partial(sqlite.read_sqlite, spark, str(tmp_path / "a.db"), "cells", "id int, text string")
+    assert_rows(read(where="id < 2"), [(1, "fine")])
+    with pytest.raises(Exception, match="(?i)utf.?8"):
+        read(where="id % 2 = 1")
+
+
+def test_filters_lose_no_cell_whatever_its_storage_class_or_collation(spark, tmp_path):
+    rows = [(1, 7, 7), (2, "7", "7"), (3, "007", "a"), (4, 70, "A"), (5, None, None), (6, 7.5, 7.5), (7, 3, b"7")]
+    make_sqlite(tmp_path / "a.db", "(id, n, text COLLATE NOCASE)", rows)
+    read = partial(sqlite.read_sqlite, spark, str(tmp_path / "a.db"), "cells", "id int, n double, text string")
+    cases = {"n = 7": [1, 2, 3], "text IN ('7', 'a')": [1, 2, 3, 7], "text > 'B'": [3], "n IS NULL": [5]}
+    for where, ids in cases.items():
+        assert_rows(read(where=where).select("id"), zip(ids))
+    whole = read()
+    assert whole.where("id = 1").union(whole.where("id = 2")).count() == 2 and whole.count() == 7
+
+
+def test_a_filter_can_use_an_index(tmp_path):
+    make_sqlite(tmp_path / "a.db", "(code TEXT UNIQUE, name)", [])
+    reader = sqlite.FilteringReader({}, "cells", StructType().add("code", "string"))
+    condition, values = reader._translated(datasource.EqualTo(("code",), "AAA"))
+    with closing(sqlite3.connect(tmp_path / "a.db")) as database:
+        steps = str(database.execute(f"EXPLAIN QUERY PLAN SELECT * FROM cells t WHERE {condition}", values).fetchall())
+    assert "USING INDEX" in steps and "SCAN" not in steps
 
 
 def test_missing_sqlite_parts_are_named(spark, tmp_path):
@@ -206,6 +236,33 @@ def test_a_settings_file_gathers_inputs_from_every_kind_of_store(
     assert len(warehouse.table("features").read().columns) == 12
 
 
+def test_a_folder_gives_each_input_in_the_form_that_it_has(spark, frame, tmp_path):
+    key, header = ("Aland", "AAA", "Any", "ANY"), f"{','.join(HEADERS)},1980,1981,"
+    (tmp_path / "projects.csv").mkdir()
+    (tmp_path / "projects.csv" / "1.csv").write_text(f"{','.join(PROJECT_FIELDS)}\nP1,na,1981-05-05,NA,NA,Roads\n")
+    (tmp_path / "country_registry.csv").write_text(f"{','.join(REGISTRY_FIELDS)}\nAAA,NA,1,Aland,,\n")
+    (tmp_path / "gdp_wide.csv").write_text(f"{header}\n{','.join(key)},1.5,NA,\n")
+    make_sqlite(tmp_path / "population_wide.db", f"({', '.join(map(repr, (*HEADERS, '1981')))})", [(*key, 20)] * 2)
+    (tmp_path / "rural_wide.json").write_text(json.dumps([dict(zip(HEADERS, key)) | {"1980": 10}]))
+    (tmp_path / "electricity_wide.jsonl").write_text(json.dumps(dict(zip(HEADERS, key)) | {"1980": None}))
+    (tmp_path / "name_overrides.json").write_text('{"Old Aland": "AAA"}')
+    frame("country_name string", ("Everywhere",)).write.parquet(str(tmp_path / "non_countries.parquet"))
+
+    inputs = extract(spark, tmp_path)
+    features = project_features(spark, inputs).select("id", "countrycode", "totalamt", "vvp", "population")
+    assert_rows(features, [("P1", "AAA", "", 1.5, 20.0)])
+    shapes = extract_shapes(spark, inputs).where("dataset IN ('population', 'rural')")
+    assert_rows(shapes, [("population", 2, 5, 1, 2), ("rural", 1, 5, 1, 1)])
+
+
+def test_any_store_may_have_several_null_tokens_and_is_numbered_by_decoded_names(spark, tmp_path):
+    for name, code in {"a b": "..", "a!b": "n/a", "a+b": "NA", "aé": "x", "a~": "y"}.items():
+        (tmp_path / f"{name}.json").write_text(json.dumps([{"country": code, "id": name}]))
+    store = {"kind": "json", "path": str(tmp_path), "null_tokens": ["..", "n/a"]}
+    rows = sorted(StoredInputs(spark, stores={"projects": store})["projects"].collect())
+    assert [row[1:] for row in rows] == [(None, "a b"), (None, "a!b"), ("NA", "a+b"), ("y", "a~"), ("x", "aé")]
+
+
 def test_dates_that_a_store_has_typed_are_understood(spark):
     typed = spark.sql("""
         SELECT 1 AS row_no, TIMESTAMP '2018-11-04 09:30:00.5Z' AS boardapprovaldate,
