@@ -1,6 +1,6 @@
 """Table-wide order without moving the table into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,8 @@ from panelprep.workspace import local_frame, materialize, shuffle_partitions
 
 BLOCK = "_block"
 PLACE = "_place"
+# Spark's increasing ids count a partition's rows in their low bits, below its number.
+PLACES_PER_BLOCK = 2**33
 # A cut may be off by one part in this many of a block.
 CUT_ACCURACY = 100
 
@@ -32,28 +34,27 @@ def in_sorted_blocks(frame: DataFrame, order_by: Sequence[str], cuts: Sequence[f
     Spark computes ``frame`` once more to sample it. Where that is costly, and the first sort column has few rows per
     value, pass its :func:`even_cuts` in a cheaper table as ``cuts``. They affect the blocks' sizes, never the order.
     """
-    order = [column(name).asc_nulls_last() for name in order_by]
-    if cuts:
-        ranges = frame.repartitionById(len(cuts) + 1, _cuts_reached(column(order_by[0]), cuts))
-    else:
-        ranges = frame.repartitionByRange(*order)
-    blocks = ranges.sortWithinPartitions(*order)
-    numbered = blocks.withColumns({BLOCK: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
-    return materialize(numbered, "sorted")
+    return materialize(_placed(frame, order_by, cuts), "sorted")
 
 
 def with_row_index(
     frame: DataFrame, order_by: Sequence[str], name: str, by: Sequence[str] = (), cuts: Sequence[float] = ()
 ) -> DataFrame:
-    """Put first a column that numbers the rows from 0 without gaps, afresh in each ``by`` group.
+    """Put first a column that numbers the rows from 0 without gaps, afresh in each ``by`` group, which sorts first.
 
-    ``cuts`` are as in :func:`in_sorted_blocks`, where the ``by`` columns sort first.
+    ``cuts`` are as in :func:`in_sorted_blocks`. With them nothing is stored: the blocks are counted from the first sort
+    column alone, so ``frame`` must give the same rows every time.
     """
-    blocks = in_sorted_blocks(frame, [*by, *order_by], cuts)
+    order = [*by, *order_by]
     # One row per block comes back, from which follows how many rows lie before each.
-    sizes = sorted(blocks.groupBy(BLOCK).agg(F.min(PLACE), F.count("*")).collect())
-    rows_before = accumulate((size for _, _, size in sizes), initial=0)
-    shifts = [(block, before - first_place) for (block, first_place, _), before in zip(sizes, rows_before)]
+    if cuts:
+        blocks = _placed(frame, order, cuts)
+        sizes = sorted(frame.groupBy(_cuts_reached(column(order[0]), cuts)).count().collect())
+    else:
+        blocks = in_sorted_blocks(frame, order)
+        sizes = sorted(blocks.groupBy(BLOCK).count().collect())
+    rows_before = accumulate((size for _, size in sizes), initial=0)
+    shifts = [(block, before - block * PLACES_PER_BLOCK) for (block, _), before in zip(sizes, rows_before)]
     shift_of_block = F.broadcast(local_frame(frame.sparkSession, shifts, f"{BLOCK} int, _shift bigint"))
     indexed = blocks.join(shift_of_block, BLOCK).withColumn(name, F.col(PLACE) + F.col("_shift"))
     if by:
@@ -62,6 +63,23 @@ def with_row_index(
     return indexed.select(*all_quoted([name, *frame.columns]))
 
 
+def in_ordered_chunks(
+    frame: DataFrame, by: Sequence[str], order_by: Sequence[str], lists: Mapping[str, str], size: int
+) -> DataFrame:
+    """Each ``by`` group as rows of at most ``size`` ordered values, numbered from 0 in ``chunk``.
+
+    ``lists`` names the arrays and the columns that they gather; nulls are kept. A group's chunks, put end to end, are
+    its whole series. No task holds more of a group than a block of the sort, however large the group is.
+    """
+    if size < 1:
+        raise ValueError(f"A chunk needs room for a value, not {size}")
+    needed = frame.select(*all_quoted(dict.fromkeys([*by, *order_by, *lists.values()])))
+    chunks = with_row_index(needed, order_by, "_index", by).withColumn("chunk", F.expr(f"_index DIV {size:d}"))
+    point = F.struct("_index", *(column(source).alias(name) for name, source in lists.items()))
+    gathered = chunks.groupBy(*all_quoted(by), "chunk").agg(F.sort_array(F.collect_list(point)).alias("_points"))
+    return gathered.select(*all_quoted(by), "chunk", *(F.col("_points")[name].alias(name) for name in lists))
+
+
 def head(frame: DataFrame, order_by: Sequence[str], rows: int = 5, name: str = "position") -> DataFrame:
     """The first ``rows`` rows, nulls last, numbered from 0 in the column ``name``."""
     sort_key = [part for key in order_by for part in (column(key).isNull(), column(key))]
@@ -71,6 +89,16 @@ def head(frame: DataFrame, order_by: Sequence[str], rows: int = 5, name: str = "
     return numbered.select(column(name), "_row.*")
 
 
+def _placed(frame: DataFrame, order_by: Sequence[str], cuts: Sequence[float]) -> DataFrame:
+    order = [column(name).asc_nulls_last() for name in order_by]
+    if cuts:
+        ranges = frame.repartitionById(len(cuts) + 1, _cuts_reached(column(order_by[0]), cuts))
+    else:
+        ranges = frame.repartitionByRange(*order)
+    blocks = ranges.sortWithinPartitions(*order)
+    return blocks.withColumns({BLOCK: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
+
+
 def _cuts_reached(value: Column, cuts: Sequence[float]) -> Column:
     """How many of the ascending ``cuts`` are at most ``value``, by binary search. Null reaches all."""
     listed, steps = F.lit(list(cuts)), F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])

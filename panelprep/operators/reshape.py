@@ -7,6 +7,7 @@ and joining shuffle its name and code once instead of once per year.
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from panelprep.functions.columns import ColumnOrName, all_quoted, column, quoted
 from panelprep.functions.numbers import finite, parse_number
 from panelprep.functions.series import fill_forward_backward
 from panelprep.operators.dedup import first_rows_side_by_side
+from panelprep.operators.joins import lookup_join
 
 YEAR_COLUMN = re.compile(r"y?([1-9][0-9]{3})")
 
@@ -81,6 +83,12 @@ class Series:
         cells = self.frame.select("*", F.posexplode(labels).alias("_position", "year"))
         return cells.select(*ids, "year", *(F.get(name, "_position").alias(name) for name in self.measures))
 
+    def to_wide(self) -> DataFrame:
+        """The one measure as a numeric column per year, named like ``y1960``."""
+        (measure,) = self.measures
+        cells = {f"y{year}": F.get(measure, at) for at, year in enumerate(self.years)}
+        return self.frame.withColumns(cells).drop(measure)
+
 
 def pack(wide: DataFrame, ids: Sequence[str], measure: str) -> Series:
     """Keep ``ids`` and gather the year columns, parsed as numbers, into the array ``measure``."""
@@ -101,17 +109,12 @@ def stitch(shards: Sequence[Series], keys: Sequence[str], order_by: str) -> Seri
     Each shard gives its first row for the key. The shards form a chain, so a key that one shard lacks has
     gaps for that shard and for all later ones. ``order_by`` keeps its value from the first shard.
     """
-    (measure,) = shards[0].measures
-    years = tuple(year for shard in shards for year in shard.years)
-    if list(years) != sorted(set(years)):
-        raise ValueError("Shards must come oldest first and must not overlap")
-
+    (measure,), years = shards[0].measures, _chained_years(shards)
     frames = {f"_shard_{number}": shard.frame for number, shard in enumerate(shards)}
     unbroken, parts = F.lit(True), []
     for name, shard in zip(frames, shards):
         unbroken &= F.col(name).isNotNull()
-        gaps = F.array_repeat(F.lit(None).cast("double"), len(shard.years))
-        parts.append(F.when(unbroken, F.col(name)[measure]).otherwise(gaps))
+        parts.append(F.when(unbroken, F.col(name)[measure]).otherwise(_gaps(shard)))
 
     first = F.col("_shard_0")
     rows = first_rows_side_by_side(frames, keys, order_by).where(first.isNotNull())
@@ -119,6 +122,19 @@ def stitch(shards: Sequence[Series], keys: Sequence[str], order_by: str) -> Seri
     return Series(frame, years, (measure,))
 
 
+def stitch_every_match(shards: Sequence[Series], keys: Sequence[str]) -> Series:
+    """:func:`stitch` without choosing first rows: every combination of matching rows, so repeated keys multiply.
+
+    Null equals null. The shards' other columns must differ in name, and are null where the chain broke before them.
+    """
+    (measure,), years = shards[0].measures, _chained_years(shards)
+    parts = {f"_cells_{number}": shard for number, shard in enumerate(shards)}
+    frames = [shard.frame.withColumnRenamed(measure, name) for name, shard in parts.items()]
+    rows = reduce(lambda later, earlier: lookup_join(earlier, later, keys, "left"), reversed(frames))
+    cells = F.concat(*(F.coalesce(name, _gaps(shard)) for name, shard in parts.items()))
+    return Series(rows.withColumn(measure, cells).drop(*parts), years, (measure,))
+
+
 def filled_panel(indicators: Sequence[Series], keys: Sequence[str], order_by: str) -> Series:
     """The keys and years that all indicators have, with the gap-filled first row of each indicator.
 
@@ -139,6 +155,17 @@ def filled_panel(indicators: Sequence[Series], keys: Sequence[str], order_by: st
     return Series(frame, years, tuple(by_measure))
 
 
+def _chained_years(shards: Sequence[Series]) -> tuple[int, ...]:
+    years = tuple(year for shard in shards for year in shard.years)
+    if list(years) != sorted(set(years)):
+        raise ValueError("Shards must come oldest first and must not overlap")
+    return years
+
+
+def _gaps(shard: Series) -> Column:
+    return F.array_repeat(F.lit(None).cast("double"), len(shard.years))
+
+
 def _cells_of(cells: Column, years: Sequence[int], wanted: Sequence[int]) -> Column:
     if missing := sorted(set(wanted) - set(years)):
         raise ValueError(f"The series doesn't cover {missing}")

@@ -5,24 +5,26 @@ Functions named ``*_series`` return the packed form that the other jobs build on
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelprep.operators.dedup import first_per_key
 from panelprep.operators.joins import exclude_listed, with_listed_flag
-from panelprep.operators.ordering import with_row_index
+from panelprep.operators.ordering import in_ordered_chunks, with_row_index
 from panelprep.operators.profile import missing_cells
-from panelprep.operators.reshape import Series, filled_panel, pack, stitch, year_at
+from panelprep.operators.reshape import Series, filled_panel, pack, stitch, stitch_every_match, year_at
 from panelprep.plans.countries import country_groups
 from panelprep.sinks.catalog import Warehouse
 from panelprep.sinks.table import Table
 from panelprep.sources.inputs import Inputs, Source, open_inputs, population_tables
-from panelprep.sources.schemas import COUNTRY_KEY, INDICATOR_KEY, ROW_NO, WIDE_TABLES
+from panelprep.sources.schemas import COUNTRY_KEY, INDICATOR_KEY, ROW_NO
 
 # Further measures that a panel can have beside GDP (vvp) and population, and the inputs that hold them.
 SHARE_INDICATORS = {"rural_percent": "rural_wide", "electricity_percent": "electricity_wide"}
 STUDY_YEAR = 2016
+CHUNK_POINTS = 1_000
 
 
 def country_rows_series(inputs: Inputs, table: str, measure: str) -> Series:
@@ -68,6 +70,19 @@ def stitched_population(spark: SparkSession, source: Source) -> DataFrame:
     return population_series(open_inputs(spark, source)).to_long()
 
 
+def stitch_year_shards(spark: SparkSession, source: Source, wide: bool = False) -> DataFrame:
+    """The population shards rejoined with every matching combination of their rows, neither filled nor deduplicated.
+
+    ``row_a``, ``row_b`` and ``row_c`` are the rows' numbers in the shards, oldest first. The years' values are the
+    array ``cells``, or with ``wide`` a numeric column per year.
+    """
+    inputs = open_inputs(spark, source)
+    tables = {f"row_{letter}": inputs[name] for letter, name in zip(ascii_lowercase, population_tables(inputs))}
+    shards = [pack(rows.withColumnRenamed(ROW_NO, at), [at, *INDICATOR_KEY], "cells") for at, rows in tables.items()]
+    whole = stitch_every_match(shards, INDICATOR_KEY).transform(DataFrame.select, *tables, *INDICATOR_KEY, "cells")
+    return whole.to_wide() if wide else whole.frame
+
+
 def tidy_indicator(spark: SparkSession, source: Source) -> DataFrame:
     """GDP by country and year: deduplicated, without groups of countries, and with its gaps filled."""
     return countries_gdp_series(open_inputs(spark, source)).transform(first_row_per_country).filled().to_long()
@@ -107,9 +122,10 @@ def indicator_countries(spark: SparkSession, source: Source) -> DataFrame:
     return with_row_index(pairs.distinct(), COUNTRY_KEY, "position")
 
 
-def indicator_null_profile(spark: SparkSession, source: Source, tables: Sequence[str] = WIDE_TABLES) -> DataFrame:
-    """The missing cells of every wide indicator, year by year."""
+def indicator_null_profile(spark: SparkSession, source: Source, tables: Sequence[str] = ()) -> DataFrame:
+    """The missing cells of the named wide indicators or of all, year by year."""
     inputs = open_inputs(spark, source)
+    tables = tables or ["gdp_wide", *population_tables(inputs), *SHARE_INDICATORS.values()]
     profiles = (missing_cells(inputs[table]).select(F.lit(table).alias("table_name"), "*") for table in tables)
     return reduce(DataFrame.unionByName, profiles)
 
@@ -117,7 +133,7 @@ def indicator_null_profile(spark: SparkSession, source: Source, tables: Sequence
 def country_series(spark: SparkSession, source: Source) -> DataFrame:
     """Each name's known GDP values as two year-ordered lists, ready for a line chart.
 
-    A name is one row, so its points must fit in memory. :func:`tidy_indicator` has no such limit.
+    A name is one row, so its points must fit in memory. :func:`country_series_chunks` has no such limit.
     """
     gdp = country_rows_series(open_inputs(spark, source), "gdp_wide", "cells")
     in_row_order = F.sort_array(F.collect_list(F.struct(ROW_NO, "cells")))["cells"]
@@ -128,3 +144,15 @@ def country_series(spark: SparkSession, source: Source) -> DataFrame:
     years = F.transform("by_year", lambda values, at: F.array_repeat(year_at(gdp.years, at), F.size(values)))
     lists = names.withColumn("by_year", by_year).withColumns({"years": F.flatten(years), "gdp": F.flatten("by_year")})
     return lists.select("country_name", F.size("gdp").alias("points"), "years", "gdp")
+
+
+def country_series_chunks(spark: SparkSession, source: Source, chunk_points: int = CHUNK_POINTS) -> DataFrame:
+    """:func:`country_series` in numbered chunks of at most ``chunk_points``, for names with any number of points.
+
+    A name's chunks, put end to end, are its lists there. A name without known values has no chunk.
+    """
+    gdp = country_rows_series(open_inputs(spark, source), "gdp_wide", "value").to_long()
+    points = gdp.dropna(subset=["country_name", "value"]).withColumn("year", F.col("year").cast("int"))
+    lists = {"years": "year", "gdp": "value"}
+    chunks = in_ordered_chunks(points, ["country_name"], ["year", ROW_NO], lists, chunk_points)
+    return chunks.select("country_name", "chunk", F.size("gdp").alias("points"), *lists)

@@ -41,7 +41,8 @@ def countries_only(wide: str) -> str:
 
 # The join of the shards with every repeat left in, numbered in the order of its sources.
 ALL_STITCHED_ROWS = f"""(
-SELECT row_number() OVER (ORDER BY a.row_no, b.row_no, c.row_no) AS row_no, a.row_no AS first_shard_row,
+SELECT row_number() OVER (ORDER BY a.row_no, b.row_no, c.row_no) AS row_no,
+    a.row_no AS row_a, b.row_no AS row_b, c.row_no AS row_c,
     {", ".join(f"a.{name}" for name in INDICATOR_KEY)}, COLUMNS('^y[0-9]+$')
 FROM population_1960_1980 a
 LEFT JOIN (population_1981_2000 b LEFT JOIN population_2001_2017 c ON {same("b", "c", INDICATOR_KEY)})
@@ -49,11 +50,17 @@ LEFT JOIN (population_1981_2000 b LEFT JOIN population_2001_2017 c ON {same("b",
 )"""
 
 _FIRST_STITCHED_ROWS = f"""(
-SELECT * REPLACE (first_shard_row AS row_no) FROM {first_rows(ALL_STITCHED_ROWS, ", ".join(INDICATOR_KEY))}
+SELECT * REPLACE (row_a AS row_no) FROM {first_rows(ALL_STITCHED_ROWS, ", ".join(INDICATOR_KEY))}
 )"""
 
 STITCHED_POPULATION = f"SELECT * EXCLUDE (raw) RENAME (value AS population) FROM ({cells(_FIRST_STITCHED_ROWS)})"
 
+STITCH_YEAR_SHARDS = f"""
+SELECT row_a, row_b, row_c, {", ".join(INDICATOR_KEY)}, cells
+FROM {ALL_STITCHED_ROWS}
+JOIN (SELECT row_no, list(value ORDER BY year) AS cells FROM ({cells(ALL_STITCHED_ROWS)}) GROUP BY ALL) USING (row_no)
+"""
+
 UNPIVOT_YEARS = "\nUNION ALL\n".join(f"SELECT * EXCLUDE (raw) FROM ({cells(shard)})" for shard in POPULATION_SHARDS)
 
 TIDY_INDICATOR = f"SELECT * RENAME (value AS vvp) FROM ({filled_cells(countries_only('gdp_wide'))})"
@@ -102,3 +109,14 @@ FROM ({cells("gdp_wide")})
 WHERE country_name IS NOT NULL
 GROUP BY 1
 """
+
+COUNTRY_SERIES_CHUNKS = f"""
+SELECT country_name, place // 1000 AS chunk, count(*)::INTEGER AS points, list(year::INTEGER ORDER BY place) AS years,
+    list(value ORDER BY place) AS gdp
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY country_name ORDER BY year, row_no) - 1 AS place
+    FROM ({cells("gdp_wide")})
+    WHERE country_name IS NOT NULL AND value IS NOT NULL
+)
+GROUP BY country_name, chunk
+"""

@@ -5,10 +5,12 @@ import random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from panelprep.operators import impute
-from panelprep.operators.ordering import BLOCK, even_cuts, head, in_sorted_blocks, with_row_index
-from panelprep.operators.reshape import filled_panel, pack, split_by_years, stitch, year_columns
+from panelprep.operators.ordering import BLOCK, even_cuts, head, in_ordered_chunks, in_sorted_blocks, with_row_index
+from panelprep.operators.reshape import filled_panel, pack, split_by_years, stitch, stitch_every_match, year_columns
+from panelprep.plans.indicators import country_series, country_series_chunks
 from tests.compare import assert_rows, rows_of
 
 YEARS = ("2000", "2001", "2002", "2003")
@@ -164,3 +166,29 @@ def test_cuts_from_a_cheap_table_give_even_blocks_from_one_evaluation(spark):
     assert [size for _, size in blocks.groupBy(BLOCK).count().collect()] == pytest.approx([1_000] * 4, abs=30)
     assert seen.value == 4_000
     assert even_cuts(cubes.limit(0), "n") == []
+
+
+def test_every_match_is_stitched_until_the_chain_breaks(frame):
+    def shard(letter, year, *names):
+        rows = frame(f"{letter} int, name string, y{year} int", *((at, name, at) for at, name in enumerate(names, 1)))
+        return pack(rows, [letter, "name"], "v")
+
+    shards = [shard("a", 2000, None, "gap"), shard("b", 2001, None, None, "lost"), shard("c", 2002, None, "gap")]
+    whole = stitch_every_match(shards, ["name"]).to_wide().select("a", "b", "c", "y2000", "y2001", "y2002")
+    assert_rows(whole, [(1, 1, 1, 1.0, 1.0, 1.0), (1, 2, 1, 1.0, 2.0, 1.0), (2, None, None, 2.0, None, None)])
+
+
+def test_a_hot_series_is_chunked_by_many_tasks(spark, as_if_large):
+    points = spark.range(9_000).selectExpr("if(id < 8000, NULL, id) AS name", "-id AS at", "nullif(id, 5) AS value")
+    chunks = in_ordered_chunks(points, ["name"], ["at"], {"values": "value"}, size=300)
+    hot = sorted(chunks.withColumn("task", F.spark_partition_id()).where("name IS NULL").drop("name").collect())
+    assert [value for row in hot for value in row["values"]] == [n if n != 5 else None for n in range(7_999, -1, -1)]
+    assert (len(hot), len({row.task for row in hot})) == (27, 4)
+
+
+def test_the_chunks_of_a_country_join_to_its_series(spark, awkward_tables):
+    joined = {}
+    for name, _, _, *lists in sorted(country_series_chunks(spark, awkward_tables, chunk_points=7).collect()):
+        joined[name] = [so_far + more for so_far, more in zip(joined.get(name, ([], [])), lists)]
+    whole = country_series(spark, awkward_tables).where("points > 0").drop("points")
+    assert_rows(whole, [(name, *lists) for name, lists in joined.items()])
