@@ -30,6 +30,12 @@ def last_per_key(
     return _one_per_key(frame, keys, order_by, F.max, figures)
 
 
+def last_per_hashed_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
+    """:func:`last_per_key`, whose result is partitioned by the hash of the keys alone, as a bucketed table is."""
+    reduced = frame.groupBy(*all_quoted(keys)).agg(F.max(_sortable_row(frame, keys, order_by)).alias("_winner"))
+    return reduced.select("*", "_winner.*").select(*all_quoted(frame.columns))
+
+
 def first_rows_side_by_side(frames: Mapping[str, DataFrame], keys: Sequence[str], order_by: str) -> DataFrame:
     """One row per key of any frame, with that frame's first row as a struct under its name, or null.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.functions.columns import all_quoted, column
@@ -11,11 +11,6 @@ from panelprep.operators.joins import is_stored_small, join_on, measures_within_
 from panelprep.workspace import materialize
 
 
-def reduced_delivery(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], version: str | None) -> DataFrame:
-    """The row of each key that is greatest in ``version`` and then in ``order_by``, materialized."""
-    return materialize(last_per_key(rows, key, [version, *order_by] if version else order_by), "delivery")
-
-
 def merge_rows(
     stored: DataFrame,
     incoming: DataFrame,
@@ -23,14 +18,12 @@ def merge_rows(
     order_by: Sequence[str] = (),
     version: str | None = None,
     keep: str | None = None,
-    only_changes: bool = False,
 ) -> DataFrame:
     """``stored``, which has one row per key, after ``incoming`` has been upserted into it.
 
     The row with the greatest ``version`` wins, whole; then an incoming row beats the stored one; then the
     greatest in ``order_by`` wins. The column ``keep``, which ``incoming`` lacks, keeps its stored value.
-    A delivery with few keys to a large table shuffles only the stored rows that it touches. With
-    ``only_changes``, the rows that stay as they were are left out.
+    A delivery with few keys to a large table shuffles only the stored rows that it touches.
     """
     names = all_quoted(stored.columns)
     delivered = dict.fromkeys([*(name for name in stored.columns if name != keep), *order_by])
@@ -38,17 +31,14 @@ def merge_rows(
     precedence = [version, "_incoming", *order_by] if version else ["_incoming", *order_by]
     kept = {keep: F.max(column(keep))} if keep else {}
 
-    def winners(rivals: DataFrame, delivery: DataFrame, **figures: Column) -> DataFrame:
+    def winners(rivals: DataFrame, delivery: DataFrame) -> DataFrame:
         both = rivals.unionByName(delivery.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
-        return last_per_key(both, key, precedence, **kept, **figures).select(*names, *figures)
+        return last_per_key(both, key, precedence, **kept).select(*names)
 
-    if only_changes:
-        merged = winners(stored, incoming, _before=F.max(F.when(F.isnull("_incoming"), F.struct(*names))))
-        return merged.where(~F.struct(*names).eqNullSafe(F.col("_before"))).drop("_before")
     if is_stored_small(stored):
         return winners(stored, incoming)
     # A small file may expand into any number of rows, so the keys themselves are measured.
-    incoming = reduced_delivery(incoming, key, order_by, version)
+    incoming = materialize(last_per_key(incoming, key, [version, *order_by] if version else order_by), "delivery")
     if not measures_within_broadcast(incoming.select(*all_quoted(key))):
         return winners(stored, incoming)
     touched = F.broadcast(incoming.select(*all_quoted(key)))

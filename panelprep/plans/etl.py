@@ -18,7 +18,7 @@ from panelprep.plans.countries import country_name
 from panelprep.plans.features import PROJECT_KEY, Enricher, distinct_changes
 from panelprep.plans.indicators import SHARE_INDICATORS
 from panelprep.sinks.files import write_parquet
-from panelprep.sinks.table import Layout, Table, UpsertTarget
+from panelprep.sinks.table import AppendTarget, Layout, UpsertTarget
 from panelprep.sources.inputs import Inputs, Source, open_inputs
 from panelprep.sources.schemas import CHANGE_NO, PROJECT_FIELDS, ROW_NO
 from panelprep.workspace import hadoop_path, new_folder, scratch_folder, scratch_scope, settle
@@ -48,7 +48,7 @@ def feature_layout(extended: bool = False) -> Layout:
     return Layout(f"id bigint, {feature_columns(extended)}", key=(PROJECT_KEY,), serial="id")
 
 
-def append_features(spark: SparkSession, source: Source, target: Table, strict: bool = False) -> None:
+def append_features(spark: SparkSession, source: Source, target: AppendTarget, strict: bool = False) -> None:
     """Append all feature rows, numbered from 0 in ``index``, to ``target``, which is created if it is absent.
 
     Every run appends them again, so nothing is retried. ``strict`` refuses input with malformed values.
@@ -197,7 +197,7 @@ def _set_marker(spark: SparkSession, folder: str, name: str) -> None:
 
 
 @contextmanager
-def _logged_status(target: UpsertTarget) -> Iterator[None]:
+def _logged_status(target: AppendTarget | UpsertTarget) -> Iterator[None]:
     try:
         yield
     except Exception:

@@ -1,11 +1,12 @@
 """Parquet tables in the Spark catalog."""
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelprep.functions.columns import all_quoted, column, quoted
@@ -17,6 +18,10 @@ from panelprep.workspace import new_folder, scratch_scope, shuffle_partitions
 SNAPSHOTS = ("snapshot-a", "snapshot-b")
 # During an overwrite, the new table has the old one's name with this ending.
 REPLACEMENT = "__replacement"
+# While a bucketed snapshot is written, its folder is listed as a table with this ending.
+SPARE = "__spare"
+# What the names of the table properties that hold figures start with.
+FIGURE = "panelprep."
 
 
 @dataclass(frozen=True)
@@ -66,10 +71,36 @@ class CatalogTable:
         """Whether the name is taken, and not by a view."""
         return self.exists() and self.spark.catalog.getTable(self.name).tableType != "VIEW"
 
-    def create_if_absent(self, layout: Layout, partition_by: str | None = None) -> None:
-        partitions = f" PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+    def create_if_absent(self, layout: Layout, partition_by: str | None = None, buckets: int | None = None) -> None:
+        """With ``buckets``, the table is bucketed by the layout's key."""
+        storage = f" PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+        if buckets:
+            storage += f" CLUSTERED BY ({', '.join(all_quoted(layout.key))}) INTO {buckets:d} BUCKETS"
         if not self.exists():
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({layout.columns}) USING parquet{partitions}")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({layout.columns}) USING parquet{storage}")
+
+    def details(self) -> dict:
+        """All that the catalog knows of the table or view."""
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
+
+    def folder(self) -> str:
+        """Where the table keeps its files."""
+        return self._folders()[0]
+
+    def bucketing(self) -> tuple[tuple[str, ...], int]:
+        """The columns that the table is bucketed by, and its number of buckets; none and 0 if it isn't."""
+        details = self.details()
+        return tuple(details.get("bucket_columns", ())), int(details.get("num_buckets", 0))
+
+    def figures(self) -> dict[str, int]:
+        """What :meth:`set_figures` has stored."""
+        properties = self.details().get("table_properties", {})
+        return {name.removeprefix(FIGURE): int(value) for name, value in properties.items() if name.startswith(FIGURE)}
+
+    def set_figures(self, **figures: int) -> None:
+        """Keep numbers with the table in the catalog, so that they needn't be computed from its rows again."""
+        properties = ", ".join(f"'{FIGURE}{name}' = '{value:d}'" for name, value in figures.items())
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({properties})")
 
     def read(self) -> DataFrame:
         if self.exists():
@@ -94,15 +125,31 @@ class CatalogTable:
         statement = f"INSERT OVERWRITE {self.name} PARTITION ({quoted(name)} = {value:d}) SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, rows=rows.select(*others))
 
+    def add_partition(self, name: str, value: str, folder: str) -> None:
+        """Make the finished files in ``folder`` a partition, all in one step."""
+        partition = f"({quoted(name)} = {_literal(value)}) LOCATION {_literal(folder)}"
+        self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION {partition}")
+
+    def partition_labels(self) -> list[str]:
+        """The values of the completed partitions as sorted text, from the catalog alone."""
+        return sorted(row[0].rpartition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
+
     def partitions(self) -> list[int]:
-        """The values that :meth:`overwrite_partition` has completed, from the catalog alone."""
-        return [int(row[0].rpartition("=")[2]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        """The values that :meth:`overwrite_partition` has completed."""
+        return [int(label) for label in self.partition_labels()]
 
     def upsert(self, rows: DataFrame, layout: Layout, order_by: Sequence[str] = ()) -> None:
         stored, incoming = self.read(), refuse_null_keys(rows, layout.key)
         with scratch_scope():
             merged = merge_rows(stored, incoming, layout.key, order_by, layout.version, keep=layout.serial)
-            self.rewrite(with_serial_ids(merged, stored, layout.serial) if layout.serial else merged)
+            if layout.serial:
+                last_id = stored.select(F.zeroifnull(F.max(column(layout.serial)))).scalar()
+                merged = with_serial_ids(merged, layout.serial, last_id, shuffle_partitions(self.spark))
+            self.rewrite(merged)
+
+    def migrate(self, rows: DataFrame, layout: Layout) -> None:
+        """Replace rows and schema, all or nothing. ``rows`` may be computed from the table."""
+        self.overwrite(rows.to(layout.schema))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace all rows of an unpartitioned table in one step; ``rows`` may be computed from the table.
@@ -111,7 +158,14 @@ class CatalogTable:
         """
         home, in_use = self._folders()
         spare = f"{home}/{SNAPSHOTS[1] if in_use == SNAPSHOTS[0] else SNAPSHOTS[0]}"
-        rows.to(self.spark.table(self.name).schema).write.parquet(spare, mode="overwrite")
+        rows, (key, buckets) = rows.to(self.spark.table(self.name).schema), self.bucketing()
+        if buckets:
+            # Spark writes buckets only for a table. Dropping one that was given its folder leaves the files.
+            writer = rows.repartition(buckets, *all_quoted(key)).write.bucketBy(buckets, *key).sortBy(*key)
+            writer.saveAsTable(_suffixed(self.name, SPARE), "parquet", "overwrite", path=spare)
+            self.spark.sql(f"DROP TABLE {_suffixed(self.name, SPARE)}")
+        else:
+            rows.write.parquet(spare, mode="overwrite")
         self._move_to(spare)
 
     def drop(self) -> None:
@@ -141,13 +195,11 @@ class CatalogTable:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(folder)}")
 
 
-def with_serial_ids(rows: DataFrame, stored: DataFrame, serial: str) -> DataFrame:
-    """Give each row without an id one above all stored ids. Like a database sequence, this leaves gaps."""
-    last_id = stored.select(F.coalesce(F.max(column(serial)), F.lit(0))).scalar()
+def with_serial_ids(rows: DataFrame, serial: str, last_id: Column, tasks: int) -> DataFrame:
+    """Give each row without an id one above ``last_id``, in at most ``tasks``. Like a sequence, this leaves gaps."""
     # Task t hands out t, t + tasks, t + 2 * tasks, ..., which needs no count and is safe to retry.
-    tasks = shuffle_partitions(rows.sparkSession)
     place_in_task = F.monotonically_increasing_id() % 2**33
-    new_id = last_id + 1 + place_in_task * tasks + F.spark_partition_id()
+    new_id = place_in_task * tasks + F.spark_partition_id() + last_id + 1
     return rows.coalesce(tasks).withColumn(serial, F.coalesce(column(serial), new_id))
 
 

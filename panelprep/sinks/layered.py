@@ -1,88 +1,192 @@
-"""A keyed catalog table whose upserts write in proportion to what changes, not to what is stored."""
+"""A keyed catalog table whose upserts read and write in proportion to the delivery, not to what is stored."""
 
+import math
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from panelprep.functions.columns import all_quoted
-from panelprep.operators.joins import hinted_by_measure, join_on
-from panelprep.operators.merge import merge_rows, reduced_delivery
-from panelprep.sinks.catalog import Warehouse, with_serial_ids
+from panelprep.functions.columns import all_quoted, column
+from panelprep.operators.dedup import last_per_hashed_key
+from panelprep.sinks.buckets import bucket_of, only_buckets
+from panelprep.sinks.catalog import CatalogTable, Warehouse, with_serial_ids
 from panelprep.sinks.table import Layout, refuse_null_keys
-from panelprep.workspace import materialize, scratch_scope
+from panelprep.workspace import materialize_observing, scratch_scope, shuffle_partitions
 
-# The changed rows are folded into the base once they are more than this share of its rows.
+# A layer is merged into the one below once it has more than this share of that one's rows.
 COMPACTION_SHARE = 0.25
+# When the base is rewritten, it gets enough buckets to keep each within this many rows.
+ROWS_PER_BUCKET = 4_000_000
+
+
+@dataclass(frozen=True)
+class Layer:
+    """A table that is written once, with the figures that are stored beside it. ``last_id`` covers all below it."""
+
+    number: int
+    table: CatalogTable
+    key: tuple[str, ...]
+    buckets: int
+    rows: int
+    last_id: int
 
 
 class LayeredTable:
-    """An :class:`~panelprep.sinks.table.UpsertTarget`: the view ``<name>`` of ``<name>_changed`` over ``<name>_base``.
+    """An :class:`~panelprep.sinks.table.UpsertTarget`: the view ``<name>`` of the tables ``<name>_layer_<number>``.
 
-    Each of the two has one row per key and is replaced in one step. After any step the view shows either all of an
-    upsert or none of it.
+    The oldest layer is the base, and each later one holds rows that were added or changed since. All are bucketed alike
+    by the key, so neither reading nor upserting shuffles a stored row, and a delivery opens only the buckets of its
+    keys. Layers shrink geometrically, so they stay few. Every change writes a new layer and then redefines the view in
+    one step. Running readers keep their layers until the next change begins.
+
+    ``buckets`` is the least number of buckets of a new base; by default, the session's shuffle partitions.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, buckets: int | None = None) -> None:
+        self._warehouse, self._prefix, self._buckets = warehouse, f"{name.lower()}_layer_", buckets
         self._spark, self._view = warehouse.spark, warehouse.table(name)
-        self.base, self.changed = warehouse.table(f"{name}_base"), warehouse.table(f"{name}_changed")
         self.name = self._view.name
 
     def exists(self) -> bool:
-        is_listed = self._view.exists() and self.changed.exists()
-        return is_listed and self._spark.catalog.getTable(self.name).tableType == "VIEW"
+        return bool(self._numbers_in_use())
 
     def create_if_absent(self, layout: Layout) -> None:
         if self.exists():
             return
         if self._view.exists():
             raise ValueError(f"{self.name} exists and isn't a layered table")
-        for part in (self.base, self.changed):
-            part.create_if_absent(layout)
-        columns, key = (", ".join(all_quoted(names)) for names in (layout.schema.names, layout.key))
-        self._spark.sql(f"""
-            CREATE VIEW {self.name} AS
-            SELECT /*+ MERGE(changed) */ {columns} FROM {self.base.name}
-            ANTI JOIN {self.changed.name} changed USING ({key})
-            UNION ALL TABLE {self.changed.name}
-        """)
+        self._table(0).create_if_absent(layout, buckets=self._base_buckets())
+        self._spark.sql(f"CREATE VIEW {self.name} AS {_stacked([self._layer(0)])}")
+
+    def layers(self) -> list[Layer]:
+        """The layers in use, from the base up."""
+        return [self._layer(number) for number in self._numbers_in_use()]
 
     def read(self) -> DataFrame:
-        base = self.base.read()
-        return base if self.changed.read().isEmpty() else self._view.read()
+        return self._spark.table(self.name)
 
     def upsert(self, rows: DataFrame, layout: Layout, order_by: Sequence[str] = ()) -> None:
-        base_rows, changed_rows = self.base.read().count(), self.changed.read().count()
-        if not base_rows and not changed_rows:
-            self.base.upsert(rows, layout, order_by)
+        layers, names = self._tidied(), [name for name in layout.schema.names if name != layout.serial]
+        order = [layout.version, *order_by] if layout.version else list(order_by)
+        typed = rows.withColumns({name: column(name).cast(layout.schema[name].dataType) for name in layout.key})
+        delivered = refuse_null_keys(typed, layout.key).select(*all_quoted(dict.fromkeys([*names, *order])))
+        delivery = last_per_hashed_key(delivered, layout.key, order).to(self._checked_schema(layout))
+        if not any(layer.rows for layer in layers):
+            self._commit([self._write(delivery, layout, layers[-1], self._base_buckets(), spread_by_key=True)])
             return
+
         with scratch_scope():
-            changes = self._changes(refuse_null_keys(rows, layout.key), layout, order_by)
-            if changes.isEmpty():
-                return
-            self.changed.rewrite(merge_rows(self.changed.read(), changes, layout.key))
-        if self.changed.read().count() > COMPACTION_SHARE * base_rows:
-            self.compact()
+            newest = self._write(_changes(delivery, layers, layout), layout, layers[-1], layers[0].buckets)
+        if not newest.rows:
+            newest.table.drop()
+            return
+        self._commit(layers := [*layers, newest])
+        keep = len(layers) - 1
+        while keep and sum(layer.rows for layer in layers[keep:]) > COMPACTION_SHARE * layers[keep - 1].rows:
+            keep -= 1
+        self._merge(layers, keep)
 
     def compact(self) -> None:
-        """Fold the changed rows into the base. This doesn't change what :meth:`read` returns."""
-        self.base.rewrite(self.read())
-        self.changed.rewrite(self.changed.read().limit(0))
+        """Merge all layers into the base. This doesn't change what :meth:`read` returns."""
+        self._merge(self._tidied(), keep=0)
+
+    def migrate(self, rows: DataFrame, layout: Layout) -> None:
+        """Replace rows and schema in one step. ``rows`` has one row per key and may be computed from the table."""
+        layers = self._tidied()
+        buckets = self._base_buckets(sum(layer.rows for layer in layers))
+        self._commit([self._write(rows.to(layout.schema), layout, layers[-1], buckets)])
 
     def drop(self) -> None:
         if self.exists():
             self._spark.sql(f"DROP VIEW {self.name}")
         if not self._view.exists():
-            self.base.drop()
-            self.changed.drop()
-
-    def _changes(self, rows: DataFrame, layout: Layout, order_by: Sequence[str]) -> DataFrame:
-        """The rows that the delivery adds or alters, with their serial ids."""
-        delivery = reduced_delivery(rows, layout.key, order_by, layout.version)
-        keys = hinted_by_measure(delivery.select(*all_quoted(layout.key)))
-        base, changed = self.base.read(), self.changed.read()
-        in_base, in_changed = (join_on(part, keys, layout.key, "semi") for part in (base, changed))
-        current = join_on(in_base, in_changed.hint("merge"), layout.key, "anti").unionByName(in_changed)
-        changes = merge_rows(current, delivery, layout.key, order_by, layout.version, layout.serial, only_changes=True)
+            self._drop_unused()
+
+    def _merge(self, layers: list[Layer], keep: int) -> None:
+        """Make one layer of all but the lowest ``keep``."""
+        if len(layers) - keep > 1:
+            buckets = layers[0].buckets if keep else self._base_buckets(sum(layer.rows for layer in layers))
+            rows = self._spark.sql(_stacked(layers[keep:]))
+            merged = self._write(rows, Layout(rows.schema.toDDL(), layers[0].key), layers[-1], buckets)
+            self._commit([*layers[:keep], merged])
+
+    def _write(self, rows: DataFrame, layout: Layout, top: Layer, buckets: int, spread_by_key: bool = False) -> Layer:
+        """Store the layer that follows ``top``. Rows without a serial id get one above the stored high-water mark."""
+        if not spread_by_key or buckets != shuffle_partitions(self._spark):
+            rows = rows.repartition(buckets, *all_quoted(layout.key))
         if layout.serial:
-            changes = with_serial_ids(changes, base.unionByName(changed), layout.serial)
-        return materialize(changes, "changes")
+            rows = with_serial_ids(rows, layout.serial, F.lit(top.last_id), buckets)
+        table, written = self._table(top.number + 1), Observation()
+        highest = F.max(column(layout.serial) if layout.serial else F.lit(0))
+        writer = rows.observe(written, F.count("*").alias("rows"), highest.alias("last_id")).write
+        writer.bucketBy(buckets, *layout.key).saveAsTable(table.name, "parquet")
+        figures = {"rows": written.get["rows"], "last_id": max(written.get["last_id"] or 0, top.last_id)}
+        table.set_figures(**figures)
+        return Layer(top.number + 1, table, layout.key, buckets, **figures)
+
+    def _commit(self, layers: list[Layer]) -> None:
+        self._spark.sql(f"ALTER VIEW {self.name} AS {_stacked(layers)}")
+
+    def _tidied(self) -> list[Layer]:
+        if not (layers := self.layers()):
+            raise ValueError(f"{self.name} doesn't exist or isn't a layered table")
+        self._drop_unused()
+        return layers
+
+    def _drop_unused(self) -> None:
+        """Drop the layers that the view no longer shows, or that a stopped load never got to show."""
+        matches = (re.fullmatch(rf"{re.escape(self._prefix)}(\d+)", name) for name in self._warehouse.table_names())
+        for number in {int(match[1]) for match in matches if match} - set(self._numbers_in_use()):
+            self._spark.sql(f"DROP TABLE {self._table(number).name}")
+
+    def _numbers_in_use(self) -> list[int]:
+        text = self._view.details().get("view_text", "") if self._view.exists() else ""
+        return sorted({int(number) for number in re.findall(rf"\.`{re.escape(self._prefix)}(\d+)`", text)})
+
+    def _table(self, number: int) -> CatalogTable:
+        return self._warehouse.table(f"{self._prefix}{number}")
+
+    def _layer(self, number: int) -> Layer:
+        table = self._table(number)
+        return Layer(number, table, *table.bucketing(), **{"rows": 0, "last_id": 0} | table.figures())
+
+    def _base_buckets(self, rows: int = 0) -> int:
+        needed = max(self._buckets or shuffle_partitions(self._spark), math.ceil(rows / ROWS_PER_BUCKET))
+        return min(needed, int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+    def _checked_schema(self, layout: Layout) -> StructType:
+        if (stored := self.read().schema.simpleString()) != layout.schema.simpleString():
+            raise ValueError(f"{self.name} has the columns {stored}; migrate it before loading {layout.columns}")
+        return layout.schema
+
+
+def _stacked(layers: Sequence[Layer]) -> str:
+    """SQL for the rows of each layer whose key no later one has. Only one bucket of a smaller layer is hashed."""
+    key, parts = ", ".join(all_quoted(layers[0].key)), []
+    for place, layer in enumerate(layers):
+        later = (f"(SELECT /*+ SHUFFLE_HASH(t) */ * FROM {other.table.name} t)" for other in layers[place + 1 :])
+        parts.append(f"SELECT * FROM {layer.table.name}" + "".join(f" ANTI JOIN {t} USING ({key})" for t in later))
+    columns = ", ".join(all_quoted(layers[0].table.read().columns))
+    return "\nUNION ALL\n".join(f"SELECT {columns} FROM ({part})" for part in parts)
+
+
+def _changes(delivery: DataFrame, layers: Sequence[Layer], layout: Layout) -> DataFrame:
+    """The rows that a delivery with one row per key adds or alters. Those that it alters have their serial id."""
+    key, touched = list(layout.key), F.collect_set(bucket_of(layout.key, layers[0].buckets))
+    delivery, seen = materialize_observing(delivery, "delivery", buckets=touched)
+
+    def with_stored_row(rows: DataFrame, layer: Layer) -> DataFrame:
+        own = only_buckets(layer.table.read(), seen["buckets"]).select(*all_quoted(key), F.struct("*").alias("_own"))
+        return rows.join(own.hint("merge"), key, "left").withColumn("_old", F.coalesce("_own", "_old")).drop("_own")
+
+    paired, old = reduce(with_stored_row, layers, delivery.withColumn("_old", F.lit(None))), F.col("_old")
+    if layout.serial:
+        paired = paired.withColumn(layout.serial, old[layout.serial])
+    if layout.version:
+        paired = paired.where(old[layout.version].isNull() | (column(layout.version) >= old[layout.version]))
+    names = all_quoted(delivery.columns)
+    return paired.where(~F.struct(*names).eqNullSafe(old)).select(*names)

@@ -54,12 +54,21 @@ class UpsertTarget(Protocol):
         """Remove the table with its data, if it exists."""
 
 
-class Table(UpsertTarget, Protocol):
-    """A target that also takes rows without a key."""
+class AppendTarget(Protocol):
+    """A named table that takes rows without a key."""
+
+    name: str
+
+    def read(self) -> DataFrame:
+        """The rows that the table holds now."""
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table from their schema if it is absent."""
 
+
+class Table(UpsertTarget, AppendTarget, Protocol):
+    """A target for any kind of load."""
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace both the rows and the schema."""
 

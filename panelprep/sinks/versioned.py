@@ -1,13 +1,16 @@
 """A keyed table for frequent small upserts, such as a stream's."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelprep.functions.columns import all_quoted, quoted
 from panelprep.operators.dedup import last_per_key
 from panelprep.operators.joins import rows_with_keys, source_bytes
 from panelprep.operators.merge import merge_rows
+from panelprep.sinks.buckets import bucket_of, only_buckets
 from panelprep.sinks.catalog import CatalogTable, Warehouse
 from panelprep.sinks.table import Layout, refuse_null_keys
+from panelprep.workspace import shuffle_partitions
 
 # The recent rows are folded in when they take more than this share of the base's bytes, and at least this many.
 COMPACTION_SHARE = 0.25
@@ -24,15 +27,16 @@ class VersionedTable:
 
     An upsert only appends to the recent rows, so its cost follows the batch and not the table. Reading merges
     the two. Because versions decide, rows may come late, out of order or twice, and so may every step here.
-    The view ``<name>`` gives SQL users the current rows.
+    The view ``<name>`` gives SQL users the current rows. The base is bucketed and sorted by the key; a new one has
+    ``buckets`` buckets, by default one per shuffle partition.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, layout: Layout) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, layout: Layout, buckets: int | None = None) -> None:
         self._layout = layout
         self.base = warehouse.table(f"{name}_base")
         self.recent = warehouse.table(f"{name}_recent")
-        for part in (self.base, self.recent):
-            part.create_if_absent(layout)
+        self.base.create_if_absent(layout, buckets=buckets or shuffle_partitions(warehouse.spark))
+        self.recent.create_if_absent(layout)
         columns, key = (", ".join(all_quoted(names)) for names in (layout.schema.names, layout.key))
         warehouse.spark.sql(f"""
             CREATE VIEW IF NOT EXISTS {warehouse.table(name).name} AS
@@ -48,9 +52,13 @@ class VersionedTable:
         return merge_rows(self.base.read(), self.recent.read(), self._layout.key, version=self._layout.version)
 
     def current_rows(self, wanted: DataFrame) -> DataFrame:
-        """The current row of each key in the materialized ``wanted``. A few keys read little of the sorted base."""
-        key, stored = self._layout.key, self.base.read().unionByName(self.recent.read())
-        return last_per_key(rows_with_keys(stored, wanted.select(*all_quoted(key))), key, [self._layout.version])
+        """The current row of each key in the materialized ``wanted``. Of the base, only their buckets are read."""
+        base, (key, buckets) = self.base.read(), self.base.bucketing()
+        keys = wanted.to(base.select(*all_quoted(self._layout.key)).schema)
+        if buckets:
+            base = only_buckets(base, keys.agg(F.collect_set(bucket_of(key, buckets))).first()[0])
+        stored = rows_with_keys(base, keys).unionByName(rows_with_keys(self.recent.read(), keys))
+        return last_per_key(stored, self._layout.key, [self._layout.version])
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``, and compact the table when that is due."""
@@ -59,6 +67,6 @@ class VersionedTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the recent rows into the base, sorted by key. This doesn't change what :meth:`read` returns."""
-        self.base.rewrite(self.read().orderBy(*all_quoted(self._layout.key)))
+        """Fold the recent rows into the base. This doesn't change what :meth:`read` returns."""
+        self.base.rewrite(self.read())
         self.recent.rewrite(self.recent.read().limit(0))

@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelprep import workspace
-from panelprep.sinks import versioned
+from panelprep.sinks import layered, versioned
+from panelprep.sinks.append_log import AppendLog
+from panelprep.sinks.buckets import bucket_of
 from panelprep.sinks.catalog import CatalogTable, Warehouse
 from panelprep.sinks.jdbc import JdbcTable
 from panelprep.sinks.layered import LayeredTable
 from panelprep.sinks.table import Layout
 from panelprep.sources.jdbc import Database
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 
 LAYOUT = Layout("id bigint, key string, text string, value double", key=("key",), serial="id")
 VERSIONED = Layout("key string, version int, text string", key=("key",), version="version")
@@ -26,6 +28,8 @@ BATCH = "key string, text string, value double, seq int"
 def table(request, spark, warehouse, database):
     if request.param == "layered":
         return LayeredTable(warehouse, "target")
+    if request.param == "log":
+        return AppendLog(warehouse, "target")
     return warehouse.table("target") if request.param == "catalog" else JdbcTable(spark, database, "target")
 
 
@@ -78,11 +82,12 @@ def test_a_small_refresh_leaves_the_base_files_untouched(spark, frame, warehouse
     table = LayeredTable(warehouse, "target")
     table.create_if_absent(LAYOUT)
     table.upsert(frame(BATCH, *((str(key), "old", 0.0, 1) for key in range(40))), LAYOUT)
-    files, ids = table.base.read().inputFiles(), dict(rows_of(table.read().select("key", "id")))
+    files, ids = table.layers()[0].table.read().inputFiles(), dict(rows_of(table.read().select("key", "id")))
     for text in ("new", "newer", "newer"):
         table.upsert(frame(BATCH, ("1", text, 0.0, 1), ("2", "old", 0.0, 1), (text, None, None, 1)), LAYOUT)
-    assert table.base.read().inputFiles() == files
-    assert_rows(table.changed.read().select("key", "text"), [("1", "newer"), ("new", None), ("newer", None)])
+    base, changed = (layer.table for layer in table.layers())
+    assert base.read().inputFiles() == files
+    assert_rows(changed.read().select("key", "text"), [("1", "newer"), ("new", None), ("newer", None)])
     later_ids = dict(rows_of(spark.sql(f"SELECT key, id FROM {table.name}")))
     assert ids.items() < later_ids.items() and len(set(later_ids.values())) == table.read().count() == 42
     table.drop()
@@ -94,13 +99,69 @@ def test_a_stop_within_a_compaction_changes_nothing(frame, warehouse, monkeypatc
     table.create_if_absent(LAYOUT)
     table.upsert(frame(BATCH, ("a", "old", 0.0, 1), ("b", "old", 0.0, 1)), LAYOUT)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(table, "compact", lambda: stop(table.base.rewrite(table.read())))
+        commit = table._commit
+        patch.setattr(table, "_commit", lambda layers: stop() if len(layers) == 1 else commit(layers))
         table.upsert(frame(BATCH, ("a", "new", 0.0, 1)), LAYOUT)
     assert_rows(table.read().select("key", "text"), [("a", "new"), ("b", "old")])
     table.upsert(frame(BATCH, ("a", "newer", 0.0, 1)), LAYOUT)
     assert_rows(table.read().select("key", "text"), [("a", "newer"), ("b", "old")])
 
 
+def numbered_rows(spark, keys, text):
+    return spark.range(keys.start, keys.stop).selectExpr("string(id) AS key", f"'{text}' AS text", "0D AS value")
+
+
+def spoil_other_buckets(table, keys):
+    """Corrupt, on purpose, every file of a bucketed table that holds none of the keys."""
+    own = {f"_{bucket:05}." for (bucket,) in keys.select(bucket_of(*table.bucketing())).collect()}
+    others = [Path(urlparse(file).path) for file in table.read().inputFiles() if not any(mark in file for mark in own)]
+    for file in others:
+        file.write_bytes(bytes(file.stat().st_size))
+    assert others
+
+
+def test_layers_stay_few_and_are_read_without_a_shuffle(spark, warehouse, either_size):
+    table, expected, depths = LayeredTable(warehouse, "target", buckets=3), {}, []
+    table.create_if_absent(LAYOUT)
+    for keys in (range(400), range(390, 440), range(436, 441), range(2), range(60)):
+        table.upsert(numbered_rows(spark, keys, keys.stop), LAYOUT)
+        expected |= {str(key): str(keys.stop) for key in keys}
+        depths.append(len(table.layers()))
+        assert "Exchange" not in plan_of(table.read())
+        assert_rows(table.read().select("key", "text"), expected.items())
+    assert depths == [1, 2, 3, 3, 1]
+    assert table.read().select("id").distinct().count() == table.layers()[0].rows == 441
+
+
+def test_a_small_delivery_opens_only_its_buckets_and_takes_the_stored_last_id(spark, warehouse):
+    table, delivery = LayeredTable(warehouse, "target", buckets=16), numbered_rows(spark, range(199, 201), "new")
+    table.create_if_absent(LAYOUT)
+    table.upsert(numbered_rows(spark, range(200), "old"), LAYOUT)
+    ids = dict(rows_of(table.read().select("key", "id")))
+    spoil_other_buckets(table.layers()[0].table, delivery)
+    table.upsert(delivery.withColumn("key", F.col("key").cast("int")), LAYOUT)
+    changed = dict(rows_of(table.layers()[1].table.read().select("key", "id")))
+    assert changed["199"] == ids["199"] and changed["200"] > max(ids.values())
+
+
+def test_a_base_gets_more_buckets_as_it_grows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(layered, "ROWS_PER_BUCKET", 10)
+    table = LayeredTable(warehouse, "target", buckets=2)
+    table.create_if_absent(LAYOUT)
+    for keys in (range(10), range(10, 70), range(0), range(69, 72)):
+        table.upsert(numbered_rows(spark, keys, keys.stop), LAYOUT)
+    assert [(layer.buckets, layer.rows) for layer in table.layers()] == [(7, 70), (7, 3)]
+    assert table.read().count() == 72
+
+
+def test_a_batch_finds_its_versions_in_its_own_buckets(spark, frame, warehouse):
+    table, wanted = versioned.VersionedTable(warehouse, "things", VERSIONED, buckets=8), frame("key string", ("7",))
+    table.upsert(numbered_rows(spark, range(50), "old").withColumn("version", F.lit(1)))
+    table.compact()
+    spoil_other_buckets(table.base, wanted)
+    assert_rows(table.current_rows(wanted), [("7", 1, "old")])
+
+
 def test_an_overwrite_that_stopped_after_the_drop_is_finished_by_the_next_call(frame, warehouse, monkeypatch):
     table, drop = warehouse.table("target"), CatalogTable._drop_listed
     table.overwrite(frame("a int", (1,)))
@@ -120,6 +181,7 @@ def test_postgresql_gets_its_own_upsert(spark):
     ]
 
 
+@pytest.mark.parametrize("table", ["catalog", "database", "log"], indirect=True)
 def test_append_creates_the_table_and_doubles_on_a_rerun(frame, table):
     rows = [(0, ""), (1, None)]
     for _ in range(2):
@@ -127,6 +189,30 @@ def test_append_creates_the_table_and_doubles_on_a_rerun(frame, table):
     assert_rows(table.read(), rows * 2)
 
 
+def test_a_load_that_stops_before_its_commit_record_shows_no_row(spark, frame, warehouse, monkeypatch):
+    log = AppendLog(warehouse, "target")
+    for kept in ([], [(1, "a")]):
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(CatalogTable, "add_partition", stop)
+            log.append(frame("n int, text string", (8, "lost"), (9, "lost")).repartition(2))
+        assert_rows(spark.sql(f"TABLE {log.name}"), kept)
+        log.append(frame("text string, n int", ("a", 1)))
+    assert_rows(spark.sql(f"TABLE {log.name}"), [(1, "a")] * 2)
+    home = Path(urlparse(warehouse.folder()).path)
+    assert (len(log.loads()), len(list(home.glob("*/*/_SUCCESS")))) == (2, 4)
+    log.drop()
+    assert warehouse.table_names() == list(home.iterdir()) == []
+
+
+def test_a_named_load_is_appended_once_and_other_columns_are_refused(frame, warehouse):
+    log = AppendLog(warehouse, "target")
+    for day in ("2018-07-01", "2018-07-02", "2018-07-01"):
+        log.append(frame("day string", (day,)), load_id=day)
+    with pytest.raises(ValueError, match="has the columns"):
+        log.append(frame("day string, more int", ("", 1)))
+    assert log.loads() == sorted(day for (day,) in log.read().collect()) == ["2018-07-01", "2018-07-02"]
+
+
 def test_overwrite_replaces_the_schema_unless_it_fails(spark, frame, table):
     table.overwrite(frame("a int, b string", (1, "x")))
     table.overwrite(table.read().select(F.upper("b").alias("c")))
