@@ -1,12 +1,14 @@
-"""One-hot encoding. Categories are in code point order, no level is dropped, and null gives all zeros."""
+"""Dense and sparse one-hot encoding. Categories are in code point order, none is dropped, and null gives zeros."""
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from panelprep.functions.columns import column
+from panelprep.functions.columns import ColumnOrName, all_quoted, column
 from panelprep.operators.joins import lookup_join
 from panelprep.operators.ordering import with_row_index
 
@@ -27,6 +29,43 @@ def with_dummy_array(frame: DataFrame, name: str, categories: DataFrame, output:
     return placed.withColumn(output, dummies).drop("_position")
 
 
+def with_dummy_vector(frame: DataFrame, name: str, categories: DataFrame, output: str = "dummies") -> DataFrame:
+    """:func:`with_dummy_array` as a sparse vector of Spark ML, whose size in a row doesn't grow with the categories."""
+    placed = lookup_join(frame, categories.withColumnRenamed("position", "_position"), [name], "left")
+    indices = F.array_compact(F.array(F.col("_position").cast("int")))
+    return placed.withColumn(output, sparse_vector(F.lit(categories.count()), indices)).drop("_position")
+
+
+def with_indices(frame: DataFrame, name: str, categories: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Encode the array ``name``, of any number of categories per row, in a table with a unique ``key``.
+
+    Adds ``size``, the number of rows of :func:`categories_of`; ``indices``, the ascending positions of the row's
+    categories among those; and ``unseen``, the number of its others. Repeats count once, and nulls not at all.
+    """
+    (value,) = set(categories.columns) - {"position"}
+    known = categories.select(column(value).alias("_category"), F.col("position").cast("int").alias("_position"))
+    each = F.posexplode_outer(F.array_distinct(column(name))).alias("_place", "_category")
+    # Only a row's first category carries the row, so that its other columns cross the join once.
+    pairs = frame.select(*all_quoted(key), F.struct("*").alias("_row"), each)
+    pairs = pairs.withColumn("_row", F.when(F.zeroifnull("_place") == 0, F.col("_row"))).drop("_place")
+    rows = lookup_join(pairs, known, ["_category"], "left").groupBy(*all_quoted(key))
+    rows = rows.agg(
+        F.first("_row", ignorenulls=True).alias("_row"),
+        F.sort_array(F.collect_list("_position")).alias("indices"),
+        (F.count("_category") - F.count("_position")).cast("int").alias("unseen"),
+    )
+    return rows.select("_row.*", F.lit(categories.count()).cast("int").alias("size"), "indices", "unseen")
+
+
+def sparse_vector(size: ColumnOrName = "size", indices: ColumnOrName = "indices") -> Column:
+    """A sparse vector of Spark ML with ones at the ascending ``indices``."""
+    ones = F.array_repeat(F.lit(1.0), F.size(column(indices)))
+    parts = {"type": F.lit(0), "size": column(size), "indices": column(indices), "values": ones}
+    stored_form = F.struct(F.struct(*(value.alias(name) for name, value in parts.items())).alias("vector"))
+    # No built-in function makes a sparse vector, but the JSON reader builds one from its stored form, without Python.
+    return F.from_json(F.to_json(stored_form), StructType([StructField("vector", VectorUDT())]))["vector"]
+
+
 def dummy_names(name: str, values: Sequence[str]) -> list[str]:
     """A column name per category. The position in it keeps ``Health``, ``health`` and ``health!`` apart."""
     digits = len(str(len(values)))

@@ -65,9 +65,13 @@ class Enricher:
         one_per_code = replace(self, panel=self.panel.transform(last_per_key, ["countrycode"], ["gdp_row"]))
         return one_per_code.features(records, position).drop("gdp_row").withColumnRenamed("id", PROJECT_KEY)
 
-    def latest_features(self, records: DataFrame, position: str) -> DataFrame:
-        """The last of each project's :meth:`upsert_rows`, which is the one that an upsert keeps."""
-        return last_per_key(self.upsert_rows(records, position), [PROJECT_KEY], [position])
+    def latest_features(self, records: DataFrame, position: str, *names: str) -> DataFrame:
+        """The last of each project's :meth:`upsert_rows`, which is the one that an upsert keeps.
+
+        If columns are named, only those are kept beside the key and the position.
+        """
+        rows = self.upsert_rows(records, position)
+        return last_per_key(rows.select(PROJECT_KEY, position, *names) if names else rows, [PROJECT_KEY], [position])
 
     def with_indicators(self, rows: DataFrame) -> DataFrame:
         """Resolve ``countryname`` and add the panel's ``gdp_row``, ``panel_name`` and measures for ``year``.

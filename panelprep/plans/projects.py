@@ -98,12 +98,13 @@ def sector_feature_matrix(
     as_columns: bool = False,
     output: str | None = None,
     max_columns: int | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """Model input: each staged record's amount and year beside the one-hot encoding of its sector.
 
-    The encoding is the array ``dummies``, or with ``as_columns`` a 0/1 column per sector, of which there may be
-    any number unless ``max_columns`` is set. The sectors are saved with their positions as JSON in ``output``, so
-    that a model's weights can be read and new rows encoded.
+    The encoding is the array ``dummies``, or with ``sparse`` a sparse vector of that name, or with ``as_columns`` a
+    0/1 column per sector, of which there may be any number unless ``max_columns`` is set. The sectors are saved with
+    their positions as JSON in ``output``, so that a model's weights can be read and new rows encoded.
     """
     rows = resolved_projects(open_inputs(spark, source), ROW_NO, "amount", "year", "sector")
     rows = materialize(rows.select(ROW_NO, F.col("amount").alias("totalamt"), "year", "sector"), "model-rows")
@@ -111,7 +112,7 @@ def sector_feature_matrix(
     write_json(categories, output or new_folder(spark, "sector-categories"))
     if as_columns:
         return encode.with_dummy_columns(rows, "sector", categories, max_columns)
-    return encode.with_dummy_array(rows, "sector", categories)
+    return (encode.with_dummy_vector if sparse else encode.with_dummy_array)(rows, "sector", categories)
 
 
 def _typed(projects: DataFrame) -> DataFrame:
