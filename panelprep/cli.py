@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelprep.plans import etl
 from panelprep.plans.audits import MalformedInput
+from panelprep.plans.migration import migrate_features
 from panelprep.reports import REPORTS
 from panelprep.session import get_session
+from panelprep.sinks.append_log import AppendLog
 from panelprep.sinks.catalog import Warehouse
 from panelprep.sinks.files import write_csv, write_json, write_parquet
 from panelprep.sinks.jdbc import JdbcTable
@@ -68,6 +70,11 @@ def _upsert(options: argparse.Namespace) -> None:
     etl.upsert_features(spark, options.source, _target(spark, options), **settings)
 
 
+def _migrate(options: argparse.Namespace) -> None:
+    spark = _session()
+    migrate_features(spark, options.source, _target(spark, options))
+
+
 def _follow(options: argparse.Namespace) -> None:
     spark = _session()
     job = FEED_JOBS[options.name](open_inputs(spark, options.source), Warehouse.open(spark, options.database))
@@ -99,12 +106,14 @@ def _database(options: argparse.Namespace) -> Database | None:
     return Database(options.jdbc_url, login) if options.jdbc_url else None
 
 
-def _target(spark: SparkSession, options: argparse.Namespace) -> Table | LayeredTable:
+def _target(spark: SparkSession, options: argparse.Namespace) -> Table | LayeredTable | AppendLog:
     if database := _database(options):
         return JdbcTable(spark, database, options.table, options.split_by)
     warehouse = Warehouse.open(spark, options.database)
-    layered = LayeredTable(warehouse, options.table)
-    return layered if getattr(options, "layered", False) or layered.exists() else warehouse.table(options.table)
+    layered = LayeredTable(warehouse, options.table, getattr(options, "buckets", None))
+    plain, log = warehouse.table(options.table), AppendLog(warehouse, options.table)
+    new = layered if getattr(options, "layered", False) else log if options.run is _append else plain
+    return next((table for table in (layered, log, plain) if table.exists()), new)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -155,9 +164,14 @@ def _parser() -> argparse.ArgumentParser:
     upsert.add_argument("--updates", action="store_true", help="load the later changes instead of the projects")
     upsert.add_argument("--extended", action="store_true", help="all four indicators and a numeric amount")
     upsert.add_argument("--layered", action="store_true", help="create a table whose upserts write only changed rows")
+    upsert.add_argument("--buckets", type=int, help="of a layered table; a delivery reads only those of its keys")
     upsert.add_argument("--staging", metavar="FOLDER", help="keep the transform's result here for a restart")
     upsert.add_argument("--retries", type=int, default=etl.RETRIES)
 
+    migrate = command("migrate", _migrate, "upgrade a loaded table to the schema of --extended", source, catalog)
+    migrate.add_argument("--table", required=True)
+    migrate.set_defaults(jdbc_url=None)
+
     follow = command("follow", _follow, "keep a table current from the change feed", source, catalog, result)
     follow.add_argument("name", choices=FEED_JOBS)
     follow.add_argument("--feed", required=True, metavar="FOLDER", help="where the Parquet deliveries appear")

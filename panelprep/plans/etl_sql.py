@@ -2,6 +2,7 @@
 
 from panelprep.functions.parsing_sql import amount
 from panelprep.plans.features_sql import (
+    DISTINCT_CHANGES,
     FEATURE_COLUMNS,
     LATEST_CHANGES,
     LATEST_PROJECTS,
@@ -9,7 +10,7 @@ from panelprep.plans.features_sql import (
     feature_rows,
     latest_feature_rows,
 )
-from panelprep.plans.indicators_sql import FOUR_INDICATOR_PANEL, INDICATOR_PANEL
+from panelprep.plans.indicators_sql import FOUR_INDICATOR_PANEL, INDICATOR_PANEL, same
 from panelprep.plans.projects_sql import CLEAN_PROJECTS
 
 _STORED = ", ".join(["project_id_alt", *FEATURE_COLUMNS])
@@ -41,6 +42,18 @@ FROM (
 )
 """
 
+MIGRATED_FEATURES = f"""
+WITH loaded AS ({UPSERTED_FEATURES}), changed AS (
+    SELECT {_STORED}, rural_percent, electricity_percent
+    FROM ({latest_feature_rows(DISTINCT_CHANGES, "change_no", FOUR_INDICATOR_PANEL)})
+), migrated AS (
+    SELECT l.*, p.rural_percent, p.electricity_percent
+    FROM loaded l LEFT JOIN ({FOUR_INDICATOR_PANEL}) p ON {same("l", "p", ("countryname", "countrycode", "year"))}
+)
+SELECT * REPLACE ({amount("totalamt")} AS totalamt), project_id_alt NOT IN (SELECT project_id_alt FROM loaded) AS is_new
+FROM (SELECT * FROM changed UNION ALL SELECT * FROM migrated ANTI JOIN changed USING (project_id_alt))
+"""
+
 RUN_METRICS = f"""
 WITH clean AS ({CLEAN_PROJECTS}), panel AS ({INDICATOR_PANEL})
 SELECT (SELECT count(*) FROM projects) AS input_rows,

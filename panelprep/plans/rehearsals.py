@@ -9,18 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelprep.plans.etl import append_features, feature_layout, upsert_features
 from panelprep.plans.exports import export_projects_csv, export_projects_json
+from panelprep.plans.features import PROJECT_KEY
+from panelprep.plans.migration import migrate_features
+from panelprep.sinks.append_log import AppendLog
 from panelprep.sinks.catalog import Warehouse
 from panelprep.sinks.layered import LayeredTable
 from panelprep.sources.inputs import Source, open_inputs
 from panelprep.sources.schemas import CHANGE_NO, PROJECT_FIELDS
-from panelprep.workspace import local_frame, new_folder
+from panelprep.workspace import local_frame, materialize, new_folder
 
 FEATURE_TABLE = "project_features"
 
 
 def rehearse_append(spark: SparkSession, source: Source) -> DataFrame:
     """The append load, run twice: the table holds every feature row twice."""
-    target = Warehouse.scratch(spark).table(FEATURE_TABLE)
+    target = AppendLog(Warehouse.scratch(spark), FEATURE_TABLE)
     for _ in range(2):
         append_features(spark, source, target)
     return target.read()
@@ -49,6 +52,20 @@ def rehearse_extended_upsert(spark: SparkSession, source: Source) -> DataFrame:
     return target.read()
 
 
+def rehearse_migration(spark: SparkSession, source: Source) -> DataFrame:
+    """The upsert load, its migration to the extended schema, and the extended load of the later changes.
+
+    ``earlier_id`` is a row's serial id before the migration, and null for a row that the changes added.
+    """
+    inputs, target = open_inputs(spark, source), LayeredTable(Warehouse.scratch(spark), FEATURE_TABLE)
+    upsert_features(spark, inputs, target)
+    earlier = materialize(target.read().selectExpr(PROJECT_KEY, "id AS earlier_id"), "earlier-ids")
+    migrate_features(spark, inputs, target)
+    upsert_features(spark, inputs, target, updates=True, extended=True)
+    stored = target.read()
+    return stored.join(earlier.hint("merge"), PROJECT_KEY, "left").select(*stored.columns, "earlier_id")
+
+
 def rehearse_table_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
     """The state of the feature table after each of: create, load, create again, drop."""
     warehouse = Warehouse.scratch(spark)

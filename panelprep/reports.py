@@ -13,9 +13,11 @@ from panelprep.plans import (
     exports,
     extract,
     features,
+    further_indicators,
     imputation,
     indicator_files,
     indicators,
+    model_input,
     models,
     outlier_studies,
     profiles,
@@ -32,10 +34,12 @@ MODULES = (
     indicators,
     imputation,
     indicator_files,
+    further_indicators,
     profiles,
     audits,
     outlier_studies,
     regression_studies,
+    model_input,
     models,
     exploration,
     extract,

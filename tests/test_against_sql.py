@@ -34,7 +34,7 @@ SQL = {
 WITHOUT_SQL = {
     *("approx_column_cardinality", "approx_sector_quartiles", "approx_yearly_fences", "gdp_multi_regression"),
     *("closure_classifier", "closure_model_quality", "suggest_name_overrides", "exploration_report"),
-    *("rehearse_upsert", "rehearse_refresh", "rehearse_extended_upsert"),
+    *("rehearse_upsert", "rehearse_refresh", "rehearse_extended_upsert", "rehearse_migration"),
 }
 
 # One report for each way in which the plan for large tables differs.

@@ -11,17 +11,24 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from panelprep.operators.joins import source_bytes
+from panelprep.operators.ordering import with_row_index
 from panelprep.plans import etl, etl_sql, rehearsals
 from panelprep.plans.audits import MalformedInput
 from panelprep.plans.exploration import exploration_report
 from panelprep.plans.features import project_features, upsert_change_report
+from panelprep.plans.further_indicators import load_downloaded_indicators
 from panelprep.plans.indicator_files import indicator_file_load
 from panelprep.plans.indicator_files_sql import INDICATOR_FILE_LOAD
+from panelprep.plans.indicators import stitch_year_shards
+from panelprep.plans.migration import migrate_features
 from panelprep.plans.outlier_studies_sql import BOX_SUMMARY
 from panelprep.plans.profiles import sector_closure_rates
+from panelprep.plans.raw_exports import upsert_from_exports
 from panelprep.plans.regression_studies_sql import OLS_PREDICT_GRID
+from panelprep.sinks.catalog import CatalogTable
 from panelprep.sinks.files import write_parquet
 from panelprep.sinks.jdbc import JdbcTable
+from panelprep.sinks.layered import LayeredTable
 from panelprep.sinks.table import Table
 from panelprep.sources.inputs import open_inputs
 from panelprep.sources.schemas import PROJECT_FIELDS
@@ -231,9 +238,86 @@ def test_indicator_files_may_be_loaded_in_any_order_and_again(spark, awkward_tab
     assert_matches_sql(stored, INDICATOR_FILE_LOAD, awkward_tables)
 
 
+def test_raw_exports_are_loaded_in_the_order_of_their_files(spark, two_countries, warehouse, tmp_path):
+    ids = "Country Name,Country Code,Indicator Name,Indicator Code"
+    files = {
+        "projects/a b.csv": f'{",".join(PROJECT_FIELDS)},note\n1,CountryA,1999-01-01,,"1,000",Old,"two\nlines"\n',
+        "projects/a!b.csv": "countryname,boardapprovaldate,id\nCountryA,2020-01-01,1\nCountryB,NA,NA\nNowhere,,1\n",
+        "gdp/1.csv": f"{ids},2019,2020,\nCountryA,CAA,GDP,GDP,0.1,NA,\n",
+        "gdp/2.csv": f"{ids},2019,2020,\nCountryA,CAA,GDP,GDP,7,7,\n",
+        "population/all.csv": f"{ids},2020,2021,\r\nCountryA,CAA,POP,POP,,1.0E7,\r\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    target, folders = LayeredTable(warehouse, "features"), ("projects", "gdp", "population")
+    upsert_from_exports(spark, *(str(tmp_path / name) for name in folders), two_countries, target, retries=0)
+    stored = target.read().select("project_id_alt", "countrycode", "sector1", "totalamt", "year", "vvp", "population")
+    assert_rows(stored, [("1", "CAA", "", "", "2020", 0.1, 1e7), ("", "CBB", "", "", "", None, None)])
+
+
+def test_each_project_gets_every_downloaded_indicator_of_its_country(spark, warehouse, tmp_path, either_size):
+    header = "Country Code,Indicator Code,1970,1990,2010"
+    texts = [f"{header}\nCAA,roads,1,,3\nCAA,schools,,5,\nCBB,roads,,,9\n", f"{header}\nCAA,roads,2,..,\n", ""]
+    years = {"early": 1960, "between": 2009, "exact": 2010, "late": 2018}
+    rows = {
+        "indicator_files": [{"file_id": at, "file_name": "a.csv", "file_text": text} for at, text in enumerate(texts)],
+        "name_overrides": tables.overrides({"A": "CAA", "B": "CBB", "C": "CCC"}),
+        "projects": [
+            *(project(name, "A", f"{year}-01-01") for name, year in years.items()),
+            *(project("moved", "A"), project("moved", "B"), project("bare", "C"), project(None, "A", None)),
+        ],
+    }
+    source, target = tables.write(tmp_path, rows), warehouse.table("features")
+    target.append(spark.range(1))
+    stored = load_downloaded_indicators(spark, source, target, output=f"{tmp_path}/unreadable")
+    assert_rows(
+        stored.drop("countrycode", "year"),
+        [
+            *[("early", "roads", 2.0, "1970"), ("between", "roads", 2.0, "1970"), ("exact", "roads", 3.0, "2010")],
+            *((name, "schools", 5.0, "1990") for name in ("early", "between", "exact")),
+            ("moved", "roads", 9.0, "2010"),
+            *((name, None, None, None) for name in ("late", "bare", "")),
+        ],
+    )
+    assert_rows(spark.read.json(f"{tmp_path}/unreadable").select("file_id"), [(2,)])
+
+
+def test_a_migrated_table_keeps_its_ids_and_takes_the_next_delivery(spark, awkward_tables):
+    stored = rehearsals.rehearse_migration(spark, awkward_tables)
+    compared = stored.withColumn("is_new", F.isnull("earlier_id")).drop("id", "earlier_id")
+    assert_matches_sql(compared, etl_sql.MIGRATED_FEATURES, awkward_tables)
+    ids = rows_of(stored.select("id", "earlier_id"))
+    assert len(dict(ids)) == len(ids) and all(earlier in (None, id) and id > 0 for id, earlier in ids)
+
+
+@pytest.mark.parametrize("kind, last_step", [(LayeredTable, "_commit"), (CatalogTable, "_drop_listed")])
+def test_a_migration_may_be_stopped_and_repeated(spark, frame, warehouse, tmp_path, monkeypatch, kind, last_step):
+    def stop(*arguments):
+        raise ConnectionError("the process is gone")
+
+    indicators = {name: [wide(None, "CAA")] for name in ("gdp_wide", "population_1960_1980", "electricity_wide")}
+    source = tables.write(tmp_path, indicators | {"rural_wide": [wide(None, "CAA", y1999=40.0)]})
+    target = LayeredTable(warehouse, "features") if kind is LayeredTable else warehouse.table("features")
+    amounts = {"2000": "1,5", "": "x"}
+    rows = [(year, "A", None, "CAA", "", year, "", amount, 1.0, 2.0, 0) for year, amount in amounts.items()]
+    target.create_if_absent(etl.feature_layout())
+    target.upsert(frame(etl.feature_columns(), *rows), etl.feature_layout())
+    before = sorted(rows_of(target.read()), key=lambda row: row[1])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(kind, last_step, stop)
+        migrate_features(spark, source, target)
+    assert_rows(target.read(), before)
+    assert [migrate_features(spark, source, target) for _ in range(2)] == [True, False]
+    after = zip(before, [None, 15], [None, 40.0])
+    assert_rows(target.read(), [(*row[:8], amount, *row[9:], rural, None) for row, amount, rural in after])
+
+
 def test_the_exploration_saves_what_it_lists(spark, awkward_tables, tmp_path):
-    saved = {}
-    for section, name, rows, columns in rows_of(exploration_report(spark, awkward_tables, str(tmp_path))):
+    inputs = {name: table for name, table in open_inputs(spark, awkward_tables).items() if "population" not in name}
+    whole = stitch_year_shards(spark, awkward_tables, wide=True)
+    inputs["population_wide"], saved = with_row_index(whole, ["row_a", "row_b", "row_c"], "row_no"), {}
+    for section, name, rows, columns in rows_of(exploration_report(spark, inputs, str(tmp_path))):
         saved[name] = spark.read.parquet(str(tmp_path / section / name))
         assert (saved[name].count(), len(saved[name].columns)) == (rows, columns)
     assert_matches_sql(saved["box_chart"], BOX_SUMMARY, awkward_tables)
