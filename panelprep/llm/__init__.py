@@ -2,7 +2,8 @@
 
 Documents are rows with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
-- a null text is an empty one, texts of any length are processed whole, and an empty table gives an empty result;
+- a null text is an empty one, and an empty table gives an empty result;
+- texts are never cut short, so the task that gets the longest needs up to about 100 times its size in memory;
 - ids may be null or repeated, and a null id counts as larger than every other;
 - a report has one row per input row and only its own columns, so other columns may have any name;
 - a filter or rewrite hands all other columns on unchanged, whatever their names.

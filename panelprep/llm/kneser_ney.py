@@ -1,256 +1,341 @@
-"""An interpolated modified Kneser-Ney model per language (Chen and Goodman, 1998), kept and applied as tables.
+"""Interpolated modified Kneser-Ney models (Chen and Goodman, 1998), kept and applied as one sharded table.
 
-An n-gram is a 64-bit hash of its tokens, and the hash decides its shard of the model. So the model needs no list of
-words, and has an entry for every n-gram of the training text: its count, and what follows it as a context.
+An n-gram is a 61-bit hash of its model and its tokens, and the hash decides its shard. So no list of words is needed,
+and every n-gram of the training text has its entries: its count, and what follows it as a context.
 
-Documents are hashed into blocks of bounded size and each block asks for an n-gram once, which keeps frequent n-grams
-from becoming hot keys. There are several n-grams per word, too many to shuffle as rows, so they travel in packets:
-compressed matrices with a column per n-gram, whose first row holds the hashes.
+Sentences come in blocks of bounded size, one per row. A block counts, or asks for, each of its n-grams once, which
+keeps frequent ones from becoming hot keys. The table is bucketed by shard, so only questions and answers are shuffled.
 """
 
-import math
 from collections.abc import Callable, Iterator
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.llm import arrays
-from panelprep.llm.tasks import Columns, map_shard_pairs, map_shards, save, saved_alone, shard_count, total
-from panelprep.workspace import shuffle_partitions
-
-TOKEN_BITS = 15
-TOKEN_TYPE, HASH_TYPE = np.dtype("<u2"), np.dtype("<u8")
-START, END = 1, 2
-TOKENS_PER_BLOCK = 3_000_000
-GRAMS_PER_PACKET = 30_000
-# The blocks take turns, so that only a part of all questions and answers is on disk at a time.
-SCORING_PASSES = 4
-
-_EMPTY_GRAM = arrays.GOLDEN
-# An entry is a hash, its count, its followers' total count, and how many of those count 1, 2 and more. Under the
-# hashes 1 to ``order``, the last four tell instead how many n-grams of that size count 1, 2, 3 and 4.
-_ENTRY_ROWS = 6
-_PACKET = "shard int, lang string, packet binary"
-
-
-def perplexities(sentences: DataFrame, order: int, hashed: bool = False) -> DataFrame:
-    """``(key, perplexity)`` for each row of ``(key, lang, tokens, n_tokens, trains)``.
-
-    ``tokens`` is binary: numbers of ``TOKEN_BITS`` bits as ``TOKEN_TYPE``, or of ``HASH_TYPE`` if ``hashed``. The
-    lowest order is interpolated with the uniform distribution over all such numbers, or if ``hashed`` over the
-    training text's tokens and one for all others. Each language's model is counted from all its rows that
-    ``trains``; with none, its perplexities are null. The end of a text counts as one more token.
-    """
-    if order < 1:
-        raise ValueError(f"The order must be at least 1, not {order}")
-    spark, token_type = sentences.sparkSession, HASH_TYPE if hashed else TOKEN_TYPE
-    shards = shard_count(spark, total(sentences, "n_tokens"), TOKENS_PER_BLOCK)
-    dealt = sentences.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
-    model = fit(dealt.where("trains").select("shard", "lang", "tokens"), order, token_type, shards)
-
-    @_as_columns
-    def ask(rows: pa.Table) -> Iterator[dict]:
-        for lang, own in _by_language(rows):
-            windows, _ = _windows(own["tokens"], order, token_type)
-            grams = np.concatenate([np.arange(1, order + 1, dtype=np.uint64), *map(_distinct, _grams(windows))])
-            yield from _deal(np.sort(grams)[None], shards, lang=lang, block=rows["shard"][0].as_py())
-
-    @_as_columns
-    def answer(questions: pa.Table, stored: pa.Table) -> Iterator[dict]:
-        for lang, own in _by_language(stored):
-            entries = _sorted(_unpack(own, _ENTRY_ROWS))
-            asked = questions.filter(pc.equal(questions["lang"], lang))
-            for row, block in enumerate(asked["block"].to_pylist()):
-                (grams,) = _unpack(asked.slice(row, 1), 1)
-                at = np.searchsorted(entries[0, :-1], grams)
-                if len(found := at[entries[0, at] == grams]):
-                    yield {"shard": block, "lang": lang, "packet": _pack(entries.take(found, axis=1))}
-
-    def score(rows: pa.Table, answers: pa.Table) -> Columns:
-        keys, results = [], []
-        for lang, own in _by_language(rows):
-            keys.extend(own["key"].chunks)
-            known = answers.filter(pc.equal(answers["lang"], lang))
-            if not len(known):
-                results.append(pa.nulls(len(own), pa.float64()))
-                continue
-            windows, bounds = _windows(own["tokens"], order, token_type)
-            logs = np.log(_probabilities(windows, _unpack(known, _ENTRY_ROWS), hashed))
-            logs[bounds[:-1]] = 0
-            results.append(pa.array(np.exp(-np.add.reduceat(logs, bounds[:-1]) / (np.diff(bounds) - 1))))
-        return {"key": pa.chunked_array(keys), "perplexity": pa.chunked_array(results)}
-
-    @saved_alone
-    def scores(blocks: DataFrame) -> DataFrame:
-        questions = map_shards(blocks.drop("key"), ask, f"{_PACKET}, block int")
-        answers = save(map_shard_pairs(questions, model, answer, _PACKET), "answers")
-        key_type = blocks.schema["key"].dataType.simpleString()
-        return map_shard_pairs(blocks, answers, score, f"key {key_type}, perplexity double")
-
-    blocks, partitions = dealt.select("shard", "key", "lang", "tokens"), shuffle_partitions(spark)
-    step = partitions * math.ceil(shards / partitions / SCORING_PASSES)
-    passes = (blocks.where(F.col("shard").between(first, first + step - 1)) for first in range(0, shards, step))
-    return reduce(DataFrame.unionByName, map(scores, passes))
-
-
-@saved_alone
-def fit(blocks: DataFrame, order: int, token_type: np.dtype, shards: int) -> DataFrame:
-    """The packets of entries for all n-grams of ``(shard, lang, tokens)``.
-
-    Lower orders count the distinct tokens that precede an n-gram. On its way to being counted, an n-gram is its
-    hash, its count so far and its tokens.
+from panelprep.llm.packets import PACKET, Exchange, as_columns, received
+from panelprep.llm.tasks import (
+    Columns,
+    ShardedTable,
+    map_partitions,
+    map_shard_pairs,
+    map_shards,
+    save,
+    saved_alone,
+)
+
+# The tokens before and after a sentence, and their hashes.
+_START, _END = range(2)
+_MARKS = arrays.mix(np.array([1, 2]))
+# Each pass of the training is this much smaller than the one before, since the growing table takes its room.
+PASS_SHRINKAGE = 0.82
+
+# The kinds of packets. A gram is its count so far, its model and its tokens, newest first. An entry is a key and a
+# figure, and figures under one key add up. A key is a hash with a tag in its lowest bits.
+_GRAMS, _PARTIAL_ENTRIES, _ENTRIES, _QUESTIONS = range(4)
+# Tag 0 is an n-gram's count. Tags 1 to 3 tell how many of its followers count 1, 2 and more, and tag 4 has the total
+# of the last. Under the hash of a model and a size, tags 1 to 4 tell how many n-grams of that size have that count.
+_TAGS, _TAG_MASK = 5, np.uint64(7)
+# Windows over so few tokens mostly repeat, and it pays to work on the distinct ones.
+_SMALL_VOCABULARY = 4_096
+
+
+class Sentences(NamedTuple):
+    """Sequences of ``tokens``, as places in a ``vocabulary`` of hashes, each under the hash of one of the ``models``.
+
+    A model's lowest order is interpolated with the uniform distribution over an ``alphabet`` of that many tokens. If
+    that is 0, those are the tokens of its training text and one for all others.
     """
 
-    def counted(windows: np.ndarray) -> np.ndarray:
-        return _merged(np.vstack([_gram(windows), np.ones(windows.shape[1], np.uint64), windows]), added=1)
-
-    @_as_columns
-    def count(rows: pa.Table) -> Iterator[dict]:
-        for lang, own in _by_language(rows):
-            windows, bounds = _windows(own["tokens"], order, token_type)
-            yield from _deal(counted(np.delete(windows, bounds[:-1], axis=1)), shards, lang=lang)
-
-    @_as_columns
-    def shorten(packets: pa.Table, size: int) -> Iterator[dict]:
-        for lang, own in _by_language(packets):
-            grams = _merged(_unpack(own, 2 + size), added=1)
-            for entries in _entries(grams[0], grams[1], grams[2:]):
-                yield from _deal(entries, shards, lang=lang, is_entry=True)
-            if size > 1:
-                yield from _deal(counted(grams[2:-1]), shards, lang=lang, is_entry=False)
-
-    @_as_columns
-    def combine(packets: pa.Table) -> Iterator[dict]:
-        for lang, own in _by_language(packets):
-            yield from _deal(_merged(_unpack(own, _ENTRY_ROWS)), shards, lang=lang)
-
-    grams, parts = map_shards(blocks, count, _PACKET), []
-    for size in range(order, 0, -1):
-        level = map_shards(grams, lambda packets, size=size: shorten(packets, size), f"{_PACKET}, is_entry boolean")
-        level = save(level, "counts")
-        parts.append(level.where("is_entry"))
-        grams = level.where("NOT is_entry")
-    return map_shards(reduce(DataFrame.unionByName, parts), combine, _PACKET)
-
-
-def _entries(grams: np.ndarray, counts: np.ndarray, windows: np.ndarray) -> Iterator[np.ndarray]:
-    """What distinct n-grams of one size add to their own entries, to their contexts' and to that of their size."""
-    yield np.vstack([grams, counts, np.zeros((_ENTRY_ROWS - 2, len(grams)), np.uint64)])
-    yield _merged(np.vstack([_gram(windows[1:]), np.zeros_like(counts), counts, counts == 1, counts == 2, counts > 2]))
-    yield np.array([len(windows), 0, *(np.count_nonzero(counts == count) for count in range(1, 5))], np.uint64)[:, None]
-
-
-def _probabilities(windows: np.ndarray, entries: np.ndarray, hashed: bool) -> np.ndarray:
-    """The probability of each window's newest token after its others."""
-    # An unseen n-gram has the position -1, where it finds zeros.
-    known, figures = entries[0], np.hstack([entries[1:], np.zeros((_ENTRY_ROWS - 1, 1))])
-    counts, totals, followers = figures[0], figures[1], figures[2:]
-    empty = np.argmax(known == _EMPTY_GRAM)
-    probabilities = 1 / (followers[:, empty].sum() + 1) if hashed else 2.0**-TOKEN_BITS
-    positions = (arrays.positions_in(grams, known) for grams in _grams(windows))
-    for size, (shorter, at) in enumerate(pairwise(positions), 1):
-        discounts, context = _discounts(figures[:, np.argmax(known == size)]), np.roll(shorter, 1)
-        kept = counts - discounts[np.minimum(counts, 3).astype(np.intp)]
-        freed = sum(discount * having for discount, having in zip(discounts[1:], followers))
-        seen = totals[context]
-        interpolated = (kept[at] + freed[context] * probabilities) / np.maximum(seen, 1)
-        probabilities = np.where(seen > 0, interpolated, probabilities)
-    return probabilities
+    tokens: np.ndarray
+    vocabulary: np.ndarray
+    bounds: np.ndarray
+    models: np.ndarray
+    alphabet: int = 0
+
+
+class _Padded(NamedTuple):
+    """Sentences with their ends marked, and with as many start marks before each as the model's order."""
+
+    tokens: np.ndarray
+    vocabulary: np.ndarray
+    bounds: np.ndarray
+    models: np.ndarray
+    order: int
+
+    @classmethod
+    def of(cls, sentences: Sentences, order: int) -> "_Padded":
+        bounds = arrays.bounds_of(np.diff(sentences.bounds) + order + 1)
+        tokens, is_token = np.full(bounds[-1], _START), np.ones(bounds[-1], bool)
+        is_token[bounds[:-1, None] + np.arange(-1, order)] = False
+        tokens[is_token], tokens[bounds[1:] - 1] = sentences.tokens + 2, _END
+        return cls(tokens, np.append(_MARKS, sentences.vocabulary), bounds, sentences.models, order)
+
+    def windows(self, places: np.ndarray) -> np.ndarray:
+        """A column for each place: its model and its last tokens, newest first."""
+        windows = np.empty((1 + self.order, len(places)), np.uint64)
+        windows[0] = np.repeat(self.models, np.diff(self.bounds))[places]
+        for back, row in enumerate(windows[1:]):
+            row[:] = self.vocabulary[self.tokens[places - back]]
+        return windows
+
+    def kinds_of_windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Places that stand for all windows, and for each place the one that stands for its window."""
+        places, size = np.arange(len(self.tokens)), len(self.vocabulary)
+        models, distinct = arrays.numbered(self.models)
+        if size > _SMALL_VOCABULARY or len(distinct) * size**self.order >= 2**63:
+            return places, places
+        codes = np.repeat(models.astype(np.int64), np.diff(self.bounds))
+        for back in range(self.order):
+            codes = codes * size + np.roll(self.tokens, back)
+        kinds, distinct = arrays.numbered(codes)
+        examples = np.empty(len(distinct), np.intp)
+        examples[kinds] = places
+        return examples, kinds
+
+
+@dataclass(frozen=True)
+class KneserNey:
+    """Models of one ``order``. ``read(block)`` gives the sets of sentences in a table of one row."""
+
+    order: int
+    read: Callable[[pa.Table | pa.RecordBatch], list[Sentences]]
+    exchange: Exchange
+
+    def __post_init__(self) -> None:
+        if self.order < 1:
+            raise ValueError(f"The order must be at least 1, not {self.order}")
+
+    def fit(self, blocks: DataFrame, table: ShardedTable, passes: int = 1) -> None:
+        """Fill ``table`` with the entries of all n-grams. Lower orders count the distinct tokens before an n-gram.
+
+        An n-gram and its shorter forms, but for the last, agree in their second newest token. By that token they are
+        counted in ``passes``, so that only a part of the intermediate counts is on disk at a time.
+        """
+
+        def stepped(sent: DataFrame, work: Callable[[pa.Table], Columns]) -> DataFrame:
+            arrived = self.exchange.deliver(sent.where(F.col("kind") != _ENTRIES))
+            return save(map_shards(arrived, work, PACKET), "counts")
+
+        def store(levels: list[DataFrame]) -> None:
+            table.append(self.exchange.deliver(reduce(DataFrame.union, levels).where(F.col("kind") == _ENTRIES)))
+
+        @saved_alone
+        def single_tokens(blocks: DataFrame, turn: tuple[float, float]) -> DataFrame:
+            steps = [*(partial(self._shorten, size=size) for size in range(self.order, 1, -1)), self._gather]
+            counted = map_partitions(blocks, partial(self._count, turn=turn), PACKET)
+            _, *levels = accumulate(steps, stepped, initial=counted)
+            store(levels)
+            return levels[-1].where(F.col("kind") == _GRAMS)
+
+        cuts = [(1 - PASS_SHRINKAGE**done) / (1 - PASS_SHRINKAGE**passes) for done in range(passes + 1)]
+        singles = reduce(DataFrame.union, [single_tokens(blocks, turn) for turn in pairwise(cuts)])
+        _, *levels = accumulate([partial(self._shorten, size=1), self._gather], stepped, initial=singles)
+        store(levels)
+
+    def score(self, blocks: DataFrame, table: ShardedTable, report: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """``report(block, perplexities)`` for each block, with an array for each of its sets of sentences.
+
+        The end of a sentence counts as one more token. A sentence whose model had no training text gets NaN.
+        """
+
+        def apply(own: pa.Table, packets: pa.Table) -> Columns:
+            answers, reports = received(packets, 3), []
+            for block in _rows([own]):
+                slots, figures = answers[1:].compress(answers[0] == block["block"][0].as_py(), axis=1)
+                reports.append(report(block, _Questions(self.read(block), self.order).perplexities(slots, figures)))
+            return as_columns(*reports)
+
+        number = F.monotonically_increasing_id()
+        home = F.pmod(F.spark_partition_id() + F.hash(F.col("block") % 2**33).cast("long"), F.lit(self.exchange.shards))
+        numbered = save(blocks.withColumn("block", number).withColumn("shard", home), "blocks")
+        questions = self.exchange.deliver(map_partitions(numbered, self._ask, PACKET))
+        answers = self.exchange.deliver(table.map_with(questions, self._answer, PACKET))
+        return map_shard_pairs(numbered, answers, apply, schema)
+
+    def _send(self, hashes: np.ndarray, *fields: np.ndarray, kind: int) -> pa.Table:
+        """Each shard has one range of hashes, so that sorted ones differ little. Grams travel without theirs."""
+        shards = (hashes >> 32) * self.exchange.shards >> 32
+        return self.exchange.send(shards, fields if kind == _GRAMS else [hashes, *fields], kind)
+
+    def _count(self, batches: Iterator[pa.RecordBatch], turn: tuple[float, float]) -> Iterator[Columns]:
+        def own_windows(sentences: Sentences) -> np.ndarray:
+            text = _Padded.of(sentences, self.order)
+            lots = text.vocabulary.astype(np.uint16) / 2**16
+            is_due = np.roll(((lots >= turn[0]) & (lots < turn[1]))[text.tokens], int(self.order > 1))
+            return text.windows(np.flatnonzero(is_due & (text.tokens != _START)))
+
+        for block in _rows(batches):
+            yield as_columns(self._send(*_counted(np.hstack([*map(own_windows, self.read(block))])), kind=_GRAMS))
+
+    def _shorten(self, packets: pa.Table, size: int) -> Columns:
+        """Finish the counts of n-grams of one size, and hand on what they add to their contexts and shorter forms."""
+        so_far, *windows = received(packets, 2 + size, _GRAMS)
+        hashes, counts, *windows = _counted(windows, so_far)
+        return as_columns(
+            self._send(hashes, counts, kind=_ENTRIES),
+            self._send(*_contexts(packets), kind=_ENTRIES),
+            self._send(*_additions(counts, windows), kind=_PARTIAL_ENTRIES),
+            *([self._send(*_counted(windows[:-1]), kind=_GRAMS)] if size > 1 else []),
+        )
+
+    def _gather(self, packets: pa.Table) -> Columns:
+        """Finish the contexts, and add up the counts of single tokens so far."""
+        so_far, *windows = received(packets, 3, _GRAMS)
+        singles = self._send(*_counted(windows, so_far), kind=_GRAMS)
+        return as_columns(self._send(*_contexts(packets), kind=_ENTRIES), singles)
+
+    def _ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block in _rows(batches):
+            wanted = _Questions(self.read(block), self.order).wanted
+            sender = (np.full_like(wanted, block[name][0].as_py()) for name in ("shard", "block"))
+            yield as_columns(self._send(wanted, *sender, np.arange(len(wanted), dtype=np.uint64), kind=_QUESTIONS))
+
+    def _answer(self, stored: pa.Table, questions: pa.Table) -> Columns:
+        """The figures of each known hash, under its block, its place among that one's questions, and their tags."""
+        (keys, figures), (wanted, *tickets) = received(stored, 2, _ENTRIES), received(questions, 4, _QUESTIONS)
+        order = np.argsort(keys, kind="stable")
+        known = keys[order] & ~_TAG_MASK
+        bounds = arrays.run_bounds(known)
+        known = np.append(known[bounds[:-1]], np.uint64(2**64 - 1))
+        places = np.searchsorted(known, wanted)
+        asked = np.flatnonzero(known[places] == wanted)
+        firsts, ends = bounds[places[asked]], bounds[places[asked] + 1]
+        asked, found = np.repeat(asked, ends - firsts), order[arrays.ranges(firsts, ends - firsts)]
+        homes, blocks, ordinals = (field[asked] for field in tickets)
+        slots = ordinals * _TAGS + (keys[found] & _TAG_MASK)
+        return as_columns(self.exchange.send(homes, [blocks, slots, figures[found]]))
+
+
+class _Questions:
+    """The hashes that a block ``wanted``, each once and in about ascending order, and what to make of the answers."""
+
+    def __init__(self, sets: list[Sentences], order: int) -> None:
+        self._parts, hashes = [], []
+        for sentences in sets:
+            text, (models, model) = _Padded.of(sentences, order), np.unique(sentences.models, return_inverse=True)
+            places, kinds = text.kinds_of_windows()
+            hashes += [models, *(_size_hash(models, size) for size in range(1, order + 1))]
+            hashes += list(_grams(text.windows(places)))[1:]
+            self._parts.append((text, model, places, kinds, sentences.alphabet))
+        self._ends = np.cumsum([len(some) for some in hashes])
+        hashes = np.concatenate(hashes) & ~_TAG_MASK
+        # Sorting values is far quicker than sorting places, so the places take the lowest bits.
+        low = np.uint64(2 ** len(hashes).bit_length() - 1)
+        self._order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+        hashes = hashes[self._order]
+        self._is_new = np.append(True, hashes[1:] != hashes[:-1])
+        self.wanted = hashes[self._is_new]
+
+    def perplexities(self, slots: np.ndarray, answers: np.ndarray) -> list[np.ndarray]:
+        figures = np.bincount(slots.view(np.int64), answers.view(np.int64), len(self.wanted) * _TAGS).reshape(-1, _TAGS)
+        ordinals = np.empty_like(self._order)
+        ordinals[self._order] = np.cumsum(self._is_new) - 1
+        found = iter(np.split(ordinals, self._ends))
+        return [_perplexities(*part, figures, found) for part in self._parts]
+
+
+def _perplexities(
+    text: _Padded,
+    model: np.ndarray,
+    places: np.ndarray,
+    kinds: np.ndarray,
+    alphabet: int,
+    figures: np.ndarray,
+    found: Iterator[np.ndarray],
+) -> np.ndarray:
+    """``found`` yields the rows of ``figures`` of the models, of each of their sizes, and of each size of window."""
+    empty, discounts = next(found), [_discounts(figures[next(found), 1:]) for _ in range(text.order)]
+    model_at, before = np.repeat(model, np.diff(text.bounds))[places], kinds[places - 1]
+    probabilities, contexts = 1 / (alphabet or figures[empty, 1:4].sum(axis=1)[model_at] + 1), empty[model_at]
+    for discount in discounts:
+        grams, (occurs, once, twice, more, theirs) = next(found), figures.take(contexts, axis=0).T
+        total = once + 2 * twice + theirs
+        # What follows a context only once isn't stored, and an unknown context passes the shorter one's figure on.
+        is_bare, counts = total == 0, figures[:, 0][grams]
+        having = (once + (is_bare & (occurs > 0)), twice, more)
+        freed = sum((own[model_at] * some for own, some in zip(discount.T[1:], having)), is_bare & (occurs == 0))
+        kept = counts - discount.reshape(-1)[4 * model_at + np.minimum(counts, 3).astype(np.intp)]
+        probabilities, contexts = (kept + freed * probabilities) / (total + is_bare), grams[before]
+
+    logs = np.log(probabilities, where=text.tokens[places] != _START, out=np.zeros(len(places)))[kinds]
+    perplexities = np.exp(-np.add.reduceat(logs, text.bounds[:-1]) / (np.diff(text.bounds) - text.order))
+    return np.where(figures[empty[model], 0] > 0, perplexities, np.nan)
 
 
 def _discounts(having: np.ndarray) -> np.ndarray:
-    """The discounts of counts of 0, 1, 2 and more. Where too few n-grams give no usable estimate, half the count."""
-    scale = having[1] and having[1] / (having[1] + 2 * having[2])
-
-    def discount(count: int) -> float:
-        estimate = having[count] and count - (count + 1) * scale * having[count + 1] / having[count]
-        return estimate if 0 < estimate < count else count / 2
-
-    return np.array([0, *map(discount, (1, 2, 3))])
-
-
-def _by_language(rows: pa.Table) -> Iterator[tuple[str, pa.Table]]:
-    for lang in pc.unique(rows["lang"]).to_pylist():
-        yield lang, rows.filter(pc.equal(rows["lang"], lang))
-
+    """Each model's discounts of counts of 0, 1, 2 and more, from how many of its n-grams count 1 to 4.
 
-def _windows(texts: pa.ChunkedArray, order: int, token_type: np.dtype) -> arrays.Flat:
-    """A column of the last ``order`` tokens, newest first, at a text's start, each token and its end; and the bounds.
-
-    ``START`` fills up before a text. The first window of a text is only a context, and predicts nothing.
+    Where too few n-grams give no usable estimate, half the count.
     """
-    tokens, bounds = arrays.flat(texts, token_type)
-    lengths = np.diff(bounds)
-    bounds = arrays.bounds_of(lengths + 2)
-    windows = np.full((order, bounds[-1]), END, np.uint64)
-    windows[0, arrays.ranges(bounds[:-1] + 1, lengths)] = tokens
-    windows[0, bounds[:-1]] = START
-    for newer, older in pairwise(windows):
-        older[1:] = newer[:-1]
-        older[bounds[:-1]] = START
-    return windows, bounds
-
+    counts, (once, twice) = np.arange(1, 4), having.T[:2, :, None]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        estimates = counts - (counts + 1) * once / (once + 2 * twice) * having[:, 1:] / having[:, :-1]
+    return np.insert(np.where((estimates > 0) & (estimates < counts), estimates, counts / 2), 0, 0, axis=1)
 
-def _grams(windows: np.ndarray) -> Iterator[np.ndarray]:
-    """For each size from 0, the hashes of that many newest tokens."""
-    empty = np.full(windows.shape[1], _EMPTY_GRAM, np.uint64)
-    return accumulate(windows, lambda grams, tokens: arrays.mix(grams ^ tokens), initial=empty)
 
+def _additions(counts: np.ndarray, windows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The entries that distinct n-grams add to their contexts and to their size.
 
-def _gram(windows: np.ndarray) -> np.ndarray:
-    *_, whole = _grams(windows)
-    return whole
+    What isn't counted as an n-gram itself gets a count too, which only tells that its entries must be stored.
+    """
+    models, _, *older = windows
+    contexts, sizes = _gram([models, *older]), _size_hash(models, len(older) + 1) & ~_TAG_MASK
+    no_grams = contexts[older[0] == _MARKS[_START]] if older else contexts
+    tallied = [contexts | np.minimum(counts, 3), no_grams, (sizes | counts)[counts <= 4], pc.unique(sizes)]
+    keys, figures = np.unique(np.concatenate(tallied), return_counts=True)
+    totals = _added(contexts[counts > 2] | 4, counts[counts > 2])
+    return tuple(np.insert(own, np.searchsorted(keys, totals[0]), more) for own, more in zip((keys, figures), totals))
 
 
-def _distinct(grams: np.ndarray) -> np.ndarray:
-    grams = np.sort(grams)
-    return grams[arrays.run_bounds(grams)[:-1]]
+def _contexts(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The partial entries added up, without those of n-grams that are followed just once, which most are."""
+    keys, figures = _added(*received(packets, 2, _PARTIAL_ENTRIES))
+    tags = np.diff(arrays.run_bounds(keys & ~_TAG_MASK))
+    is_needed = np.repeat(tags > 1, tags) | (keys & _TAG_MASK != 1) | (figures > 1)
+    return keys[is_needed], figures[is_needed]
 
 
-def _sorted(grams: np.ndarray) -> np.ndarray:
-    return grams.take(np.argsort(grams[0]), axis=1)
+def _counted(windows: np.ndarray | list[np.ndarray], so_far: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The distinct windows' hashes in ascending order, their counts, and their rows."""
+    hashes = _gram(windows)
+    order = np.argsort(hashes)
+    bounds = arrays.run_bounds(hashes[order])
+    counts = np.diff(bounds).view(np.uint64) if so_far is None else _run_totals(so_far[order], bounds)
+    examples = order[bounds[:-1]]
+    return hashes[examples], counts, *(row[examples] for row in windows)
 
 
-def _merged(grams: np.ndarray, added: int = _ENTRY_ROWS - 1) -> np.ndarray:
-    """One column per hash, in ascending order, with the ``added`` rows below the hashes summed."""
-    grams = _sorted(grams)
-    bounds = arrays.run_bounds(grams[0])
-    merged = grams.take(bounds[:-1], axis=1)
-    for row in range(1, added + 1):
-        merged[row] = arrays.row_sums(grams[row].view(np.int64), bounds)
-    return merged
+def _added(keys: np.ndarray, figures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    bounds = arrays.run_bounds(keys[order])
+    return keys[order[bounds[:-1]]], _run_totals(figures[order], bounds)
 
 
-def _deal(grams: np.ndarray, shards: int, **labels: object) -> Iterator[dict]:
-    """Rows of packets for columns in ascending order of their hashes. Each shard has one range of hashes."""
-    places = (grams[0] >> 32) * shards >> 32
-    for first, end in pairwise(arrays.run_bounds(places).tolist()):
-        for start in range(first, end, GRAMS_PER_PACKET):
-            packet = _pack(grams[:, start : min(start + GRAMS_PER_PACKET, end)])
-            yield {"shard": int(places[start]), "packet": packet, **labels}
+def _run_totals(figures: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return arrays.row_sums(figures.view(np.int64), bounds).view(np.uint64)
 
 
-def _pack(grams: np.ndarray) -> bytes:
-    # Bytes of equal significance go together, since the high ones of counts and of sorted hashes hardly vary.
-    return zstandard.compress(np.ascontiguousarray(grams).view(np.uint8).reshape(-1, 8).T.tobytes(), level=1)
+def _grams(windows: np.ndarray | list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each size from 0, the hashes of the model and that many newest tokens."""
+    return accumulate(windows, lambda grams, tokens: arrays.mix(grams ^ tokens))
 
 
-def _unpack(packets: pa.Table, rows: int) -> np.ndarray:
-    planes = (np.frombuffer(zstandard.decompress(packet), np.uint8) for packet in packets["packet"].to_pylist())
-    return np.hstack([np.stack(part.reshape(8, -1), axis=1).view(np.uint64).reshape(rows, -1) for part in planes])
+def _gram(windows: np.ndarray | list[np.ndarray]) -> np.ndarray:
+    *_, whole = _grams(windows)
+    return whole & ~_TAG_MASK
 
 
-def _as_columns(work: Callable[..., Iterator[dict]]) -> Callable[..., Columns]:
-    """Decorate a function that yields rows so that it returns their columns."""
+def _size_hash(models: np.ndarray, size: int) -> np.ndarray:
+    return models + (size * arrays.GOLDEN) % 2**64
 
-    def run(*args: object) -> Columns:
-        rows = list(work(*args))
-        return {name: [row[name] for row in rows] for name in rows[0]} if rows else {}
 
-    return run
+def _rows(batches: Iterator[pa.RecordBatch] | list[pa.Table]) -> Iterator:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))

@@ -6,34 +6,54 @@ is. A word that repeats the one before has a token too. That measures whether a
 
 A fifth of the trusted texts are kept out of the models, to learn what perplexities good text has that they have not
 seen. A language's threshold for each score is a multiple of a high quantile of those.
+
+The n-grams of a corpus take several times its space, so they are counted and scored in passes. Each pass reads the
+source again and leaves nothing on disk but its result.
 """
 
+import math
 import string
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelprep.llm import arrays, kneser_ney
+from panelprep.llm import arrays
 from panelprep.llm.corpus import DIGEST_BYTES, id_and_text, keyed_rows, row_key
-from panelprep.llm.tasks import Columns, map_slices, save, saved_alone
-from panelprep.operators.joins import lookup_join
+from panelprep.llm.kneser_ney import KneserNey, Sentences
+from panelprep.llm.packets import Exchange, pack, unpack
+from panelprep.llm.tasks import Columns, map_partitions, save, saved_alone, shard_count, sharded_table, slices
+from panelprep.operators.joins import hinted_by_size, lookup_join
 from panelprep.operators.quantiles import quantiles
+from panelprep.workspace import scratch_scope
 
 ORDER = 3
 QUANTILE = 0.99
 TOLERANCE = 2.0
 HELD_OUT_ONE_IN = 5
+# The number of possible shapes. One word that is as unlikely as that is forgiven.
+SHAPES = 2**15
+
+WORDS_PER_BLOCK = 250_000
+WORDS_PER_SHARD = 750_000
+# A pass takes a fixed share of the words, unless that is fewer than these.
+MIN_WORDS_PER_PASS = 8_000_000
+TRAINING_PASSES, SCORING_PASSES = 7, 8
 
 # Token numbers: the repeats of a word, then shapes.
 _FIRST_REPEAT, _COUNTED_REPEATS, _FIRST_SHAPE = 3, 8, 16
 _LENGTH_STEPS = np.array([2, 5, 16])
+_BYTES_PER_WORD = 6
+_DOCUMENT = "doc_id long, lang string, row_key binary, n_words long"
+_LIMITS = {"perplexity": "threshold", "shape_perplexity": "shape_threshold"}
 
 
 def _byte_classes(*classes: str) -> np.ndarray:
     """A table from bytes to the number of their class, from 1. Small letters and all other bytes are 0."""
-    table = np.zeros(256, np.int64)
+    table = np.zeros(256, np.int16)
     for number, members in enumerate(classes, 1):
         table[list(members.encode())] = number
     return table
@@ -41,6 +61,7 @@ def _byte_classes(*classes: str) -> np.ndarray:
 
 _OPENING = _byte_classes(string.ascii_uppercase, string.digits, string.punctuation)
 _CLOSING = _byte_classes(string.ascii_uppercase, string.digits, *string.punctuation)
+_SHAPE_HASHES = arrays.mix(np.arange(_FIRST_SHAPE + 4**3 * (_CLOSING.max() + 1)))
 
 
 def rate_quality(
@@ -52,9 +73,10 @@ def rate_quality(
     each at most ``tolerance`` times the ``quantile`` of its language's held-out trusted documents, once one unexpected
     word is forgiven; else a name would condemn a short text.
 
-    Null, empty and blank texts are rejected, with a null perplexity. A null ``lang`` is the language ``''``. A
-    language that lacks trusted text for a model or for a threshold can't be judged, and its documents are kept. Rows
-    with null or repeated ids are rated each, and repeats in ``trusted`` count once.
+    Null, empty and blank texts are rejected, with a null perplexity. A null ``lang``, or a table without that column,
+    is the language ``''``. A language that lacks trusted text for a model or for a threshold can't be judged, and its
+    documents are kept. Rows with null or repeated ids are rated each, and repeats in ``trusted`` count once. A text is
+    scored whole by one task, which needs about 400 bytes for each of its words.
     """
     return _ratings(docs, trusted, order, quantile, tolerance).drop("row_key")
 
@@ -70,55 +92,113 @@ def drop_low_quality(
 
 @saved_alone
 def _ratings(docs: DataFrame, trusted: DataFrame, order: int, quantile: float, tolerance: float) -> DataFrame:
-    texts = id_and_text(docs, F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
-
-    def tokenize(batch: pa.RecordBatch) -> Columns:
-        words, shapes, bounds = word_tokens(batch)
-        kept = {name: batch[name] for name in ("doc_id", "lang", "row_key")}
-        tokens = {"words": arrays.as_binary(words, bounds), "shapes": arrays.as_binary(shapes, bounds)}
-        return {**kept, "n_tokens": np.diff(bounds), **tokens}
-
-    schema = "doc_id long, lang string, row_key binary, n_tokens long, words binary, shapes binary"
-    tokenized = map_slices(texts.withColumn("row_key", row_key()), tokenize, schema)
-    marks = trusted.select(F.col("doc_id").cast("long"), F.lit(True).alias("trusted")).distinct()
-    is_trusted = F.col("trusted").isNotNull() & (F.col("n_tokens") > 0)
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
+    texts = id_and_text(docs, F.coalesce(lang, F.lit("")).alias("lang")).withColumn("row_key", row_key())
+    marks = hinted_by_size(trusted.select(F.col("doc_id").cast("long")).distinct())
     # By text, so that no held-out document has a copy in the model.
     is_held_out = F.crc32(F.substring("row_key", 1, DIGEST_BYTES)) % HELD_OUT_ONE_IN == 0
-    roles = {
-        "key": F.monotonically_increasing_id(),
-        "trains": is_trusted & ~is_held_out,
-        "calibrates": is_trusted & is_held_out,
-    }
-    sentences = save(tokenized.join(marks, "doc_id", "left").withColumns(roles), "tokens")
-
-    of_words = kneser_ney.perplexities(sentences.withColumnRenamed("words", "tokens"), order, hashed=True)
-    of_shapes = kneser_ney.perplexities(sentences.withColumnRenamed("shapes", "tokens"), order)
-    scored = sentences.drop("words", "shapes").join(of_words, "key")
-    scored = scored.join(of_shapes.withColumnRenamed("perplexity", "shape_perplexity"), "key")
-    limits = {"perplexity": "threshold", "shape_perplexity": "shape_threshold"}
-    has_words = F.col("n_tokens") > 0
-    scored = save(scored.withColumns({score: F.when(has_words, F.col(score)) for score in limits}), "scored")
-
-    rated, keep = scored, has_words
-    for score, limit in limits.items():
-        usual = quantiles(scored.where("calibrates"), score, ["lang"], {"high": quantile})
+    training = texts.where(~is_held_out & F.col("text").rlike(r"\S")).join(marks, "doc_id", "semi")
+    scored = _perplexities(texts, training, order)
+    held_out = save(scored.where(is_held_out).join(marks, "doc_id", "semi").select("lang", *_LIMITS), "held-out")
+
+    rated, keep = scored, F.col("n_words") > 0
+    for score, limit in _LIMITS.items():
+        usual = quantiles(held_out, score, ["lang"], {"high": quantile})
         thresholds = save(usual.select("lang", (F.col("high") * tolerance).alias(limit)), "thresholds")
         rated = lookup_join(rated, thresholds, ["lang"], "left")
-        forgiven = F.col(score) / F.pow(2.0**kneser_ney.TOKEN_BITS, 1 / (F.col("n_tokens") + 1))
+        forgiven = F.col(score) / F.pow(float(SHAPES), 1 / (F.col("n_words") + 1))
         keep &= F.coalesce(forgiven <= F.col(limit), F.lit(True))
-    return rated.withColumns({"n_words": F.col("n_tokens"), "keep": keep}).select(
+    return rated.withColumn("keep", keep).select(
         "doc_id", "lang", "n_words", "perplexity", "threshold", "keep", "shape_perplexity", "shape_threshold", "row_key"
     )
 
 
-def word_tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and the shape of each word of each ``text``, and their bounds per text."""
-    data, bounds = arrays.flat(batch["text"])
+@saved_alone
+def _perplexities(texts: DataFrame, training: DataFrame, order: int) -> DataFrame:
+    """The columns of ``_DOCUMENT`` and both scores, for each of ``texts``."""
+
+    def passes_for(words: float, most: int) -> int:
+        return min(max(math.ceil(words / MIN_WORDS_PER_PASS), 1), most)
+
+    @saved_alone
+    def scores(part: DataFrame) -> DataFrame:
+        return model.score(_blocks(part), table, _report, f"{_DOCUMENT}, perplexity double, shape_perplexity double")
+
+    words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_WORD
+    passes = passes_for(words, SCORING_PASSES)
+    with sharded_table(texts.sparkSession) as table:
+        with scratch_scope():
+            blocks = save(_blocks(training), "trusted")
+            trained = blocks.select(F.explode("docs.n_words")).agg(F.sum("col")).first()[0] or 0
+            shards = shard_count(texts.sparkSession, max(trained, words / passes), WORDS_PER_SHARD)
+            model = KneserNey(order, _sentences, Exchange.to(shards))
+            model.fit(blocks, table, passes_for(trained, TRAINING_PASSES))
+        turn = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(passes))
+        return reduce(DataFrame.union, [scores(texts.where(turn == number)) for number in range(passes)])
+
+
+def _blocks(texts: DataFrame) -> DataFrame:
+    """Rows of about ``WORDS_PER_BLOCK`` words: their ``docs``, and their ``words`` as places in a ``vocabulary``."""
+    limit = WORDS_PER_BLOCK
+
+    def block(parts: list[tuple]) -> Columns:
+        docs, hashes, shapes = zip(*parts)
+        words, vocabulary = arrays.numbered(np.concatenate(hashes))
+        shape_of = np.empty(len(vocabulary), np.int16)
+        shape_of[words] = np.concatenate(shapes)
+        docs = arrays.as_lists(pa.concat_arrays(docs), np.array([0, sum(map(len, docs))]))
+        return {"docs": docs, "words": [pack([words])], "vocabulary": [pack([vocabulary.to_numpy(), shape_of])]}
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        parts, size = [], 0
+        for batch in slices(batches, "text"):
+            hashes, shapes, bounds = word_tokens(batch["text"])
+            docs = batch.drop_columns(["text"]).append_column("n_words", pa.array(np.diff(bounds)))
+            parts.append((docs.to_struct_array(), hashes, shapes))
+            if (size := size + len(hashes) + len(batch)) >= limit:
+                yield block(parts)
+                parts, size = [], 0
+        if parts:
+            yield block(parts)
+
+    schema = f"docs array<struct<{_DOCUMENT}>>, words binary, vocabulary binary"
+    return map_partitions(texts.select("doc_id", "lang", "row_key", "text"), gather, schema)
+
+
+def word_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and the shape of each word, and their bounds per text."""
+    data, bounds = arrays.flat(texts)
     starts, ends, bounds = arrays.word_spans(~arrays.is_blank(data), bounds)
-    words = arrays.span_hashes(data, starts, ends)
     shapes = _OPENING[data[starts]] * 4 + _OPENING[data[np.minimum(starts + 1, ends - 1)]]
-    shapes = shapes * 4 + np.searchsorted(_LENGTH_STEPS, ends - starts, "right")
+    shapes = shapes * 4 + sum((ends - starts >= step).view(np.int8) for step in _LENGTH_STEPS)
     shapes = shapes * (_CLOSING.max() + 1) + _CLOSING[data[ends - 1]]
-    repeats = arrays.ranges(0, np.diff(arrays.run_bounds(words, arrays.rows_of(bounds))))
-    shapes = np.where(repeats > 0, _FIRST_REPEAT + np.minimum(repeats, _COUNTED_REPEATS), _FIRST_SHAPE + shapes)
-    return words.astype(kneser_ney.HASH_TYPE), shapes.astype(kneser_ney.TOKEN_TYPE), bounds
+    return arrays.span_hashes(data, starts, ends), _FIRST_SHAPE + shapes, bounds
+
+
+def _documents(block: pa.Table | pa.RecordBatch) -> pa.Table:
+    return pa.Table.from_struct_array(block["docs"][0].values)
+
+
+def _sentences(block: pa.Table | pa.RecordBatch) -> list[Sentences]:
+    """The documents of a block as words, and as shapes."""
+    docs, (hashes, shapes) = _documents(block), unpack(block["vocabulary"][0].as_py())
+    words, lengths = unpack(block["words"][0].as_py())[0].view(np.int64), docs["n_words"].to_numpy()
+    again = np.setdiff1d(np.flatnonzero(words[1:] == words[:-1]) + 1, arrays.bounds_of(lengths))
+    repeats = arrays.places_in_runs(again - np.arange(len(again))) + 1
+    shapes = shapes.view(np.int64)[words]
+    shapes[again] = _FIRST_REPEAT + np.minimum(repeats, _COUNTED_REPEATS)
+
+    names, bounds = arrays.flat(docs["lang"])
+    langs = arrays.span_hashes(names, bounds[:-1], bounds[1:])
+    bounds = arrays.bounds_of(lengths)
+    return [
+        Sentences(words, hashes, bounds, arrays.mix(~langs)),
+        Sentences(shapes, _SHAPE_HASHES, bounds, arrays.mix(~langs - 1), SHAPES),
+    ]
+
+
+def _report(block: pa.Table, perplexities: list[np.ndarray]) -> pa.Table:
+    docs = _documents(block)
+    for name, scores in zip(_LIMITS, perplexities):
+        docs = docs.append_column(name, pa.array(scores, mask=np.isnan(scores) | (docs["n_words"].to_numpy() == 0)))
+    return docs

@@ -6,14 +6,13 @@ fixed size, so the chance that two hashes are mistaken for each other doesn't gr
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 
 from panelprep.llm.arrays import as_binary, flat, mix, positions_in, ranges, rows_of, run_bounds
+from panelprep.llm.packets import PACKET, Exchange, as_columns, received
 from panelprep.llm.tasks import Columns, map_partitions, map_shards, shard_count, slices
 
 KEYS_PER_SHARD = 1_500_000
@@ -29,27 +28,27 @@ def shared_keys(texts: DataFrame, column: str, make_keys: KeyMaker, expected_key
     32 bits of every common key and, by chance, of about one in 3,000 of the others. :func:`is_shared` reads it.
     """
     shards = shard_count(texts.sparkSession, expected_keys, KEYS_PER_SHARD)
+    exchange = Exchange.to(shards)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for keys, nodes in _buffers(slices(batches, column), make_keys):
-            yield _packets(_shard_of(keys, nodes, shards), keys.astype(np.uint32), nodes)
+            yield as_columns(exchange.send(_shard_of(keys, nodes, shards), [keys.astype(np.uint32), nodes]))
 
     def answer(packets: pa.Table) -> Columns:
-        keys, nodes = _unpack(packets)
-        by_key = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
+        keys, nodes = received(packets, 2)
+        by_key = np.sort(keys << 32 | np.arange(len(keys), dtype=np.uint64))
         counts = np.diff(run_bounds(by_key >> 32))
         common = np.sort(by_key[np.repeat(counts > 1, counts)].astype(np.uint32))
-        return _packets(mix(nodes[common]) % shards, keys[common], nodes[common])
+        return as_columns(exchange.send(mix(nodes[common]) % shards, [keys[common], nodes[common]]))
 
     def gather(packets: pa.Table) -> Columns:
-        keys, nodes = _unpack(packets)
+        keys, nodes = received(packets, 2)
         by_node = np.argsort(nodes)
         bounds = run_bounds(nodes[by_node])
-        return {"node": nodes[by_node[bounds[:-1]]], "shared": as_binary(keys[by_node], bounds)}
+        return {"node": nodes[by_node[bounds[:-1]]], "shared": as_binary(keys[by_node].astype(np.uint32), bounds)}
 
-    packet = "shard int, keys binary, nodes binary"
-    sent = map_partitions(texts.select("node", column), send, packet)
-    return map_shards(map_shards(sent, answer, packet), gather, "node long, shared binary")
+    sent = exchange.deliver(map_partitions(texts.select("node", column), send, PACKET))
+    return map_shards(exchange.deliver(map_shards(sent, answer, PACKET)), gather, "node long, shared binary")
 
 
 def is_shared(keys: np.ndarray, rows: np.ndarray, shared: pa.Array) -> np.ndarray:
@@ -84,20 +83,3 @@ def _shard_of(keys: np.ndarray, nodes: np.ndarray, shards: int) -> np.ndarray:
     places = keys >> 32
     places[by_key[ranges(bounds[frequent] + 2, counts[frequent] - 2)]] += mix(nodes[:1] + 1) >> 32
     return places % shards
-
-
-def _packets(shards: np.ndarray, keys: np.ndarray, nodes: np.ndarray) -> Columns:
-    by_shard = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    bounds, nodes = run_bounds(shards[by_shard]), nodes[by_shard]
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return {
-        "shard": shards[by_shard[bounds[:-1]]],
-        "keys": as_binary(keys[by_shard], bounds),
-        "nodes": [compress(np.diff(nodes[start:end], prepend=0).tobytes()) for start, end in pairwise(bounds)],
-    }
-
-
-def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    expand = zstandard.ZstdDecompressor().decompress
-    nodes = [np.frombuffer(expand(steps), np.int64).cumsum() for steps in packets["nodes"].to_pylist()]
-    return flat(packets["keys"], np.uint32)[0], np.concatenate(nodes)

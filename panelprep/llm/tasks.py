@@ -3,9 +3,11 @@
 import io
 import math
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import wraps
 from itertools import pairwise
 from pathlib import Path
@@ -25,6 +27,7 @@ from panelprep.workspace import hadoop_path, new_folder, scratch_folder, scratch
 # Rows are worked on in slices of about this many bytes, so that the arrays made from them stay small.
 SLICE_BYTES = 1 << 20
 ROW_GROUP_BYTES = 32 << 20
+REUSED_BYTES = 31 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Mapping[str, Any]
@@ -67,6 +70,7 @@ def map_partitions(frame: DataFrame, work: Callable[[Iterator], Iterable[Columns
     layout = _prepare(frame, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _tune_allocation()
         for columns in work(batches):
             yield from _table(columns, layout).to_batches()
         # A worker outlives its task, and would otherwise keep its peak memory while it waits for the next one.
@@ -86,14 +90,44 @@ def map_slices(
 def map_shards(frame: DataFrame, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """``work(rows)`` for each value of the column ``shard``. The caller keeps shards small."""
     layout = _prepare(frame, schema)
-    return _by_shard(frame).applyInArrow(lambda rows: _table(work(rows), layout), schema)
+    return _by_shard(frame).applyInArrow(lambda rows: _applied(work, layout, rows), schema)
 
 
 def map_shard_pairs(left: DataFrame, right: DataFrame, work: Callable[..., Columns], schema: str) -> DataFrame:
     """:func:`map_shards` for two tables. Either side of a shard may be empty."""
     layout = _prepare(left, schema)
     both = _by_shard(left).cogroup(_by_shard(right))
-    return both.applyInArrow(lambda one, other: _table(work(one, other), layout), schema)
+    return both.applyInArrow(lambda one, other: _applied(work, layout, one, other), schema)
+
+
+@dataclass(frozen=True)
+class ShardedTable:
+    """Saved rows, bucketed by their ``shard``, so that other rows can meet them many times while they stay in place."""
+
+    name: str
+    folder: str
+    buckets: int
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, in one file per bucket."""
+        writer = rows.repartition(self.buckets, "shard").write.bucketBy(self.buckets, "shard")
+        writer.saveAsTable(self.name, "parquet", "append", path=self.folder, compression="none")
+
+    def map_with(self, other: DataFrame, work: Callable[..., Columns], schema: str) -> DataFrame:
+        """:func:`map_shard_pairs` of this table and ``other``, which alone is shuffled."""
+        layout = _prepare(other, schema)
+        both = other.sparkSession.table(self.name).groupBy("shard").cogroup(other.groupBy("shard"))
+        return both.applyInArrow(lambda stored, rows: _applied(work, layout, stored, rows), schema)
+
+
+@contextmanager
+def sharded_table(spark: SparkSession) -> Iterator[ShardedTable]:
+    """A new table in the shared folder. Buckets need an entry in the catalog, which lasts until the block ends."""
+    name = f"panelprep_shards_{uuid.uuid4().hex}"
+    try:
+        yield ShardedTable(name, scratch_folder(spark, "shards"), shuffle_partitions(spark))
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def shard_count(spark: SparkSession, total: float, per_shard: int) -> int:
@@ -157,6 +191,18 @@ def _by_shard(frame: DataFrame) -> GroupedData:
     return numbered.repartitionById(shuffle_partitions(frame.sparkSession), "shard").groupBy("shard")
 
 
+def _tune_allocation() -> None:
+    """Large arrays live for milliseconds here. New pages for each can cost the kernel more than the work itself."""
+    np._core.multiarray._set_madvise_hugepage(False)
+    # Once glibc has freed a block this large, it reuses the memory of all smaller ones instead of mapping them anew.
+    np.empty(REUSED_BYTES, np.uint8)
+
+
+def _applied(work: Callable[..., Columns], layout: pa.Schema, *tables: pa.Table) -> pa.Table:
+    _tune_allocation()
+    return _table(work(*tables), layout)
+
+
 def _table(columns: Columns, layout: pa.Schema) -> pa.Table:
     """The columns in the types of ``layout``. No columns mean no rows."""
     return pa.table({name: columns[name] for name in layout.names}, layout) if columns else layout.empty_table()

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import cache, reduce
 from itertools import combinations, groupby
 
 
@@ -96,9 +97,14 @@ class KneserNey:
         lower = self.probability(gram[1:]) if gram[1:] else self.uniform
         if not (counts := self.followers.get(gram[:-1])):
             return lower
-        discounts = {token: self.discounts[len(gram), min(count, 3)] for token, count in counts.items()}
-        own = counts.get(gram[-1], 0) - discounts.get(gram[-1], 0)
-        return (own + sum(discounts.values()) * lower) / sum(counts.values())
+        count = counts.get(gram[-1], 0)
+        freed, total = self.masses(gram[:-1])
+        return (count - self.discounts.get((len(gram), min(count, 3)), 0) + freed * lower) / total
+
+    @cache
+    def masses(self, context: tuple) -> tuple[float, int]:
+        counts = self.followers[context].values()
+        return sum(self.discounts[len(context) + 1, min(count, 3)] for count in counts), sum(counts)
 
     def perplexity(self, sentence: list[int]) -> float:
         grams = self.grams(sentence)
@@ -178,3 +184,58 @@ def collocations(rows: list[tuple], top: int, max_words: int = 3, min_count: int
             scored[lang].append((" ".join(words), a, left, right, f[lang, ()], 10**6 * a * a // (left * right)))
     ranked = {lang: sorted(own, key=lambda row: (-row[5], -row[1], row[0].encode())) for lang, own in scored.items()}
     return [(lang, rank, *row) for lang, own in ranked.items() for rank, row in enumerate(own[:top], 1)]
+
+
+def nearest_examples(texts: dict[int, str], labels: dict[int, int], k: int) -> dict[int, list[tuple]]:
+    """Each text's ``k`` nearest labelled ones, which all differ, as ``(id, label, cosine)``."""
+    counts = {doc_id: Counter(re.findall(r"[^\W_]+", text.lower())) for doc_id, text in texts.items()}
+    everywhere, in_examples = (Counter(word for at in some for word in counts[at]) for some in (texts, labels))
+    toxic = [counts[at] for at in labels if labels[at]]
+    blame = Counter(word for words in toxic for word in words)
+    for _ in range(21):
+        strength, blame = {word: blame[word] / (having + 3) for word, having in in_examples.items()}, Counter()
+        for words in toxic:
+            explained = 1 - math.prod(1 - strength[word] for word in words)
+            blame.update({word: strength[word] / explained for word in words})
+    rate = (len(toxic) + 1) / (len(labels) + 2)
+    for word, having in in_examples.items():
+        hits = sum(word in words for words in toxic)
+        odds = 1e-4 * (0.9 / rate) ** hits * (0.1 / (1 - rate)) ** (having - hits)
+        strength[word] = odds / (1 + odds) * math.sqrt(strength[word])
+    idf = {word: 1 + math.log((1 + len(texts)) / (1 + everywhere[word])) for word in in_examples}
+
+    def unit(words: Counter) -> dict:
+        vector = {w: (1 + math.log(words[w])) * idf[w] * (1 + 300 * strength[w]) for w in words if w in idf}
+        norm = math.hypot(*vector.values())
+        return {word: weight / norm for word, weight in vector.items()}
+
+    def nearest(vector: dict) -> list[tuple]:
+        cosines = {at: round(sum(x * vectors[at].get(w, 0) for w, x in vector.items()), 12) for at in sorted(labels)}
+        return [(at, labels[at], cosines[at]) for at in sorted(cosines, key=lambda at: -cosines[at]) if cosines[at]][:k]
+
+    vectors = {doc_id: unit(words) for doc_id, words in counts.items()}
+    return {doc_id: nearest(vector) for doc_id, vector in vectors.items()}
+
+
+def order_minhash(text: str, k: int = 8, picks: int = 2, slots: int = 64) -> str:
+    # The increment and the two multipliers of the SplitMix64 generator.
+    golden, first, second = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+
+    def mix(value: int) -> int:
+        value %= 2**64
+        value = (value ^ value >> 30) * first % 2**64
+        value = (value ^ value >> 27) * second % 2**64
+        return value ^ value >> 31
+
+    points, seen, elements = [ord(letter) + 1 for letter in text] + [0] * (k - len(text)), Counter(), []
+    for at in range(len(points) - k + 1):
+        kmer = sum(point * golden ** (k - place) for place, point in enumerate(points[at : at + k])) % 2**64 >> 32
+        elements.append(mix(kmer << 32 | seen[kmer]))
+        seen[kmer] += 1
+
+    def of_slot(slot: int) -> int:
+        multiplier = mix(slot + 1) | 1
+        smallest = sorted(elements, key=lambda element: element * multiplier % 2**32)[:picks]
+        return reduce(lambda so_far, picked: mix(so_far * golden + picked), sorted(smallest, key=elements.index), slot)
+
+    return "".join(f"{of_slot(slot) % 2**32:08x}" for slot in range(slots))

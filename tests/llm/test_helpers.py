@@ -8,9 +8,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelprep.llm import arrays, shared_keys
+from panelprep.llm import arrays, packets, shared_keys, tasks
 from panelprep.llm.folds import running
-from panelprep.llm.tasks import SHUFFLE_CLEANUP, save, saved_alone, slices
+from panelprep.llm.tasks import SHUFFLE_CLEANUP, map_partitions, save, saved_alone, slices
 from panelprep.workspace import shared_folder
 
 
@@ -61,3 +61,36 @@ def test_only_the_result_of_a_step_stays_on_disk(spark):
     assert sorted(row.id for row in doubled_numbers(spark.range(3)).collect()) == [0, 2, 4]
     assert not list(Path(shared_folder(spark)).glob("*/on-the-way*"))
     assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
+
+
+def test_scopes_that_overlap_leave_the_session_as_it_was(spark):
+    first, second = (tasks._shuffles_removed_early(spark) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(SHUFFLE_CLEANUP) == "true"
+    assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 300])
+def test_packets_give_back_their_fields(size):
+    hashes = arrays.mix(np.arange(1, size + 1))
+    fields = np.array([hashes, np.sort(hashes), hashes >> 41, hashes * 0, hashes * 0 + (2**64 - 1)])
+    assert np.array_equal(packets.unpack(packets.pack(fields)), fields)
+
+
+def test_packets_stay_full_with_a_million_shards():
+    keys = arrays.mix(np.arange(1_000_000))
+    assert len(packets.Exchange.to(1_000_000).send(keys % 1_000_000, [keys])) <= packets.FAN_OUT
+
+
+def test_records_reach_their_shards_over_several_hops(spark):
+    exchange = packets.Exchange(shards=23, fan_out=3)
+
+    def send(batches):
+        for numbers in (batch["id"].to_numpy() for batch in batches):
+            yield packets.as_columns(exchange.send(numbers % 23, [numbers]), exchange.send(numbers * 0, [numbers], 1))
+
+    arrived = exchange.deliver(map_partitions(spark.range(200, numPartitions=3), send, packets.PACKET)).collect()
+    records = sorted((row.kind, number, row.shard) for row in arrived for number in packets.unpack(row.packet)[0])
+    assert records == [*((0, number, number % 23) for number in range(200)), *((1, number, 0) for number in range(200))]

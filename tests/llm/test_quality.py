@@ -1,21 +1,21 @@
 """The Kneser-Ney model and the quality classifier."""
 
-import math
 import random
+import string
 from hashlib import sha256
+from itertools import groupby
 from zlib import crc32
 
 import numpy as np
 import pytest
 
-from panelprep.llm import kneser_ney, queries
+from panelprep.llm import packets, quality, queries
 from panelprep.llm.corpus import DIGEST_BYTES
-from panelprep.llm.quality import HELD_OUT_ONE_IN, drop_low_quality, rate_quality
+from panelprep.llm.quality import HELD_OUT_ONE_IN, SHAPES, drop_low_quality, rate_quality
+from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, assert_other_columns_kept, bag, prose, words
 
-TOKENS = 2**kneser_ney.TOKEN_BITS
-
 
 def token_lists(count, seed):
     draw = random.Random(seed)
@@ -28,34 +28,50 @@ def test_the_plain_model_is_a_distribution():
         assert sum(model.probability((*context, token)) for token in range(100)) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_joined_weights_give_the_perplexity_of_the_recursive_definition(frame, order):
-    rows, expected = [], []
-    for lang, trained in [("large", 150), ("tiny", 2), ("unknown", 0)]:
-        sentences = token_lists(trained + 20, seed=trained)
-        model = brute_force.KneserNey(sentences[:trained], order, TOKENS)
-        for at, tokens in enumerate(sentences):
-            rows.append((len(rows), lang, np.array(tokens, "<u2").tobytes(), len(tokens), at < trained))
-            expected.append(model.perplexity(tokens) if trained else math.nan)
-    table = frame("key long, lang string, tokens binary, n_tokens long, trains boolean", *rows)
-    measured = sorted(kneser_ney.perplexities(table, order).fillna(math.nan).collect())
-    assert [perplexity for _, perplexity in measured] == pytest.approx(expected, rel=1e-5, nan_ok=True)
-
-
-def test_every_word_of_the_trusted_text_is_in_the_model(documents, frame, monkeypatch):
-    # Small blocks, so that scoring takes more than one pass.
-    monkeypatch.setattr(kneser_ney, "TOKENS_PER_BLOCK", 1_000)
-    texts = [prose(100, seed) for seed in range(60)]
-    numbers = {}
-    sentences = [[numbers.setdefault(word, 3 + len(numbers)) for word in text.split()] for text in texts]
-    folds = [crc32(sha256(text.encode()).digest()[:DIGEST_BYTES]) % HELD_OUT_ONE_IN for text in texts[:50]]
-    training = [sentence for sentence, fold in zip(sentences, folds) if fold]
-    vocabulary = {word for sentence in training for word in sentence}
-    assert len(vocabulary) > 1_000
-    model = brute_force.KneserNey(training, 3, possible_tokens=len(vocabulary | {"end", "unknown"}))
-
-    ratings = sorted(rate_quality(documents(enumerate(texts)), frame("doc_id long", *zip(range(50)))).collect())
-    assert [row.perplexity for row in ratings] == pytest.approx(list(map(model.perplexity, sentences)), rel=1e-9)
+def shapes_of(text):
+    def kind(byte):
+        classes = (string.ascii_uppercase, string.digits, string.punctuation)
+        return next((members for members in classes if chr(byte) in members), "")
+
+    for word, run in groupby(text.encode().split()):
+        last = word[-1] if kind(word[-1]) == string.punctuation else kind(word[-1])
+        yield kind(word[0]), kind(word[:2][-1]), sum(len(word) >= step for step in (2, 5, 16)), last
+        yield from (("again", min(repeats, 8)) for repeats in range(1, len(list(run))))
+
+
+def ratings_by_definition(rows, trusted, order):
+    """For rows of id, text and language that all have words, in languages that all have held-out trusted text."""
+    for lang in {row[2] for row in rows}:
+        texts = {doc_id: text for doc_id, text, own in rows if own == lang}
+        folds = {at: crc32(sha256(texts[at].encode()).digest()[:DIGEST_BYTES]) % HELD_OUT_ONE_IN for at in texts}
+        scores = []
+        for tokens_of, alphabet in ((lambda text: text.encode().split(), None), (shapes_of, SHAPES)):
+            sentences = {at: list(tokens_of(text)) for at, text in texts.items()}
+            training = [sentences[at] for at in texts.keys() & trusted if folds[at]]
+            model = brute_force.KneserNey(training, order, alphabet or len(set().union(*training)) + 2)
+            own = {at: model.perplexity(sentence) for at, sentence in sentences.items()}
+            scores.append((own, 2 * np.quantile([own[at] for at in texts.keys() & trusted if not folds[at]], 0.99)))
+        for at, text in texts.items():
+            size, pairs = len(text.encode().split()), [(own[at], float(limit)) for own, limit in scores]
+            keep = all(score / SHAPES ** (1 / (size + 1)) <= limit for score, limit in pairs)
+            yield at, lang, size, *pairs[0], keep, *pairs[1]
+
+
+@pytest.mark.parametrize("order, fan_out", [(1, 2), (2, 1_024), (4, 1_024)])
+def test_passes_blocks_and_hops_give_the_ratings_of_the_definition(documents, frame, monkeypatch, order, fan_out):
+    monkeypatch.setattr(packets, "FAN_OUT", fan_out)
+    for name, value in {"MIN_WORDS_PER_PASS": 1, "TRAINING_PASSES": 2, "SCORING_PASSES": 2}.items():
+        monkeypatch.setattr(quality, name, value)
+    rows = [*((seed, prose(60, seed), "en" if seed % 3 else "") for seed in range(90)), (90, "no NO no no! " * 9, "")]
+    ratings = rate_quality(documents(rows), frame("doc_id long", *zip(range(80))), order)
+    assert_rows(ratings, ratings_by_definition(rows, set(range(80)), order))
+
+
+def test_the_report_models_every_word_of_the_trusted_text(spark, samples):
+    rows = queries.read_table(spark, samples, "documents").select("doc_id", "text", "lang").collect()
+    trusted = {doc_id for (doc_id,) in queries.trusted_documents(spark, samples).collect()}
+    assert_rows(queries.quality_ratings(spark, samples), ratings_by_definition(rows, trusted, order=3))
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("panelprep_shards")]
 
 
 def test_unknown_words_of_a_familiar_shape_are_rejected(documents, frame):
@@ -87,8 +103,8 @@ def test_junk_goes_and_odd_rows_are_rated(documents, frame):
     assert_other_columns_kept(kept, docs)
 
 
-def test_no_rows(documents):
-    assert rate_quality(documents([]), documents([])).isEmpty()
+def test_no_rows_and_no_languages(documents):
+    assert rate_quality(documents([]).drop("lang"), documents([])).isEmpty()
 
 
 def test_documents_whose_labels_were_withheld_are_judged_as_labelled(spark, samples):
