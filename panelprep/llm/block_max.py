@@ -1,20 +1,24 @@
 """Exact nearest neighbours of sparse vectors in a block-max inverted index (Ding and Suel, 2011).
 
-Each term's postings are cut into blocks by example number, and each block stores its largest weight. A query's weights
-times those maxima bound its score with every example of a block. Blocks are scored in the order of their bounds,
-until the next bound is below the k-th best score.
+Examples are cut into blocks. Most terms have short posting lists, which a query simply adds up. The longest lists
+hold most of the postings, so each stores its largest weight per block. A query's weights times those maxima, plus the
+best sum of the short lists, bound its score with every example of a block. The long lists of a block are read only
+if that bound reaches the k-th best score known.
 """
 
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from panelprep.llm.arrays import places_in_runs, ranges, rows_of
+from panelprep.llm.arrays import bounds_of, places_in_runs, ranges
 
 BLOCK_SIZE = 64
-QUERIES_IN_STEP = 512
+LONG_LISTS = 768
+QUERIES_IN_STEP = 128
 # Scores are rounded so that equal ones tie, in whatever order their terms were added.
 DIGITS = 12
+_SLACK = 10.0 ** (1 - DIGITS)
 
 
 class SparseRows(NamedTuple):
@@ -41,17 +45,26 @@ class Neighbours(NamedTuple):
 
 
 class BlockMaxIndex:
-    """The postings of ``examples``, whose terms are numbered below ``term_count``."""
-
-    def __init__(self, examples: SparseRows, term_count: int, block_size: int = BLOCK_SIZE) -> None:
-        self._block_size, self._blocks = block_size, (len(examples.bounds) - 1) // block_size + 1
-        block, place = np.divmod(rows_of(examples.bounds), block_size)
-        cells = examples.terms.astype(np.int64) * self._blocks + block
-        by_cell = np.argsort(cells, kind="stable")
-        self._places, self._weights = place[by_cell], examples.weights[by_cell]
-        self._cell_bounds = np.searchsorted(cells[by_cell], np.arange(term_count * self._blocks + 1))
-        self._maxima = np.zeros((term_count, self._blocks))
-        np.maximum.at(self._maxima.reshape(-1), cells, examples.weights)
+    """The postings of ``examples``, whose terms are numbered below ``term_count``.
+
+    Examples of equal ``groups`` share blocks. The more alike they are, the lower the other blocks' bounds.
+    """
+
+    def __init__(
+        self,
+        examples: SparseRows,
+        term_count: int,
+        block_size: int = BLOCK_SIZE,
+        long_lists: int = LONG_LISTS,
+        groups: np.ndarray | None = None,
+    ) -> None:
+        size = len(examples.bounds) - 1
+        self._examples = np.arange(size) if groups is None else np.argsort(groups, kind="stable")
+        self._shape = (size // block_size + 1, block_size)
+        places, terms, weights = examples.take(self._examples)
+        by_term, lengths = np.argsort(terms, kind="stable"), np.bincount(terms, minlength=term_count)
+        self._lists = SparseRows(places[by_term].astype(np.int32), weights[by_term], bounds_of(lengths))
+        self._long_terms = np.argsort(-lengths, kind="stable")[:long_lists].copy()
 
     def nearest(self, queries: SparseRows, k: int) -> Neighbours:
         """Each query's ``k`` highest positive dot products, ties to the earlier example."""
@@ -60,31 +73,49 @@ class BlockMaxIndex:
         *fields, scored = zip(*(self._search(queries, rows, k) for rows in steps))
         return Neighbours(*map(np.concatenate, fields), sum(scored))
 
+    @cached_property
+    def _long(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each term's number among the long lists or -1, their weights by block, and their maxima."""
+        numbers = np.full(len(self._lists.bounds) - 1, -1, np.int32)
+        numbers[self._long_terms] = np.arange(len(self._long_terms))
+        number, places, weights = self._lists.take(self._long_terms)
+        blocks = np.zeros((self._shape[0], len(self._long_terms), self._shape[1]))
+        blocks[places // self._shape[1], number, places % self._shape[1]] = weights
+        return numbers, blocks, blocks.max(axis=2).T
+
     def _search(self, queries: SparseRows, rows: np.ndarray, k: int) -> Neighbours:
+        (numbers, blocks, maxima), width = self._long, self._shape[0] * self._shape[1]
         query, terms, weights = queries.take(rows)
-        bounds = np.column_stack([np.bincount(query, weights * maxima[terms], len(rows)) for maxima in self._maxima.T])
-        bounds, needed, scored = bounds.round(DIGITS), np.full(len(rows), 10.0**-DIGITS), 0
-        best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
-        while len(active := np.flatnonzero(bounds.max(axis=1) >= needed)):
-            blocks = bounds[active].argmax(axis=1)
-            bounds[active, blocks] = 0
-            scores = self._score_blocks(queries, rows[active], blocks)
-            scored += len(active)
-            row, place = np.nonzero(scores >= needed[active, None])
-            found = active[row], blocks[row] * self._block_size + place, scores[row, place]
-            best = [np.concatenate(both) for both in zip(best, found)]
-            order = np.lexsort((best[1], -best[2], best[0]))
-            rank = places_in_runs(best[0][order])
-            needed[best[0][order[rank == k - 1]]] = best[2][order[rank == k - 1]]
-            best = [field[order[rank < k]] for field in best]
-        return Neighbours(rows[best[0]], best[1], best[2], scored)
-
-    def _score_blocks(self, queries: SparseRows, rows: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The dot products of each row with all examples of its block."""
-        query, terms, weights = queries.take(rows)
-        cells = terms.astype(np.int64) * self._blocks + blocks[query]
-        lengths = self._cell_bounds[cells + 1] - self._cell_bounds[cells]
-        postings = ranges(self._cell_bounds[cells], lengths)
-        slots = np.repeat(query * self._block_size, lengths) + self._places[postings]
-        sums = np.bincount(slots, np.repeat(weights, lengths) * self._weights[postings], len(rows) * self._block_size)
-        return sums.reshape(len(rows), -1).round(DIGITS)
+        is_long = numbers[terms] >= 0
+        long_weights = np.zeros((len(rows), len(maxima)))
+        long_weights[query[is_long], numbers[terms[is_long]]] = weights[is_long]
+
+        query, terms, weights = query[~is_long], terms[~is_long], weights[~is_long]
+        lengths = self._lists.bounds[terms + 1] - self._lists.bounds[terms]
+        postings = ranges(self._lists.bounds[terms], lengths)
+        slots = np.repeat(query * width, lengths) + self._lists.terms[postings]
+        sums = np.bincount(slots, np.repeat(weights, lengths) * self._lists.weights[postings], len(rows) * width)
+        scores = sums.astype(float, copy=False).reshape(len(rows), *self._shape)
+        best = scores.max(axis=2)
+        bounds = best + long_weights @ maxima
+
+        def reaches(values: np.ndarray) -> np.ndarray:
+            """Which values may be among the first k, given that k blocks have an example as good as their best."""
+            needed = np.sort(best, axis=1)[:, -k, None] if k <= len(blocks) else 0
+            return values >= np.maximum(needed - _SLACK, _SLACK)
+
+        def complete(wanted: np.ndarray) -> int:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                active = np.flatnonzero(wanted[:, block])
+                scores[active, block] = whole = scores[active, block] + long_weights[active] @ blocks[block]
+                best[active, block] = whole.max(axis=1)
+            return np.count_nonzero(wanted)
+
+        promising = reaches(best)
+        scored = complete(promising) + complete(reaches(bounds) & ~promising)
+        scores = scores.reshape(len(rows), width)
+        row, place = np.nonzero(reaches(scores))
+        example, score = self._examples[place], scores[row, place].round(DIGITS)
+        order = np.lexsort((example, -score, row))
+        order = order[places_in_runs(row[order]) < k]
+        return Neighbours(rows[row[order]], example[order], score[order], scored)

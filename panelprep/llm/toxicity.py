@@ -1,77 +1,117 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-A few words make a long text toxic, and over all words the nearest examples would merely share its topic. So the vector
-space has only telling terms: words that go with toxic examples far more often than chance allows. Their inverse
-document frequencies are counted over the whole corpus. The nearest examples vote, weighted by inverse distance.
-Isotonic regression on the examples' own votes, each taken without itself, turns a vote into a probability.
-
-The model is fitted on at most ``max_examples`` examples and ``MAX_TERMS`` terms, which bounds what is collected and
-sent to the tasks. No text of the corpus is shuffled but the examples'.
+Every word of the examples is a term, and its inverse document frequency is counted over the whole corpus. A few words
+make a long text toxic, so with those weights alone the nearest examples would merely share its topic. A term's weight
+therefore also grows with its strength: how likely it is to make a text toxic by itself. The nearest examples vote,
+weighted by inverse distance. Isotonic regression on the examples' own votes, each taken without itself, turns a vote
+into a probability.
+
+The examples are a sample of at most ``max_examples`` labelled texts and ``max_example_bytes``, which bounds what is
+collected and broadcast. No text of the corpus is shuffled but theirs.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.llm import arrays
 from panelprep.llm.block_max import BlockMaxIndex, Neighbours, SparseRows
 from panelprep.llm.corpus import id_and_text, text_digest
-from panelprep.llm.tasks import SLICE_BYTES, Columns, map_partitions, map_slices, save, saved_alone, slices
+from panelprep.llm.tasks import Columns, map_partitions, map_slices, save, saved_alone, slices
+from panelprep.workspace import local_frame
 
 NEIGHBOURS = 15
-MAX_EXAMPLES = 30_000
-MAX_TERMS = 4_096
-# The likelihood-ratio statistic from which a word counts as telling; chance reaches it about once in 10,000 words.
-MIN_ASSOCIATION = 15.0
-# Among many examples even a slight association is significant, so this share of a term's examples must be toxic.
-MIN_TOXIC_SHARE = 0.5
-# A term must also be among the LEADING_TERMS most telling ones in MIN_WITNESSES toxic examples. That leaves out words
-# which only accompany the real cause, such as the other words of a toxic text that has many near copies.
-LEADING_TERMS = 3
-MIN_WITNESSES = 2
+MAX_EXAMPLES = 6_000
+MAX_EXAMPLE_BYTES = 32 << 20
+# A term of strength 1 weighs this many times more than a harmless one.
+EMPHASIS = 300
+# Before any label is seen, the odds that a word is abusive; and the share of the texts with such a word that are toxic.
+ABUSIVE_ODDS, ABUSIVE_RATE = 1e-4, 0.9
+# Every term is taken to be in this many more clean examples, so that a few toxic ones don't make it strong.
+PRIOR_CLEAN_EXAMPLES = 3
+STRENGTH_ROUNDS = 20
+# The words of a text from this strength on are named as evidence.
+TELLING_STRENGTH = 0.3
 # Added to each cosine distance, so that one identical example doesn't outvote all others.
 DISTANCE_FLOOR = 0.1
 
-_COUNTS = "terms array<int>, counts array<int>"
 _WORD_BYTES = np.array([code >= 0x80 or chr(code).isalnum() for code in range(256)])
+_SCORES = (
+    "doc_id long, score double, terms array<string>,"
+    " neighbours array<struct<example_id: long, toxic: int, similarity: double>>"
+)
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, k: int = NEIGHBOURS, max_examples: int = MAX_EXAMPLES
+    docs: DataFrame,
+    labels: DataFrame,
+    k: int = NEIGHBOURS,
+    max_examples: int = MAX_EXAMPLES,
+    max_example_bytes: int = MAX_EXAMPLE_BYTES,
 ) -> DataFrame:
     """``(doc_id, score, terms, neighbours)`` for each row, learnt from ``labels`` of ``(doc_id, toxic)``.
 
-    ``score`` estimates the probability of the label 1 from the text alone. The evidence is the telling ``terms`` in
-    the text and its ``k`` nearest examples, as ``(example_id, toxic, similarity)``; ties follow a hash of their texts.
-    Beyond ``max_examples`` labels, a sample of that size is taken by a hash of the id.
+    ``score`` estimates the probability of the label 1 from the text alone. The evidence is the strong ``terms`` in the
+    text and its ``k`` nearest examples, as ``(example_id, toxic, similarity)``; ties go to the smaller id. Beyond
+    either bound, the examples are sampled by a hash, and always whole.
 
-    A text without telling terms, such as a null or empty one, has no neighbours and gets the rate among such examples.
-    Without examples every score is 0. Null labels are ignored, an id or text with both labels is toxic, and copies of
-    a text are one example. Rows with null or repeated ids are scored each.
+    A text that shares no word with an example, such as a null or empty one, has no neighbours and gets the score of
+    all-clean ones. Without examples every score is 0. Null labels are ignored, an id or text with both labels is toxic,
+    and copies of a text are one example. Rows with null or repeated ids are scored each.
     """
     texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
-    examples = _examples(texts, labels, max_examples)
-    vocabulary = _telling_terms(examples)
-    counted = save(_term_counts(texts, vocabulary, "doc_id long"), "terms")
-
-    frequencies = np.zeros(len(vocabulary))
-    for term, frequency in counted.select(F.explode("terms")).groupBy("col").count().collect():
-        frequencies[term] = frequency
-    idf = 1 + np.log((1 + counted.count()) / (1 + frequencies))
-    known = _term_counts(examples, vocabulary, "digest binary, doc_id long, toxic int").toArrow()
-    model = _Model.fit(known, vocabulary, idf, k)
-    return map_slices(
-        counted,
-        model.apply,
-        "doc_id long, score double, terms array<string>,"
-        " neighbours array<struct<example_id: long, toxic: int, similarity: double>>",
-        lambda batch: pc.multiply(batch["terms"].value_lengths(), 8),
-    )
+    examples = _examples(texts, labels, max_examples, max_example_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast(_Model.fit(examples, texts))
+
+    def own_votes(batch: pa.RecordBatch) -> Columns:
+        model = shared.value
+        found = model.index.nearest(model.vectors(_Words.of(batch["text"]).counts(model.vocabulary)), k + 1)
+        others = np.flatnonzero(found.example != batch["number"].to_numpy()[found.query])
+        others = others[arrays.places_in_runs(found.query[others]) < k]
+        votes = _votes(Neighbours(*(field[others] for field in found[:3]), 0), model.labels, len(batch))
+        return {"vote": votes, "toxic": batch["toxic"]}
+
+    def score(batch: pa.RecordBatch) -> Columns:
+        model, words = shared.value, _Words.of(batch["text"])
+        found = model.index.nearest(model.vectors(words.counts(model.vocabulary)), k)
+        evidence = pa.StructArray.from_arrays(
+            [model.example_ids[found.example], model.labels[found.example], found.score],
+            ["example_id", "toxic", "similarity"],
+        )
+        return {
+            "doc_id": batch["doc_id"],
+            "score": np.interp(_votes(found, model.labels, len(batch)), *curve),
+            "terms": words.among(model.telling),
+            "neighbours": arrays.as_lists(evidence, np.searchsorted(found.query, np.arange(len(batch) + 1))),
+        }
+
+    voted = map_slices(examples, own_votes, "vote double, toxic int").toArrow()
+    curve = isotonic_curve(voted["vote"].to_numpy(), voted["toxic"].to_numpy())
+    return map_slices(texts, score, _SCORES)
+
+
+def term_strengths(examples: SparseRows, labels: np.ndarray, term_count: int) -> np.ndarray:
+    """For each term, from 0 to 1: the posterior probability that it is abusive, times the root of its part as a cause.
+
+    The latter is its weight in a noisy-or model, fitted by expectation maximisation: a toxic example blames its terms
+    in proportion. So words that only accompany the real cause, as in a toxic text with many near copies, stay weak.
+    """
+    rows, rate = arrays.rows_of(examples.bounds), min((labels.sum() + 1) / (len(labels) + 2), 0.5)
+    rows, terms = rows[labels[rows] > 0], examples.terms[labels[rows] > 0]
+    having, toxic = (np.bincount(some, minlength=term_count) for some in (examples.terms, terms))
+    evidence = toxic * np.log(ABUSIVE_RATE / rate) + (having - toxic) * np.log((1 - ABUSIVE_RATE) / (1 - rate))
+    causes = toxic / (having + PRIOR_CLEAN_EXAMPLES)
+    for _ in range(STRENGTH_ROUNDS):
+        explained = -np.expm1(np.bincount(rows, np.log1p(-causes[terms])))
+        causes = np.bincount(terms, causes[terms] / explained[rows], term_count) / (having + PRIOR_CLEAN_EXAMPLES)
+    return (1 + np.tanh((np.log(ABUSIVE_ODDS) + evidence) / 2)) / 2 * np.sqrt(causes)
 
 
 def isotonic_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,46 +128,78 @@ def isotonic_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, n
     return levels, np.repeat(positives / sizes, widths.astype(np.int64))
 
 
+class _Words(NamedTuple):
+    """The words of some texts in lower case, as spans of ``data``, with their ``bounds`` per text."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Words":
+        """ASCII, Latin-1 and general punctuation separate words."""
+        data, bounds = arrays.flat(pc.utf8_lower(texts))
+        in_word = _WORD_BYTES[data]
+        latin_marks, symbols = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
+        in_word[latin_marks[:, None] + np.arange(2)] = False
+        in_word[symbols[data[symbols + 1] <= 0x81, None] + np.arange(3)] = False
+        starts, ends, bounds = arrays.word_spans(in_word, bounds)
+        return cls(data, starts, ends, bounds, arrays.span_hashes(data, starts, ends))
+
+    def counts(self, vocabulary: pd.Index) -> SparseRows:
+        """How often each text has each word whose hash is in ``vocabulary``."""
+        terms = vocabulary.get_indexer(self.hashes)
+        pairs, counts = np.unique((arrays.rows_of(self.bounds) << 32 | terms)[terms >= 0], return_counts=True)
+        return SparseRows(pairs.astype(np.int32), counts, np.searchsorted(pairs >> 32, np.arange(len(self.bounds))))
+
+    def among(self, wanted: pd.Index) -> pa.Array:
+        """Each text's distinct words whose hash is ``wanted``, in that one's order."""
+        terms = wanted.get_indexer(self.hashes)
+        hits = np.flatnonzero(terms >= 0)
+        rows = np.searchsorted(self.bounds, hits, "right") - 1
+        _, firsts = np.unique(rows << 32 | terms[hits], return_index=True)
+        words = arrays.span_values(self.data, self.starts[hits], self.ends[hits]).take(firsts)
+        return arrays.as_lists(words, np.searchsorted(rows[firsts], np.arange(len(self.bounds))))
+
+
 @dataclass
 class _Model:
-    vocabulary: pa.Array
-    idf: np.ndarray
-    k: int
+    vocabulary: pd.Index
+    weights: np.ndarray
+    telling: pd.Index
     index: BlockMaxIndex
-    example_ids: pa.Array
+    example_ids: np.ndarray
     labels: np.ndarray
-    curve: tuple[np.ndarray, np.ndarray]
 
     @classmethod
-    def fit(cls, examples: pa.Table, vocabulary: pa.Array, idf: np.ndarray, k: int) -> "_Model":
-        has_terms = pc.greater(pc.list_value_length(examples["terms"]), 0)
-        plain, examples = examples.filter(pc.invert(has_terms)), examples.filter(has_terms)
-        # Examples with the same leading term share blocks, which keeps the bounds of the other blocks low.
-        examples = examples.append_column("leading", pc.list_element(examples["terms"], 0))
-        examples = examples.sort_by([("leading", "ascending"), ("digest", "ascending")])
-        vectors, labels = _unit_vectors(examples, idf), examples["toxic"].to_numpy()
-        index = BlockMaxIndex(vectors, len(vocabulary))
-
-        found = index.nearest(vectors, k + 1)
-        others = np.flatnonzero(found.query != found.example)
-        others = others[arrays.places_in_runs(found.query[others]) < k]
-        votes = _votes(Neighbours(*(field[others] for field in found[:3]), 0), labels, len(labels))
-        curve = isotonic_curve(np.append(votes, np.zeros(len(plain))), np.append(labels, plain["toxic"].to_numpy()))
-        return cls(vocabulary, idf, k, index, examples["doc_id"].combine_chunks(), labels, curve)
-
-    def apply(self, batch: pa.RecordBatch) -> Columns:
-        vectors = _unit_vectors(batch, self.idf)
-        found = self.index.nearest(vectors, self.k)
-        evidence = pa.StructArray.from_arrays(
-            [self.example_ids.take(found.example), self.labels[found.example], found.score],
-            ["example_id", "toxic", "similarity"],
-        )
-        return {
-            "doc_id": batch["doc_id"],
-            "score": np.interp(_votes(found, self.labels, len(batch)), *self.curve),
-            "terms": arrays.as_lists(self.vocabulary.take(vectors.terms), vectors.bounds),
-            "neighbours": arrays.as_lists(evidence, np.searchsorted(found.query, np.arange(len(batch) + 1))),
-        }
+    def fit(cls, examples: DataFrame, corpus: DataFrame) -> "_Model":
+        def count(batch: pa.RecordBatch) -> Columns:
+            words = _Words.of(batch["text"])
+            own = pd.Index(words.hashes).unique()
+            terms, counts, bounds = words.counts(own)
+            lists = {"hashes": own.to_numpy()[terms], "counts": counts.astype(np.int32)}
+            kept = {name: batch[name] for name in ("number", "doc_id", "toxic")}
+            return kept | {name: arrays.as_binary(values, bounds) for name, values in lists.items()}
+
+        known = map_slices(examples, count, "number int, doc_id long, toxic int, hashes binary, counts binary")
+        known = known.toArrow().sort_by("number")
+        (hashes, bounds), labels = arrays.flat(known["hashes"], np.uint64), known["toxic"].to_numpy()
+        terms, vocabulary = pd.Index(hashes).factorize()
+        counts = SparseRows(terms, arrays.flat(known["counts"], np.int32)[0], bounds)
+
+        strengths = term_strengths(counts, labels, len(vocabulary))
+        weights = _inverse_frequencies(corpus, vocabulary) * (1 + EMPHASIS * strengths)
+        telling = np.argsort(-strengths, kind="stable")[: np.count_nonzero(strengths >= TELLING_STRENGTH)]
+        # Examples of one label and one most frequent word are mostly in one language.
+        leading = np.zeros(len(labels), np.int64)
+        np.maximum.at(leading, arrays.rows_of(bounds), counts.weights.astype(np.int64) << 32 | terms)
+        index = BlockMaxIndex(_unit_vectors(counts, weights), len(vocabulary), groups=leading % 2**32 * 2 + labels)
+        return cls(vocabulary, weights, vocabulary[telling], index, known["doc_id"].to_numpy(), labels)
+
+    def vectors(self, counts: SparseRows) -> SparseRows:
+        return _unit_vectors(counts, self.weights)
 
 
 def _votes(found: Neighbours, labels: np.ndarray, queries: int) -> np.ndarray:
@@ -137,88 +209,42 @@ def _votes(found: Neighbours, labels: np.ndarray, queries: int) -> np.ndarray:
     return toxic / (np.bincount(found.query, weights, queries) + 1 / (1 + DISTANCE_FLOOR))
 
 
-def _unit_vectors(rows: pa.Table | pa.RecordBatch, idf: np.ndarray) -> SparseRows:
-    terms, counts = (pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "counts"))
-    bounds = arrays.bounds_of(pc.list_value_length(rows["terms"]).to_numpy())
-    weights, row = (1 + np.log(counts)) * idf[terms], arrays.rows_of(bounds)
-    return SparseRows(terms, weights / np.sqrt(np.bincount(row, weights**2))[row], bounds)
+def _unit_vectors(counts: SparseRows, term_weights: np.ndarray) -> SparseRows:
+    weights, row = (1 + np.log(counts.weights)) * term_weights[counts.terms], arrays.rows_of(counts.bounds)
+    return counts._replace(weights=weights / np.sqrt(np.bincount(row, weights**2))[row])
+
+
+def _inverse_frequencies(corpus: DataFrame, vocabulary: pd.Index) -> np.ndarray:
+    shared = corpus.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        having = np.zeros(len(shared.value), np.int64)
+        for batch in slices(batches, "text"):
+            np.add.at(having, _Words.of(batch["text"]).counts(shared.value).terms, 1)
+        yield {"term": np.flatnonzero(having), "having": having[having > 0]}
+
+    tallies = map_partitions(corpus.select("text"), tally, "term int, having long")
+    terms, having = (column.to_numpy() for column in tallies.groupBy("term").sum("having").toArrow().columns)
+    shared.destroy()
+    return 1 + np.log((1 + corpus.count()) / (1 + np.bincount(terms, having, len(vocabulary))))
 
 
 @saved_alone
-def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``(digest, doc_id, toxic, text)`` for the distinct texts of the sample."""
+def _examples(texts: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
+    """``(number, doc_id, toxic, text)`` for the distinct texts of the sample, numbered in the order of their ids."""
     labelled = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
     labelled = labelled.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = labelled.join(texts.select("doc_id"), "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
     copies = texts.join(F.broadcast(sample), "doc_id").groupBy(text_digest().alias("digest"))
     examples = copies.agg(F.min("doc_id"), F.max("toxic"), F.any_value("text"))
     examples = save(examples.toDF("digest", "doc_id", "toxic", "text"), "examples")
-    # One id may stand for many texts.
-    return examples.join(F.broadcast(examples.select("digest").orderBy("digest").limit(max_examples)), "digest")
-
-
-def _telling_terms(examples: DataFrame) -> pa.Array:
-    """The vocabulary, from the most telling term down."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in slices(batches, "text", 8 * SLICE_BYTES):
-            words, bounds = _words(batch["text"])
-            words = words.dictionary_encode()
-            terms, bounds = arrays.distinct_per_row(words.indices.to_numpy().copy(), bounds)
-            in_toxic = terms[np.repeat(batch["toxic"].to_numpy() > 0, np.diff(bounds))]
-            counts = (np.bincount(some, minlength=len(words.dictionary)) for some in (terms, in_toxic))
-            yield {"term": words.dictionary, **dict(zip(("having", "toxic"), counts))}
-
-    size, toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
-    if not toxic or toxic == size:
-        return pa.array([], pa.string())
-    tallies = map_partitions(examples.select("toxic", "text"), tally, "term string, having long, toxic long")
-    terms = tallies.groupBy("term").agg(F.sum("having").alias("having"), F.sum("toxic").alias("toxic"))
-    terms = terms.where(F.col("toxic") >= F.col("having") * max(MIN_TOXIC_SHARE, toxic / size))
-    terms = terms.withColumn("g", _association(size, toxic))
-    strongest = terms.where(F.col("g") >= MIN_ASSOCIATION).orderBy(F.desc("g"), "term").limit(MAX_TERMS)
-    candidates = strongest.toArrow()["term"].combine_chunks()
-
-    toxic_examples = _term_counts(examples.where("toxic = 1"), candidates, "toxic int")
-    witnesses = toxic_examples.select(F.explode(F.slice("terms", 1, LEADING_TERMS))).groupBy("col").count()
-    confirmed = sorted(term for term, count in witnesses.collect() if count >= MIN_WITNESSES)
-    return candidates.take(pa.array(confirmed, pa.int64()))
-
-
-def _association(size: int, toxic: int) -> Column:
-    """The G statistic of the two-by-two table of having a term and being toxic."""
-
-    def surprise(observed: Column, expected: Column) -> Column:
-        return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
-
-    rate, having, both = toxic / size, F.col("having"), F.col("toxic")
-    sides = [(both, having), (toxic - both, size - having)]
-    return sum(surprise(hits, count * rate) + surprise(count - hits, count * (1 - rate)) for hits, count in sides)
-
-
-def _term_counts(texts: DataFrame, vocabulary: pa.Array, kept: str) -> DataFrame:
-    """The columns declared in ``kept``, each text's ``terms`` as ascending places in the vocabulary, and ``counts``."""
-    names = [declaration.split()[0] for declaration in kept.split(",")]
-
-    def count(batch: pa.RecordBatch) -> Columns:
-        words, bounds = _words(batch["text"])
-        terms = pc.index_in(words, vocabulary.cast(words.type)).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(terms >= 0)
-        rows = np.searchsorted(bounds, hits, "right") - 1
-        pairs, counts = np.unique(rows << 32 | terms[hits], return_counts=True)
-        bounds = np.searchsorted(pairs >> 32, np.arange(len(batch) + 1))
-        lists = {"terms": pairs.astype(np.int32), "counts": counts.astype(np.int32)}
-        return {name: batch[name] for name in names} | {n: arrays.as_lists(v, bounds) for n, v in lists.items()}
-
-    return map_slices(texts.select(*names, "text"), count, f"{kept}, {_COUNTS}")
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words in lower case, and their bounds per text. ASCII, Latin-1 and general punctuation separate words."""
-    data, bounds = arrays.flat(pc.utf8_lower(texts))
-    in_word = _WORD_BYTES[data]
-    latin_marks, symbols = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
-    in_word[latin_marks[:, None] + np.arange(2)] = False
-    in_word[symbols[data[symbols + 1] <= 0x81, None] + np.arange(3)] = False
-    starts, ends, word_bounds = arrays.word_spans(in_word, bounds)
-    return arrays.as_binary(data[in_word], arrays.bounds_of(ends - starts)), word_bounds
+    # One id may stand for many texts, so their number is bounded once more.
+    chosen, sizes = [], examples.select("digest", "doc_id", F.octet_length("text"))
+    for digest, doc_id, size in sizes.orderBy("digest").take(max_examples):
+        if size <= max_bytes:
+            chosen.append((doc_id, digest))
+            max_bytes -= size
+    in_order = enumerate(digest for _, digest in sorted(chosen))
+    numbers = local_frame(texts.sparkSession, in_order, "number int, digest binary")
+    return examples.join(F.broadcast(numbers), "digest").drop("digest")

@@ -8,6 +8,8 @@ import pytest
 from panelprep.llm import arrays, queries
 from panelprep.llm.block_max import BlockMaxIndex, SparseRows
 from panelprep.llm.toxicity import isotonic_curve, score_toxicity
+from tests.compare import assert_rows
+from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, bag, prose
 
 # Insults that are made up for the tests.
@@ -28,12 +30,15 @@ def labelled():
     return rows, [(at, int(at % 4 == 0)) for at in ids]
 
 
-@pytest.mark.parametrize("density, block_size, skips", [(0.02, 4, True), (0.3, 2, True), (0.3, 16, False)])
-def test_the_index_finds_what_brute_force_finds(density, block_size, skips):
+@pytest.mark.parametrize(
+    "density, block_size, long_lists, skips",
+    [(0.02, 4, 10, True), (0.3, 2, 30, True), (0.3, 16, 0, True), (0.3, 16, 60, False), (0.3, 200, 30, False)],
+)
+def test_the_index_finds_what_brute_force_finds(density, block_size, long_lists, skips):
     draw = np.random.default_rng(0)
     matrix = draw.integers(1, 4, (1_200, 60)) * (draw.random((1_200, 60)) < density) / 4
     examples, asked = matrix[:400], matrix[400:]
-    found = BlockMaxIndex(sparse(examples), 60, block_size).nearest(sparse(asked), 5)
+    found = BlockMaxIndex(sparse(examples), 60, block_size, long_lists).nearest(sparse(asked), 5)
     scores = asked @ examples.T
     best = enumerate(np.argsort(-scores, kind="stable")[:, :5])
     expected = [(query, at, scores[query, at]) for query, places in best for at in places if scores[query, at] > 0]
@@ -59,15 +64,40 @@ def test_new_and_odd_rows_are_scored_with_evidence(documents, frame, labelled):
     assert sorted(insulting.terms) == ["snärf", "zunk"]
     assert len(insulting.neighbours) == 5
     nearest = insulting.neighbours[0]
-    assert (nearest.toxic, nearest.similarity) == (1, 1)
+    assert (nearest.toxic, nearest.similarity) == (1, pytest.approx(1, abs=0.01))
     assert {"snärf", "zunk"} <= set(dict(rows)[nearest.example_id].split())
 
 
-def test_the_number_of_examples_is_bounded(documents, frame, labelled):
+def test_neighbours_and_scores_against_brute_force(documents, frame, labelled):
     rows, labels = labelled
-    scores = score_toxicity(documents(rows), frame("doc_id long, toxic int", *labels), k=99, max_examples=80).collect()
+    # Texts with the same words tie, and the insult of the last three is in no other.
+    more = {9: "the mu mu, ba", 3: "Ba the mu mu", 5: "mu ba mu the", 600: "mu the", 7: f"{prose(80, 7)} vorplak"}
+    texts = dict(rows) | more | {601: more[7], 602: "Vorplak!", 603: "unheard"}
+    labels = dict(labels) | {9: 0, 3: 0, 5: 0, 7: 1}
+
+    def vote(neighbours):
+        weights = [1 / (1.1 - cosine) for _, _, cosine in neighbours[:5]]
+        return sum(weight * toxic for weight, (_, toxic, _) in zip(weights, neighbours)) / (sum(weights) + 1 / 1.1)
+
+    near = brute_force.nearest_examples(texts, labels, k=6)
+    own_votes = [vote([other for other in near[at] if other[0] != at]) for at in labels]
+    curve = isotonic_curve(np.array(own_votes), np.array(list(labels.values())))
+    scores = score_toxicity(documents(texts.items()), frame("doc_id long, toxic int", *labels.items()), k=5)
+    expected = [
+        (at, float(np.interp(vote(own), *curve)), [one[0] for one in own[:5]], [one[2] for one in own[:5]])
+        for at, own in near.items()
+    ]
+    assert_rows(scores.select("doc_id", "score", "neighbours.example_id", "neighbours.similarity"), expected)
+    assert [at for at, _, _ in near[600][:3]] == [3, 5, 9]
+    assert (near[601][0], near[602][0][0], near[603]) == ((7, 1, 1), 7, [])
+
+
+@pytest.mark.parametrize("bound", [{"max_examples": 30}, {"max_example_bytes": 14_000}])
+def test_the_examples_are_bounded(documents, frame, labelled, bound):
+    rows, labels = labelled
+    scores = score_toxicity(documents(rows), frame("doc_id long, toxic int", *labels), k=99, **bound).collect()
     assert len(scores) == len(rows)
-    assert 0 < len({example.example_id for row in scores for example in row.neighbours}) < 30
+    assert 25 < len({example.example_id for row in scores for example in row.neighbours}) <= 30
 
 
 def test_no_labels_and_no_rows(documents, frame):
