@@ -87,11 +87,6 @@ def measures_within_broadcast(frame: DataFrame) -> bool:
     return measured_bytes(frame) <= _threshold(frame)
 
 
-def hinted_by_measure(frame: DataFrame) -> DataFrame:
-    """:func:`hinted_by_size`, decided by :func:`measures_within_broadcast`."""
-    return frame.hint("broadcast" if measures_within_broadcast(frame) else "merge")
-
-
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large ``table`` that equal a row of the materialized ``keys`` in its columns. Null equals nothing.
 

@@ -1,5 +1,6 @@
 """A keyed catalog table whose upserts read and write in proportion to the delivery, not to what is stored."""
 
+import logging
 import math
 import re
 from collections.abc import Sequence
@@ -17,6 +18,8 @@ from panelprep.sinks.catalog import CatalogTable, Warehouse, with_serial_ids
 from panelprep.sinks.table import Layout, refuse_null_keys
 from panelprep.workspace import materialize_observing, scratch_scope, shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 # A layer is merged into the one below once it has more than this share of that one's rows.
 COMPACTION_SHARE = 0.25
 # When the base is rewritten, it gets enough buckets to keep each within this many rows.
@@ -41,7 +44,10 @@ class LayeredTable:
     The oldest layer is the base, and each later one holds rows that were added or changed since. All are bucketed alike
     by the key, so neither reading nor upserting shuffles a stored row, and a delivery opens only the buckets of its
     keys. Layers shrink geometrically, so they stay few. Every change writes a new layer and then redefines the view in
-    one step. Running readers keep their layers until the next change begins.
+    one step.
+
+    Of the layers that fall out of use, a handle drops only those that it wrote itself, when its next change begins.
+    Others may still have readers. :meth:`unused_layers` names them, for whoever keeps the database to drop.
 
     ``buckets`` is the least number of buckets of a new base; by default, the session's shuffle partitions.
     """
@@ -50,6 +56,7 @@ class LayeredTable:
         self._warehouse, self._prefix, self._buckets = warehouse, f"{name.lower()}_layer_", buckets
         self._spark, self._view = warehouse.spark, warehouse.table(name)
         self.name = self._view.name
+        self._made: set[int] = set()
 
     def exists(self) -> bool:
         return bool(self._numbers_in_use())
@@ -59,13 +66,20 @@ class LayeredTable:
             return
         if self._view.exists():
             raise ValueError(f"{self.name} exists and isn't a layered table")
-        self._table(0).create_if_absent(layout, buckets=self._base_buckets())
-        self._spark.sql(f"CREATE VIEW {self.name} AS {_stacked([self._layer(0)])}")
+        number = self._new_number()
+        self._table(number).create_if_absent(layout, buckets=self._base_buckets())
+        self._table(number).set_figures(rows=0, last_id=0)
+        self._spark.sql(f"CREATE VIEW {self.name} AS {_stacked([self._layer(number)])}")
 
     def layers(self) -> list[Layer]:
         """The layers in use, from the base up."""
         return [self._layer(number) for number in self._numbers_in_use()]
 
+    def unused_layers(self) -> list[CatalogTable]:
+        """The finished layers that the view no longer shows, or that a stopped load never got to show."""
+        tables = map(self._table, sorted(self._numbers_listed() - set(self._numbers_in_use())))
+        return [table for table in tables if table.figures()]
+
     def read(self) -> DataFrame:
         return self._spark.table(self.name)
 
@@ -82,7 +96,7 @@ class LayeredTable:
         with scratch_scope():
             newest = self._write(_changes(delivery, layers, layout), layout, layers[-1], layers[0].buckets)
         if not newest.rows:
-            newest.table.drop()
+            self._drop_own({newest.number})
             return
         self._commit(layers := [*layers, newest])
         keep = len(layers) - 1
@@ -104,7 +118,8 @@ class LayeredTable:
         if self.exists():
             self._spark.sql(f"DROP VIEW {self.name}")
         if not self._view.exists():
-            self._drop_unused()
+            for table in self.unused_layers():
+                table.drop()
 
     def _merge(self, layers: list[Layer], keep: int) -> None:
         """Make one layer of all but the lowest ``keep``."""
@@ -120,13 +135,14 @@ class LayeredTable:
             rows = rows.repartition(buckets, *all_quoted(layout.key))
         if layout.serial:
             rows = with_serial_ids(rows, layout.serial, F.lit(top.last_id), buckets)
-        table, written = self._table(top.number + 1), Observation()
+        number, written = self._new_number(), Observation()
+        table = self._table(number)
         highest = F.max(column(layout.serial) if layout.serial else F.lit(0))
         writer = rows.observe(written, F.count("*").alias("rows"), highest.alias("last_id")).write
         writer.bucketBy(buckets, *layout.key).saveAsTable(table.name, "parquet")
         figures = {"rows": written.get["rows"], "last_id": max(written.get["last_id"] or 0, top.last_id)}
         table.set_figures(**figures)
-        return Layer(top.number + 1, table, layout.key, buckets, **figures)
+        return Layer(number, table, layout.key, buckets, **figures)
 
     def _commit(self, layers: list[Layer]) -> None:
         self._spark.sql(f"ALTER VIEW {self.name} AS {_stacked(layers)}")
@@ -134,14 +150,24 @@ class LayeredTable:
     def _tidied(self) -> list[Layer]:
         if not (layers := self.layers()):
             raise ValueError(f"{self.name} doesn't exist or isn't a layered table")
-        self._drop_unused()
+        in_use = {layer.number for layer in layers}
+        self._drop_own(self._made - in_use)
+        if left := self._numbers_listed() - in_use:
+            log.info("These tables are no longer in use: %s", ", ".join(self._table(at).name for at in sorted(left)))
         return layers
 
-    def _drop_unused(self) -> None:
-        """Drop the layers that the view no longer shows, or that a stopped load never got to show."""
+    def _new_number(self) -> int:
+        self._made.add(number := max(self._numbers_listed(), default=-1) + 1)
+        return number
+
+    def _drop_own(self, numbers: set[int]) -> None:
+        for number in numbers:
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._table(number).name}")
+        self._made -= numbers
+
+    def _numbers_listed(self) -> set[int]:
         matches = (re.fullmatch(rf"{re.escape(self._prefix)}(\d+)", name) for name in self._warehouse.table_names())
-        for number in {int(match[1]) for match in matches if match} - set(self._numbers_in_use()):
-            self._spark.sql(f"DROP TABLE {self._table(number).name}")
+        return {int(match[1]) for match in matches if match}
 
     def _numbers_in_use(self) -> list[int]:
         text = self._view.details().get("view_text", "") if self._view.exists() else ""
@@ -152,7 +178,7 @@ class LayeredTable:
 
     def _layer(self, number: int) -> Layer:
         table = self._table(number)
-        return Layer(number, table, *table.bucketing(), **{"rows": 0, "last_id": 0} | table.figures())
+        return Layer(number, table, *table.bucketing(), **table.figures())
 
     def _base_buckets(self, rows: int = 0) -> int:
         needed = max(self._buckets or shuffle_partitions(self._spark), math.ceil(rows / ROWS_PER_BUCKET))

@@ -3,6 +3,7 @@
 import os
 import tomllib
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -134,6 +135,8 @@ class StoredInputs(Mapping[str, DataFrame]):
         self._schemas = SCHEMAS | OPTIONAL_SCHEMAS | wide_schemas(range(years[0], years[-1] + 1))
         self._names = list((SCHEMAS if folder else {}) | found | self._stores)
         self._opened: dict[str, DataFrame] = {}
+        # What a reader materializes must outlast the job that happens to open it, so it belongs to the present scope.
+        self._scope = copy_context()
         for name, store in self._stores.items():
             if name not in self._schemas:
                 raise SourceError(f"Unknown input {name!r}; the inputs are {', '.join(self._schemas)}")
@@ -150,7 +153,7 @@ class StoredInputs(Mapping[str, DataFrame]):
         if name not in self._opened:
             schema = self._schemas[name]
             try:
-                self._opened[name] = self._open(name, schema)
+                self._opened[name] = self._scope.copy().run(self._open, name, schema)
             except (PySparkException, Py4JJavaError, OSError, LookupError, MalformedCsv) as error:
                 raise SourceError(f"Cannot open the input {name!r}: {error}") from error
         return self._opened[name]

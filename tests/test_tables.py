@@ -154,6 +154,18 @@ def test_a_base_gets_more_buckets_as_it_grows(spark, warehouse, monkeypatch):
     assert table.read().count() == 72
 
 
+def test_a_later_run_drops_no_table_that_it_did_not_make(spark, warehouse):
+    warehouse.table("target_layer_0").append(spark.range(1))
+    for text in ("first run", "second run"):
+        table = LayeredTable(warehouse, "target")
+        table.create_if_absent(LAYOUT)
+        table.upsert(numbered_rows(spark, range(3), text), LAYOUT)
+    table.compact()
+    assert table.unused_layers() == [warehouse.table(f"target_layer_{number}") for number in (1, 2)]
+    table.drop()
+    assert warehouse.table_names() == ["target_layer_0"]
+
+
 def test_a_batch_finds_its_versions_in_its_own_buckets(spark, frame, warehouse):
     table, wanted = versioned.VersionedTable(warehouse, "things", VERSIONED, buckets=8), frame("key string", ("7",))
     table.upsert(numbered_rows(spark, range(50), "old").withColumn("version", F.lit(1)))
