@@ -69,10 +69,13 @@ class MetricTree:
     def _largest_norm(self) -> float:
         return _norms(self.vectors).max()
 
-    def search(self, queries: np.ndarray, k: int, excluded: np.ndarray | None = None) -> Hits:
+    def search(
+        self, queries: np.ndarray, k: int, excluded: np.ndarray | None = None, floors: np.ndarray | float = -np.inf
+    ) -> Hits:
         """Each query's ``k`` highest inner products, ties to the smaller id, leaving out its ``excluded`` id.
 
         Every query has its own queue of pages and opens the nearest first; the queries take their steps together.
+        Scores below a query's floor needn't be found.
         """
         scale = _norms(queries) * self._largest_norm
         if queries.dtype.kind == "i" and scale.max() >= 2.0**63:
@@ -81,7 +84,7 @@ class MetricTree:
         queue = np.full((len(queries), len(self.is_leaf)), np.inf)
         queue[:, -1] = 0
         to_parent = np.zeros_like(queue)
-        reach = np.full(len(queries), np.inf)
+        reach = np.sqrt(np.maximum(2 - 2 * floors / scale, 0)) + SLACK
         best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.dtype), np.empty(0)]
         computed = 0
 

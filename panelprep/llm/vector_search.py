@@ -1,8 +1,9 @@
 """Exact top-k search by inner product over a table of M-tree pages.
 
-Vectors are hashed by id into shards of bounded size, so copies of one vector spread out, and each shard gets its own
-tree. Queries are cut into blocks of bounded size. One task searches one tree for one block, and the best of all trees
-are merged.
+Each vector joins the cell of its nearest pivot. A cell is hashed into as many shards of bounded size as it needs, so
+copies of one vector spread out, and each shard gets its own tree. A query first searches one tree of its most promising
+cell. Its k-th score there is a floor, and it goes on only to the cells whose covering radius can reach that. One task
+searches one tree for a block of queries of bounded size, and the best of all trees are merged.
 """
 
 import math
@@ -17,17 +18,21 @@ from pyspark.sql.types import IntegralType
 
 from panelprep.llm import arrays
 from panelprep.llm.metric_tree import PAGE_CAPACITY, MetricTree
-from panelprep.llm.tasks import Columns, map_shard_pairs, map_shards, save, shard_count
+from panelprep.llm.pivot_cells import Cells, choose_pivots, nearest_pivots
+from panelprep.llm.tasks import Columns, map_shard_pairs, map_shards, map_slices, save, saved_alone, shard_count
+from panelprep.operators.joins import lookup_join
 
 COMPONENTS_PER_SHARD = 4_000_000
 QUERIES_IN_STEP = 64
+# The pivots are fitted on a sample of this many vectors each, and of no more components than one shard.
+SAMPLED_PER_PIVOT = 32
 
 
 class VectorIndex(NamedTuple):
-    """A saved table with one row per page, of which there are ``shards`` trees."""
+    """A saved table with one row per page, each of some ``tree``, and the cells that the trees belong to."""
 
     pages: DataFrame
-    shards: int
+    cells: Cells
     dimensions: int
     number_type: str
 
@@ -45,11 +50,16 @@ def build_index(vectors: DataFrame, capacity: int = PAGE_CAPACITY) -> VectorInde
     count, longest = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     dimensions = longest or 1
     shards = shard_count(vectors.sparkSession, count * dimensions, COMPONENTS_PER_SHARD)
+    sample_size = max(1, min(shards * SAMPLED_PER_PIVOT, COMPONENTS_PER_SHARD // dimensions))
+    drawn = usable.where(F.xxhash64("vec_id") % (count // sample_size + 1) == 0)
+    sample = drawn.limit(sample_size).toArrow()["embedding"]
+    pivots = choose_pivots(_matrix(sample, dimensions).astype(float), math.ceil(sample_size / SAMPLED_PER_PIVOT))
+    placed, cells = _in_cells(usable, pivots, max(count / shards, 1))
 
     def pages(rows: pa.Table) -> Columns:
         tree = MetricTree.load(rows["vec_id"].to_numpy(), _matrix(rows["embedding"], dimensions), capacity)
         return {
-            "shard": np.full(len(tree.is_leaf), rows["shard"][0].as_py()),
+            "tree": np.full(len(tree.is_leaf), rows["shard"][0].as_py()),
             "page": np.arange(len(tree.is_leaf)),
             "is_leaf": tree.is_leaf,
             "vectors": arrays.as_lists(tree.vectors.reshape(-1), tree.page_bounds * dimensions),
@@ -58,14 +68,11 @@ def build_index(vectors: DataFrame, capacity: int = PAGE_CAPACITY) -> VectorInde
             "parent_distance": arrays.as_lists(tree.parent_distance, tree.page_bounds),
         }
 
-    # The task's number separates rows that are repeated whole.
-    shard = F.pmod(F.xxhash64("vec_id", "embedding", F.spark_partition_id()), F.lit(shards))
     schema = (
-        f"shard int, page int, is_leaf boolean, vectors array<{number_type}>, target array<long>,"
+        f"tree int, page int, is_leaf boolean, vectors array<{number_type}>, target array<long>,"
         " radius array<double>, parent_distance array<double>"
     )
-    saved = save(map_shards(usable.withColumn("shard", shard), pages, schema), "pages")
-    return VectorIndex(saved, shards, dimensions, number_type)
+    return VectorIndex(save(map_shards(placed, pages, schema), "pages"), cells, dimensions, number_type)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, exclude_own_id: bool = True) -> DataFrame:
@@ -73,39 +80,96 @@ def search(index: VectorIndex, queries: DataFrame, k: int, exclude_own_id: bool
 
     ``queries`` has the columns of the indexed table, and its unusable rows take no part either. Ties go to the
     smaller id. A query that is repeated whole is answered once; different vectors with one id are answered each. If
-    either table is empty, so is the result.
+    either table is empty, so is the result. Integer vectors whose score might not fit in 64 bits fail the search.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     if index.number_type == "long" and not _is_integral(queries):
         raise TypeError("An index of integer vectors takes integer queries")
-    shards, dimensions = index.shards, index.dimensions
     asked = _usable(queries, index.number_type).distinct().withColumn("query", F.monotonically_increasing_id())
-    asked = save(asked, "queries")
-    blocks = max(1, math.ceil(asked.count() * dimensions / COMPONENTS_PER_SHARD))
+    asked = save(asked.withColumn("floor", F.lit(-math.inf)), "queries")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+
+    first = _hits(_visits(asked, index, is_first=True), index, k, exclude_own_id)
+    floors = first.groupBy("query").agg(F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor"))
+    asked = asked.drop("floor").join(floors.hint("merge"), "query", "left").fillna(-math.inf, "floor")
+    hits = first.union(_hits(_visits(asked, index, is_first=False), index, k, exclude_own_id))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _in_cells(vectors: DataFrame, pivots: np.ndarray, shard_size: float) -> tuple[DataFrame, Cells]:
+    """The vectors with their ``shard``, and the cells that those make up."""
+
+    def place(batch: pa.RecordBatch) -> Columns:
+        matrix = _matrix(batch["embedding"], pivots.shape[1]).astype(float)
+        cell = nearest_pivots(matrix, pivots)
+        lengths = {"radius": np.linalg.norm(matrix - pivots[cell], axis=1), "norm": np.linalg.norm(matrix, axis=1)}
+        return {"vec_id": batch["vec_id"], "embedding": batch["embedding"], "cell": cell, **lengths}
+
+    schema = f"{vectors.schema.toNullable().toDDL()}, cell int, radius double, norm double"
+    # Saved, since rounding might give a vector between two pivots another cell when it is computed again.
+    placed, figures = save(map_slices(vectors, place, schema, _vector_bytes), "cells"), np.zeros((3, len(pivots)))
+    for cell, *own in placed.groupBy("cell").agg(F.max("radius"), F.max("norm"), F.count("*")).collect():
+        figures[:, cell] = own
+    cells = Cells(pivots, *figures[:2], arrays.bounds_of(np.ceil(figures[2] / shard_size)))
+    first, end = (F.lit(cells.tree_bounds.tolist())[F.col("cell") + step] for step in (0, 1))
+    # The task's number separates rows that are repeated whole.
+    salt = F.xxhash64("vec_id", "embedding", F.spark_partition_id())
+    return placed.select("vec_id", "embedding", (first + F.pmod(salt, end - first)).alias("shard")), cells
+
+
+def _visits(asked: DataFrame, index: VectorIndex, is_first: bool) -> DataFrame:
+    """Each query with its first ``tree``, or with every other one that its ``floor`` doesn't rule out."""
+    cells, dimensions = index.cells, index.dimensions
+
+    def route(batch: pa.RecordBatch) -> Columns:
+        matrix = _matrix(batch["embedding"], dimensions).astype(float)
+        rows, trees = np.arange(len(batch)), cells.first_trees(matrix, batch["query"].to_numpy())
+        if not is_first:
+            rows, others = cells.reaching(matrix, batch["floor"].to_numpy())
+            is_other = others != trees[rows]
+            rows, trees = rows[is_other], others[is_other]
+        lists = arrays.as_lists(trees, np.searchsorted(rows, np.arange(len(batch) + 1)))
+        return {**dict(zip(batch.column_names, batch.columns)), "tree": lists}
+
+    def weigh(batch: pa.RecordBatch) -> pa.Array:
+        return pc.add(_vector_bytes(batch), int(cells.tree_bounds[-1]))
+
+    routed = map_slices(asked, route, f"{asked.schema.toNullable().toDDL()}, tree array<int>", weigh)
+    return save(routed, "routes").withColumn("tree", F.explode("tree"))
+
+
+@saved_alone
+def _hits(visits: DataFrame, index: VectorIndex, k: int, exclude_own_id: bool) -> DataFrame:
+    """The best ``k`` of each visit. A tree is sent to one task per block of its visitors, and to none without any."""
+    trees, dimensions = int(index.cells.tree_bounds[-1]), index.dimensions
 
     def search_tree(pages: pa.Table, block: pa.Table) -> Columns:
         if not len(pages) or not len(block):
             return {}
-        tree, ids = _tree(pages, dimensions), block["vec_id"].to_numpy()
+        tree, ids, floors = _tree(pages, dimensions), block["vec_id"].to_numpy(), block["floor"].to_numpy()
         matrix, found = _matrix(block["embedding"], dimensions), []
         for first in range(0, len(ids), QUERIES_IN_STEP):
             some = slice(first, first + QUERIES_IN_STEP)
-            hits = tree.search(matrix[some], k, ids[some] if exclude_own_id else None)
+            hits = tree.search(matrix[some], k, ids[some] if exclude_own_id else None, floors[some])
             found.append((hits.query + first, hits.vec_id, hits.score))
         row, vec_id, score = map(np.concatenate, zip(*found))
         return {"query": block["query"].take(row), "query_id": ids[row], "vec_id": vec_id, "score": score}
 
-    own_block = F.pmod(F.xxhash64("query"), F.lit(blocks)) * shards
-    for_each_block = F.sequence(F.col("shard"), F.lit(blocks * shards - 1), F.lit(shards))
-    hits = map_shard_pairs(
-        index.pages.withColumn("shard", F.explode(for_each_block)),
-        asked.withColumn("shard", F.explode(F.sequence(own_block, own_block + shards - 1))),
+    blocks = F.ceil(F.count("*") * dimensions / COMPONENTS_PER_SHARD).alias("blocks")
+    loads, first = save(visits.groupBy("tree").agg(blocks), "loads"), F.col("tree")
+    for_each_block = F.sequence(first, F.col("blocks") * trees - 1, F.lit(max(trees, 1)))
+    own_block = first + F.pmod(F.xxhash64("query"), "blocks") * trees
+    return map_shard_pairs(
+        lookup_join(index.pages, loads, ["tree"]).withColumn("shard", F.explode(for_each_block)).drop("blocks"),
+        lookup_join(visits, loads, ["tree"]).withColumn("shard", own_block).drop("blocks"),
         search_tree,
         f"query long, query_id long, vec_id long, score {index.number_type}",
     )
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _vector_bytes(batch: pa.RecordBatch) -> pa.Array:
+    return pc.multiply(pc.list_value_length(batch["embedding"]), 8)
 
 
 def _is_integral(vectors: DataFrame) -> bool:

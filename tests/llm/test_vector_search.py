@@ -47,6 +47,25 @@ def test_many_shards_and_query_blocks_give_one_ranking(frame, monkeypatch):
     )
 
 
+def test_queries_skip_the_shards_of_other_clusters(frame, monkeypatch):
+    monkeypatch.setattr(vector_search, "SAMPLED_PER_PIVOT", 8)
+    monkeypatch.setattr(vector_search, "COMPONENTS_PER_SHARD", 1_500)
+    visits, search_trees = [], vector_search._hits
+    monkeypatch.setattr(vector_search, "_hits", lambda *args: visits.append(args[0].count()) or search_trees(*args))
+    matrix = 200 * np.eye(8, dtype=int)[np.arange(3_000) % 8] + np.random.default_rng(0).integers(-9, 10, (3_000, 8))
+    rows = list(enumerate(matrix.tolist()))
+    vectors = frame("vec_id long, embedding array<long>", *rows)
+    index = build_index(vectors)
+    assert bag(search(index, vectors.where("vec_id < 40"), 5)) == bag(best_by_brute_force(rows, rows[:40], 5))
+    assert sum(visits) < 0.25 * 40 * index.cells.tree_bounds[-1]
+
+
+def test_scores_beyond_64_bits_are_refused():
+    vectors = np.array([[2**40, 1], [1, 1]])
+    with pytest.raises(OverflowError, match="64 bits"):
+        MetricTree.load(np.arange(2), vectors).search(vectors, 1)
+
+
 def test_odd_vectors(frame):
     usable = [(1, [1.0, 2.0]), (2, [1.0, 2.0]), (3, [3.0]), (3, [0.0, -1.0]), (4, []), (5, [0.0, 0.0])]
     unusable = [(None, [9.0, 9.0]), (6, None), (7, [None, 9.0]), (8, [math.nan, 9.0]), (9, [9.0, -math.inf])]
