@@ -6,14 +6,16 @@ Two texts agree in a slot only if they have the same picks in the same order, so
 also notices moved passages. No shuffle is needed.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelprep.functions.columns import column
 from panelprep.llm import arrays
 from panelprep.llm.corpus import id_and_text
 from panelprep.llm.tasks import ship_code
@@ -51,13 +53,19 @@ class OrderMinHash:
 
     def of_column(self, text: Column) -> Column:
         """:meth:`of_text` for a column. Null is the empty text, and malformed UTF-8 reads as U+FFFD."""
+        return self.of_columns(text)[0]
+
+    def of_columns(self, *texts: Column) -> Column:
+        """An array of :meth:`of_column` for each. A text that has just been seen isn't fingerprinted again."""
         ship_code(SparkSession.active())
 
-        @F.arrow_udf("string")
-        def order_minhash(texts: pa.Array) -> pa.Array:
-            return pa.array((self.of_text(text.as_py() or "") for text in texts), pa.string())
+        @F.arrow_udf("array<string>")
+        def order_minhash(*columns: pa.Array) -> pa.Array:
+            of_text = lru_cache(2 * len(columns))(self.of_text)
+            rows = ([of_text(text.as_py() or "") for text in row] for row in zip(*columns))
+            return pa.array(rows, pa.list_(pa.string()))
 
-        return order_minhash(F.make_valid_utf8(text))
+        return order_minhash(*map(F.make_valid_utf8, texts))
 
     def _smallest(self, elements: np.ndarray, picks: int) -> np.ndarray:
         """For each slot, the places of the elements that its permutation ranks first."""
@@ -83,6 +91,18 @@ def fingerprints(docs: DataFrame, scheme: OrderMinHash = OrderMinHash()) -> Data
     return id_and_text(docs).select("doc_id", scheme.of_column(F.col("text")).alias("fingerprint"))
 
 
+def compare_texts(rows: DataFrame, others: Sequence[str], scheme: OrderMinHash = OrderMinHash()) -> DataFrame:
+    """Compare each row's ``text`` with its columns ``others``, such as an earlier version or a suspected source.
+
+    Adds ``fingerprint``, and for each of those ``<name>_fingerprint`` and the :func:`likeness` ``near_<name>``. Columns
+    of those names are replaced. All rows stay, and null texts are empty ones.
+    """
+    made = scheme.of_columns(*(column(name).cast("string") for name in ("text", *others)))
+    names = ["fingerprint", *(f"{name}_fingerprint" for name in others)]
+    near = {f"near_{name}": likeness(column(names[0]), column(own)) for name, own in zip(others, names[1:])}
+    return rows.withColumns({name: made[place] for place, name in enumerate(names)}).withColumns(near)
+
+
 def likeness(one: Column, other: Column) -> Column:
     """The share of slots in which two fingerprints of one scheme agree: 1 for equal texts, near 0 for unrelated."""
     one, other = one.cast("binary"), other.cast("binary")

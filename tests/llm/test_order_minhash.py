@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelprep.llm import order_minhash
-from panelprep.llm.order_minhash import OrderMinHash, fingerprints, likeness
+from panelprep.llm.order_minhash import OrderMinHash, compare_texts, fingerprints, likeness
+from tests.compare import plan_of
+from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, bag, prose
 
 
@@ -64,3 +66,14 @@ def test_odd_rows(documents):
     assert bag(fingerprints(documents(ODD_ROWS))) == bag(expected)
     assert len({fingerprint for _, fingerprint in expected}) == len({text or "" for _, text in ODD_ROWS})
     assert fingerprints(documents([])).isEmpty()
+
+
+def test_compared_texts_against_the_plain_definition(frame):
+    def expected(text, draft):
+        one, other = (brute_force.order_minhash(own or "") for own in (text, draft))
+        return text, draft, one, other, sum(one[at : at + 8] == other[at : at + 8] for at in range(0, 512, 8)) / 64
+
+    rows = [(None, ""), ("語😀é", None), ("ab" * 90, "ab" * 70), *[(prose(90, 0), prose(90, 0)[40:] + " more")] * 2]
+    compared = compare_texts(frame("text string, draft string", *rows), ["draft"])
+    assert bag(compared) == bag(expected(*row) for row in rows)
+    assert plan_of(compared).count("order_minhash(") == 1
