@@ -25,6 +25,7 @@ from panelprep.llm.corpus import distinct_texts, id_and_text, keyed_rows, row_ke
 from panelprep.llm.shared_keys import is_shared, shared_keys
 from panelprep.llm.tasks import Columns, map_slices, save, saved_alone, total
 from panelprep.operators.components import component_roots
+from panelprep.operators.joins import lookup_join
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -33,6 +34,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 BYTES_PER_SIGNATURE = 5
 # Each pass takes this many times more pivots from a bucket that still spans components.
 PIVOT_GROWTH = 16
+# The members and the pivots of a bucket meet in tiles of about this many of each.
+TILE = 1_000
 SKETCH_WORDS = 4
 
 
@@ -42,10 +45,11 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY, width:
     Words are runs without ASCII white space, with A-Z lower-cased. A document's set is its distinct runs of
     ``width`` words, or all its words as one shingle if it has fewer. Documents link when their Jaccard similarity
     is ``threshold`` or more. A null, empty or blank text has no shingles and links with nothing. Rows with a
-    repeated id are judged each by its own text, and a component in which all ids are null has a null id.
+    repeated id are judged each by its own text, and a component in which all ids are null has a null id. A text is
+    shingled whole by one task, which needs up to 100 times its size in memory.
     """
     groups = _group_texts(docs, _exact(threshold), width)
-    rows = id_and_text(docs, text_digest().alias("digest")).drop("text").join(groups.hint("merge"), "digest")
+    rows = lookup_join(save(id_and_text(docs, text_digest().alias("digest")).drop("text"), "ids"), groups, ["digest"])
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return rows.select("doc_id", "n_shingles", component.alias("component_id"))
 
@@ -94,7 +98,7 @@ def _group_texts(docs: DataFrame, threshold: Fraction, width: int) -> DataFrame:
         F.coalesce("root", "node").alias("root"), "first_id", "digest", "n_shingles"
     )
     leaders = save(placed.groupBy("root").agg(F.min(seniority).alias("leader")), "leaders")
-    return placed.join(leaders.hint("merge"), "root").select(
+    return lookup_join(placed, leaders, ["root"]).select(
         "digest",
         "n_shingles",
         F.col("leader.first_id").alias("component_id"),
@@ -180,7 +184,7 @@ def _connect(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     # First each node tries only the most typical node that it meets. That joins most groups at once.
     typical = F.struct((1 - F.col("common") / F.col("size")).alias("novelty"), "node", "size", "common")
     pivots = save(members.groupBy("bucket").agg(F.min(typical).alias("pivot")), "pivots")
-    offers = members.join(pivots, "bucket").where((F.col("node") != F.col("pivot.node")) & may_link)
+    offers = lookup_join(members, pivots, ["bucket"]).where((F.col("node") != F.col("pivot.node")) & may_link)
     roots = component_roots(_similar(offers.groupBy("node").agg(F.min("pivot")["node"]), sets, threshold))
 
     members = _by_rare_shingles(sets.join(_in_divided_buckets(members, roots), "node", "semi"), threshold)
@@ -188,11 +192,12 @@ def _connect(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
         placed = _in_divided_buckets(members, roots)
         if placed.isEmpty():
             return roots
-        lane = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(PIVOT_GROWTH**step))
-        outsiders = placed.where("root != largest").groupBy("bucket", lane.alias("lane"))
+        lanes = F.lit(PIVOT_GROWTH**step)
+        lane = F.pmod(F.xxhash64("node", F.lit(step)), lanes)
+        outsiders = placed.where("root != largest").groupBy("bucket", "crowd", lane.alias("lane"))
         pivot = F.struct("node", "root", "size", "common", "n_sketched", "sketch")
         pivots = save(outsiders.agg(F.min(pivot).alias("pivot")), "pivots")
-        meetings = placed.join(pivots, "bucket").where((F.col("root") != F.col("pivot.root")) & may_link)
+        meetings = _in_tiles(placed, pivots, lanes).where((F.col("root") != F.col("pivot.root")) & may_link)
         meetings = meetings.where(_reaches(_overlap_by_sketches(), F.col("size") + F.col("pivot.size"), threshold))
         pairs = meetings.select(F.least("node", "pivot.node"), F.greatest("node", "pivot.node")).distinct()
         links = _similar(pairs, sets, threshold)
@@ -202,13 +207,25 @@ def _connect(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
         members = placed.join(pivots.select("bucket", "pivot.node"), ["bucket", "node"], "anti").select(members.columns)
 
 
+def _in_tiles(members: DataFrame, pivots: DataFrame, lanes: Column) -> DataFrame:
+    """Each member beside each pivot of its bucket, joined so that a ``crowd`` of any size is spread over many keys."""
+    rows, columns = F.ceil(F.col("crowd") / TILE), F.ceil(F.least("crowd", lanes) / TILE)
+
+    def every(tiles: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), tiles - 1))
+
+    members = members.withColumn("row", F.pmod(F.xxhash64("node"), rows)).withColumn("column", every(columns))
+    pivots = pivots.withColumn("column", F.pmod("lane", columns)).withColumn("row", every(rows))
+    return members.join(pivots.drop("crowd"), ["bucket", "row", "column"])
+
+
 @saved_alone
 def _in_divided_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of the buckets that span components, with their ``root`` and that of the ``largest`` party."""
+    """The ``crowd`` of each bucket that spans components, with their ``root`` and that of the ``largest`` party."""
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     parties = placed.groupBy("bucket", "root").count().groupBy("bucket")
-    divided = parties.agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("parties"))
-    return placed.join(save(divided.where("parties > 1"), "divided"), "bucket")
+    figures = F.max_by("root", "count").alias("largest"), F.sum("count").alias("crowd"), F.count("*").alias("parties")
+    return lookup_join(placed, save(parties.agg(*figures).where("parties > 1"), "divided"), ["bucket"])
 
 
 @saved_alone

@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelprep.llm import jaccard_join, part_enum, queries, queries_sql
 from panelprep.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
@@ -52,6 +53,7 @@ def test_chains_of_edits_around_the_threshold(documents, threshold, width):
 
 
 def test_links_that_only_later_pivots_find(documents, monkeypatch, as_if_large):
+    monkeypatch.setattr(jaccard_join, "TILE", 2)
     monkeypatch.setattr(jaccard_join, "PIVOT_GROWTH", 3)
     draw, blocks = random.Random(2), [words(30, seed) for seed in range(9)]
     rows = numbered([words(170, seed=99) + sum(draw.sample(blocks, 3), []) for _ in range(40)])
@@ -60,6 +62,15 @@ def test_links_that_only_later_pivots_find(documents, monkeypatch, as_if_large):
     assert bag(near_duplicate_groups(documents(rows))) == bag(expected)
 
 
+def test_a_crowded_bucket_meets_its_pivots_in_even_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE", 100)
+    members = spark.range(600).selectExpr("7 AS bucket", "600 AS crowd", "id AS node")
+    meetings = jaccard_join._in_tiles(members, members.limit(256).withColumnRenamed("node", "lane"), F.lit(256))
+    tiles = [size for _, _, size in meetings.groupBy("row", "column").count().collect()]
+    assert sum(tiles) == meetings.select("node", "lane").distinct().count() == 600 * 256
+    assert max(tiles) < 1.2 * 100**2
+
+
 def test_exactly_the_threshold_links(documents):
     text, other = [f"w{at}" for at in range(14)], [f"v{at}" for at in range(23)]
     rows = [(doc_id, " ".join(some)) for doc_id, some in enumerate([text, text[:12], other, other[:19]])]
