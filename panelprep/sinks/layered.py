@@ -16,7 +16,7 @@ from panelprep.operators.dedup import last_per_hashed_key
 from panelprep.sinks.buckets import bucket_of, only_buckets
 from panelprep.sinks.catalog import CatalogTable, Warehouse, with_serial_ids
 from panelprep.sinks.table import Layout, refuse_null_keys
-from panelprep.workspace import materialize_observing, scratch_scope, shuffle_partitions
+from panelprep.workspace import hadoop_path, materialize_observing, scratch_scope, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +90,7 @@ class LayeredTable:
         delivered = refuse_null_keys(typed, layout.key).select(*all_quoted(dict.fromkeys([*names, *order])))
         delivery = last_per_hashed_key(delivered, layout.key, order).to(self._checked_schema(layout))
         if not any(layer.rows for layer in layers):
-            self._commit([self._write(delivery, layout, layers[-1], self._base_buckets(), spread_by_key=True)])
+            self._commit([self._write(delivery, layout, layers[-1], self._base_buckets(layers), spread_by_key=True)])
             return
 
         with scratch_scope():
@@ -111,8 +111,7 @@ class LayeredTable:
     def migrate(self, rows: DataFrame, layout: Layout) -> None:
         """Replace rows and schema in one step. ``rows`` has one row per key and may be computed from the table."""
         layers = self._tidied()
-        buckets = self._base_buckets(sum(layer.rows for layer in layers))
-        self._commit([self._write(rows.to(layout.schema), layout, layers[-1], buckets)])
+        self._commit([self._write(rows.to(layout.schema), layout, layers[-1], self._base_buckets(layers))])
 
     def drop(self) -> None:
         if self.exists():
@@ -124,7 +123,7 @@ class LayeredTable:
     def _merge(self, layers: list[Layer], keep: int) -> None:
         """Make one layer of all but the lowest ``keep``."""
         if len(layers) - keep > 1:
-            buckets = layers[0].buckets if keep else self._base_buckets(sum(layer.rows for layer in layers))
+            buckets = layers[0].buckets if keep else self._base_buckets(layers)
             rows = self._spark.sql(_stacked(layers[keep:]))
             merged = self._write(rows, Layout(rows.schema.toDDL(), layers[0].key), layers[-1], buckets)
             self._commit([*layers[:keep], merged])
@@ -157,7 +156,12 @@ class LayeredTable:
         return layers
 
     def _new_number(self) -> int:
-        self._made.add(number := max(self._numbers_listed(), default=-1) + 1)
+        """One above all listed layers, and above the folders of writes that died before they were listed."""
+        file_system, home = hadoop_path(self._spark, self._warehouse.folder())
+        number = max(self._numbers_listed(), default=-1) + 1
+        while file_system.exists(home.suffix(f"/{self._prefix}{number}")):
+            number += 1
+        self._made.add(number)
         return number
 
     def _drop_own(self, numbers: set[int]) -> None:
@@ -180,8 +184,9 @@ class LayeredTable:
         table = self._table(number)
         return Layer(number, table, *table.bucketing(), **table.figures())
 
-    def _base_buckets(self, rows: int = 0) -> int:
-        needed = max(self._buckets or shuffle_partitions(self._spark), math.ceil(rows / ROWS_PER_BUCKET))
+    def _base_buckets(self, layers: Sequence[Layer] = ()) -> int:
+        by_rows = math.ceil(sum(layer.rows for layer in layers) / ROWS_PER_BUCKET)
+        needed = max(self._buckets or shuffle_partitions(self._spark), by_rows, *(layer.buckets for layer in layers))
         return min(needed, int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
     def _checked_schema(self, layout: Layout) -> StructType:

@@ -70,6 +70,8 @@ def read_records(
     # One row per split comes back, as many as Spark itself has just planned.
     summaries = lines.mapInArrow(partial(_summarize, multi_line=multi_line), _SUMMARY).collect()
     names, plan = _planned(summaries, multi_line, required)
+    if not names:
+        raise MalformedCsv(f"{path} has no file with a header")
 
     shared = spark.sparkContext.broadcast(plan)
     schema = ", ".join(["position long", *(f"field_{place} string" for place in range(plan.width))])
@@ -89,7 +91,9 @@ def _with_fixed_splits(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     least = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
     for name, value in (least | spark.conf.getAll).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        # Names without Spark's prefix are Hadoop's, such as the credentials of a file system.
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
     return session
 
 

@@ -43,7 +43,7 @@ def read_csv(
     texts = without_null_tokens(records.select(*numbers, *fields), null_tokens)
     if schema:
         return texts.withColumns({field.name: column(field.name).try_cast(field.dataType) for field in schema})
-    return _with_numbers(texts, names) if infer_types and names else texts
+    return _with_numbers(texts, names) if infer_types else texts
 
 
 def without_null_tokens(frame: DataFrame, tokens: Sequence[str]) -> DataFrame:

@@ -5,6 +5,8 @@ import pytest
 from panelprep.cli import main
 from panelprep.plans.etl_sql import FEATURES_APPENDED_TWICE
 from panelprep.reports import REPORTS
+from panelprep.sinks.append_log import AppendLog
+from panelprep.sinks.layered import LayeredTable
 from panelprep.sources.files import read_csv
 from panelprep.streaming.jobs_sql import UNRESOLVED_NAMES
 from tests.compare import assert_matches_sql
@@ -44,6 +46,15 @@ def test_a_table_is_loaded_listed_shown_and_dropped(awkward_tables, warehouse, c
     assert warehouse.table_names() == []
 
 
+def test_a_layered_table_is_migrated_and_appends_go_to_a_log(spark, empty_tables, warehouse):
+    options = f"--source {empty_tables} --database {warehouse.name} --table"
+    run(f"upsert {options} features --layered --buckets 3")
+    run(f"migrate {options} features")
+    run(f"append {options} history")
+    assert LayeredTable(warehouse, "features").read().columns[-1] == "electricity_percent"
+    assert len(AppendLog(warehouse, "history").loads()) == 1
+
+
 def test_features_are_appended_to_a_database(spark, awkward_tables, database, tmp_path):
     target = f"--jdbc-url {database.url} --table features"
     run(f"append --source {awkward_tables} {target}")

@@ -80,3 +80,8 @@ def test_blank_and_repeated_names_are_made_distinct(spark, tmp_path):
 def test_damage_that_would_shift_fields_fails_and_names_the_file(spark, tmp_path, text, problem):
     with pytest.raises(Exception, match=f"my export.csv has .*{problem}"):
         read_csv(spark, write_files(tmp_path, {"my export.csv": text}))
+
+
+def test_an_export_without_any_header_fails(spark, tmp_path):
+    with pytest.raises(csv_records.MalformedCsv, match="no file with a header"):
+        read_csv(spark, write_files(tmp_path, {"a.csv": "\n"}))

@@ -154,6 +154,14 @@ def test_a_base_gets_more_buckets_as_it_grows(spark, warehouse, monkeypatch):
     assert table.read().count() == 72
 
 
+def test_a_restart_passes_over_the_files_of_a_write_that_died(spark, warehouse):
+    table = LayeredTable(warehouse, "target")
+    table.create_if_absent(LAYOUT)
+    numbered_rows(spark, range(2), "half written").write.parquet(f"{warehouse.folder()}/target_layer_1")
+    table.upsert(numbered_rows(spark, range(1), "whole"), LAYOUT)
+    assert_rows(table.read().select("key", "text"), [("0", "whole")])
+
+
 def test_a_later_run_drops_no_table_that_it_did_not_make(spark, warehouse):
     warehouse.table("target_layer_0").append(spark.range(1))
     for text in ("first run", "second run"):
