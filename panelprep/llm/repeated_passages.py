@@ -7,11 +7,14 @@
    so suffixes with the same beginning meet. Neighbours with one anchor travel together as a stretch of text.
 4. Each shard orders its suffixes from the suffix arrays of its dictionary and its parse. Among neighbours with the
    same beginning, all but the earliest document lose those bytes.
+5. An anchor with very many stretches would overfill its shard. Such anchors are kept in a table, and their stretches
+   are spread over several shards. The suffixes that come first there are dealt once more, by their whole beginning.
 
 Hashes only choose where to look. What is removed is decided on the bytes.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -34,16 +37,18 @@ from panelprep.llm.tasks import (
     slices,
     total,
 )
+from panelprep.operators.joins import lookup_join
 
 PASSAGE_BYTES = 50
 SHORTEST_PASSAGE = 8
 REGION_BYTES_PER_SHARD = 1_000_000
 SUFFIXES_PER_STRETCH = 256
-# An anchor with this many different stretches is hot. At most MAX_HOT_ANCHORS, the hottest, are sent to the tasks.
+# An anchor with about this many stretches is hot. They are counted at a rate that sees HOT_EVIDENCE of them.
 HOT_STRETCHES = 2_000
-MAX_HOT_ANCHORS = 1_000_000
+HOT_EVIDENCE = 20
 
 _LAST_ID = np.iinfo(np.int64).max
+_STRETCH = "node long, doc_id long, start int, end int, text binary"
 
 
 def find_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
@@ -52,7 +57,8 @@ def find_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Data
     A byte is removed if a string of ``length`` bytes covers it that also occurs in a document with a smaller id.
     Strings are judged on the input and never cross documents. ``spans`` are maximal, in order, with exclusive ends.
     Null, empty and short texts lose nothing. Rows with the same id take nothing from each other, nor does a text
-    from itself, and a null id comes after all others.
+    from itself, and a null id comes after all others. A text is parsed whole by one task, which needs up to 100 times
+    its size in memory.
     """
     kept = evaluated_once(F.col("row.text").cast("binary"), lambda data: _without(data, F.col("spans")))
     return _with_spans(id_and_text(docs), length).select("row.doc_id", "n_bytes", "spans", kept.alias("kept"))
@@ -107,8 +113,8 @@ def _spans_of_first_copies(docs: DataFrame, length: int) -> DataFrame:
     regions = _repetitive_regions(texts, length)
     shards = shard_count(docs.sparkSession, total(regions, "n_bytes"), REGION_BYTES_PER_SHARD)
 
-    def search(rows: pa.Table) -> Columns:
-        return _removals(rows, length, shards)
+    def searched(stretches: DataFrame) -> DataFrame:
+        return map_shards(stretches, partial(_removals, length=length), _STRETCH)
 
     def per_text(rows: pa.Table) -> Columns:
         nodes, starts, ends = _merged(*(rows[name].to_numpy() for name in ("node", "start", "end")))
@@ -116,7 +122,16 @@ def _spans_of_first_copies(docs: DataFrame, length: int) -> DataFrame:
         spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
         return {"node": nodes[bounds[:-1]], "spans": arrays.as_lists(spans, bounds)}
 
-    removals = map_shards(_dealt_stretches(regions, length, shards), search, "shard int, node long, start int, end int")
+    hot = _hot_anchors(regions, length)
+    spread = F.zeroifnull(F.pmod(F.xxhash64("node", "start"), "pieces"))
+    salted = {"shard": (F.col("shard") + spread) % shards, "is_spread": F.col("pieces").isNotNull()}
+    stretches = lookup_join(_dealt_stretches(regions, length, shards), hot, ["anchor"], "left")
+    removals = searched(stretches.withColumns(salted).drop("anchor", "pieces"))
+    if not hot.isEmpty():
+        first = save(removals, "first-deal")
+        again = {"shard": F.pmod(F.xxhash64("text"), F.lit(shards)), "is_spread": F.lit(False)}
+        removals = first.where("text IS NULL").union(searched(first.where("text IS NOT NULL").withColumns(again)))
+    removals = removals.select("node", "start", "end", F.pmod(F.xxhash64("node"), F.lit(shards)).alias("shard"))
     spans = map_shards(removals, per_text, "node long, spans array<struct<start: int, end: int>>")
     firsts = texts.select("node", row_key(F.col("digest"), "first_id").alias("key"))
     return firsts.join(spans.hint("merge"), "node", "left").select("key", F.coalesce("spans", F.array()).alias("spans"))
@@ -180,19 +195,13 @@ class _Stretches(NamedTuple):
         return self.doc_id > earliest[kinds]
 
 
-def _cut(regions: pa.RecordBatch, length: int, hot_anchors: np.ndarray) -> tuple[_Stretches, np.ndarray]:
-    """The stretches of some regions, and their anchors. Suffixes with a hot anchor get the hash of their beginning."""
+def _cut(regions: pa.RecordBatch, length: int) -> tuple[_Stretches, np.ndarray]:
+    """The stretches of some regions, and their anchors."""
     data, bounds = arrays.flat(regions["text"])
     wide, anchor_bytes = data.astype(np.uint64), length // 3
     counts = np.diff(bounds) - length + 1
     suffixes = arrays.ranges(bounds[:-1], counts)
     anchors = arrays.sliding_minimum(arrays.rolling_hashes(wide, anchor_bytes), length - anchor_bytes + 1)[suffixes]
-    if len(hot_anchors):
-        is_hot = arrays.positions_in(anchors, hot_anchors) >= 0
-        # Periodic text has only a few different beginnings, so splitting it would multiply its rows in vain.
-        for period in range(1, length // 2 + 1):
-            is_hot &= ~arrays.sliding_minimum(data[period:] == data[:-period], length - period)[suffixes]
-        anchors[is_hot] = arrays.rolling_hashes(wide, length)[suffixes[is_hot]]
 
     rows = np.repeat(np.arange(len(regions)), counts)
     runs = arrays.run_bounds(anchors, rows, (suffixes - bounds[rows]) // SUFFIXES_PER_STRETCH)
@@ -202,38 +211,40 @@ def _cut(regions: pa.RecordBatch, length: int, hot_anchors: np.ndarray) -> tuple
     return _Stretches(nodes, doc_ids, starts + shift, ends + shift, text), anchors[runs[:-1]]
 
 
-def _hot_anchors(regions: DataFrame, length: int) -> np.ndarray:
-    """The anchors with very many different stretches, as at the edges of a passage that many documents quote."""
+def _hot_anchors(regions: DataFrame, length: int) -> DataFrame:
+    """The anchors with very many stretches to send, as in a much quoted passage, and into how many ``pieces``."""
+    one_in = max(HOT_STRETCHES // HOT_EVIDENCE, 1)
 
-    def frequent(batch: pa.RecordBatch) -> Columns:
-        stretches, anchors = _cut(batch, length, np.empty(0, np.uint64))
-        anchors, counts = np.unique(anchors[~stretches.repeat_earlier_ones()], return_counts=True)
-        return {"anchor": anchors[counts > 2].view(np.int64), "stretches": counts[counts > 2]}
+    def seen(batch: pa.RecordBatch) -> Columns:
+        stretches, anchors = _cut(batch, length)
+        is_seen = arrays.mix(arrays.mix(stretches.node) + stretches.start.astype(np.uint64)) % one_in == 0
+        return {"anchor": anchors[is_seen & ~stretches.repeat_earlier_ones()].view(np.int64)}
 
-    counts = map_slices(regions, frequent, "anchor long, stretches long").groupBy("anchor")
-    hot = counts.agg(F.sum("stretches").alias("stretches")).where(F.col("stretches") >= HOT_STRETCHES)
-    hottest = hot.orderBy(F.desc("stretches"), "anchor").limit(MAX_HOT_ANCHORS)
-    return hottest.toArrow()["anchor"].to_numpy().view(np.uint64)
+    counts = map_slices(regions, seen, "anchor long").groupBy("anchor").count()
+    pieces = F.floor(F.col("count") * one_in / HOT_STRETCHES) + 1
+    return save(counts.select("anchor", pieces.alias("pieces")).where("pieces > 1"), "hot-anchors")
 
 
 def _dealt_stretches(regions: DataFrame, length: int, shards: int) -> DataFrame:
     """Stretches with their shards. Those already seen to be repeats go on without text, spread by their node."""
-    hot_anchors = _hot_anchors(regions, length)
+
+    def dealt(stretches: _Stretches, anchors: np.ndarray) -> Columns:
+        return {"shard": arrays.mix(anchors) % shards, "anchor": anchors.view(np.int64), **stretches._asdict()}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, "text"):
-            stretches, anchors = _cut(batch, length, hot_anchors)
+            stretches, anchors = _cut(batch, length)
             repeats = stretches.repeat_earlier_ones()
-            yield {"shard": arrays.mix(anchors[~repeats]) % shards, **stretches.where(~repeats)._asdict()}
+            yield dealt(stretches.where(~repeats), anchors[~repeats])
             nodes, starts, ends = _merged(stretches.node[repeats], stretches.start[repeats], stretches.end[repeats])
             settled = _Stretches(nodes, np.zeros_like(nodes), starts, ends, pa.nulls(len(nodes), pa.binary()))
-            yield {"shard": arrays.mix(nodes) % shards, **settled._asdict()}
+            yield dealt(settled, arrays.mix(~nodes))
 
-    return map_partitions(regions, deal, "shard int, node long, doc_id long, start int, end int, text binary")
+    return map_partitions(regions, deal, f"shard int, anchor long, {_STRETCH}")
 
 
-def _removals(rows: pa.Table, length: int, shards: int) -> Columns:
-    """The spans that the suffixes of one shard lose to earlier documents."""
+def _removals(rows: pa.Table, length: int) -> Columns:
+    """The spans that a shard's suffixes lose to earlier documents; with their text, those that it cannot decide."""
     fields = (rows[name].to_numpy().astype(np.int64) for name in _Stretches._fields[:-1])
     every = _Stretches(*fields, rows["text"].combine_chunks().fill_null(b""))
     settled = rows["text"].is_null().to_numpy() | every.repeat_earlier_ones()
@@ -252,12 +263,17 @@ def _removals(rows: pa.Table, length: int, shards: int) -> Columns:
     firsts, pasts, per_stretch = arrays.word_spans(is_later, bounds)
     losers = arrays.rows_of(per_stretch)
     shift = stretches.start[losers] - bounds[losers]
-    nodes = np.concatenate([every.node[settled], stretches.node[losers]])
+    is_open = rows["is_spread"].to_numpy()[~settled][owners] & ~is_later[suffixes]
+    suffixes, owners = suffixes[is_open], owners[is_open]
+    starts = suffixes + stretches.start[owners] - bounds[owners]
+    beginnings = arrays.as_binary(*arrays.take_spans(data, suffixes, suffixes + length))
+    own = np.concatenate([np.flatnonzero(settled), np.flatnonzero(~settled)[np.append(losers, owners)]])
     return {
-        "shard": arrays.mix(nodes) % shards,
-        "node": nodes,
-        "start": np.concatenate([every.start[settled], firsts + shift]),
-        "end": np.concatenate([every.end[settled], pasts + shift + length - 1]),
+        "node": every.node[own],
+        "doc_id": every.doc_id[own],
+        "start": np.concatenate([every.start[settled], firsts + shift, starts]),
+        "end": np.concatenate([every.end[settled], pasts + shift + length - 1, starts + length]),
+        "text": pa.concat_arrays([pa.nulls(len(own) - len(owners), beginnings.type), beginnings]),
     }
 
 

@@ -53,13 +53,26 @@ def test_patchwork_texts_lose_what_brute_force_removes(documents, alphabet, leng
 def test_a_passage_in_every_document_is_split_and_still_found(documents, monkeypatch):
     hot, find_hot = [], repeated_passages._hot_anchors
     monkeypatch.setattr(repeated_passages, "HOT_STRETCHES", 20)
-    monkeypatch.setattr(repeated_passages, "_hot_anchors", lambda *args: hot.append(find_hot(*args)) or hot[-1])
+
+    def noting_hot_anchors(*args):
+        anchors = find_hot(*args)
+        hot.append(anchors.collect())
+        return anchors
+
+    monkeypatch.setattr(repeated_passages, "_hot_anchors", noting_hot_anchors)
     rows = [(seed, f"{prose(9, seed)} {prose(60, seed=-1)} {prose(9, seed + 999)}") for seed in range(2, 400)]
     rows += [(seed, prose(9, seed) + " is it" * (seed % 40) + prose(9, seed + 999)) for seed in range(400, 600)]
     assert found(documents(rows)) == bag(brute_force.repeated_passages(rows))
     assert len(hot[0]) > 0
 
 
+def test_an_anchor_that_each_task_sees_only_once_is_hot(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "HOT_STRETCHES", 6)
+    passage = "cast(concat(md5('a'), left(md5('b'), 18)) AS binary) AS text"
+    regions = spark.range(6, numPartitions=6).selectExpr("id AS node", "id AS doc_id", "0 AS start", passage)
+    assert repeated_passages._hot_anchors(regions, 50).count() == 1
+
+
 def test_fifty_bytes_go_and_forty_nine_stay(documents):
     text = "".join(random.Random(0).choices("abcdefgh", k=50))
     cleaned = remove_repeated_passages(documents([(1, text + text), (2, f"<{text}>"), (3, f"({text[:49]})")]))
