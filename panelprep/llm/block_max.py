@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from panelprep.llm.arrays import bounds_of, places_in_runs, ranges
+from panelprep.llm.arrays import bounds_of, places_in_runs, ranges, row_sums, run_bounds
 
 BLOCK_SIZE = 64
 LONG_LISTS = 768
-QUERIES_IN_STEP = 128
+# Queries are searched together until their scores and their postings in the short lists number this many.
+CELLS_IN_STEP = 1_000_000
 # Scores are rounded so that equal ones tie, in whatever order their terms were added.
 DIGITS = 12
 _SLACK = 10.0 ** (1 - DIGITS)
@@ -69,7 +70,9 @@ class BlockMaxIndex:
     def nearest(self, queries: SparseRows, k: int) -> Neighbours:
         """Each query's ``k`` highest positive dot products, ties to the earlier example."""
         with_terms = np.flatnonzero(np.diff(queries.bounds))
-        steps = np.split(with_terms, range(QUERIES_IN_STEP, len(with_terms), QUERIES_IN_STEP))
+        lengths = self._lists.bounds[queries.terms + 1] - self._lists.bounds[queries.terms]
+        postings = row_sums(lengths * (self._long[0][queries.terms] < 0), queries.bounds)[with_terms]
+        steps = np.split(with_terms, run_bounds(np.cumsum(postings + len(self._examples)) // CELLS_IN_STEP)[1:-1])
         *fields, scored = zip(*(self._search(queries, rows, k) for rows in steps))
         return Neighbours(*map(np.concatenate, fields), sum(scored))
 
