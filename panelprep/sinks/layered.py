@@ -88,13 +88,18 @@ class LayeredTable:
         order = [layout.version, *order_by] if layout.version else list(order_by)
         typed = rows.withColumns({name: column(name).cast(layout.schema[name].dataType) for name in layout.key})
         delivered = refuse_null_keys(typed, layout.key).select(*all_quoted(dict.fromkeys([*names, *order])))
-        delivery = last_per_hashed_key(delivered, layout.key, order).to(self._checked_schema(layout))
+        schema, top = self._checked_schema(layout), layers[-1]
         if not any(layer.rows for layer in layers):
-            self._commit([self._write(delivery, layout, layers[-1], self._base_buckets(layers), spread_by_key=True)])
+            delivery = last_per_hashed_key(delivered, layout.key, order).to(schema)
+            self._commit([self._write(delivery, layout, top, self._base_buckets(layers), spread_by_key=True)])
             return
 
         with scratch_scope():
-            newest = self._write(_changes(delivery, layers, layout), layout, layers[-1], layers[0].buckets)
+            touched = F.collect_set(bucket_of(layout.key, top.buckets))
+            delivered, seen = materialize_observing(delivered, "delivery", buckets=touched)
+            delivery = last_per_hashed_key(delivered, layout.key, order).to(schema)
+            stored = [only_buckets(layer.table.read(), seen["buckets"]) for layer in layers]
+            newest = self._write(_changes(delivery, stored, layout), layout, top, top.buckets, spread_by_key=True)
         if not newest.rows:
             self._drop_own({newest.number})
             return
@@ -205,13 +210,12 @@ def _stacked(layers: Sequence[Layer]) -> str:
     return "\nUNION ALL\n".join(f"SELECT {columns} FROM ({part})" for part in parts)
 
 
-def _changes(delivery: DataFrame, layers: Sequence[Layer], layout: Layout) -> DataFrame:
+def _changes(delivery: DataFrame, layers: Sequence[DataFrame], layout: Layout) -> DataFrame:
     """The rows that a delivery with one row per key adds or alters. Those that it alters have their serial id."""
-    key, touched = list(layout.key), F.collect_set(bucket_of(layout.key, layers[0].buckets))
-    delivery, seen = materialize_observing(delivery, "delivery", buckets=touched)
+    key = list(layout.key)
 
-    def with_stored_row(rows: DataFrame, layer: Layer) -> DataFrame:
-        own = only_buckets(layer.table.read(), seen["buckets"]).select(*all_quoted(key), F.struct("*").alias("_own"))
+    def with_stored_row(rows: DataFrame, layer: DataFrame) -> DataFrame:
+        own = layer.select(*all_quoted(key), F.struct("*").alias("_own"))
         return rows.join(own.hint("merge"), key, "left").withColumn("_old", F.coalesce("_own", "_old")).drop("_own")
 
     paired, old = reduce(with_stored_row, layers, delivery.withColumn("_old", F.lit(None))), F.col("_old")
