@@ -12,11 +12,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 
-from panelprep.llm.arrays import run_bounds
+from panelprep.llm.arrays import mix, run_bounds
 from panelprep.llm.tasks import Columns, map_shards
 
 FAN_OUT = 1_024
@@ -111,8 +110,8 @@ def _dealt(targets: np.ndarray, fields: Fields, kind: int, span: int) -> pa.Tabl
         groups, fields = groups[order], [field[order] for field in fields]
     bounds = run_bounds(groups)
     packets = [pack([field[start:end] for field in fields]) for start, end in pairwise(bounds.tolist())]
-    # The content picks the shard that passes a packet on, so a retried task sends it the same way.
-    detours = np.array([xxhash.xxh3_64_intdigest(packet) % span for packet in packets], np.uint64)
+    # A packet's records, in whatever order, pick the shard that passes it on, so a retried task sends it the same way.
+    detours = np.add.reduceat(mix(fields[0]), bounds[:-1]) % span if span > 1 else 0
     shards = (groups[bounds[:-1]] * span + detours).astype(np.int32)
     return pa.table({"shard": shards, "kind": np.full_like(shards, kind), "packet": pa.array(packets, pa.binary())})
 

@@ -90,10 +90,11 @@ def search(index: VectorIndex, queries: DataFrame, k: int, exclude_own_id: bool
     asked = save(asked.withColumn("floor", F.lit(-math.inf)), "queries")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
 
-    first = _hits(_visits(asked, index, is_first=True), index, k, exclude_own_id)
+    asked = _visits(asked, index)
+    first = _hits(asked, index, k, exclude_own_id)
     floors = first.groupBy("query").agg(F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor"))
     asked = asked.drop("floor").join(floors.hint("merge"), "query", "left").fillna(-math.inf, "floor")
-    hits = first.union(_hits(_visits(asked, index, is_first=False), index, k, exclude_own_id))
+    hits = first.union(_hits(_visits(asked.withColumnRenamed("tree", "searched"), index), index, k, exclude_own_id))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -118,17 +119,18 @@ def _in_cells(vectors: DataFrame, pivots: np.ndarray, shard_size: float) -> tupl
     return placed.select("vec_id", "embedding", (first + F.pmod(salt, end - first)).alias("shard")), cells
 
 
-def _visits(asked: DataFrame, index: VectorIndex, is_first: bool) -> DataFrame:
-    """Each query with its first ``tree``, or with every other one that its ``floor`` doesn't rule out."""
+def _visits(asked: DataFrame, index: VectorIndex) -> DataFrame:
+    """Each query with its first ``tree`` or, once that is ``searched``, with those that may reach its ``floor``."""
     cells, dimensions = index.cells, index.dimensions
 
     def route(batch: pa.RecordBatch) -> Columns:
         matrix = _matrix(batch["embedding"], dimensions).astype(float)
-        rows, trees = np.arange(len(batch)), cells.first_trees(matrix, batch["query"].to_numpy())
-        if not is_first:
+        if "searched" in batch.column_names:
             rows, others = cells.reaching(matrix, batch["floor"].to_numpy())
-            is_other = others != trees[rows]
+            is_other = others != batch["searched"].to_numpy()[rows]
             rows, trees = rows[is_other], others[is_other]
+        else:
+            rows, trees = np.arange(len(batch)), cells.first_trees(matrix, batch["query"].to_numpy())
         lists = arrays.as_lists(trees, np.searchsorted(rows, np.arange(len(batch) + 1)))
         return {**dict(zip(batch.column_names, batch.columns)), "tree": lists}
 

@@ -79,9 +79,10 @@ def test_packets_give_back_their_fields(size):
     assert np.array_equal(packets.unpack(packets.pack(fields)), fields)
 
 
-def test_packets_stay_full_with_a_million_shards():
+def test_with_a_million_shards_packets_stay_full_and_take_the_same_way_in_any_order():
     keys = arrays.mix(np.arange(1_000_000))
-    assert len(packets.Exchange.to(1_000_000).send(keys % 1_000_000, [keys])) <= packets.FAN_OUT
+    first, retried = (packets.Exchange.to(1_000_000).send(some % 1_000_000, [some]) for some in (keys, keys[::-1]))
+    assert len(first) <= packets.FAN_OUT and first["shard"] == retried["shard"]
 
 
 def test_records_reach_their_shards_over_several_hops(spark):
