@@ -61,7 +61,10 @@ def _report(options: argparse.Namespace) -> None:
 
 def _append(options: argparse.Namespace) -> None:
     spark = _session()
-    etl.append_features(spark, options.source, _target(spark, options), options.strict)
+    target = _target(spark, options)
+    if options.load_id and not isinstance(target, AppendLog):
+        raise SystemExit(f"panelprep: {target.name} keeps no record of its loads, so it takes no --load-id")
+    etl.append_features(spark, options.source, target, options.strict)
 
 
 def _upsert(options: argparse.Namespace) -> None:
@@ -110,9 +113,9 @@ def _target(spark: SparkSession, options: argparse.Namespace) -> Table | Layered
     if database := _database(options):
         return JdbcTable(spark, database, options.table, options.split_by)
     warehouse = Warehouse.open(spark, options.database)
-    layered = LayeredTable(warehouse, options.table, getattr(options, "buckets", None))
-    plain, log = warehouse.table(options.table), AppendLog(warehouse, options.table)
-    new = layered if getattr(options, "layered", False) else log if options.run is _append else plain
+    layered = LayeredTable(warehouse, options.table, options.buckets)
+    plain, log = warehouse.table(options.table), AppendLog(warehouse, options.table, options.load_id)
+    new = layered if options.layered else log if options.run is _append else plain
     return next((table for table in (layered, log, plain) if table.exists()), new)
 
 
@@ -144,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--table", required=True)
 
     parser = argparse.ArgumentParser(prog="panelprep", description=__doc__)
+    parser.set_defaults(layered=False, buckets=None, load_id=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -158,7 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--set", type=_parameter, action="append", default=[], metavar="PARAMETER=VALUE")
     report.add_argument("--table", help="the target of a report that takes one")
 
-    command("append", _append, "append the feature rows to a table", source, table, strict)
+    append = command("append", _append, "append the feature rows to a table", source, table, strict)
+    append.add_argument("--load-id", help="name this load, so that a scheduler's retry of it adds nothing")
 
     upsert = command("upsert", _upsert, "upsert one feature row per project", source, table, strict)
     upsert.add_argument("--updates", action="store_true", help="load the later changes instead of the projects")
@@ -168,9 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     upsert.add_argument("--staging", metavar="FOLDER", help="keep the transform's result here for a restart")
     upsert.add_argument("--retries", type=int, default=etl.RETRIES)
 
-    migrate = command("migrate", _migrate, "upgrade a loaded table to the schema of --extended", source, catalog)
-    migrate.add_argument("--table", required=True)
-    migrate.set_defaults(jdbc_url=None)
+    command("migrate", _migrate, "upgrade a loaded table to the schema of --extended", source, table)
 
     follow = command("follow", _follow, "keep a table current from the change feed", source, catalog, result)
     follow.add_argument("name", choices=FEED_JOBS)

@@ -4,20 +4,20 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelprep.functions.numbers import parse_amount
 from panelprep.operators.joins import join_on, look_up
 from panelprep.plans.etl import feature_layout
 from panelprep.plans.indicators import SHARE_INDICATORS, panel_series
-from panelprep.sinks.catalog import CatalogTable
-from panelprep.sinks.layered import LayeredTable
+from panelprep.sinks.table import UpsertTarget
 from panelprep.sources.inputs import Inputs, Source, open_inputs
 from panelprep.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
 
-def migrate_features(spark: SparkSession, source: Source, target: LayeredTable | CatalogTable) -> bool:
+def migrate_features(spark: SparkSession, source: Source, target: UpsertTarget) -> bool:
     """Give ``target`` a numeric amount and the rural and electricity shares. Returns whether there was work to do.
 
     Only the table itself and the indicators are read. Every row stays, with its serial id and all other values. The
@@ -25,10 +25,10 @@ def migrate_features(spark: SparkSession, source: Source, target: LayeredTable |
     extended schema already is left as it is. Any other schema is refused.
     """
     stored, extended = target.read(), feature_layout(extended=True)
-    if stored.schema.simpleString() == extended.schema.simpleString():
+    if _columns(stored.schema) == _columns(extended.schema):
         log.info("%s has the extended schema already", target.name)
         return False
-    if stored.schema.simpleString() != feature_layout().schema.simpleString():
+    if _columns(stored.schema) != _columns(feature_layout().schema):
         raise ValueError(f"{target.name} isn't a feature table: it has the columns {stored.schema.toDDL()}")
     with scratch_scope():
         target.migrate(_extended_rows(stored, open_inputs(spark, source)), extended)
@@ -36,6 +36,10 @@ def migrate_features(spark: SparkSession, source: Source, target: LayeredTable |
     return True
 
 
+def _columns(schema: StructType) -> set[str]:
+    return {field.simpleString() for field in schema}
+
+
 def _extended_rows(stored: DataFrame, inputs: Inputs) -> DataFrame:
     """The shares come from the panel row of all four indicators with exactly the stored name, code and year."""
     panel, country = panel_series(inputs, SHARE_INDICATORS), ["countryname", "countrycode"]

@@ -20,11 +20,16 @@ class AppendLog:
     Spark's own append moves a job's files into place one by one, so a stop may leave some of them. Here a load writes
     to a new folder that nothing reads. Its commit record is that folder's entry as a partition in the catalog, which is
     one step on any file system. The folder of a load that never got there stays unread, and goes with the table.
+
+    A handle with a ``load_id`` stands for that one load, and adds nothing once it is committed. So a caller that names
+    its loads may retry them freely.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, load_id: str | None = None) -> None:
+        if load_id is not None and not LOAD_ID.fullmatch(load_id):
+            raise ValueError(f"A load id has only letters, digits, '_', '.' and '-', unlike {load_id!r}")
         self._spark, self._view, self._loads = warehouse.spark, warehouse.table(name), warehouse.table(f"{name}_loads")
-        self.name = self._view.name
+        self.name, self._load_id = self._view.name, load_id
 
     def exists(self) -> bool:
         return self._loads.exists() and self._view.exists() and not self._view.holds_rows_itself()
@@ -38,15 +43,10 @@ class AppendLog:
             self._spark.catalog.refreshTable(self._loads.name)
         return self._spark.table(self.name)
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add all rows or none, creating the table from their schema if it is absent. Columns are matched by name.
-
-        A ``load_id`` that is committed already adds nothing, so a caller that names its loads may retry them freely.
-        """
-        if load_id is not None and not LOAD_ID.fullmatch(load_id):
-            raise ValueError(f"A load id has only letters, digits, '_', '.' and '-', unlike {load_id!r}")
+    def append(self, rows: DataFrame) -> None:
+        """Add all rows or none, creating the table from their schema if it is absent. Columns are matched by name."""
         self._create_if_absent(rows)
-        if load_id is not None and load_id in self.loads():
+        if self._load_id and self._load_id in self.loads():
             return
         stored = self.read().schema
         if sorted(rows.columns) != sorted(stored.names):
@@ -54,7 +54,7 @@ class AppendLog:
         attempt = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
         folder = f"{self._loads.folder()}/{attempt}"
         rows.to(stored).write.parquet(folder)
-        self._loads.add_partition(LOAD, load_id or attempt, folder)
+        self._loads.add_partition(LOAD, self._load_id or attempt, folder)
 
     def drop(self) -> None:
         """Remove the table with all its loads, if it exists."""

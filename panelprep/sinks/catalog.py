@@ -148,7 +148,6 @@ class CatalogTable:
             self.rewrite(merged)
 
     def migrate(self, rows: DataFrame, layout: Layout) -> None:
-        """Replace rows and schema, all or nothing. ``rows`` may be computed from the table."""
         self.overwrite(rows.to(layout.schema))
 
     def rewrite(self, rows: DataFrame) -> None:

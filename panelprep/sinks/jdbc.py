@@ -67,6 +67,18 @@ class JdbcTable:
             return [self._on_conflict(names, staging, layout)]
         return list(self._merging(names, staging, layout))
 
+    def migrate(self, rows: DataFrame, layout: Layout) -> None:
+        """Alter the table in place, so its identity counter, constraints and grants stay. New columns go last."""
+        stored = dict(self.read().dtypes)
+        added = [field for field in layout.schema if stored.get(field.name) != field.dataType.simpleString()]
+        names = [*layout.key, *(field.name for field in added)]
+        dropped = [name for name in stored if name in names[len(layout.key) :] or name not in layout.schema.names]
+        changes = [f"DROP COLUMN {sql_name(name)}" for name in dropped]
+        changes += [f"ADD COLUMN {sql_name(field.name)} {self._column_type(field, layout)}" for field in added]
+        with self._staged(rows.to(layout.schema).select(*all_quoted(names)), layout.key) as staging:
+            filling = self._merging(names, staging, replace(layout, version=None))
+            self._execute(*(f"ALTER TABLE {self.name} {change}" for change in changes), *filling)
+
     def drop(self) -> None:
         if self.exists():
             self._execute(f"DROP TABLE {self.name}")

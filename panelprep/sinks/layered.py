@@ -114,7 +114,6 @@ class LayeredTable:
         self._merge(self._tidied(), keep=0)
 
     def migrate(self, rows: DataFrame, layout: Layout) -> None:
-        """Replace rows and schema in one step. ``rows`` has one row per key and may be computed from the table."""
         layers = self._tidied()
         self._commit([self._write(rows.to(layout.schema), layout, layers[-1], self._base_buckets(layers))])
 

@@ -50,6 +50,9 @@ class UpsertTarget(Protocol):
         keeps its serial id, and a new one gets an unused positive id. A null key fails the load.
         """
 
+    def migrate(self, rows: DataFrame, layout: Layout) -> None:
+        """Give the table the columns of ``layout``, all or nothing. ``rows`` are its own rows with those columns."""
+
     def drop(self) -> None:
         """Remove the table with its data, if it exists."""
 

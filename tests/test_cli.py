@@ -50,9 +50,9 @@ def test_a_layered_table_is_migrated_and_appends_go_to_a_log(spark, empty_tables
     options = f"--source {empty_tables} --database {warehouse.name} --table"
     run(f"upsert {options} features --layered --buckets 3")
     run(f"migrate {options} features")
-    run(f"append {options} history")
+    run(f"append {options} history --load-id monday")
     assert LayeredTable(warehouse, "features").read().columns[-1] == "electricity_percent"
-    assert len(AppendLog(warehouse, "history").loads()) == 1
+    assert AppendLog(warehouse, "history").loads() == ["monday"]
 
 
 def test_features_are_appended_to_a_database(spark, awkward_tables, database, tmp_path):

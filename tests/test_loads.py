@@ -291,26 +291,47 @@ def test_a_migrated_table_keeps_its_ids_and_takes_the_next_delivery(spark, awkwa
     assert len(dict(ids)) == len(ids) and all(earlier in (None, id) and id > 0 for id, earlier in ids)
 
 
-@pytest.mark.parametrize("kind, last_step", [(LayeredTable, "_commit"), (CatalogTable, "_drop_listed")])
-def test_a_migration_may_be_stopped_and_repeated(spark, frame, warehouse, tmp_path, monkeypatch, kind, last_step):
+@pytest.fixture(params=["layered", "catalog", "database"])
+def stoppable(request, spark, warehouse, database):
+    """A target, and a patch under which its last step fails."""
+
     def stop(*arguments):
         raise ConnectionError("the process is gone")
 
+    def stop_at_the_end(table, *statements):
+        with database.transaction(spark) as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            if statements[0].startswith("ALTER"):
+                stop()
+
+    return {
+        "layered": (LayeredTable(warehouse, "features"), (LayeredTable, "_commit", stop)),
+        "catalog": (warehouse.table("features"), (CatalogTable, "_drop_listed", stop)),
+        "database": (JdbcTable(spark, database, "features"), (JdbcTable, "_execute", stop_at_the_end)),
+    }[request.param]
+
+
+def test_a_migration_may_be_stopped_and_repeated(spark, frame, stoppable, tmp_path, monkeypatch):
+    target, failing_step = stoppable
     indicators = {name: [wide(None, "CAA")] for name in ("gdp_wide", "population_1960_1980", "electricity_wide")}
     source = tables.write(tmp_path, indicators | {"rural_wide": [wide(None, "CAA", y1999=40.0)]})
-    target = LayeredTable(warehouse, "features") if kind is LayeredTable else warehouse.table("features")
     amounts = {"2000": "1,5", "": "x"}
     rows = [(year, "A", None, "CAA", "", year, "", amount, 1.0, 2.0, 0) for year, amount in amounts.items()]
     target.create_if_absent(etl.feature_layout())
     target.upsert(frame(etl.feature_columns(), *rows), etl.feature_layout())
     before = sorted(rows_of(target.read()), key=lambda row: row[1])
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(kind, last_step, stop)
+        patch.setattr(*failing_step)
         migrate_features(spark, source, target)
     assert_rows(target.read(), before)
     assert [migrate_features(spark, source, target) for _ in range(2)] == [True, False]
     after = zip(before, [None, 15], [None, 40.0])
-    assert_rows(target.read(), [(*row[:8], amount, *row[9:], rural, None) for row, amount, rural in after])
+    extended = etl.feature_layout(extended=True)
+    migrated = target.read().to(extended.schema)
+    assert_rows(migrated, [(*row[:8], amount, *row[9:], rural, None) for row, amount, rural in after])
+    target.upsert(migrated.withColumn("project_id_alt", F.lit("new")), extended)
+    assert target.read().select("id").distinct().count() == 3
 
 
 def test_the_exploration_saves_what_it_lists(spark, awkward_tables, tmp_path):

@@ -225,9 +225,9 @@ def test_a_load_that_stops_before_its_commit_record_shows_no_row(spark, frame, w
 
 
 def test_a_named_load_is_appended_once_and_other_columns_are_refused(frame, warehouse):
-    log = AppendLog(warehouse, "target")
     for day in ("2018-07-01", "2018-07-02", "2018-07-01"):
-        log.append(frame("day string", (day,)), load_id=day)
+        AppendLog(warehouse, "target", load_id=day).append(frame("day string", (day,)))
+    log = AppendLog(warehouse, "target")
     with pytest.raises(ValueError, match="has the columns"):
         log.append(frame("day string, more int", ("", 1)))
     assert log.loads() == sorted(day for (day,) in log.read().collect()) == ["2018-07-01", "2018-07-02"]
