@@ -99,7 +99,7 @@ def count_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     spark, lang = docs.sparkSession, F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
     texts = docs.select(F.coalesce(lang, F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text").cast("string"))
     shards = shard_count(spark, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, BYTES_PER_SHARD)
-    sizes, bitmap = _survey(texts, COMMON_SHARE / shards)
+    sizes, bitmap = _census(texts, COMMON_SHARE / shards)
     common = spark.sparkContext.broadcast(bitmap)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -140,7 +140,7 @@ class _Pieces(NamedTuple):
         return arrays.span_hashes(data, bounds[:-1], bounds[1:])
 
 
-def _survey(texts: DataFrame, share: float) -> tuple[DataFrame, np.ndarray]:
+def _census(texts: DataFrame, share: float) -> tuple[DataFrame, np.ndarray]:
     """The ``count`` of each language's words, and a bitmap that marks every word with ``share`` of them all.
 
     A buffer reports only the bits that have half that share of its own words, so at most half goes unreported.
@@ -157,7 +157,7 @@ def _survey(texts: DataFrame, share: float) -> tuple[DataFrame, np.ndarray]:
             yield {"lang": batch["lang"], "bit": pa.nulls(len(batch)), "count": np.diff(bounds)}
 
     tallies = map_partitions(texts, tally, "lang string, bit int, count long")
-    totals = save(tallies.groupBy("lang", "bit").agg(F.sum("count").alias("count")), "survey")
+    totals = save(tallies.groupBy("lang", "bit").agg(F.sum("count").alias("count")), "census")
     sizes = totals.where("bit IS NULL AND count > 0")
     heavy = totals.where(F.col("bit").isNotNull() & (F.col("count") >= share / 2 * sizes.agg(F.sum("count")).scalar()))
     cells = heavy.groupBy(F.expr("bit DIV 8")).agg(F.expr("bit_or(shiftleft(1, bit % 8))")).toArrow()

@@ -61,7 +61,7 @@ def test_odd_rows_against_brute_force(request, documents, top, max_words, min_co
 
 def test_a_pair_that_starts_a_third_of_all_suffixes_is_spread(frame):
     text = " ".join(f"of the {word}{at}" for at, word in enumerate(words(9_000, seed=1)))
-    _, common = collocations._survey(frame("lang string, text string", ("en", text)), collocations.COMMON_SHARE / 20)
+    _, common = collocations._census(frame("lang string, text string", ("en", text)), collocations.COMMON_SHARE / 20)
     pieces = collocations._Pieces.of(pa.record_batch({"lang": ["en"], "text": [text]}))
     packets = collocations._packets(pieces, common, max_words=3, shards=20)
     loads = np.bincount(packets["shard"], [len(suffixes.as_py()) for suffixes in packets["suffixes"]])
