@@ -122,7 +122,7 @@ class KneserNey:
 
         def stepped(sent: DataFrame, work: Callable[[pa.Table], Columns]) -> DataFrame:
             arrived = self.exchange.deliver(sent.where(F.col("kind") != _ENTRIES))
-            return save(map_shards(arrived, work, PACKET), "counts")
+            return save(map_shards(arrived, work, PACKET), "counts", compression="none")
 
         def store(levels: list[DataFrame]) -> None:
             table.append(self.exchange.deliver(reduce(DataFrame.union, levels).where(F.col("kind") == _ENTRIES)))

@@ -1,5 +1,6 @@
 """Running NumPy code in Spark tasks on pieces of bounded size, and keeping what it returns."""
 
+import gc
 import io
 import math
 import threading
@@ -8,7 +9,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import wraps
+from functools import cache, wraps
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -70,7 +71,7 @@ def map_partitions(frame: DataFrame, work: Callable[[Iterator], Iterable[Columns
     layout = _prepare(frame, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _tune_allocation()
+        _tune_worker()
         for columns in work(batches):
             yield from _table(columns, layout).to_batches()
         # A worker outlives its task, and would otherwise keep its peak memory while it waits for the next one.
@@ -141,9 +142,9 @@ def total(frame: DataFrame, name: str) -> int:
     return frame.agg(F.sum(name)).first()[0] or 0
 
 
-def save(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, tightly compressed, and return a scan of it."""
-    return _write(frame, scratch_folder(frame.sparkSession, label))
+def save(frame: DataFrame, label: str, compression: str = "zstd") -> DataFrame:
+    """Compute ``frame`` once into the shared folder, by default tightly compressed, and return a scan of it."""
+    return _write(frame, scratch_folder(frame.sparkSession, label), compression)
 
 
 def saved_alone(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -175,8 +176,8 @@ def _shuffles_removed_early(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(SHUFFLE_CLEANUP, found.pop())
 
 
-def _write(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder, compression="zstd")
+def _write(frame: DataFrame, folder: str, compression: str = "zstd") -> DataFrame:
+    frame.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
@@ -191,15 +192,20 @@ def _by_shard(frame: DataFrame) -> GroupedData:
     return numbered.repartitionById(shuffle_partitions(frame.sparkSession), "shard").groupBy("shard")
 
 
-def _tune_allocation() -> None:
-    """Large arrays live for milliseconds here. New pages for each can cost the kernel more than the work itself."""
+@cache
+def _tune_worker() -> None:
+    """Fit a worker's memory management to many short tasks whose large arrays live for milliseconds."""
+    # Fresh huge pages for each array can cost the kernel more than the work itself.
     np._core.multiarray._set_madvise_hugepage(False)
     # Once glibc has freed a block this large, it reuses the memory of all smaller ones instead of mapping them anew.
     np.empty(REUSED_BYTES, np.uint8)
+    # Spark collects garbage after every task, and needn't walk the libraries. Arrow loads pandas when first used.
+    pa.array([0])
+    gc.freeze()
 
 
 def _applied(work: Callable[..., Columns], layout: pa.Schema, *tables: pa.Table) -> pa.Table:
-    _tune_allocation()
+    _tune_worker()
     return _table(work(*tables), layout)
 
 
