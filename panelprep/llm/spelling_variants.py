@@ -28,7 +28,8 @@ MIN_COUNT = 2
 RATIO = 10
 LETTER = r"[A-Za-zÀ-ÿ]"
 WORDS_PER_SHARD = 150_000
-MAX_PARTITION_WORDS = 30_000
+# A partition is split if it would be more than two average shards, but always and never at these sizes.
+MAX_PARTITION_WORDS, MIN_PARTITION_WORDS = 30_000, 2_000
 
 _ANYWHERE = 2**31 - 1
 
@@ -106,13 +107,15 @@ def _map_pairs(vocabulary: DataFrame, min_length: int, work: Callable[..., Colum
         is_own = (length[one] == 0) | (length[one] == lengths[one])
         return work(rows, one[is_own], other[is_own])
 
-    shards = shard_count(vocabulary.sparkSession, 2 * vocabulary.count(), WORDS_PER_SHARD)
-    placed = _partitions(vocabulary, min_length).withColumn("shard", F.pmod("partition", F.lit(shards)))
+    entries = 2 * vocabulary.count()
+    shards = shard_count(vocabulary.sparkSession, entries, WORDS_PER_SHARD)
+    largest = min(max(2 * entries // shards, MIN_PARTITION_WORDS), MAX_PARTITION_WORDS)
+    placed = _partitions(vocabulary, min_length, largest).withColumn("shard", F.pmod("partition", F.lit(shards)))
     return map_shards(placed.drop("tail"), run, schema)
 
 
-def _partitions(vocabulary: DataFrame, min_length: int) -> DataFrame:
-    """Each word in each of its partitions, none of which has over ``MAX_PARTITION_WORDS`` words or one per letter.
+def _partitions(vocabulary: DataFrame, min_length: int, largest: int) -> DataFrame:
+    """Each word in each of its partitions, none of which has over ``largest`` words or one per letter.
 
     The words of a ``partition`` agree in their first ``start`` and last ``tail`` code points. Its pairs first differ
     before ``stop``, and their longer word has the given ``length``, unless that is 0.
@@ -135,7 +138,7 @@ def _partitions(vocabulary: DataFrame, min_length: int) -> DataFrame:
     rows, settled = placed(vocabulary, (0, head, _ANYWHERE, 0), (0, 0, head, min_length - head)), []
     while True:
         sizes = rows.where((length == 0) | (stop - start > 1)).groupBy("partition").count()
-        large = save(sizes.where(F.col("count") > MAX_PARTITION_WORDS).select("partition"), "large-partitions")
+        large = save(sizes.where(F.col("count") > largest).select("partition"), "large-partitions")
         if large.isEmpty():
             return reduce(DataFrame.unionByName, settled, rows)
         settled.append(lookup_join(rows, large, ["partition"], "anti"))

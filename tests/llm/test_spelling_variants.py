@@ -45,10 +45,9 @@ def test_every_pair_lies_in_exactly_one_partition(frame, monkeypatch, min_length
     assert bag(map(sorted, variants.near_pairs(table, min_length).collect())) == bag(map(sorted, expected))
 
 
-def test_words_that_all_begin_and_end_alike_are_spread(frame, monkeypatch):
-    monkeypatch.setattr(variants, "MAX_PARTITION_WORDS", 100)
+def test_words_that_all_begin_and_end_alike_are_spread(frame):
     words = frame("word string", *((f"anti{''.join(stem)}tion",) for stem in product("abcdef", repeat=4)))
-    sizes = variants._partitions(words, 7).groupBy("partition").count()
+    sizes = variants._partitions(words, 7, largest=100).groupBy("partition").count()
     assert max(count for _, count in sizes.collect()) <= 100
 
 
