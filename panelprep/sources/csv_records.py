@@ -73,7 +73,8 @@ def read_records(
     if not names:
         raise MalformedCsv(f"{path} has no file with a header")
 
-    shared = spark.sparkContext.broadcast(plan)
+    # A broadcast is pickled plainly, so it must not name a class of this package.
+    shared = spark.sparkContext.broadcast(tuple(plan))
     schema = ", ".join(["position long", *(f"field_{place} string" for place in range(plan.width))])
     parsed, folder = lines.mapInArrow(partial(_parse, shared), f"{schema}, {_FRAGMENT}"), scratch_folder(spark, "csv")
     parsed.write.parquet(folder)
@@ -165,7 +166,8 @@ def _summarize(batches: Iterator[pa.RecordBatch], multi_line: bool) -> Iterator[
 
 def _parse(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The records that lie within a run of lines, and the fragments of those that reach beyond it."""
-    plan, extra = shared.value, {"file": pa.string(), "start": pa.int64(), "line": pa.int64(), "fragment": pa.binary()}
+    plan = _Plan(*shared.value)
+    extra = {"file": pa.string(), "start": pa.int64(), "line": pa.int64(), "fragment": pa.binary()}
 
     def fragment(position: int, first: int, end: int) -> pa.RecordBatch:
         values = file, start, done + first, b"\n".join(lines[first:end].to_pylist())
@@ -195,7 +197,7 @@ def _parse(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def _parse_mended(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in (row for batch in batches for row in batch.to_pylist()):
         record, position = pa.array([row["record"]]), np.array([row["position"]])
-        yield pa.record_batch(_fields(record, position, shared.value, row["file"]))
+        yield pa.record_batch(_fields(record, position, _Plan(*shared.value), row["file"]))
 
 
 def _no_fields(plan: _Plan, positions: np.ndarray) -> dict[str, pa.Array]:

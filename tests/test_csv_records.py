@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import pickle
 import random
 
 import pytest
@@ -64,6 +65,13 @@ def test_both_passes_cut_the_files_alike_whatever_the_executors(spark, configure
     assert session.conf.get("spark.sql.files.minPartitionNum") and not spark.conf.get("spark.sql.files.minPartitionNum")
 
 
+def test_what_is_broadcast_needs_no_installed_package(spark, tmp_path, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    assert_rows(read_csv(spark, write_files(tmp_path, {"a.csv": "a\n1\n"})), [("1",)])
+    assert sent and b"panelprep" not in pickle.dumps(sent)
+
+
 def test_blank_and_repeated_names_are_made_distinct(spark, tmp_path):
     records = read_csv(spark, write_files(tmp_path, {"a.csv": "x,X,a.b,\n1,2,3,4\n"}))
     assert records.first().asDict() == {"x0": "1", "X1": "2", "a.b": "3", "_c3": "4"}
