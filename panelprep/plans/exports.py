@@ -20,7 +20,7 @@ def export_projects_csv(spark: SparkSession, source: Source, output: str) -> Dat
     """Replace ``output`` with all project records as CSV. Null and ``''`` both come back as null."""
     projects = open_inputs(spark, source)["projects"]
     write_csv(projects, output)
-    return read_csv(spark, output, projects.schema, multi_line=True)
+    return read_csv(spark, output, projects.schema, multi_line=True, lazy=True)
 
 
 def export_projects_json(spark: SparkSession, source: Source, output: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from panelprep.workspace import materialize, scratch_folder
+from panelprep.workspace import local_frame, materialize, scratch_folder
 
 QUOTE, COMMA, LINE_FEED, RETURN = b'",\n\r'
 
@@ -52,7 +52,7 @@ class _Plan(NamedTuple):
 
 
 def read_records(
-    spark: SparkSession, path: str, multi_line: bool = True, required: Sequence[str] | None = None
+    spark: SparkSession, path: str, multi_line: bool = True, required: Sequence[str] | None = None, lazy: bool = False
 ) -> tuple[DataFrame, list[str]]:
     """The records of the files at ``path``, materialized, and the names of their columns.
 
@@ -63,6 +63,9 @@ def read_records(
 
     A record with too many fields fails the read, as does a quote that would swallow a separator without enclosing its
     field. Without ``multi_line``, every line is a record.
+
+    With ``lazy`` no copy is stored, which suits records that are used once: every action on the result parses the
+    files, and it is the action that a damaged record fails. Headers and unclosed quotes are still checked at once.
     """
     lines = _with_fixed_splits(spark).read.text(path, lineSep="\n")
     file = lines.metadataColumn("_metadata")
@@ -76,15 +79,28 @@ def read_records(
     # A broadcast is pickled plainly, so it must not name a class of this package.
     shared = spark.sparkContext.broadcast(tuple(plan))
     schema = ", ".join(["position long", *(f"field_{place} string" for place in range(plan.width))])
-    parsed, folder = lines.mapInArrow(partial(_parse, shared), f"{schema}, {_FRAGMENT}"), scratch_folder(spark, "csv")
-    parsed.write.parquet(folder)
-    stored = spark.read.schema(parsed.schema).parquet(folder)
 
+    def parse(some: DataFrame) -> DataFrame:
+        return some.mapInArrow(partial(_parse, shared), f"{schema}, {_FRAGMENT}")
+
+    parsed = parse(lines)
+    if not lazy:
+        folder = scratch_folder(spark, "csv")
+        parsed.write.parquet(folder)
+        parsed = spark.read.schema(parsed.schema).parquet(folder)
+    # A union belongs to the session of its first part, and the result must belong to the caller's.
+    records = local_frame(spark, [], schema)
+    records = records.union(parsed.where("fragment IS NULL").select(*records.columns))
+    if not (torn := _torn_splits(summaries, plan)):
+        return records, names
+
+    # One condition on both columns: one on the file alone would prune the listing, and so move the borders.
+    at_borders = parse(lines.where(F.concat_ws(" ", "start", "file").isin(torn))) if lazy else parsed
     in_order = F.sort_array(F.collect_list(F.struct("start", "line", F.col("fragment").cast("string").alias("text"))))
-    fragments = stored.where("fragment IS NOT NULL").groupBy("file", "position")
+    fragments = at_borders.where("fragment IS NOT NULL").groupBy("file", "position")
     straddling = fragments.agg(F.array_join(in_order["text"], "\n").cast("binary").alias("record"))
-    mended = materialize(straddling.mapInArrow(partial(_parse_mended, shared), schema), "csv-borders")
-    return stored.where("fragment IS NULL").select(*mended.columns).union(mended), names
+    mended = straddling.mapInArrow(partial(_parse_mended, shared), schema)
+    return records.union(mended if lazy else materialize(mended, "csv-borders")), names
 
 
 def _with_fixed_splits(spark: SparkSession) -> SparkSession:
@@ -120,6 +136,12 @@ def _planned(summaries: list[Row], multi_line: bool, required: Sequence[str] | N
     return [name for _, name in places.values()], _Plan(len(places), columns, states, multi_line)
 
 
+def _torn_splits(summaries: list[Row], plan: _Plan) -> list[str]:
+    """The start and the file of each split that begins or ends within a record."""
+    torn = (split for split in summaries if split.flips or plan.states[split.file, split.start][0])
+    return [f"{split.start} {split.file}" for split in torn]
+
+
 def _header_names(header: bytes) -> list[str]:
     names = next(csv.reader(io.StringIO(header.decode(errors="replace"), newline="")))
     folded = [name.lower() for name in names]
@@ -143,9 +165,29 @@ def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int]
 
 def _line_states(lines: pa.Array, inside: bool, multi_line: bool) -> tuple[np.ndarray, np.ndarray]:
     """Whether the text is inside quotes before each line and after the last, and which lines aren't blank."""
-    quotes = pc.count_substring(lines, '"').to_numpy() * multi_line
-    is_blank = pc.is_in(lines, pa.array([b"", b"\r"], lines.type)).to_numpy(zero_copy_only=False)
-    return np.cumsum(np.append(inside, quotes)) % 2 == 1, ~is_blank
+    data, lengths = np.frombuffer(_text(lines), np.uint8), pc.binary_length(lines).to_numpy()
+    starts = np.append(0, np.cumsum(lengths + 1))
+    quotes_before = np.searchsorted(np.flatnonzero(data == QUOTE), starts) * multi_line
+    return (inside + quotes_before) % 2 == 1, lengths > (data[starts[:-1]] == RETURN)
+
+
+def _text(lines: pa.Array) -> bytes:
+    """The lines, each with its line feed."""
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines.cast(pa.binary())), b"\n")[0].as_py() + b"\n"
+
+
+def _closed_runs(runs: Iterator[pa.Array], inside: bool, multi_line: bool) -> Iterator[pa.Array]:
+    """A split's runs of lines, cut anew so that only the last may end within a record."""
+    held = []
+    for lines in runs:
+        states, _ = _line_states(lines, inside, multi_line)
+        if end := int(np.flatnonzero(~states).max(initial=0)):
+            yield pa.concat_arrays([*held, lines[:end]]) if held else lines[:end]
+            held = []
+        if inside := states[-1]:
+            held.append(lines[end:])
+    if held:
+        yield pa.concat_arrays(held)
 
 
 def _summarize(batches: Iterator[pa.RecordBatch], multi_line: bool) -> Iterator[pa.RecordBatch]:
@@ -165,7 +207,7 @@ def _summarize(batches: Iterator[pa.RecordBatch], multi_line: bool) -> Iterator[
 
 
 def _parse(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records that lie within a run of lines, and the fragments of those that reach beyond it."""
+    """The records that lie within a split, and the fragments of those that reach beyond it."""
     plan = _Plan(*shared.value)
     extra = {"file": pa.string(), "start": pa.int64(), "line": pa.int64(), "fragment": pa.binary()}
 
@@ -176,7 +218,7 @@ def _parse(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
     for (file, start), runs in _splits(batches):
         (inside, position, header_position), done = plan.states[file, start], 0
-        for lines in runs:
+        for lines in _closed_runs(runs, inside, plan.multi_line):
             states, has_text = _line_states(lines, inside, plan.multi_line)
             borders = np.flatnonzero(~states).tolist() or [len(lines)]
             first, end = borders[0], borders[-1]
@@ -207,7 +249,7 @@ def _no_fields(plan: _Plan, positions: np.ndarray) -> dict[str, pa.Array]:
 
 def _fields(lines: pa.Array, positions: np.ndarray, plan: _Plan, file: str) -> dict[str, pa.Array]:
     """The columns of the whole records that ``lines`` make up."""
-    text = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines.cast(pa.binary())), b"\n")[0].as_py() + b"\n"
+    text = _text(lines)
     data = np.frombuffer(text, np.uint8)
     marks = np.flatnonzero((data == QUOTE) | (data == COMMA) | (data == LINE_FEED))
     is_quote = data[marks] == QUOTE

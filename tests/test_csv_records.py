@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from panelprep.plans.exports import export_projects_csv
 from panelprep.plans.raw_exports import read_project_export
 from panelprep.sources import csv_records
 from panelprep.sources.files import read_csv
@@ -93,3 +94,30 @@ def test_damage_that_would_shift_fields_fails_and_names_the_file(spark, tmp_path
 def test_an_export_without_any_header_fails(spark, tmp_path):
     with pytest.raises(csv_records.MalformedCsv, match="no file with a header"):
         read_csv(spark, write_files(tmp_path, {"a.csv": "\n"}))
+
+
+@pytest.mark.parametrize("split_bytes", [400, 100_000])
+def test_a_lazy_read_joins_records_across_batches_and_splits(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rows = [(str(number), 'a "b",\n\n' * (150 if number == 9 else number % 4) + "c") for number in range(60)]
+    for name, own in {"a b.csv": rows[:40], "c.csv": rows[40:]}.items():
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file).writerows([("id", "text"), *own])
+
+    records = read_csv(spark, str(tmp_path), position="position", lazy=True)
+    assert records.sparkSession is spark
+    assert_rows(records, [(position, *row) for position, row in enumerate(rows)])
+
+
+def test_a_lazy_read_fails_when_a_damaged_record_is_used(spark, tmp_path):
+    records = read_csv(spark, write_files(tmp_path, {"a.csv": "a,b\n1,2,3\n"}), lazy=True)
+    with pytest.raises(Exception, match="a.csv has more fields than its header"):
+        records.collect()
+
+
+def test_an_export_is_read_back_from_its_own_files_without_a_copy(spark, frame, tmp_path):
+    projects = frame("row_no bigint, project_name string", (1, 'two\nlines, "quoted"'), (2, "NA"))
+    exported = export_projects_csv(spark, {"projects": projects}, str(tmp_path))
+    assert set(exported.inputFiles()) == {part.as_uri() for part in tmp_path.glob("part-*.csv")}
+    assert_rows(exported, projects.collect())
