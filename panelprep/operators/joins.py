@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from panelprep.functions.columns import all_quoted, column
-from panelprep.workspace import materialize_observing, run_concurrently, shuffle_partitions
+from panelprep.workspace import materialize, materialize_observing, run_concurrently, shuffle_partitions
 
 # A hot key is cut into pieces this much smaller than a partition, so that they spread evenly when hashed.
 PIECES_PER_PARTITION = 8
@@ -115,20 +115,39 @@ def look_up(
     if all(fitting):
         return attach(facts, *lookups)
 
-    key_pieces = _pieces_per_key(facts, keys)
-    # Only a key with more than one piece's rows is hot, so their number doesn't grow with the data.
-    hot_keys = F.broadcast(key_pieces.where(F.col("_pieces") > 1))
-    # The task's number is the salt. It reads no column, so unused ones are still pruned, and it isn't random, so a
-    # retried task sends every row to the same place again. A piece is thus at least one task's rows of the key.
-    own_piece = F.coalesce(F.pmod(F.spark_partition_id(), "_pieces"), F.lit(0))
-    salted = join_on(facts, hot_keys, keys, "left").withColumn("_piece", own_piece)
-    every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    found = attach(key_pieces, *lookups).withColumn("_piece", every_piece)
+    key_pieces = _pieces_per_key(facts, keys).drop("_rows")
+    return _salted_join(facts, attach(key_pieces, *lookups), key_pieces, keys)
 
-    # The join sorts by this hash first, which is much cheaper than by names that share their first bytes.
-    digest = F.xxhash64(*all_quoted(keys), "_piece")
-    salted, found = (side.withColumn("_digest", digest).drop("_pieces") for side in (salted, found))
-    return join_on(salted, found.hint("merge"), ["_digest", "_piece", *keys]).drop("_digest", "_piece")
+
+def look_up_labels(
+    facts: DataFrame, keys: Sequence[str], lookups: Sequence[DataFrame], attach: Callable[..., DataFrame]
+) -> DataFrame:
+    """:func:`look_up` for an ``attach`` that adds little to a key, such as a code, so that few facts are shuffled.
+
+    What large lookups yield for the distinct keys is stored and measured. It is broadcast if it fits the allowance of
+    :func:`fits_broadcast`. If not, the part for the most frequent keys is, and only the other facts are shuffled.
+    """
+    lookups, fitting = zip(*run_concurrently(facts.sparkSession, _sized, lookups))
+    if all(fitting):
+        return attach(facts, *lookups)
+
+    key_pieces = _pieces_per_key(facts, keys)
+    found = materialize(attach(key_pieces, *lookups), "labels")
+    # Keys whose numbers of rows have as many binary digits form a band, so there are at most 63 of those.
+    band = F.length(F.bin("_rows"))
+    sizes = dict(found.groupBy(band).agg(_total_bytes(found.drop("_rows", "_pieces"))).collect())
+    allowance = DECODED_ALLOWANCE * _threshold(facts)
+    if sum(sizes.values()) <= allowance:
+        return join_on(facts, F.broadcast(found.drop("_rows", "_pieces")), keys)
+
+    # The frequent keys are broadcast twice, to pick their facts and to pick the others.
+    bands = [least for least in sizes if 2 * sum(size for own, size in sizes.items() if own >= least) <= allowance]
+    if not bands:
+        return _salted_join(facts, found.drop("_rows"), key_pieces.drop("_rows"), keys)
+    frequent = F.broadcast(found.where(band >= min(bands)).drop("_rows", "_pieces"))
+    rare = found.where(band < min(bands)).drop("_rows")
+    others = _salted_join(join_on(facts, frequent, keys, "anti"), rare, key_pieces.drop("_rows"), keys)
+    return join_on(facts, frequent, keys).unionByName(others)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -158,6 +177,23 @@ def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -
     return rows.withColumn("_figures", whole_table).select(*all_quoted(rows.columns), "_figures.*")
 
 
+def _salted_join(facts: DataFrame, found: DataFrame, key_pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of ``facts`` with what was ``found`` for their keys, each hot key cut into its ``_pieces``."""
+    # Only a key with more than one piece's rows is hot, so their number doesn't grow with the data.
+    hot_keys = F.broadcast(key_pieces.where(F.col("_pieces") > 1))
+    # The task's number is the salt. It reads no column, so unused ones are still pruned, and it isn't random, so a
+    # retried task sends every row to the same place again. A piece is thus at least one task's rows of the key.
+    own_piece = F.coalesce(F.pmod(F.spark_partition_id(), "_pieces"), F.lit(0))
+    salted = join_on(facts, hot_keys, keys, "left").withColumn("_piece", own_piece)
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    found = found.withColumn("_piece", every_piece)
+
+    # The join sorts by this hash first, which is much cheaper than by names that share their first bytes.
+    digest = F.xxhash64(*all_quoted(keys), "_piece")
+    salted, found = (side.withColumn("_digest", digest).drop("_pieces") for side in (salted, found))
+    return join_on(salted, found.hint("merge"), ["_digest", "_piece", *keys]).drop("_digest", "_piece")
+
+
 def _sized(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """:func:`hinted_by_size`, and whether that is a broadcast. A costly lookup is computed once, measuring it."""
     if is_stored_small(lookup) and COSTLY_STEPS.search(lookup._jdf.queryExecution().analyzed().treeString()):
@@ -211,9 +247,9 @@ def _field_bytes(value: Column, kind: DataType) -> Column:
 
 
 def _pieces_per_key(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys, with the number of ``_pieces`` that each one's rows are to be cut into."""
+    """The distinct keys, with each one's number of ``_rows`` and of the ``_pieces`` that those are to be cut into."""
     counted = facts.groupBy(*all_quoted(keys)).agg(F.count("*").alias("_rows"))
     key_rows, seen = materialize_observing(counted, "key-rows", rows=F.sum("_rows"))
     total = seen["rows"] or 1
     piece_rows = math.ceil(total / (PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)))
-    return key_rows.withColumn("_pieces", F.ceil(F.col("_rows") / piece_rows)).drop("_rows")
+    return key_rows.withColumn("_pieces", F.ceil(F.col("_rows") / piece_rows))

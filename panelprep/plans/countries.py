@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelprep.functions.text import first_token, is_blank
 from panelprep.operators.components import component_roots
-from panelprep.operators.joins import is_small_beside, look_up, lookup_join, with_listed_flag
+from panelprep.operators.joins import is_small_beside, look_up, look_up_labels, lookup_join, with_listed_flag
 from panelprep.operators.resolve import alias_table, with_country_code, with_registry_code
 from panelprep.operators.spelling import suggest_codes
 from panelprep.sources.inputs import Inputs, Source, open_inputs, population_tables
@@ -47,7 +47,7 @@ class CountryLookups(NamedTuple):
     def apply(self, step: Callable[["CountryLookups", DataFrame], DataFrame], named: DataFrame) -> DataFrame:
         """Run :meth:`classify` or :meth:`real_countries` on rows of which any number may share a name."""
         tables = self.narrowed_to(named)
-        return look_up(named, ["countryname"], tables, lambda rows, *hinted: step(CountryLookups(*hinted), rows))
+        return look_up_labels(named, ["countryname"], tables, lambda rows, *hinted: step(CountryLookups(*hinted), rows))
 
     def classify(self, named: DataFrame) -> DataFrame:
         """Add ``countrycode`` and ``drop_reason``, null for a real country, to rows with a ``countryname``."""

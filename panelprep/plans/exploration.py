@@ -1,6 +1,7 @@
 """The whole exploratory analysis as one job, which saves every table and the data of every chart."""
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,18 +16,28 @@ from panelprep.plans import (
     projects,
     regression_studies,
 )
-from panelprep.sinks.files import write_parquet
+from panelprep.sinks.files import GZIP, write_parquet
 from panelprep.sources.inputs import Inputs, Source, open_inputs, population_tables
 from panelprep.workspace import local_frame, new_folder, run_concurrently, scratch_scope
 
 Datasets = Iterator[tuple[str, DataFrame]]
 
 
-def exploration_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+class _Files(NamedTuple):
+    """Where the CSV and JSON files go, and the codec of those that hold project records."""
+
+    folder: str
+    compression: str | None
+
+
+def exploration_report(
+    spark: SparkSession, source: Source, output: str | None = None, compression: str | None = GZIP
+) -> DataFrame:
     """Run the analysis and return its contents: ``(section, dataset, row_count, column_count)``.
 
     Each dataset is saved as Parquet in ``<output>/<section>/<dataset>``, and the CSV and JSON files go to
-    ``<output>/exports``. The sections don't depend on one another and share the cluster.
+    ``<output>/exports``. Those of project records get the ``compression``, or stay plain text if it is None. The
+    sections don't depend on one another and share the cluster.
     """
     inputs = open_inputs(spark, source)
     output = output or new_folder(spark, "exploration")
@@ -34,7 +45,7 @@ def exploration_report(spark: SparkSession, source: Source, output: str | None =
     def save(section: str) -> list[tuple]:
         contents = []
         with scratch_scope():
-            for name, dataset in SECTIONS[section](spark, inputs, f"{output}/exports"):
+            for name, dataset in SECTIONS[section](spark, inputs, _Files(f"{output}/exports", compression)):
                 saved = write_parquet(dataset, f"{output}/{section}/{name}")
                 contents.append((section, name, saved.count(), len(saved.columns)))
         return contents
@@ -43,38 +54,40 @@ def exploration_report(spark: SparkSession, source: Source, output: str | None =
     return local_frame(spark, contents, "section string, dataset string, row_count bigint, column_count int")
 
 
-def _profile(spark: SparkSession, inputs: Inputs, export_folder: str) -> Datasets:
-    yield "project_nulls", projects.prune_sparse_columns(spark, inputs, f"{export_folder}/pruned_projects")
+def _profile(spark: SparkSession, inputs: Inputs, files: _Files) -> Datasets:
+    pruned = f"{files.folder}/pruned_projects"
+    yield "project_nulls", projects.prune_sparse_columns(spark, inputs, pruned, files.compression)
     yield "first_records", profiles.head_rows(spark, inputs)
     yield "amount_totals", profiles.amount_totals(spark, inputs)
     yield "indicator_nulls", indicators.indicator_null_profile(spark, inputs, ["gdp_wide", *population_tables(inputs)])
 
 
-def _shards(spark: SparkSession, inputs: Inputs, export_folder: str) -> Datasets:
-    cells = exports.split_year_shards(spark, inputs, export_folder)
+def _shards(spark: SparkSession, inputs: Inputs, files: _Files) -> Datasets:
+    cells = exports.split_year_shards(spark, inputs, files.folder)
     yield "cells_per_shard", cells.groupBy("shard").count()
     yield "indicator_countries", indicators.indicator_countries(spark, inputs)
 
 
-def _staging(spark: SparkSession, inputs: Inputs, export_folder: str) -> Datasets:
+def _staging(spark: SparkSession, inputs: Inputs, files: _Files) -> Datasets:
     yield "unresolved_names", countries.unresolved_names(spark, inputs)
     yield "unresolved_in_indicators", countries.unresolved_in_indicators(spark, inputs)
-    yield "staged_projects", projects.stage_projects(spark, inputs, f"{export_folder}/staged_projects")
+    staged = f"{files.folder}/staged_projects"
+    yield "staged_projects", projects.stage_projects(spark, inputs, staged, files.compression)
     yield "large_project_countries", profiles.large_project_countries(spark, inputs)
 
 
-def _imputation(spark: SparkSession, inputs: Inputs, export_folder: str) -> Datasets:
+def _imputation(spark: SparkSession, inputs: Inputs, files: _Files) -> Datasets:
     yield "fills", imputation.imputation_comparison(spark, inputs)
     yield "fill_chart", imputation.chosen_country_fills(spark, inputs)
 
 
-def _encoding(spark: SparkSession, inputs: Inputs, export_folder: str) -> Datasets:
+def _encoding(spark: SparkSession, inputs: Inputs, files: _Files) -> Datasets:
     yield "sector_vocabulary", profiles.sector_vocabulary(spark, inputs)
     yield "sector_profile", profiles.sector_profile(spark, inputs)
-    yield "feature_matrix", projects.sector_feature_matrix(spark, inputs, output=f"{export_folder}/sectors")
+    yield "feature_matrix", projects.sector_feature_matrix(spark, inputs, output=f"{files.folder}/sectors")
 
 
-def _outliers_and_lines(spark: SparkSession, inputs: Inputs, export_folder: str) -> Datasets:
+def _outliers_and_lines(spark: SparkSession, inputs: Inputs, files: _Files) -> Datasets:
     points = outlier_studies.stored_cross_section(spark, inputs, indicators.STUDY_YEAR)
     lines = regression_studies.lines_with_and_without(points, regression_studies.RICHEST_GIANT)
     yield "scatter_chart", points
@@ -86,12 +99,13 @@ def _outliers_and_lines(spark: SparkSession, inputs: Inputs, export_folder: str)
     yield "line_chart", regression_studies.along_grid(lines)
 
 
-def _export(spark: SparkSession, inputs: Inputs, export_folder: str) -> Datasets:
-    yield "project_amounts", features.project_amounts(spark, inputs, f"{export_folder}/project_amounts")
+def _export(spark: SparkSession, inputs: Inputs, files: _Files) -> Datasets:
+    amounts = f"{files.folder}/project_amounts"
+    yield "project_amounts", features.project_amounts(spark, inputs, amounts, files.compression)
     yield "spot_check", features.country_year_projects(spark, inputs)
 
 
-SECTIONS: dict[str, Callable[[SparkSession, Inputs, str], Datasets]] = {
+SECTIONS: dict[str, Callable[[SparkSession, Inputs, _Files], Datasets]] = {
     "profile": _profile,
     "shards": _shards,
     "staging": _staging,

@@ -107,13 +107,15 @@ def project_features(spark: SparkSession, source: Source) -> DataFrame:
     return Enricher.of(inputs).features(inputs["projects"], ROW_NO).drop("gdp_row")
 
 
-def project_amounts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def project_amounts(
+    spark: SparkSession, source: Source, output: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Save as CSV, and return, every staged record with a numeric amount and its year's GDP and population.
 
     Unlike in :func:`project_features`, the projects of groups of countries stay, without indicators.
     """
     amounts = materialize(_amounts(open_inputs(spark, source)), "project-amounts")
-    write_csv(amounts, output or new_folder(spark, "project-amounts"))
+    write_csv(amounts, output or new_folder(spark, "project-amounts"), compression=compression)
     return amounts
 
 

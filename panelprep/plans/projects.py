@@ -70,15 +70,20 @@ def dedup_keep_first(spark: SparkSession, source: Source) -> DataFrame:
     return first_per_key(records, ["id"], [ROW_NO], copies=F.count("*"))
 
 
-def prune_sparse_columns(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def prune_sparse_columns(
+    spark: SparkSession, source: Source, output: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Save the export as CSV without its columns that are over 20% null, and return the null profile."""
     projects = open_inputs(spark, source)["projects"]
     profile = settle(null_profile(projects, data_columns(projects)), "null-profile")
-    write_csv(drop_sparse_columns(projects, profile), output or new_folder(spark, "pruned-projects"))
+    output = output or new_folder(spark, "pruned-projects")
+    write_csv(drop_sparse_columns(projects, profile), output, compression=compression)
     return profile
 
 
-def stage_projects(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def stage_projects(
+    spark: SparkSession, source: Source, output: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Save the records with a resolved country as CSV, with date features and without sparse columns.
 
     Returns the identifying and derived columns of the saved rows.
@@ -88,7 +93,8 @@ def stage_projects(spark: SparkSession, source: Source, output: str | None = Non
     dense = drop_sparse_columns(projects, null_profile(projects, data_columns(projects))).columns
     staged = materialize(_staged(inputs, dense), "staged")
     derived = staged.columns[1:]
-    write_csv(staged.select("_raw.*", *derived), output or new_folder(spark, "staged-projects"))
+    output = output or new_folder(spark, "staged-projects")
+    write_csv(staged.select("_raw.*", *derived), output, compression=compression)
     return staged.select(f"_raw.{ROW_NO}", "_raw.id", *derived)
 
 

@@ -5,16 +5,20 @@ from pyspark.sql import DataFrame
 # RFC 4180: a header line, and quotes doubled inside quoted fields. Left unset, the last option is NUL and swallows
 # that character.
 CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+# Text takes ten to twenty times the space of Parquet, and gzip is the compression that every reader of text knows.
+GZIP = "gzip"
+# A compressed file can't be split among tasks, so it holds at most this many records.
+COMPRESSED_FILE_RECORDS = 250_000
 
 
-def write_csv(frame: DataFrame, path: str, max_records: int = 0) -> None:
+def write_csv(frame: DataFrame, path: str, max_records: int = 0, compression: str | None = None) -> None:
     """UTF-8 CSV with a header. Outer spaces are kept; null and ``''`` both become empty fields.
 
-    With ``max_records``, a new file begins after that many.
+    With ``max_records``, a new file begins after that many. ``compression`` names a codec, such as ``GZIP``.
     """
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    writer = frame.write.options(**CSV_DIALECT, **untrimmed, emptyValue="", lineSep="\n", maxRecordsPerFile=max_records)
-    writer.csv(path, mode="overwrite")
+    writer = frame.write.options(**CSV_DIALECT, **untrimmed, emptyValue="", lineSep="\n")
+    writer.options(**_file_options(compression, max_records)).csv(path, mode="overwrite")
 
 
 def write_json(frame: DataFrame, path: str) -> None:
@@ -26,3 +30,11 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Parquet, which loses nothing. Returns a scan of what was written."""
     frame.write.parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _file_options(compression: str | None, max_records: int = 0) -> dict:
+    if not compression:
+        return {"maxRecordsPerFile": max_records}
+    records = min(max_records or COMPRESSED_FILE_RECORDS, COMPRESSED_FILE_RECORDS)
+    # The highest of zlib's quick levels.
+    return {"maxRecordsPerFile": records, "compression": compression, "zlib.compress.level": "THREE"}

@@ -345,3 +345,5 @@ def test_the_exploration_saves_what_it_lists(spark, awkward_tables, tmp_path):
     assert_matches_sql(saved["line_chart"], OLS_PREDICT_GRID, awkward_tables)
     exports = {"pruned_projects", "staged_projects", "project_amounts", "sectors", "gdp_1960_1980", "gdp_2001_2017"}
     assert {marker.parent.name for marker in tmp_path.glob("exports/*/_SUCCESS")} == exports
+    compressed = {part.parent.name for part in tmp_path.glob("exports/*/part-*.csv.gz")}
+    assert compressed == {"pruned_projects", "staged_projects", "project_amounts"}
