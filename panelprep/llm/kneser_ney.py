@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.llm import arrays
-from panelprep.llm.packets import PACKET, Exchange, as_columns, received
+from panelprep.llm.packets import PACKET, Exchange, as_columns, each_received, received
 from panelprep.llm.tasks import (
     Columns,
     ShardedTable,
@@ -36,6 +36,8 @@ _START, _END = range(2)
 _MARKS = arrays.mix(np.array([1, 2]))
 # Each pass of the training is this much smaller than the one before, since the growing table takes its room.
 PASS_SHRINKAGE = 0.82
+# A pass takes only some of each block's windows, so a task gathers about this many before it counts and sends them.
+WINDOWS_PER_SEND = 250_000
 
 # The kinds of packets. A gram is its count so far, its model and its tokens, newest first. An entry is a key and a
 # figure, and figures under one key add up. A key is a hash with a tag in its lowest bits.
@@ -103,11 +105,16 @@ class _Padded(NamedTuple):
 
 @dataclass(frozen=True)
 class KneserNey:
-    """Models of one ``order``. ``read(block)`` gives the sets of sentences in a table of one row."""
+    """Models of one ``order``. ``read(block)`` gives the sets of sentences in a table of one row.
+
+    ``exchange`` leads to the shards of the table, and ``counting`` to those in which one pass of the training is
+    counted. Each of the latter sends packets to all others, so there should be no more of them than a pass needs.
+    """
 
     order: int
     read: Callable[[pa.Table | pa.RecordBatch], list[Sentences]]
     exchange: Exchange
+    counting: Exchange
 
     def __post_init__(self) -> None:
         if self.order < 1:
@@ -121,7 +128,7 @@ class KneserNey:
         """
 
         def stepped(sent: DataFrame, work: Callable[[pa.Table], Columns]) -> DataFrame:
-            arrived = self.exchange.deliver(sent.where(F.col("kind") != _ENTRIES))
+            arrived = self.counting.deliver(sent.where(F.col("kind") != _ENTRIES))
             return save(map_shards(arrived, work, PACKET), "counts", compression="none")
 
         def store(levels: list[DataFrame]) -> None:
@@ -135,8 +142,7 @@ class KneserNey:
             store(levels)
             return levels[-1].where(F.col("kind") == _GRAMS)
 
-        cuts = [(1 - PASS_SHRINKAGE**done) / (1 - PASS_SHRINKAGE**passes) for done in range(passes + 1)]
-        singles = reduce(DataFrame.union, [single_tokens(blocks, turn) for turn in pairwise(cuts)])
+        singles = reduce(DataFrame.union, [single_tokens(blocks, turn) for turn in pairwise(pass_cuts(passes))])
         _, *levels = accumulate([partial(self._shorten, size=1), self._gather], stepped, initial=singles)
         store(levels)
 
@@ -162,8 +168,9 @@ class KneserNey:
 
     def _send(self, hashes: np.ndarray, *fields: np.ndarray, kind: int) -> pa.Table:
         """Each shard has one range of hashes, so that sorted ones differ little. Grams travel without theirs."""
-        shards = (hashes >> 32) * self.exchange.shards >> 32
-        return self.exchange.send(shards, fields if kind == _GRAMS else [hashes, *fields], kind)
+        exchange = self.counting if kind in (_GRAMS, _PARTIAL_ENTRIES) else self.exchange
+        shards = (hashes >> 32) * exchange.shards >> 32
+        return exchange.send(shards, fields if kind == _GRAMS else [hashes, *fields], kind)
 
     def _count(self, batches: Iterator[pa.RecordBatch], turn: tuple[float, float]) -> Iterator[Columns]:
         def own_windows(sentences: Sentences) -> np.ndarray:
@@ -172,8 +179,17 @@ class KneserNey:
             is_due = np.roll(((lots >= turn[0]) & (lots < turn[1]))[text.tokens], int(self.order > 1))
             return text.windows(np.flatnonzero(is_due & (text.tokens != _START)))
 
+        def sent(windows: list[np.ndarray]) -> Columns:
+            return as_columns(self._send(*_counted(np.hstack(windows)), kind=_GRAMS))
+
+        held, size = [], 0
         for block in _rows(batches):
-            yield as_columns(self._send(*_counted(np.hstack([*map(own_windows, self.read(block))])), kind=_GRAMS))
+            held.append(np.hstack([*map(own_windows, self.read(block))]))
+            if (size := size + held[-1].shape[1]) >= WINDOWS_PER_SEND:
+                yield sent(held)
+                held, size = [], 0
+        if held:
+            yield sent(held)
 
     def _shorten(self, packets: pa.Table, size: int) -> Columns:
         """Finish the counts of n-grams of one size, and hand on what they add to their contexts and shorter forms."""
@@ -200,14 +216,20 @@ class KneserNey:
 
     def _answer(self, stored: pa.Table, questions: pa.Table) -> Columns:
         """The figures of each known hash, under its block, its place among that one's questions, and their tags."""
-        (keys, figures), (wanted, *tickets) = received(stored, 2, _ENTRIES), received(questions, 4, _QUESTIONS)
+        wanted, *tickets = received(questions, 4, _QUESTIONS)
+        # One pass asks for few of the entries, and most of its questions have none. Only the rest is sorted and sought.
+        sieve = _sieve(wanted)
+        entries = (some.take(sieve(some[0]), axis=1) for some in each_received(stored, _ENTRIES))
+        keys, figures = np.hstack([np.empty((2, 0), np.uint64), *entries])
         order = np.argsort(keys, kind="stable")
         known = keys[order] & ~_TAG_MASK
         bounds = arrays.run_bounds(known)
         known = np.append(known[bounds[:-1]], np.uint64(2**64 - 1))
-        places = np.searchsorted(known, wanted)
-        asked = np.flatnonzero(known[places] == wanted)
-        firsts, ends = bounds[places[asked]], bounds[places[asked] + 1]
+        asked = _sieve(known)(wanted)
+        places = np.searchsorted(known, wanted[asked])
+        hits = np.flatnonzero(known[places] == wanted[asked])
+        asked, places = asked[hits], places[hits]
+        firsts, ends = bounds[places], bounds[places + 1]
         asked, found = np.repeat(asked, ends - firsts), order[arrays.ranges(firsts, ends - firsts)]
         homes, blocks, ordinals = (field[asked] for field in tickets)
         slots = ordinals * _TAGS + (keys[found] & _TAG_MASK)
@@ -242,6 +264,22 @@ class _Questions:
         return [_perplexities(*part, figures, found) for part in self._parts]
 
 
+def pass_cuts(passes: int) -> list[float]:
+    """The share of the tokens that is counted before each pass of the training, and after the last."""
+    return [(1 - PASS_SHRINKAGE**done) / (1 - PASS_SHRINKAGE**passes) for done in range(passes + 1)]
+
+
+def _sieve(hashes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that finds the places of all keys with one of these hashes, and by chance of a few of the others."""
+    marks = np.zeros(4 << len(hashes).bit_length(), bool)
+
+    def cells(keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.int64) >> int(_TAG_MASK).bit_length() & len(marks) - 1
+
+    marks[cells(hashes)] = True
+    return lambda keys: np.flatnonzero(marks.take(cells(keys)))
+
+
 def _perplexities(
     text: _Padded,
     model: np.ndarray,

@@ -5,7 +5,7 @@ shards there are. With more shards than that, a packet goes to some shard near i
 Each such hop settles one more digit of the address, and loads all shards evenly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -59,8 +59,12 @@ class Exchange:
 
 def received(packets: pa.Table, fields: int, kind: int = 0) -> np.ndarray:
     """The records of one kind in some delivered packets, with a row per field."""
-    own = packets["packet"].filter(packets["kind"].to_numpy() == kind)
-    return np.hstack([np.empty((fields, 0), np.uint64), *map(unpack, own.to_pylist())])
+    return np.hstack([np.empty((fields, 0), np.uint64), *each_received(packets, kind)])
+
+
+def each_received(packets: pa.Table, kind: int = 0) -> Iterator[np.ndarray]:
+    """:func:`received`, one packet at a time."""
+    return map(unpack, packets["packet"].filter(packets["kind"].to_numpy() == kind).to_pylist())
 
 
 def as_columns(*packets: pa.Table) -> Columns:
@@ -79,15 +83,15 @@ def pack(fields: Fields) -> bytes:
         width = (int(rest.max(initial=0)).bit_length() + 7) // 8
         header += [2 * width + ascends, values[0] if len(values) else 0]
         # Bytes of equal significance go together, except those of hashes, which can only repeat as a whole.
-        planes += [rest] if width == 8 else [rest.view(np.uint8)[place::8].tobytes() for place in range(width)]
-    stream = _COMPRESSOR.compressobj()
+        planes += [rest] if width == 8 else [rest.view(np.uint8)[place::8].copy() for place in range(width)]
     parts = (np.array(header, "<u8"), *planes)
+    stream = _COMPRESSOR.compressobj(size=sum(part.nbytes for part in parts))
     return b"".join([*(stream.compress(part) + stream.flush(_OWN_CODE_TABLE) for part in parts), stream.flush()])
 
 
 def unpack(packet: bytes) -> np.ndarray:
     """The inverse of :func:`pack`, with a row per field."""
-    data = np.frombuffer(_DECOMPRESSOR.decompressobj().decompress(packet), np.uint8)
+    data = np.frombuffer(_DECOMPRESSOR.decompress(packet), np.uint8)
     count, size = data[:16].view("<u8").tolist()
     fields, at = np.zeros((count, size), "<u8"), 16 * (count + 1)
     for field, (code, first) in zip(fields, data[16:at].view("<u8").reshape(-1, 2).tolist() if size else ()):

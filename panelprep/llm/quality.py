@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from panelprep.llm import arrays
 from panelprep.llm.corpus import DIGEST_BYTES, id_and_text, keyed_rows, row_key
-from panelprep.llm.kneser_ney import KneserNey, Sentences
+from panelprep.llm.kneser_ney import KneserNey, Sentences, pass_cuts
 from panelprep.llm.packets import Exchange, pack, unpack
 from panelprep.llm.tasks import Columns, map_partitions, save, saved_alone, shard_count, sharded_table, slices
 from panelprep.operators.joins import hinted_by_size, lookup_join
@@ -39,6 +39,7 @@ SHAPES = 2**15
 
 WORDS_PER_BLOCK = 250_000
 WORDS_PER_SHARD = 750_000
+WORDS_PER_COUNTING_SHARD = 400_000
 # A pass takes a fixed share of the words, unless that is fewer than these.
 MIN_WORDS_PER_PASS = 8_000_000
 TRAINING_PASSES, SCORING_PASSES = 7, 8
@@ -120,6 +121,10 @@ def _perplexities(texts: DataFrame, training: DataFrame, order: int) -> DataFram
     def passes_for(words: float, most: int) -> int:
         return min(max(math.ceil(words / MIN_WORDS_PER_PASS), 1), most)
 
+    def counting_shards(words: float) -> int:
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        return cores * max(1, math.ceil(words / WORDS_PER_COUNTING_SHARD / cores))
+
     @saved_alone
     def scores(part: DataFrame) -> DataFrame:
         return model.score(_blocks(part), table, _report, f"{_DOCUMENT}, perplexity double, shape_perplexity double")
@@ -131,8 +136,10 @@ def _perplexities(texts: DataFrame, training: DataFrame, order: int) -> DataFram
             blocks = save(_blocks(training), "trusted")
             trained = blocks.select(F.explode("docs.n_words")).agg(F.sum("col")).first()[0] or 0
             shards = shard_count(texts.sparkSession, max(trained, words / passes), WORDS_PER_SHARD)
-            model = KneserNey(order, _sentences, Exchange.to(shards))
-            model.fit(blocks, table, passes_for(trained, TRAINING_PASSES))
+            turns = passes_for(trained, TRAINING_PASSES)
+            counting = min(shards, counting_shards(trained * pass_cuts(turns)[1]))
+            model = KneserNey(order, _sentences, Exchange.to(shards), Exchange.to(counting))
+            model.fit(blocks, table, turns)
         turn = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(passes))
         return reduce(DataFrame.union, [scores(texts.where(turn == number)) for number in range(passes)])
 

@@ -7,9 +7,10 @@ from itertools import groupby
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from panelprep.llm import packets, quality, queries
+from panelprep.llm import arrays, kneser_ney, packets, quality, queries
 from panelprep.llm.corpus import DIGEST_BYTES
 from panelprep.llm.quality import HELD_OUT_ONE_IN, SHAPES, drop_low_quality, rate_quality
 from tests.compare import assert_rows
@@ -67,6 +68,27 @@ def test_passes_blocks_and_hops_give_the_ratings_of_the_definition(documents, fr
     assert_rows(ratings, ratings_by_definition(rows, set(range(80)), order))
 
 
+def test_a_training_pass_sends_packets_by_its_own_size_not_by_blocks_and_table_shards(monkeypatch):
+    def read(block):
+        tokens = np.random.default_rng(block["seed"][0].as_py()).integers(0, 500, 200)
+        return [kneser_ney.Sentences(tokens, arrays.mix(np.arange(3, 503)), np.array([0, 200]), np.ones(1, np.uint64))]
+
+    model = kneser_ney.KneserNey(3, read, packets.Exchange.to(64), packets.Exchange.to(4))
+    for windows, sends in ((100_000, 1), (2_000, 3)):
+        monkeypatch.setattr(kneser_ney, "WINDOWS_PER_SEND", windows)
+        sent = pa.concat_tables(map(pa.table, model._count([pa.table({"seed": range(25)})], turn=(0, 1))))
+        assert len(sent) == 4 * sends
+        assert packets.received(sent, 5)[0].sum() == 25 * 201
+
+
+def test_the_sieve_keeps_every_tag_of_its_hashes_and_few_other_keys():
+    hashes = arrays.mix(np.arange(20_000)) & ~np.uint64(7)
+    kept = kneser_ney._sieve(hashes[:1_000])(hashes | np.arange(20_000, dtype=np.uint64) % 5)
+    assert kept[:1_000].tolist() == list(range(1_000))
+    assert len(kept) < 1_000 + 19_000 / 4
+    assert not len(kneser_ney._sieve(hashes[:0])(hashes))
+
+
 def test_the_report_models_every_word_of_the_trusted_text(spark, samples):
     rows = queries.read_table(spark, samples, "documents").select("doc_id", "text", "lang").collect()
     trusted = {doc_id for (doc_id,) in queries.trusted_documents(spark, samples).collect()}
