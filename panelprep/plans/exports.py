@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelprep.functions.numbers import finite
 from panelprep.operators.reshape import pack, split_by_years, year_columns
 from panelprep.sinks.catalog import Warehouse
-from panelprep.sinks.files import write_csv, write_json
+from panelprep.sinks.files import GZIP, write_csv, write_json
 from panelprep.sinks.table import Table
 from panelprep.sources.files import read_csv, read_json
 from panelprep.sources.inputs import Source, open_inputs
@@ -23,10 +23,13 @@ def export_projects_csv(spark: SparkSession, source: Source, output: str) -> Dat
     return read_csv(spark, output, projects.schema, multi_line=True, lazy=True)
 
 
-def export_projects_json(spark: SparkSession, source: Source, output: str) -> DataFrame:
-    """Replace ``output`` with all project records as JSON lines with explicit nulls."""
+def export_projects_json(spark: SparkSession, source: Source, output: str, compression: str | None = GZIP) -> DataFrame:
+    """Replace ``output`` with all project records as JSON lines with explicit nulls.
+
+    Every line repeats the names of all columns, so the files are compressed unless ``compression`` is None.
+    """
     projects = open_inputs(spark, source)["projects"]
-    write_json(projects, output)
+    write_json(projects, output, compression)
     return read_json(spark, output, projects.schema, lines=True)
 
 

@@ -21,9 +21,10 @@ def write_csv(frame: DataFrame, path: str, max_records: int = 0, compression: st
     writer.options(**_file_options(compression, max_records)).csv(path, mode="overwrite")
 
 
-def write_json(frame: DataFrame, path: str) -> None:
-    """UTF-8 JSON with one object per line, in which null is an explicit member."""
-    frame.write.json(path, mode="overwrite", ignoreNullFields=False)
+def write_json(frame: DataFrame, path: str, compression: str | None = None) -> None:
+    """UTF-8 JSON with one object per line, in which null is an explicit member. ``compression`` names a codec."""
+    options = _file_options(compression) if compression else {}
+    frame.write.options(**options).json(path, mode="overwrite", ignoreNullFields=False)
 
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:

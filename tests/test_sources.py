@@ -1,5 +1,6 @@
 """Files and databases as inputs. The broken files are made up for these tests."""
 
+import gzip
 import json
 import os
 import sqlite3
@@ -13,6 +14,7 @@ from pyspark.sql import datasource
 from pyspark.sql.types import StructType
 
 from panelprep.plans import indicator_files
+from panelprep.plans.exports import export_projects_json
 from panelprep.plans.extract import extract, extract_shapes
 from panelprep.plans.features import project_features
 from panelprep.sinks.files import write_csv, write_json
@@ -52,6 +54,18 @@ def test_json_export_spells_out_nulls(frame, tmp_path):
     assert [json.loads(part.read_text()) for part in tmp_path.glob("part-*")] == [{"n": 1, "text": None}]
 
 
+def test_the_json_export_of_projects_is_compressed_unless_told_otherwise(spark, frame, tmp_path):
+    records = [{"row_no": number, "id": f"P{number}", "country": None, "sector": ""} for number in range(500)]
+    projects = frame("row_no bigint, id string, country string, sector string", *(row.values() for row in records))
+    sizes = []
+    for options, decode in (({}, gzip.decompress), ({"compression": None}, bytes)):
+        assert_rows(export_projects_json(spark, {"projects": projects}, str(tmp_path), **options), projects.collect())
+        parts = [part.read_bytes() for part in sorted(tmp_path.glob("part-*"))]
+        assert [json.loads(line) for part in parts for line in decode(part).splitlines()] == records
+        sizes.append(sum(map(len, parts)))
+    assert 4 * sizes[0] < sizes[1]
+
+
 def test_an_export_reads_back_through_a_default_csv_store(spark, frame, tmp_path):
     records = frame("row_no bigint, project_name string", (1, 'two\nlines, "quoted"'), (2, "plain"))
     write_csv(records, str(tmp_path))
