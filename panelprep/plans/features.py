@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelprep.functions.dates import year_label
 from panelprep.functions.numbers import exact_total, parse_amount
-from panelprep.operators.dedup import last_per_key
+from panelprep.operators.dedup import last_per_hashed_key, last_per_key
 from panelprep.operators.joins import is_small_beside, look_up
 from panelprep.operators.merge import describe_changes
 from panelprep.operators.reshape import Series
@@ -61,8 +61,9 @@ class Enricher:
 
     def upsert_rows(self, records: DataFrame, position: str) -> DataFrame:
         """Of :meth:`features`, each record's row with the greatest ``gdp_row``, its id named ``PROJECT_KEY``."""
-        # Dropping a code's other panel rows first keeps the join from multiplying the records.
-        one_per_code = replace(self, panel=self.panel.transform(last_per_key, ["countrycode"], ["gdp_row"]))
+        # Dropping a code's other panel rows first keeps the join from multiplying the records. The rows that stay are
+        # spread by code, so the join doesn't shuffle them again.
+        one_per_code = replace(self, panel=self.panel.transform(last_per_hashed_key, ["countrycode"], ["gdp_row"]))
         return one_per_code.features(records, position).drop("gdp_row").withColumnRenamed("id", PROJECT_KEY)
 
     def latest_features(self, records: DataFrame, position: str, *names: str) -> DataFrame:

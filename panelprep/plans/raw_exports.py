@@ -7,12 +7,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from panelprep.plans.etl import upsert_features
+from panelprep.plans.profiles import AMOUNT_COLUMNS
 from panelprep.sinks.table import UpsertTarget
 from panelprep.sources.files import read_csv
 from panelprep.sources.inputs import EXPORT_NULL_TOKENS, Source, StoredInputs, open_inputs
-from panelprep.sources.schemas import WHOLE_POPULATION
+from panelprep.sources.schemas import PROJECT_FIELDS, WHOLE_POPULATION
 from panelprep.workspace import run_concurrently, scratch_scope
 
+# What a load uses of a project record, and the amounts that a strict one checks.
+LOADED_COLUMNS = (*PROJECT_FIELDS, *AMOUNT_COLUMNS)
+
 
 def read_project_export(spark: SparkSession, path: str, null_tokens: Sequence[str] = EXPORT_NULL_TOKENS) -> DataFrame:
     """The records of a folder of CSV files as text, with their ``position`` from 0 by file name and place."""
@@ -36,6 +40,7 @@ def upsert_from_exports(
     """
     paths = {"projects": projects, "gdp_wide": gdp, WHOLE_POPULATION: population}
     stores = {name: {"kind": "csv", "path": path, "null_tokens": null_tokens} for name, path in paths.items()}
+    stores["projects"]["columns"] = LOADED_COLUMNS
     with scratch_scope():
         exports = dict(zip(paths, run_concurrently(spark, StoredInputs(spark, stores=stores).get, list(paths))))
         upsert_features(spark, ChainMap(exports, open_inputs(spark, lookups)), target, **options)

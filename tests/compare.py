@@ -33,6 +33,18 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Run ``frame``, which must not be planned adaptively, and add up what its shuffles write."""
+
+    def written(plan) -> int:
+        children, own = plan.children(), plan.metrics().get("shuffleBytesWritten")
+        below = sum(written(children.apply(at)) for at in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The result has exactly the expected rows, in any order. Doubles may differ by rounding."""
     actual, expected = sorted(rows_of(result), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)

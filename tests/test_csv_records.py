@@ -116,6 +116,25 @@ def test_a_lazy_read_fails_when_a_damaged_record_is_used(spark, tmp_path):
         records.collect()
 
 
+def test_only_the_named_columns_are_stored(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "40")
+    files = {"a.csv": 'note,ID,name\n"' + "long\n" * 30 + '",1,"x,\ny"\n', "b.csv": "name,other,id\nz,unused,2\n"}
+    records = read_csv(spark, write_files(tmp_path, files), position="position", columns=["name", "id", "absent"])
+    assert records.columns == ["position", "ID", "name"]
+    assert_rows(records, [(0, "1", "x,\ny"), (1, "2", "z")])
+    assert "unused" not in str(spark.read.parquet(*records.inputFiles()).collect())
+
+
+def test_a_read_of_some_columns_keeps_the_files_own_positions_and_types(spark, tmp_path):
+    path = write_files(tmp_path, {"a.csv": "a,at,b\n1,7,x\n"})
+    assert_rows(read_csv(spark, path, "a int, at bigint, b string", position="at", columns=["a"]), [(1, 7)])
+
+
+def test_a_read_of_some_columns_checks_whole_records(spark, tmp_path):
+    with pytest.raises(Exception, match="a.csv has more fields than its header"):
+        read_csv(spark, write_files(tmp_path, {"a.csv": "a,b\n1,2,3\n"}), columns=["a"])
+
+
 def test_an_export_is_read_back_from_its_own_files_without_a_copy(spark, frame, tmp_path):
     projects = frame("row_no bigint, project_name string", (1, 'two\nlines, "quoted"'), (2, "NA"))
     exported = export_projects_csv(spark, {"projects": projects}, str(tmp_path))

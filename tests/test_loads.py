@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from panelprep.operators.joins import source_bytes
 from panelprep.operators.ordering import with_row_index
-from panelprep.plans import etl, etl_sql, rehearsals
+from panelprep.plans import etl, etl_sql, raw_exports, rehearsals
 from panelprep.plans.audits import MalformedInput
 from panelprep.plans.exploration import exploration_report
-from panelprep.plans.features import project_features, upsert_change_report
+from panelprep.plans.features import Enricher, project_features, upsert_change_report
 from panelprep.plans.further_indicators import load_downloaded_indicators
 from panelprep.plans.indicator_files import indicator_file_load
 from panelprep.plans.indicator_files_sql import INDICATOR_FILE_LOAD
@@ -256,6 +256,28 @@ def test_raw_exports_are_loaded_in_the_order_of_their_files(spark, two_countries
     assert_rows(stored, [("1", "CAA", "", "", "2020", 0.1, 1e7), ("", "CBB", "", "", "", None, None)])
 
 
+def test_a_load_from_exports_stores_only_what_it_uses_or_checks(spark, two_countries, warehouse, tmp_path, monkeypatch):
+    indicator = "Country Name,Country Code,Indicator Name,Indicator Code,2020\nCountryA,CAA,Any,ANY,1\n"
+    (tmp_path / "projects").write_text(f"{','.join(PROJECT_FIELDS)},lendprojectcost,note\n1,CountryA,,,,,much,unused\n")
+    (tmp_path / "indicator").write_text(indicator)
+
+    def load(spark, inputs, *arguments, **options):
+        assert "unused" not in str(spark.read.parquet(*inputs["projects"].inputFiles()).collect())
+        etl.upsert_features(spark, inputs, *arguments, **options)
+
+    monkeypatch.setattr(raw_exports, "upsert_features", load)
+    paths = (str(tmp_path / name) for name in ("projects", "indicator", "indicator"))
+    with pytest.raises(MalformedInput, match="lendprojectcost"):
+        upsert_from_exports(spark, *paths, two_countries, LayeredTable(warehouse, "features"), strict=True)
+
+
+def test_a_large_panel_is_shuffled_by_code_once(spark, two_countries, as_if_large):
+    inputs = open_inputs(spark, two_countries)
+    enricher = Enricher.of(inputs).materialized()
+    every_row, last_row = (step(inputs["projects"], "row_no") for step in (enricher.features, enricher.upsert_rows))
+    assert plan_of(last_row).count("Exchange") == plan_of(every_row).count("Exchange")
+
+
 def test_each_project_gets_every_downloaded_indicator_of_its_country(spark, warehouse, tmp_path, either_size):
     header = "Country Code,Indicator Code,1970,1990,2010"
     texts = [f"{header}\nCAA,roads,1,,3\nCAA,schools,,5,\nCBB,roads,,,9\n", f"{header}\nCAA,roads,2,..,\n", ""]
